@@ -6,9 +6,9 @@ A run replaces the days that it computes and leaves all others as they are.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saltsieve.functions.keys import SALTS, hash_salt
+from saltsieve.functions.keys import SALTS
 from saltsieve.functions.periods import DAY_MS, WINDOW_MS, utc_date
-from saltsieve.operators.ordering import number_rows, stretch_count
+from saltsieve.operators.ordering import over_earlier_rows
 from saltsieve.operators.windows import window_totals
 from saltsieve.sinks.tables import replace_parts
 from saltsieve.sources.tables import Table
@@ -51,9 +51,8 @@ def write_balanced_archive(
     plan = as_lookup(_plan_files(dated, rows_per_file))
     file_count = plan.select(F.sum("files")).first()[0] or 1
 
-    shard = hash_salt("view_id", stretch_count(spark))
-    numbered = number_rows(dated, _FILE_KEY, shard, ["view_id"])
-    file_no = (F.col("first_file") + F.col("place") % F.col("files")).cast("int")
+    numbered = over_earlier_rows(dated, _FILE_KEY, ["view_id"], earlier=(F.sum, F.lit(1)))
+    file_no = F.expr(f"first_file + coalesce(earlier, 0) div {rows_per_file}").cast("int")
     one_file_per_task = (
         numbered.join(plan, F.struct(*_FILE_KEY) == plan.group)
         .repartitionById(file_count, file_no)

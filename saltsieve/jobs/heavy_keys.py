@@ -1,44 +1,27 @@
 """Watching a topic for hot message keys, in memory that does not grow with the number of keys."""
 
-import math
+from pyspark.sql import SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
-
-from saltsieve.operators.heavy_keys import absorb, possibly_heavy
+from saltsieve.operators.heavy_keys import frequent_keys
 from saltsieve.sinks.versioned import VersionedTable
 from saltsieve.sources.topics import Topic
 from saltsieve.streaming.job import Run, StreamJob
 
-_SUMMARY = "msg_key binary, count_estimate bigint"
-
 
 def heavy_keys_table(path: str) -> VersionedTable:
     """The output of ``start_heavy_key_watch``."""
-    return VersionedTable(path, _SUMMARY, ("msg_key",))
+    return VersionedTable(path, "msg_key binary, count_estimate bigint", ("msg_key",))
 
 
 def start_heavy_key_watch(
-    spark: SparkSession, topic: Topic, run: Run, *, share: float = 0.005, error: float = 0.0005
+    spark: SparkSession, topic: Topic, run: Run, *, share: float = 0.005, error: float = 0.0006
 ) -> StreamJob:
     """Keep a table of the keys that have at least a given share of all keyed messages so far.
 
-    No such key is missed. Counts are too low by at most the share ``error`` of the messages, and
-    a key that falls short of ``share`` by more than that is never listed.
+    Their counts are too high by at most the share ``error`` of those messages.
     """
-    if not 0 < error < share:
-        raise ValueError(f"the error must lie between 0 and the share {share}, got {error}")
-    size = math.ceil(1 / error)
-    job = StreamJob(spark, run, "heavy-keys", size=size)
+    job = StreamJob(spark, run, "heavy-keys", error=error)
     report = job.own(heavy_keys_table(run.output))
-    counters = job.carry("counters", _SUMMARY)
-
-    def count(batch: DataFrame, batch_id: int) -> None:
-        before = counters.load(batch.sparkSession, batch_id)
-        row_count = before.note.get("row_count", 0) + batch.count()
-        summary = counters.save(
-            absorb(before.rows, batch, "msg_key", size), batch_id, row_count=row_count
-        )
-        report.replace(possibly_heavy(summary, row_count, share, size), batch_id)
-
-    job.add("keys", topic.stream(spark, run.progress).select("msg_key").dropna(), count)
+    leaders = frequent_keys(topic.stream(spark, run.progress), "msg_key", share=share, error=error)
+    job.add("keys", leaders, report.replace, "complete")
     return job.start()

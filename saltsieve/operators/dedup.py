@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saltsieve.functions.periods import MINUTE_MS, SECOND_MS, period_start
-from saltsieve.operators.ordering import number_rows, time_stretch
+from saltsieve.functions.periods import MINUTE_MS, period_start
+from saltsieve.operators.ordering import over_earlier_rows
 from saltsieve.schemas import RECORD, USER, VIEW_ORDER
 
 # Where the buckets of the gap histogram start, in seconds.
@@ -63,12 +63,14 @@ def keep_unseen(
 
 def flag_repeats(views: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
     """Keep every view, adding its ``occurrence``, ``first_view_id`` and ``is_repeat`` by key."""
-    numbered = number_rows(views, keys, time_stretch(views, *VIEW_ORDER), VIEW_ORDER)
-    return numbered.select(
+    marked = over_earlier_rows(
+        views, keys, VIEW_ORDER, earlier=(F.sum, F.lit(1)), first=(F.min, F.struct(*VIEW_ORDER))
+    )
+    return marked.select(
         *views.columns,
-        F.col("place").alias("occurrence"),
-        F.col("first.view_id").alias("first_view_id"),
-        (F.col("place") > 1).alias("is_repeat"),
+        (F.coalesce("earlier", F.lit(0)) + 1).alias("occurrence"),
+        F.coalesce("first.view_id", "view_id").alias("first_view_id"),
+        F.isnotnull("earlier").alias("is_repeat"),
     )
 
 
@@ -113,33 +115,18 @@ def duplicate_rates(views: DataFrame) -> DataFrame:
 def repeat_gaps(views: DataFrame, buckets: Sequence[int] = GAP_BUCKETS) -> DataFrame:
     """Histogram of the time between one view of a pair of platform and user and its next.
 
-    ``buckets`` are ascending whole seconds, from 0. Gaps inside one second of the clock all fall
-    in the lowest bucket and need no sorting, so even the hottest pair is down to one row per
-    second before it is ordered.
+    ``buckets`` start at ascending whole seconds, from 0.
     """
     instant = F.unix_micros("arrived_at")
-    seconds = views.groupBy(*RECORD, period_start("arrived_at", SECOND_MS).alias("second")).agg(
-        (F.count("*") - 1).alias("gaps_inside"),
-        F.min(instant).alias("first"),
-        F.max(instant).alias("last"),
-    )
-    previous = F.lag("last").over(Window.partitionBy(*RECORD).orderBy("second"))
-    bucket = F.coalesce(
-        *(F.when(F.col("gap") >= start * 1_000_000, start) for start in reversed(buckets))
-    )
-    gaps = seconds.withColumn("gap", F.col("first") - previous).select(
-        F.inline(
-            F.array(
-                F.struct(F.lit(0).alias("from_seconds"), F.col("gaps_inside").alias("gaps")),
-                F.struct(bucket.cast("bigint").alias("from_seconds"), F.lit(1).alias("gaps")),
-            )
-        )
-    )
+    gap = instant - F.col("previous")
+    bucket = F.coalesce(*(F.when(gap >= start * 1_000_000, start) for start in reversed(buckets)))
     histogram = (
-        gaps.where("from_seconds IS NOT NULL AND gaps > 0")
-        .groupBy("from_seconds")
-        .agg(F.sum("gaps").alias("repeat_count"))
+        over_earlier_rows(views, RECORD, VIEW_ORDER, previous=(F.max, instant))
+        .dropna(subset="previous")
+        .groupBy(bucket.cast("bigint").alias("from_seconds"))
+        .agg(F.count("*").alias("repeat_count"))
     )
+    # One row per bucket is left.
     so_far = Window.orderBy("from_seconds")
     everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     repeats = F.sum("repeat_count")

@@ -1,32 +1,34 @@
-"""The most frequent keys of an endless input, from a Misra-Gries summary of fixed size.
+"""The most frequent keys of an endless input, from a sketch of fixed size.
 
-Summaries are merged as in Agarwal et al., "Mergeable Summaries" (PODS 2012). With ``size``
-counters, a count is never too high and at most N / (``size`` + 1) too low after N rows, in
-whatever order and batches the rows come.
+Spark's ``approx_top_k`` keeps a mergeable Misra-Gries summary (Anderson et al., "A High-Performance
+Algorithm for Identifying Frequent Items in Data Streams", 2017). Each task sends one summary, so
+no key is shuffled, and on a stream the whole state is one row.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A summary of m keys overcounts by less than this many times N / m after N rows.
+_ERROR_FACTOR = 3.5
 
-def absorb(summary: DataFrame, rows: DataFrame, key: str, size: int) -> DataFrame:
-    """The summary (``key``, ``count_estimate``) after more rows, cut back to ``size`` counters."""
-    estimate = F.col("count_estimate")
-    leaders = (
-        rows.select(key, F.lit(1).alias("count_estimate"))
-        .unionByName(summary)
-        .groupBy(key)
-        .agg(F.sum(estimate).alias("count_estimate"))
-        .orderBy(estimate.desc(), key)
-        .limit(size + 1)
-    )
-    among_leaders = Window.orderBy(estimate.desc()).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    first_to_go = F.coalesce(F.nth_value(estimate, size + 1).over(among_leaders), F.lit(0))
-    return leaders.withColumn("count_estimate", estimate - first_to_go).where(estimate > 0)
 
+def frequent_keys(rows: DataFrame, key: str, *, share: float, error: float) -> DataFrame:
+    """The values of a binary ``key`` that have at least ``share`` of the rows that have a key.
 
-def possibly_heavy(summary: DataFrame, row_count: int, share: float, size: int) -> DataFrame:
-    """Every key of a summary whose true count may reach ``share`` of the ``row_count`` rows."""
-    return summary.where(F.col("count_estimate") >= row_count * (share - 1 / size))
+    No such value is missed. A ``count_estimate`` is too high by at most the share ``error`` of the
+    rows, so a value that falls short by more than that is never listed.
+    """
+    if not 0 < error < share <= 1:
+        raise ValueError(f"need 0 < error < share <= 1, got error {error} and share {share}")
+    tracked = math.ceil(_ERROR_FACTOR / error)
+    listed = min(math.ceil(1 / (share - error)), tracked)
+    leaders = F.call_function("approx_top_k", F.hex(key), F.lit(listed), F.lit(tracked))
+    return (
+        rows.dropna(subset=key)
+        .agg(F.count("*").alias("row_count"), leaders.alias("leaders"))
+        .select("row_count", F.inline("leaders"))
+        .where(F.col("count") / F.col("row_count") >= share)
+        .select(F.unhex("item").alias(key), F.col("count").alias("count_estimate"))
+    )

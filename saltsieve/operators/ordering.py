@@ -1,93 +1,87 @@
-"""Calculations along the order of a table that never put a whole group in one task.
+"""Calculations along the order of a table that never put a large group in one task.
 
 A window function sorts each of its groups in a single task, which fails on a hot key and on a
-table-wide order. Here the order is cut into *stretches* of about equal size. Each stretch is
-worked on by itself, starting from a one-row summary of the stretches before it.
+table-wide order. Here a sample cuts the order into *stretches* of about equal size. Each stretch
+is worked on by itself, starting from a one-row summary of the stretches before it. Where the cuts
+fall affects the balance of the tasks, but never a result.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-MAX_STRETCHES = 16_384
-_STRETCHES_PER_TASK = 2
-_QUANTILE_POINTS_PER_STRETCH = 20
+from saltsieve.functions.keys import key_hash
+from saltsieve.session import shuffle_tasks
 
+MAX_STRETCHES = 8_192
+_STRETCHES_PER_TASK = 4
+_SAMPLED_ROWS_PER_PART = 32
+
+# An aggregate that can be applied to its own results (sum, min or max), and its input.
+Running = tuple[Callable[[str], Column], Column]
 
-def stretch_count(spark: SparkSession) -> int:
-    """Enough stretches to occupy every shuffle task with one hot group."""
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    return min(_STRETCHES_PER_TASK * tasks, MAX_STRETCHES)
 
+def sample_cuts(rows: DataFrame, position: Column, parts: int) -> list:
+    """Ascending values of ``position`` that cut the rows into about equal ``parts``.
 
-def quantile_cuts(rows: DataFrame, numbers: Sequence[Column], parts: int) -> list[list[int]]:
-    """For each whole-number column, ascending values that cut it into about equal ``parts``."""
-    if parts < 2:
-        return [[] for _ in numbers]
-    shares = _literal_array(f"{part / parts}D" for part in range(1, parts))
-    accuracy = _QUANTILE_POINTS_PER_STRETCH * parts
-    found = rows.select([F.percentile_approx(number, shares, accuracy) for number in numbers])
-    return [sorted(set(cuts or ())) for cuts in found.first()]
+    The sample that they are picked from has a few rows per part, however large the table is.
+    """
+    share = min(1.0, parts * _SAMPLED_ROWS_PER_PART / max(rows.count(), 1))
+    sample = sorted(value for (value,) in rows.sample(share, seed=0).select(position).collect())
+    picks = (sample[len(sample) * part // parts] for part in range(1, parts) if sample)
+    return [cut for cut, _ in groupby(picks)]
 
 
-def cuts_passed(number: Column, cuts: Sequence[int]) -> Column:
-    """How many of the ascending ``cuts`` are at or below ``number``, by binary search."""
-    if not cuts:
-        return F.lit(0)
-    table = _literal_array(f"{cut}L" for cut in cuts)
-    steps = _literal_array(1 << power for power in reversed(range(len(cuts).bit_length())))
+def cuts_passed(position: Column, cuts: Sequence, cut_type: str = "bigint") -> Column:
+    """How many of the ascending ``cuts`` are at or below ``position``, by binary search."""
+    table = _literal_array(cuts, cut_type)
+    steps = [1 << power for power in reversed(range(len(cuts).bit_length()))]
 
     def advance(passed: Column, step: Column) -> Column:
         further = passed + step
-        return F.when(F.try_element_at(table, further) <= number, further).otherwise(passed)
+        return F.when(F.try_element_at(table, further) <= position, further).otherwise(passed)
 
-    return F.aggregate(steps, F.lit(0), advance)
+    return F.aggregate(_literal_array(steps, "int"), F.lit(0), advance)
 
 
-def time_stretch(rows: DataFrame, time: str, row_id: str) -> Column:
-    """A stretch number that follows the order by ``time`` and then by the unique ``row_id``.
-
-    An instant with more rows than a stretch should hold turns up among the cuts, and its rows are
-    cut further by id.
-    """
-    instant, tie = F.unix_micros(time), F.col(row_id)
-    time_cuts, id_cuts = quantile_cuts(rows, [instant, tie], stretch_count(rows.sparkSession))
-    within_instant = F.when(_is_cut(time, time_cuts), cuts_passed(tie, id_cuts)).otherwise(0)
-    return _isolating_stretch(instant, time_cuts) * (len(id_cuts) + 1) + within_instant
-
-
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], stretch: Column, order: Sequence[str]
+def over_earlier_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Running
 ) -> DataFrame:
-    """Add each row's ``place`` in its group, from 1, and the group's ``first`` ``order`` values.
+    """Add aggregates over the earlier rows of each row's group; they are null for the first.
 
-    Groups are ordered by ``stretch`` and then by ``order``, which must be unique and not null.
+    ``order`` names whole numbers or timestamps that are never null and, together, unique. Only
+    groups in which a cut falls are split, so the table is shuffled once.
     """
-    rows = rows.withColumns({"_stretch": stretch, "_size": F.lit(1), "first": F.struct(*order)})
-    stretches = rows.groupBy(*keys, "_stretch").agg(
-        F.count("*").alias("_size"), F.min("first").alias("first")
+    group = key_hash(*keys)
+    position = F.array(group, *(_as_number(rows, name) for name in order))
+    cuts = sample_cuts(rows, position, _stretch_count(rows.sparkSession))
+    is_split = _is_among("_group", {cut[0] for cut in cuts})
+    rows = (
+        rows.withColumns({name: value for name, (_, value) in aggregates.items()})
+        .withColumn("_group", group)
+        .withColumn("_stretch", F.when(is_split, cuts_passed(position, cuts, "array<bigint>")))
     )
-    before = (
-        Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    summaries = stretches.withColumns(
-        {"_size": F.sum("_size").over(before), "first": F.first("first").over(before)}
-    ).dropna(subset="_size")
 
-    # A summary has no order values, so it sorts ahead of the rows of its stretch.
-    so_far = (
-        Window.partitionBy(*keys, "_stretch")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def before(partition: Sequence[str], by: Sequence[str]) -> dict[str, Column]:
+        frame = Window.partitionBy(*partition).orderBy(*by)
+        earlier = frame.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: combine(name).over(earlier) for name, (combine, _) in aggregates.items()}
+
+    summaries = (
+        rows.where(is_split)
+        .groupBy("_group", *keys, "_stretch")
+        .agg(*(combine(name).alias(name) for name, (combine, _) in aggregates.items()))
+        .withColumns(before(["_group", *keys], ["_stretch"]))
     )
+    # A summary has no order values, so it sorts ahead of the rows of its stretch.
     return (
         rows.unionByName(summaries, allowMissingColumns=True)
-        .withColumns({"place": F.sum("_size").over(so_far), "first": F.first("first").over(so_far)})
+        .withColumns(before(["_group", *keys, "_stretch"], order))
         .dropna(subset=order[0])
-        .drop("_stretch", "_size")
+        .drop("_group", "_stretch")
     )
 
 
@@ -95,10 +89,16 @@ def with_earlier_maximum(
     rows: DataFrame, value: str, *, time: str, row_id: str, name: str
 ) -> DataFrame:
     """Add as ``name`` the greatest ``value`` among all rows with a strictly earlier ``time``."""
-    instant = F.unix_micros(time)
-    parts = stretch_count(rows.sparkSession)
-    (cuts,) = quantile_cuts(rows, [instant], parts)
-    rows = rows.withColumn("_stretch", _isolating_stretch(instant, cuts))
+    instant = F.col("_instant")
+    rows = rows.withColumn("_instant", F.unix_micros(time))
+    parts = _stretch_count(rows.sparkSession)
+    cuts = sample_cuts(rows, instant, parts)
+
+    # A crowded instant turns up among the cuts. It gets a stretch of its own, whose rows do not
+    # affect each other and so can be scattered.
+    edges = sorted({edge for cut in cuts for edge in (cut, cut + 1)})
+    scatter = F.when(_is_among("_instant", cuts), F.pmod(F.xxhash64(row_id), parts))
+    rows = rows.withColumn("_stretch", cuts_passed(instant, edges))
 
     # At most 2 * MAX_STRETCHES rows: small enough for one task and for a broadcast.
     before = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
@@ -107,32 +107,34 @@ def with_earlier_maximum(
         .agg(F.max(value).alias("_greatest"))
         .select("_stretch", F.max("_greatest").over(before).alias("_before"))
     )
-
-    # Rows of one instant do not affect each other, so a crowded instant can be scattered.
-    scatter = F.when(_is_cut(time, cuts), F.pmod(F.xxhash64(row_id), parts))
     earlier = (
         Window.partitionBy("_stretch", scatter)
         .orderBy(instant)
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     return (
-        rows.join(F.broadcast(summaries), "_stretch", "left")
-        .withColumn(name, F.greatest("_before", F.max(value).over(earlier)))
-        .drop("_stretch", "_before")
+        rows.withColumn(name, F.max(value).over(earlier))
+        .join(F.broadcast(summaries), "_stretch", "left")
+        .withColumn(name, F.greatest(name, "_before"))
+        .drop("_instant", "_stretch", "_before")
     )
 
 
-def _isolating_stretch(instant: Column, cuts: Sequence[int]) -> Column:
-    """Number the stretches so that each cut instant is a stretch of its own."""
-    return cuts_passed(instant, sorted({edge for cut in cuts for edge in (cut, cut + 1)}))
+def _stretch_count(spark: SparkSession) -> int:
+    return min(_STRETCHES_PER_TASK * shuffle_tasks(spark), MAX_STRETCHES)
+
+
+def _as_number(rows: DataFrame, name: str) -> Column:
+    return F.unix_micros(name) if dict(rows.dtypes)[name] == "timestamp" else F.col(name)
+
+
+# The two helpers below make one call to the JVM, where lit and isin make one per value.
 
 
-def _is_cut(time: str, cuts: Sequence[int]) -> Column:
-    if not cuts:
-        return F.lit(False)
-    return F.expr(f"unix_micros(`{time}`) IN ({', '.join(f'{cut}L' for cut in cuts)})")
+def _literal_array(values: Sequence, value_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{value_type}>")
 
 
-def _literal_array(literals) -> Column:
-    """One call to the JVM however long the array is, where ``lit`` makes one per element."""
-    return F.expr(f"array({', '.join(map(str, literals))})")
+def _is_among(name: str, numbers) -> Column:
+    listed = ", ".join(f"{number}L" for number in numbers)
+    return F.expr(f"{name} IN ({listed})") if listed else F.lit(False)

@@ -18,10 +18,9 @@ from saltsieve.functions.user_sets import collect_users, ordered, sketch_of, uni
 # Workers among which an unsalted count would be shared.
 WORKERS = 10
 
-TOTALS = (
-    "window_start bigint, window_end bigint, platform string, view_count bigint, "
-    "user_count bigint, user_ids array<string>"
-)
+_TOTALS = "window_start bigint, window_end bigint, platform string, view_count bigint"
+LISTED_TOTALS = f"{_TOTALS}, user_ids array<string>"
+COUNTED_TOTALS = f"{_TOTALS}, user_count bigint"
 
 
 def count_in_windows(

@@ -24,6 +24,8 @@ COMMITS = (
 # ts is stored without a zone; declaring it as an instant reads it as UTC in any session.
 EVENTS = "event_id bigint, ts timestamp, user_id bigint, event_type string"
 
+MESSAGE_LOGS = ("view_messages", "dedup_messages")
+
 BY_TABLE = {
     "view_messages": MESSAGES,
     "dedup_messages": MESSAGES,

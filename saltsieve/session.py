@@ -17,3 +17,13 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the session can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Over how many tasks a large shuffle should be spread."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))

@@ -1,8 +1,8 @@
 """Playing a stored table to a running stream job in the order of arrival.
 
 The rows of a table lie in no order, while windows and first-come rules need earlier arrivals in
-earlier batches. A replay cuts the table into spans of ``arrived_at``, without a shuffle, and moves
-one span at a time into the folder that the job watches. One instant is never cut in two.
+earlier batches. A replay cuts the table into spans of ``arrived_at`` and moves one span at a time
+into the folder that the job watches. One instant is never cut in two.
 """
 
 import math
@@ -16,20 +16,18 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from saltsieve.functions.periods import epoch_micros
-from saltsieve.operators.ordering import cuts_passed, quantile_cuts
+from saltsieve.operators.ordering import cuts_passed, sample_cuts
 from saltsieve.sources.tables import Table
-from saltsieve.sources.topics import EARLIEST, FolderTopic
 from saltsieve.storage import files
 from saltsieve.storage.scratch import scratch_root
 from saltsieve.streaming.job import StreamJob
 
-MIN_BATCHES = 3
-MAX_BATCHES = 32
-BATCH_BYTES = 256 << 30
+# Up to this many spans, every task writes a file for each. Beyond it, a shuffle keeps files large.
+_MAX_UNSHUFFLED_SPANS = 8
 
 
 class Replay:
-    """The spans of a table that wait to arrive. Use ``replay_of`` to make one."""
+    """The spans of a table that wait to arrive in ``table``. Use ``replay_of`` to make one."""
 
     def __init__(self, spark: SparkSession, waiting: str, table: Table, cuts: Sequence[int]):
         self.table = table
@@ -39,10 +37,6 @@ class Replay:
         names = files.list_names(spark, waiting)
         self._spans = deque(sorted(int(name.removeprefix("span=")) for name in names))
 
-    def topic(self, start: str = EARLIEST) -> FolderTopic:
-        """The watched folder as a topic, if the rows are messages."""
-        return FolderTopic(self.table.path, start)
-
     def feed(self, job: StreamJob, before: datetime | None = None) -> None:
         """Give a job the waiting spans, one batch each, up to a pause or the end; then stop it."""
         with job:
@@ -66,26 +60,21 @@ class Replay:
 
 @contextmanager
 def replay_of(
-    spark: SparkSession,
-    table: Table,
-    *,
-    batches: int | None = None,
-    pauses: Sequence[datetime] = (),
+    spark: SparkSession, table: Table, batches: int, pauses: Sequence[datetime] = ()
 ) -> Iterator[Replay]:
-    """Prepare a table for replay in a temporary copy.
+    """Prepare a temporary copy of a table for replay in about equal ``batches``.
 
-    The number of ``batches`` follows the size of the table unless it is given. ``pauses`` are
-    further cuts, at which ``feed`` and ``release`` can stop.
+    ``pauses`` are further cuts, at which ``feed`` and ``release`` can stop.
     """
-    if batches is None:
-        wanted = math.ceil(files.size_in_bytes(spark, table.path) / BATCH_BYTES)
-        batches = min(max(wanted, MIN_BATCHES), MAX_BATCHES)
     rows, arrival = table.read(spark), F.unix_micros("arrived_at")
-    (quantiles,) = quantile_cuts(rows, [arrival], batches)
-    cuts = sorted({*quantiles, *map(epoch_micros, pauses)})
+    even_cuts = sample_cuts(rows, arrival, batches) if batches > 1 else []
+    cuts = sorted({*even_cuts, *map(epoch_micros, pauses)})
+    spans = rows.withColumn("span", cuts_passed(arrival, cuts))
+    if len(cuts) >= _MAX_UNSHUFFLED_SPANS:
+        spans = spans.hint("rebalance", "span")
 
     with files.temporary_folder(spark, scratch_root(spark), "replay") as folder:
         waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
-        rows.withColumn("span", cuts_passed(arrival, cuts)).write.partitionBy("span").parquet(waiting)
+        spans.write.partitionBy("span").parquet(waiting)
         files.make_folder(spark, arrived)
         yield Replay(spark, waiting, Table(arrived, table.schema, nested=True), cuts)

@@ -14,13 +14,13 @@ class Table:
     """A Parquet file or folder.
 
     With ``nested``, subfolders merely group the files; otherwise their names may carry columns.
-    ``files_per_batch`` bounds the batches of a stream, which takes the oldest files first.
+    ``bytes_per_batch`` bounds the batches of a stream, which takes the oldest files first.
     """
 
     path: str
     schema: str
     nested: bool = False
-    files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows that the table holds now."""
@@ -30,8 +30,8 @@ class Table:
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows of the present files, and of every file added later."""
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", self.nested)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         if files.is_file(spark, self.path):
             # A file stream takes a folder or a pattern, but not the name of one file.
             return reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]")

@@ -17,25 +17,29 @@ from saltsieve.storage.scratch import saved_lookup
 EARLIEST = "earliest"
 LATEST = "latest"
 
-# Topics of the counting job and of the dedup job.
+# Topic and reader group of the counting job, and of the dedup job.
 VIEW_TOPIC = "page.view"
+COUNTING_GROUP = "window-counter"
 DEDUP_TOPIC = "dedupe"
+DEDUP_GROUP = "deduper"
 
 PARTITIONS = 12
 
+START_POSITIONS = "partition_id bigint, next_offset bigint"
+
 
 @dataclass(frozen=True)
 class FolderTopic:
     """A stored message log. Its ``arrived_at`` stands for the clock of the job that reads it.
 
-    Set ``files_per_batch`` only if older files hold earlier arrivals.
+    Set ``bytes_per_batch`` only if older files hold earlier arrivals.
     """
 
     path: str
     start: str = EARLIEST
     name: str = VIEW_TOPIC
     partitions: int = PARTITIONS
-    files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
 
     def __post_init__(self) -> None:
         _check_start(self.start)
@@ -43,7 +47,7 @@ class FolderTopic:
     @property
     def table(self) -> Table:
         """The log as a table."""
-        return Table(self.path, schemas.MESSAGES, nested=True, files_per_batch=self.files_per_batch)
+        return Table(self.path, schemas.MESSAGES, nested=True, bytes_per_batch=self.bytes_per_batch)
 
     def stream(self, spark: SparkSession, progress: str) -> DataFrame:
         """The messages from the start position on.
@@ -68,6 +72,7 @@ class BrokerTopic:
     name: str = VIEW_TOPIC
     reader_group: str | None = None
     messages_per_batch: int | None = None
+    connector: str = "kafka"
 
     def __post_init__(self) -> None:
         _check_start(self.start)
@@ -89,7 +94,7 @@ class BrokerTopic:
 
     def stream(self, spark: SparkSession, progress: str) -> DataFrame:
         """The messages from the start position on, which the connector saves by itself."""
-        records = spark.readStream.format("kafka").options(**self.reader_options()).load()
+        records = spark.readStream.format(self.connector).options(**self.reader_options()).load()
         return records.select(
             F.col("offset").alias("msg_offset"),
             F.col("partition").cast("bigint").alias("partition_id"),

@@ -43,3 +43,6 @@ class Carry:
         rows.write.mode("overwrite").parquet(folder)
         files.write_note(spark, f"{folder}/_note.json", {"batch_id": batch_id, **note})
         return spark.read.schema(self.schema).parquet(folder)
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/{'odd' if batch_id % 2 else 'even'}"
