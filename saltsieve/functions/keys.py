@@ -1,5 +1,7 @@
 """Grouping keys, and the salts that spread a hot key over several workers."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,20 @@ def key_hash(*columns: str) -> Column:
     return F.xxhash64(*(part for name in columns for part in (F.isnull(name), F.col(name))))
 
 
+def sort_lead(*key: str | Column) -> Column:
+    """A hash to group by ahead of its key, for aggregates that Spark runs by sorting.
+
+    It changes no group, but lets the sort compare numbers instead of texts with long shared starts.
+    """
+    return F.xxhash64(*key).alias("_lead")
+
+
+def is_among(name: str, numbers: Iterable[int]) -> Column:
+    """Like ``isin`` for a column of whole numbers, but without a call to the JVM for each one."""
+    listed = ", ".join(f"{number}L" for number in numbers)
+    return F.expr(f"`{name}` IN ({listed})") if listed else F.lit(False)
+
+
 def portable_hash(text: str | Column) -> Column:
     """The first 32 bits of the MD5 of a text, which any other system can reproduce.
 

@@ -1,8 +1,9 @@
 """The JSON form of a page view.
 
-Spark's JSON reader is lenient in three ways that matter here: it ignores whatever follows the
-first value, it rewrites numbers (``1.50`` becomes ``1.5``), and it hands over a nested value as
-if it were a string. The expressions below close these gaps without leaving the JVM.
+Spark's JSON reader is too lenient to judge it: it overlooks unknown fields and whatever follows
+the first value, rewrites numbers (``1.50`` becomes ``1.5``) and hands over a nested value as if it
+were a string. But a view has no nesting, so its schema can be declared as a regular pattern, which
+Spark matches inside generated code. Only the few other payloads meet a parser, to name their fault.
 """
 
 import re
@@ -14,12 +15,31 @@ from pyspark.sql import functions as F
 PLATFORM_FIELD = "platform"
 USER_FIELD = "userId"
 
+TOMBSTONE = "tombstone"
+UNKNOWN_FIELD = "unknown_field"
+
+# Tokens of strict JSON (RFC 8259). Possessive repeats keep matching linear in the payload.
 _SPACE = r"[ \t\n\r]*+"
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _BARE_SCALAR = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false"
 
-# Printable ASCII that needs no escape. Listed one by one, the characters compile to a bit table,
-# which the JVM matches several times faster than ranges or a negated class.
+
+def _field_pattern(name: str) -> str:
+    """A field, whose name may be spelt with escapes, with its scalar value captured."""
+    escaped = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+    return rf'"(?:{name}|{escaped})"{_SPACE}:{_SPACE}("{_STRING_BODY}"|{_BARE_SCALAR}|null)'
+
+
+# Any view. Groups 1 and 2 capture the last platform and the last user that it gives.
+_VIEW = (
+    rf"\A{_SPACE}\{{{_SPACE}"
+    rf"(?:(?:{_field_pattern(PLATFORM_FIELD)}|{_field_pattern(USER_FIELD)})"
+    rf'{_SPACE}(?:,{_SPACE}(?=")|(?=\}})))*+'
+    rf"\}}{_SPACE}\z"
+)
+
+# The usual view: both fields in order, as ASCII strings without escapes. Listed one by one, the
+# characters compile to a bit table, which the JVM matches faster than ranges.
 _PLAIN_CHARACTERS = "".join(chr(code) for code in range(0x20, 0x7F) if chr(code) not in '"\\')
 _PLAIN_STRING = f'"[{re.escape(_PLAIN_CHARACTERS)}]*+"'
 _PLAIN_VIEW = (
@@ -45,61 +65,86 @@ def view_payload(view: Column) -> Column:
     return F.when(view.isNotNull(), F.to_json(fields, {"ignoreNullFields": "false"})).cast("binary")
 
 
-def is_plain_view(text: Column) -> Column:
-    """Whether a payload has the usual layout: both fields in order, as unescaped ASCII strings.
+def is_view(payload: Column) -> Column:
+    """Whether a payload is a view; never null."""
+    text = payload.cast("string")
+    return text.isNotNull() & (text.rlike(_PLAIN_VIEW) | _matches_schema(text))
 
-    Such a payload needs no JSON parser, because its values can be cut out between the quotes.
-    """
-    return text.rlike(_PLAIN_VIEW)
 
+def parsed_view(payload: Column) -> Column:
+    """A struct of ``platform`` and ``user_id``, or null for a payload that is not a view."""
+    text = payload.cast("string")
+    # The values of a plain view can be cut out from between their quotes.
+    plain_platform = F.substring_index(F.substring_index(text, '"', 4), '"', -1)
+    plain_user = F.substring_index(F.substring_index(text, '"', -2), '"', 1)
+    platform, user = (_scalar_text(F.regexp_extract(text, _VIEW, group)) for group in (1, 2))
+    return F.when(text.rlike(_PLAIN_VIEW), _view(plain_platform, plain_user)).when(
+        _matches_schema(text), _view(platform, user)
+    )
 
-def plain_platform(text: Column) -> Column:
-    """The platform of a payload that ``is_plain_view``."""
-    return F.substring_index(F.substring_index(text, '"', 4), '"', -1)
 
+def fault(payload: Column) -> Column:
+    """The first rule broken by a payload that is known not to be a view."""
+    text = payload.cast("string")
+    return (
+        F.when(text.isNull(), TOMBSTONE)
+        .when(~F.is_valid_utf8(text), "not_utf8")
+        .when(~_is_strict_json(text), "not_json")
+        .when(~text.rlike(rf"\A{_SPACE}\{{"), "not_object")
+        .when(F.size(unknown_fields(payload)) > 0, UNKNOWN_FIELD)
+        .otherwise("nested_value")
+    )
 
-def plain_user(text: Column) -> Column:
-    """The user of a payload that ``is_plain_view``."""
-    return F.substring_index(F.substring_index(text, '"', -2), '"', 1)
 
+def unknown_fields(payload: Column) -> Column:
+    """The distinct names in a JSON object that a page view does not have, in byte order."""
+    names = F.json_object_keys(payload.cast("string"))
+    return F.sort_array(F.array_except(names, F.lit([PLATFORM_FIELD, USER_FIELD])))
 
-def is_strict_json(text: Column) -> Column:
-    """Whether a text is exactly one strict JSON value.
 
-    The text is read inside an array, followed by its own hash. The hash comes out as the second
-    element only if the parser took all of the text as the first.
+def object_fields(payload: Column) -> Column:
+    """The top-level fields of a strict JSON object, in the form that ``view_among`` reads.
+
+    Scalars are turned into marked strings before parsing, which keeps numbers as written and
+    tells strings from nested values.
     """
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    return F.get(F.from_json(wrapped, "array<string>", _STRICT), 1).eqNullSafe(seal)
+    marked = F.regexp_replace(payload.cast("string"), _NEXT_SCALAR_FIELD, f'$1"{_SCALAR_MARK}$2$3"')
+    return F.map_entries(F.from_json(marked, "map<string,string>"))
 
 
-def object_fields(json: Column) -> Column:
-    """The top-level fields of strict JSON as a map, or null if it is not an object.
+def view_among(fields: Column) -> Column:
+    """The view in ``object_fields``, whatever else they hold; null if a value of it is nested."""
 
-    Scalars are turned into marked strings before parsing, which keeps numbers as written and
-    tells strings from nested values. Read the values with ``scalar_text`` and ``is_nested``.
-    """
-    marked = F.regexp_replace(json, _NEXT_SCALAR_FIELD, f'$1"{_SCALAR_MARK}$2$3"')
-    return F.from_json(marked, "map<string,string>")
+    def last_value(name: str) -> Column:
+        named = F.filter(fields, lambda field: field["key"] == name)
+        return F.try_element_at(named, F.lit(-1))["value"]
 
+    platform, user = last_value(PLATFORM_FIELD), last_value(USER_FIELD)
+    is_nested = ~platform.startswith(_SCALAR_MARK) | ~user.startswith(_SCALAR_MARK)
+    unmarked = (F.substr(value, F.lit(len(_SCALAR_MARK) + 1)) for value in (platform, user))
+    return F.when(is_nested, None).otherwise(_view(*unmarked))
 
-def last_value(fields: Column, name: str) -> Column:
-    """The value of a field in ``object_fields``; of a field given twice, the last."""
-    from_end = F.array_position(F.reverse(F.map_keys(fields)), name).cast("int")
-    return F.get(F.map_values(fields), F.size(fields) - from_end)
 
+def _view(platform: Column, user: Column) -> Column:
+    return F.struct(platform.alias("platform"), user.alias("user_id"))
 
-def unknown_names(fields: Column) -> Column:
-    """The distinct names in ``object_fields`` that a page view does not have, in byte order."""
-    return F.sort_array(F.array_except(F.map_keys(fields), F.lit([PLATFORM_FIELD, USER_FIELD])))
 
+def _matches_schema(text: Column) -> Column:
+    return F.is_valid_utf8(text) & text.rlike(_VIEW)
 
-def scalar_text(value: Column) -> Column:
-    """A string, number or boolean as the text written; null for anything else."""
-    return F.when(value.startswith(_SCALAR_MARK), F.substr(value, F.lit(len(_SCALAR_MARK) + 1)))
 
+def _scalar_text(token: Column) -> Column:
+    """A JSON string with its escapes resolved, a number or boolean as written, or else null."""
+    quoted = F.regexp_replace(token, rf"\A(?:{_BARE_SCALAR})\z", '"$0"')
+    return F.get_json_object(F.concat(F.lit('{"text":'), quoted, F.lit("}")), "$.text")
+
+
+def _is_strict_json(text: Column) -> Column:
+    """Whether a text is exactly one strict JSON value.
 
-def is_nested(value: Column) -> Column:
-    """Whether a value is an object or an array."""
-    return value.isNotNull() & ~value.startswith(_SCALAR_MARK)
+    The text is read inside an array, followed by its own hash. The hash comes out as the second
+    element only if the parser took all of the text as the first.
+    """
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    return F.get(F.from_json(wrapped, "array<string>", _STRICT), 1).eqNullSafe(seal)

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saltsieve.functions.keys import SALTS
-from saltsieve.functions.periods import WINDOW_MS
-from saltsieve.operators.event_time import mark_late
-from saltsieve.operators.windows import window_totals
+from saltsieve.functions.keys import platform_key
+from saltsieve.functions.periods import WINDOW_MS, period_end, period_start
+from saltsieve.operators.event_time import closing_times
+from saltsieve.operators.windows import count_users
 from saltsieve.sources.tables import Table
-from saltsieve.storage.scratch import persisted
+from saltsieve.storage.scratch import temporary_lookup
 from saltsieve.streaming.job import Run, StreamJob
-from saltsieve.streaming.open_windows import OpenWindows, latest_ms
+from saltsieve.streaming.open_windows import OpenWindows
 
 LATENESS_TABLE = "lateness"
 LATENESS = "view_count bigint, late_count bigint, undated_count bigint"
@@ -19,7 +19,7 @@ _HELD = "platform string, user_id string, viewed_at timestamp"
 
 
 def start_event_time_totals(
-    spark: SparkSession, views: Table, run: Run, *, window_ms: int = WINDOW_MS, salts: int = SALTS
+    spark: SparkSession, views: Table, run: Run, *, window_ms: int = WINDOW_MS
 ) -> StreamJob:
     """Emit views and users per platform and window of client time, leaving out late views.
 
@@ -33,23 +33,35 @@ def start_event_time_totals(
 
     def count(batch: DataFrame, batch_id: int) -> None:
         watermark_ms = open_windows.clock_before(batch.sparkSession, batch_id)
-        marked = mark_late(batch, window_ms=window_ms, watermark_ms=watermark_ms)
-        with persisted(marked.select("platform", "user_id", "viewed_at", "late_by_ms")) as marked:
+        window_end = F.col("window_end")
+        is_late = (F.col("arrived_at") > F.col("closed_at")) | (window_end <= watermark_ms)
+        with temporary_lookup(closing_times(batch, window_ms)) as closings:
+            marked = (
+                batch.withColumn("window_end", period_end("viewed_at", window_ms))
+                .join(closings, "window_end", "left")
+                .withColumn("is_late", F.coalesce(is_late, F.lit(False)))
+            )
             lateness.append(_lateness(marked), batch_id)
-            on_time = marked.where("viewed_at IS NOT NULL AND late_by_ms IS NULL")
-            closed = open_windows.advance(on_time, latest_ms(marked, "viewed_at"), batch_id)
-            totals = window_totals(
-                closed, time="viewed_at", window_ms=window_ms, salts=salts, list_users=False
+            last_start_ms = closings.select(F.max(window_end) - window_ms).first()[0]
+            closed = open_windows.advance(
+                marked.where("viewed_at IS NOT NULL AND NOT is_late"), last_start_ms, batch_id
             )
-            job.emit(totals, batch_id)
+            job.emit(_totals(closed, window_ms), batch_id)
 
-    job.add("windows", views.stream(spark), count)
+    job.add("windows", views.stream(spark).drop("view_id"), count)
     return job.start()
 
 
 def _lateness(marked: DataFrame) -> DataFrame:
     return marked.select(
         F.count("*").alias("view_count"),
-        F.count("late_by_ms").alias("late_count"),
+        F.count_if("is_late").alias("late_count"),
         F.count_if(F.isnull("viewed_at")).alias("undated_count"),
     )
+
+
+def _totals(views: DataFrame, window_ms: int) -> DataFrame:
+    window_start = period_start("viewed_at", window_ms).alias("window_start")
+    keyed = views.select(window_start, platform_key(), "user_id")
+    totals = count_users(keyed, ["window_start", "platform"])
+    return totals.withColumn("window_end", F.col("window_start") + window_ms)

@@ -1,8 +1,8 @@
 """Landing message streams in one table of decoded views, each message exactly once.
 
-A redelivery equals its original in every column, so it can only collide within its own hour of
-arrival. Instead of holding every message id in state for ever, the job writes a narrow table of
-*receipts*, split by hour, and checks each batch against the hours that it touches.
+A redelivery equals its original in every column, so it can only collide with a message of the
+same arrival time. Instead of holding every message id in state for ever, the job checks a batch
+against the ids that it has stored for the hours of that batch.
 """
 
 from collections.abc import Mapping
@@ -11,9 +11,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saltsieve.functions.payloads import TOMBSTONE
 from saltsieve.functions.periods import HOUR_MS, period_start, utc_date, utc_hour
-from saltsieve.operators.codec import TOMBSTONE, classify_messages
-from saltsieve.schemas import MESSAGE_ID, RECORD
+from saltsieve.operators.codec import decode_views, rejected_messages
+from saltsieve.schemas import RECORD
 from saltsieve.sinks.tables import AppendTable
 from saltsieve.sources.tables import read_output
 from saltsieve.sources.topics import Topic
@@ -24,39 +25,44 @@ LANDED_VIEWS = (
     "source string, partition_id bigint, msg_offset bigint, platform string, user_id string, "
     "record_ts timestamp, arrived_at timestamp"
 )
-RECEIPTS_TABLE = "receipts"
-RECEIPTS = (
-    "source string, partition_id bigint, msg_offset bigint, arrived_at timestamp, "
-    "fault string, deliveries bigint, is_first boolean"
-)
+DELIVERIES_TABLE = "deliveries"
 
-_ID = ["source", *MESSAGE_ID]
+_ID = ["msg_offset", "partition_id", "source"]
 _BY_HOUR = ["day", "hour"]
 
 
 def start_landing(spark: SparkSession, topics: Mapping[str, Topic], run: Run) -> StreamJob:
-    """Store the views of several named topics once each, in a table split by UTC day and hour."""
+    """Store the views of several named topics once each, in a table split by UTC day and hour.
+
+    Other messages go to the quarantine, also once each. How many deliveries each batch brought is
+    appended to ``<output>_deliveries``.
+    """
     job = StreamJob(spark, run, "landing", sources=list(topics))
-    receipts = job.table(run.side_table(RECEIPTS_TABLE), _BY_HOUR)
-    quarantine = job.table(run.quarantine_table)
+    landed = job.table(run.output, _BY_HOUR)
+    quarantine = job.table(run.quarantine_table, _BY_HOUR)
+    deliveries = job.table(run.side_table(DELIVERIES_TABLE))
     streams = [
         topic.stream(spark, f"{run.progress}/sources/{source}").withColumn("source", F.lit(source))
         for source, topic in topics.items()
     ]
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        with persisted(classify_messages(_messages(batch, receipts, batch_id))) as messages:
-            firsts = messages.where("is_first")
-            views = firsts.where("fault IS NULL").select(
-                *_ID, *RECORD, "record_ts", "arrived_at", *_BY_HOUR
-            )
-            invalid = firsts.where(F.col("fault") != TOMBSTONE).select(
-                *batch.columns, F.col("fault").alias("reason")
-            )
-            seen = messages.select(*_ID, "arrived_at", "fault", "deliveries", "is_first", *_BY_HOUR)
-            job.emit(views, batch_id, split_by=_BY_HOUR)
-            quarantine.append(invalid, batch_id)
-            receipts.append(seen, batch_id)
+        batch = batch.withColumns({"day": utc_date("arrived_at"), "hour": utc_hour("arrived_at")})
+        with persisted(_tally(batch)) as tally:
+            deliveries.append(tally, batch_id)
+            hours = tally.select(*_BY_HOUR, F.unix_micros("arrived_at").alias("since")).collect()
+        if not hours:
+            return
+        since = F.timestamp_micros(F.lit(min(hour.since for hour in hours)))
+
+        def append_new(table: AppendTable, rows: DataFrame) -> None:
+            stored = table.read_parts(batch.sparkSession, LANDED_VIEWS, hours, but_batch=batch_id)
+            known = stored.where(F.col("arrived_at") >= since)
+            table.append(rows.dropDuplicates(_ID).join(known, _ID, "left_anti"), batch_id)
+
+        views = decode_views(batch, fail_on_invalid=run.strict)
+        append_new(landed, views.select(*_ID, *RECORD, "record_ts", "arrived_at", *_BY_HOUR))
+        append_new(quarantine, rejected_messages(batch, with_tombstones=True))
 
     job.add("landing", reduce(DataFrame.unionByName, streams), land)
     return job.start()
@@ -64,40 +70,27 @@ def start_landing(spark: SparkSession, topics: Mapping[str, Topic], run: Run) ->
 
 def account_for_deliveries(spark: SparkSession, run: Run) -> DataFrame:
     """Per source and hour, what became of the deliveries; the four counts sum to their number."""
-    key = ["source", period_start("arrived_at", HOUR_MS).alias("hour_start")]
-    is_first, fault = F.col("is_first"), F.col("fault")
-    stored = read_output(spark, run.output, LANDED_VIEWS).groupBy(*key).count()
-    others = (
-        read_output(spark, run.side_table(RECEIPTS_TABLE), RECEIPTS)
-        .groupBy(*key)
+    common = "source string, arrived_at timestamp"
+    tables = [
+        read_output(spark, run.output, common).withColumn("is_stored", F.lit(True)),
+        read_output(spark, run.quarantine_table, f"{common}, reason string"),
+        read_output(spark, run.side_table(DELIVERIES_TABLE), f"{common}, deliveries bigint"),
+    ]
+    stored, rejected = F.count("is_stored"), F.count("reason")
+    return (
+        reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+        .groupBy("source", period_start("arrived_at", HOUR_MS).alias("hour_start"))
         .agg(
-            F.count_if(is_first & (fault == TOMBSTONE)).alias("tombstone_count"),
-            F.count_if(is_first & (fault != TOMBSTONE)).alias("invalid_count"),
-            (F.sum("deliveries") - F.count_if(is_first)).alias("redelivered_count"),
+            stored.alias("stored_count"),
+            F.count_if(F.col("reason") == TOMBSTONE).alias("tombstone_count"),
+            F.count_if(F.col("reason") != TOMBSTONE).alias("invalid_count"),
+            (F.sum("deliveries") - stored - rejected).alias("redelivered_count"),
         )
     )
-    return others.join(stored, ["source", "hour_start"], "left").select(
-        "source",
-        "hour_start",
-        F.coalesce("count", F.lit(0)).alias("stored_count"),
-        "tombstone_count",
-        "invalid_count",
-        "redelivered_count",
-    )
 
 
-def _messages(batch: DataFrame, receipts: AppendTable, batch_id: int) -> DataFrame:
-    """Each message of a batch once, with its ``deliveries`` and whether this batch ``is_first``."""
-    batch = batch.withColumns({"day": utc_date("arrived_at"), "hour": utc_hour("arrived_at")})
-    hours = batch.select(_BY_HOUR).distinct().collect()
-    known = (
-        receipts.read_parts(batch.sparkSession, RECEIPTS, hours, without_batch=batch_id)
-        .where("is_first")
-        .select(*_ID, F.lit(False).alias("is_first"))
-    )
-    return (
-        batch.groupBy(batch.columns)
-        .agg(F.count("*").alias("deliveries"))
-        .join(known, _ID, "left")
-        .fillna(True, "is_first")
+def _tally(batch: DataFrame) -> DataFrame:
+    """Per source and hour of a batch: its ``deliveries`` and when the first ``arrived_at``."""
+    return batch.groupBy("source", *_BY_HOUR).agg(
+        F.count("*").alias("deliveries"), F.min("arrived_at").alias("arrived_at")
     )

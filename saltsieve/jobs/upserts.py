@@ -1,20 +1,22 @@
 """Jobs that keep a keyed table current, however late, disordered or repeated their input is.
 
-What has been counted is remembered in Spark's state store, so a batch looks up only its own keys.
-Read the output with the ``VersionedTable`` that the function beside each job gives.
+Read the output of each job with the ``VersionedTable`` that the function beside it gives.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltsieve.functions.keys import platform_key
-from saltsieve.functions.periods import WINDOW_MS, period_start
-from saltsieve.operators.partials import TOTAL_KEY, fact_totals, partial_facts
+from saltsieve.functions.periods import HOUR_MS, WINDOW_MS, floor_to, period_start
+from saltsieve.operators.partials import TOTAL_KEY, count_accumulators, keyed_partials
+from saltsieve.operators.windows import count_users
 from saltsieve.schemas import RECORD
 from saltsieve.sinks.versioned import VersionedTable
 from saltsieve.sources.tables import Table
 from saltsieve.sources.topics import Topic
-from saltsieve.streaming.first_arrivals import first_arrivals, track_keys
+from saltsieve.storage.scratch import temporary_lookup
 from saltsieve.streaming.intake import take_views
 from saltsieve.streaming.job import Run, StreamJob
 
@@ -30,18 +32,8 @@ def partial_totals_table(path: str) -> VersionedTable:
 def start_partial_upsert(spark: SparkSession, partials: Table, run: Run) -> StreamJob:
     """Add streaming partials to a table of window totals, each partial and each member once."""
     job = StreamJob(spark, run, "partial-upsert")
-    totals = job.own(partial_totals_table(run.output))
-    facts = partial_facts(partials.stream(spark))
-
-    def add(new_facts: DataFrame, batch_id: int) -> None:
-        additions = new_facts.groupBy(*totals.keys).agg(
-            *fact_totals(), F.max("arrived_at").alias("last_arrived_at")
-        )
-        rules = {"view_count": F.sum, "user_count": F.sum, "last_arrived_at": F.max}
-        totals.accumulate(additions, batch_id, rules)
-
-    job.add("totals", first_arrivals(facts, facts.columns), add, "update")
-    return job.start()
+    totals = partial_totals_table(run.output)
+    return _start_recounting(job, keyed_partials(partials.stream(spark)), count_accumulators, totals)
 
 
 def corrected_totals_table(path: str) -> VersionedTable:
@@ -58,42 +50,18 @@ def start_late_correction(
     Views without a client time go to the quarantine.
     """
     job = StreamJob(spark, run, "late-correction", window_ms=window_ms)
-    totals = job.own(corrected_totals_table(run.output))
+    totals = corrected_totals_table(run.output)
     arrivals = views.stream(spark)
     job.add_quarantine(arrivals.where("viewed_at IS NULL").withColumn("reason", F.lit("undated")))
-
-    # A view updates two state rows: that of its user in the window, and that of the whole window.
-    entries = (
-        arrivals.where("viewed_at IS NOT NULL")
-        .withColumn("per_user", F.explode(F.lit([True, False])))
-        .select(
-            period_start("viewed_at", window_ms).alias("window_start"),
-            platform_key(),
-            "per_user",
-            F.when(F.col("per_user"), F.col("user_id")).alias("user_id"),
-            "arrived_at",
-        )
-    )
-    so_far = track_keys(
-        entries,
-        [*totals.keys, "per_user", "user_id"],
-        F.count("*").alias("view_count"),
-        F.max("arrived_at").alias("last_arrived_at"),
+    window_start = period_start("viewed_at", window_ms).alias("window_start")
+    dated = arrivals.dropna(subset="viewed_at").select(
+        window_start, platform_key(), "user_id", "arrived_at"
     )
 
-    def correct(touched: DataFrame, batch_id: int) -> None:
-        # The views of a window are a running total already; its new users have to be added.
-        rules = {"view_count": F.max, "user_count": F.sum, "last_arrived_at": F.max}
-        new_user = (F.col("per_user") & F.col("is_new")).cast("bigint")
-        corrections = (
-            touched.withColumn("user_count", new_user)
-            .groupBy(*totals.keys)
-            .agg(*(rule(name).alias(name) for name, rule in rules.items()))
-        )
-        totals.accumulate(corrections, batch_id, rules)
+    def count(rows: DataFrame) -> DataFrame:
+        return count_users(rows, totals.keys, last_arrived_at=(F.max, "arrived_at"))
 
-    job.add("totals", so_far, correct, "update")
-    return job.start()
+    return _start_recounting(job, dated, count, totals)
 
 
 def seen_pairs_table(path: str) -> VersionedTable:
@@ -131,3 +99,29 @@ def start_seen_pairs_upsert(
     )
     job.add("pairs", sightings, pairs.upsert, "update")
     return job.start()
+
+
+def _start_recounting(
+    job: StreamJob, rows: DataFrame, count: Callable[[DataFrame], DataFrame], totals: VersionedTable
+) -> StreamJob:
+    """After each batch, ``count`` the windows that it touched afresh and upsert their totals.
+
+    Exact users at any lateness need the members of every window for ever, which is too much for
+    the disks of the executors. They are kept on the shared file system instead, split by hour, and
+    a batch reads only the hours that it touches.
+    """
+    job.own(totals)
+    history = job.table(f"{job.run.progress}/history", ["hour_start"])
+    hour_start = floor_to(F.col("window_start"), HOUR_MS).alias("hour_start")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark, schema = batch.sparkSession, batch.schema.toDDL()
+        with temporary_lookup(batch.select(*totals.keys).distinct()) as touched:
+            hours = touched.select(hour_start).distinct().collect()
+            earlier = history.read_parts(spark, schema, hours, but_batch=batch_id)
+            affected = earlier.join(touched, list(totals.keys), "left_semi")
+            totals.upsert(count(batch.unionByName(affected)), batch_id)
+        history.append(batch.select("*", hour_start), batch_id)
+
+    job.add("totals", rows, update)
+    return job.start()

@@ -11,21 +11,11 @@ A payload is a *view* if it is one strict UTF-8 JSON object with no fields but `
 ``nested_value``   ``platform`` or ``userId`` holds an object or an array
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saltsieve.functions import payloads
 
-TOMBSTONE = "tombstone"
-UNKNOWN_FIELD = "unknown_field"
-
-
-def classify_messages(messages: DataFrame) -> DataFrame:
-    """Every message with ``platform``, ``user_id`` and its ``fault``, which is null for a view."""
-    return _parse(messages).select(*messages.columns, "platform", "user_id", "fault")
-
 
 def decode_views(
     messages: DataFrame, *, fail_on_invalid: bool = False, fail_on_tombstone: bool = False
@@ -34,27 +24,37 @@ def decode_views(
 
     Other messages are left out, or fail the query with their position in the log.
     """
-    fault = F.col("fault")
-    is_view = fault.isNull()
+    payload, keep = F.col("payload"), F.isnotnull("_view")
     if fail_on_invalid or fail_on_tombstone:
-        fatal = F.when(fault == TOMBSTONE, fail_on_tombstone).when(~is_view, fail_on_invalid)
-        is_view = F.when(fatal, F.raise_error(_complaint())).otherwise(is_view)
-    return classify_messages(messages).where(is_view).drop("fault")
+        is_fatal = F.when(payload.isNull(), fail_on_tombstone).otherwise(fail_on_invalid)
+        keep = F.when(keep, True).when(is_fatal, F.raise_error(_complaint()))
+    return (
+        messages.withColumn("_view", _computed_once(payloads.parsed_view(payload)))
+        .where(keep)
+        .select(*messages.columns, "_view.*")
+    )
 
 
 def rejected_messages(messages: DataFrame, *, with_tombstones: bool = False) -> DataFrame:
     """The messages that are not views, unchanged, with their fault as ``reason``."""
-    fault = F.col("fault")
-    rejected = fault.isNotNull() if with_tombstones else fault != TOMBSTONE
-    return _parse(messages).where(rejected).select(*messages.columns, fault.alias("reason"))
+    payload = F.col("payload")
+    judged = messages if with_tombstones else messages.where(payload.isNotNull())
+    return judged.where(~payloads.is_view(payload)).withColumn(
+        "reason", _computed_once(payloads.fault(payload))
+    )
 
 
 def recover_views(messages: DataFrame) -> DataFrame:
     """Decode the messages whose only flaw is extra fields, and list those as ``unknown_fields``."""
+    payload = F.col("payload")
     return (
-        _parse(messages)
-        .where((F.col("fault") == UNKNOWN_FIELD) & ~F.col("_nested"))
-        .select(*messages.columns, "platform", "user_id", "unknown_fields")
+        rejected_messages(messages)
+        .where(F.col("reason") == payloads.UNKNOWN_FIELD)
+        .withColumn("_fields", _computed_once(payloads.object_fields(payload)))
+        .withColumn("_view", _computed_once(payloads.view_among(F.col("_fields"))))
+        .dropna(subset="_view")
+        .select(*messages.columns, "_view.*")
+        .withColumn("unknown_fields", payloads.unknown_fields(payload))
     )
 
 
@@ -68,49 +68,9 @@ def encode_views(views: DataFrame) -> DataFrame:
     )
 
 
-def _parse(messages: DataFrame) -> DataFrame:
-    for columns in _parsing_steps():
-        messages = messages.withColumns(columns)
-    return messages
-
-
-@cache
-def _parsing_steps() -> tuple[dict[str, Column], ...]:
-    """Columns that build on one another; only payloads that are not plain reach the parser."""
-    text = F.col("payload").cast("string")
-    plain, is_json, fields = F.col("_plain"), F.col("_is_json"), F.col("_fields")
-    platform, user = F.col("_platform"), F.col("_user")
-    fault = (
-        F.when(plain, None)
-        .when(text.isNull(), TOMBSTONE)
-        .when(is_json.isNull(), "not_utf8")
-        .when(~is_json, "not_json")
-        .when(fields.isNull(), "not_object")
-        .when(F.size("unknown_fields") > 0, UNKNOWN_FIELD)
-        .when(F.col("_nested"), "nested_value")
-    )
-    return (
-        {"_plain": payloads.is_plain_view(text)},
-        {"_is_json": F.when(~plain & F.is_valid_utf8(text), payloads.is_strict_json(text))},
-        {"_fields": F.when(is_json, payloads.object_fields(text))},
-        {
-            "_platform": payloads.last_value(fields, payloads.PLATFORM_FIELD),
-            "_user": payloads.last_value(fields, payloads.USER_FIELD),
-            "unknown_fields": payloads.unknown_names(fields),
-        },
-        {
-            "platform": F.when(plain, payloads.plain_platform(text)).otherwise(
-                payloads.scalar_text(platform)
-            ),
-            "user_id": F.when(plain, payloads.plain_user(text)).otherwise(
-                payloads.scalar_text(user)
-            ),
-            "_nested": payloads.is_nested(platform) | payloads.is_nested(user),
-        },
-        # A filter on an ordinary column would be pushed down with its own copy of all the
-        # parsing above. It cannot be pushed through a generator.
-        {"fault": F.explode(F.array(fault))},
-    )
+def _computed_once(value: Column) -> Column:
+    """The value as a generator, through which no filter is pushed with its own copy of the work."""
+    return F.explode(F.array(value))
 
 
 def _complaint() -> Column:
@@ -118,5 +78,5 @@ def _complaint() -> Column:
         "Message at offset %s of partition %s is not a page view: %s",
         "msg_offset",
         "partition_id",
-        "fault",
+        payloads.fault(F.col("payload")),
     )

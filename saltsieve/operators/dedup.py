@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from saltsieve.functions.keys import sort_lead
 from saltsieve.functions.periods import MINUTE_MS, period_start
 from saltsieve.operators.ordering import over_earlier_rows
 from saltsieve.schemas import RECORD, USER, VIEW_ORDER
@@ -29,7 +30,7 @@ def keep_first(
     """The first row of each key, whole; with ``count_as``, also the number of the key's rows."""
     counts = [count_as] if count_as else []
     return (
-        rows.groupBy(*keys)
+        rows.groupBy(sort_lead(*keys), *keys)
         .agg(first_row(rows, keys, order), *(F.count("*").alias(name) for name in counts))
         .select(*keys, "first.*", *counts)
         .select(*rows.columns, *counts)
@@ -53,12 +54,11 @@ def keep_unseen(
 ) -> DataFrame:
     """The first row of each key that does not occur in ``seen``.
 
-    Both sides are down to one row per key when they meet, so the join has no hot key.
+    The seen keys join the rows with nulls for ``order``, which come first. One aggregate thus
+    takes the place of a dedup of each side and a join.
     """
-    firsts = keep_first(rows, keys, order).alias("new")
-    known = seen.select(*keys).distinct().alias("known")
-    same_key = [F.col(f"new.{key}").eqNullSafe(F.col(f"known.{key}")) for key in keys]
-    return firsts.join(known, same_key, "left_anti")
+    with_seen = rows.unionByName(seen.select(*keys), allowMissingColumns=True)
+    return keep_first(with_seen, keys, order).dropna(subset=order[0])
 
 
 def flag_repeats(views: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
@@ -87,19 +87,19 @@ def dedup_within_partitions(views: DataFrame) -> DataFrame:
 
 def duplicate_rates(views: DataFrame) -> DataFrame:
     """Per minute: views, first-time pairs and users, their running sums and the repeat share."""
-    views = views.select(*RECORD, period_start("arrived_at", MINUTE_MS).alias("minute_start"))
-    first_minute = F.min("minute_start").alias("minute_start")
-    records = views.groupBy(*RECORD).agg(first_minute)
-    users = records.groupBy(*USER).agg(first_minute)
-
-    def per_minute(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("minute_start").agg(F.count("*").alias(name))
-
-    minutes = (
-        per_minute(views, "view_count")
-        .join(per_minute(records, "new_records"), "minute_start", "left")
-        .join(per_minute(users, "new_users"), "minute_start", "left")
-        .fillna(0, ["new_records", "new_users"])
+    # One pass over the views finds each pair's and each user's first minute, and each minute's size.
+    views = views.select(*RECORD, "arrived_at", period_start("arrived_at", MINUTE_MS).alias("minute"))
+    groups = views.groupingSets([RECORD, USER, ["minute"]], *RECORD, "minute").agg(
+        (F.grouping("minute") == 0).alias("is_minute"),
+        (F.grouping("platform") == 0).alias("is_record"),
+        period_start(F.min("arrived_at"), MINUTE_MS).alias("minute_start"),
+        F.count("*").alias("views"),
+    )
+    is_minute, is_record = F.col("is_minute"), F.col("is_record")
+    minutes = groups.groupBy("minute_start").agg(
+        F.sum(F.when(is_minute, F.col("views"))).alias("view_count"),
+        F.count_if(is_record).alias("new_records"),
+        F.count_if(~is_record & ~is_minute).alias("new_users"),
     )
     # One row per minute whatever the traffic, so a single task can keep the running sums.
     so_far = Window.orderBy("minute_start")

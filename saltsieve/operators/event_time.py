@@ -15,24 +15,35 @@ IDLE_AFTER_MS = SECOND_MS
 DELAY_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
 
-def mark_late(
-    views: DataFrame, *, window_ms: int = WINDOW_MS, watermark_ms: int | None = None
-) -> DataFrame:
-    """Add each view's ``window_end`` by client time and, if it is late, ``late_by_ms``.
+def find_late(views: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
+    """The late views, with their ``window_end`` by client time and how far they are ``late_by_ms``.
 
     The watermark allows no disorder: it is the greatest ``viewed_at`` among the views that arrived
-    strictly earlier, starting from ``watermark_ms``. A view is late once the watermark has reached
-    the end of its window. Views without a client time are never late and move no watermark.
+    strictly earlier. A view is late once the watermark has reached the end of its window. Views
+    without a client time are never late and move no watermark.
     """
-    marked = with_earlier_maximum(
-        views, "viewed_at", time="arrived_at", row_id="view_id", name="_watermark"
+    return (
+        with_earlier_maximum(views, "viewed_at", time="arrived_at", row_id="view_id", name="_mark")
+        .withColumn("window_end", period_end("viewed_at", window_ms))
+        .withColumn("late_by_ms", F.unix_millis("_mark") - F.col("window_end"))
+        .where("late_by_ms >= 0")
+        .drop("_mark")
     )
-    watermark = F.greatest(F.unix_millis("_watermark"), F.lit(watermark_ms).cast("bigint"))
-    missed_by = watermark - F.col("window_end")
+
+
+def closing_times(views: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
+    """Per ``window_end`` of client time, the arrival at which the watermark ``closed_at`` it.
+
+    That is the first arrival of any later window, and null for the last window. A view is late
+    exactly if it arrives after it, so telling late views by this table needs no sort of the views.
+    """
+    # One row per window whatever the traffic, so a single task can keep the running minimum.
+    later = Window.orderBy(F.desc("window_end")).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        marked.withColumn("window_end", period_end("viewed_at", window_ms))
-        .withColumn("late_by_ms", F.when(missed_by >= 0, missed_by))
-        .drop("_watermark")
+        views.dropna(subset="viewed_at")
+        .groupBy(period_end("viewed_at", window_ms).alias("window_end"))
+        .agg(F.min("arrived_at").alias("opened_at"))
+        .select("window_end", F.min("opened_at").over(later).alias("closed_at"))
     )
 
 

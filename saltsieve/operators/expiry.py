@@ -1,7 +1,8 @@
 """Deduplication that forgets: a view passes if none of its key passed within the last period.
 
 Each pass depends on the one before it, so a key's views have to be walked in order. To keep a hot
-key from reaching one task whole, its views are thinned out first, in parallel.
+key from reaching one task whole, the hot keys are found by a sample and their views are thinned
+out first, in parallel and without changing the result.
 
 Cut time into *cells*, a fixed number per expiry period, and call the cells at the same position
 in their periods a *lane*. A pass expires in the next cell of its own lane. So the next view to
@@ -15,11 +16,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saltsieve.functions.keys import is_among, key_hash
 from saltsieve.functions.periods import HOUR_MS, floor_to
+from saltsieve.operators.heavy_keys import hot_key_hashes
 from saltsieve.schemas import RECORD
 
 LANES = 3_600
 
+# From about this many views on, a key is thinned out before it is walked.
+HOT_VIEWS = 4_096
+
 
 def dedup_until_expiry(
     views: DataFrame,
@@ -27,6 +33,7 @@ def dedup_until_expiry(
     keys: Sequence[str] = RECORD,
     expiry_ms: int = HOUR_MS,
     lanes: int = LANES,
+    hot_views: int = HOT_VIEWS,
 ) -> DataFrame:
     """The ``view_id``, key and ``arrived_at`` of the views that pass.
 
@@ -37,24 +44,38 @@ def dedup_until_expiry(
     if expiry_ms < 1:
         raise ValueError(f"the expiry must be positive, got {expiry_ms} ms")
     period = expiry_ms * 1_000
-    cell = -(-period // lanes)
-
-    instants = views.groupBy(*keys, F.unix_micros("arrived_at").alias("at")).agg(
-        F.when(F.bool_and(F.isnotnull("view_id")), F.min("view_id")).alias("view_id")
+    is_hot = is_among("_key", hot_key_hashes(views, keys, hot_views))
+    timed = views.select(
+        key_hash(*keys).alias("_key"), *keys, F.unix_micros("arrived_at").alias("at"), "view_id"
     )
-    by_lane = instants.groupBy(*keys, floor_to(F.pmod("at", period), cell).alias("lane")).agg(
-        F.sort_array(F.collect_list(F.struct("at", "view_id"))).alias("views")
+    thinned = _thin_out(timed.where(is_hot), ["_key", *keys], period, lanes)
+    return (
+        timed.where(~is_hot)
+        .unionByName(thinned)
+        .groupBy("_key", *keys)
+        .agg(_in_order())
+        .select(*keys, F.inline(_passes(F.col("views"), period)))
+        .select("view_id", *keys, F.timestamp_micros("at").alias("arrived_at"))
     )
-    by_key = (
-        by_lane.select(*keys, _candidates(F.col("views"), period).alias("views"))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.flatten(F.collect_list("views"))).alias("views"))
-    )
-    return by_key.select(*keys, F.inline(_passes(F.col("views"), period))).select(
-        "view_id", *keys, F.timestamp_micros("at").alias("arrived_at")
+
+
+def _thin_out(timed: DataFrame, keys: Sequence[str], period: int, lanes: int) -> DataFrame:
+    """The few views per key and cell among which all its passes are."""
+    cell = -(-period // lanes)
+    first_id = F.when(F.bool_and(F.isnotnull("view_id")), F.min("view_id"))
+    return (
+        timed.groupBy(*keys, "at")
+        .agg(first_id.alias("view_id"))
+        .groupBy(floor_to(F.pmod("at", period), cell).alias("lane"), *keys)
+        .agg(_in_order())
+        .select(*keys, F.inline(_candidates(F.col("views"), period)))
     )
 
 
+def _in_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct("at", "view_id"))).alias("views")
+
+
 def _candidates(lane: Column, period: int) -> Column:
     """Of a lane's ordered views, those that open a cell or are first after a candidate expires."""
 

@@ -1,24 +1,48 @@
-"""The most frequent keys of an endless input, from a sketch of fixed size.
-
-Spark's ``approx_top_k`` keeps a mergeable Misra-Gries summary (Anderson et al., "A High-Performance
-Algorithm for Identifying Frequent Items in Data Streams", 2017). Each task sends one summary, so
-no key is shuffled, and on a stream the whole state is one row.
-"""
+"""Finding the most frequent keys without counting every key."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saltsieve.functions.keys import key_hash
+
+MAX_HOT_KEYS = 50_000
+
+# How often a key that is just hot is expected in the sample.
+_SAMPLED_HITS = 16
+
 # A summary of m keys overcounts by less than this many times N / m after N rows.
 _ERROR_FACTOR = 3.5
 
 
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str], min_rows: int) -> list[int]:
+    """The ``key_hash`` of the hottest keys with about ``min_rows`` rows or more, by a sample.
+
+    Any other key has fewer rows than that, or less than one in ``MAX_HOT_KEYS`` of all rows.
+    """
+    share = min(1.0, _SAMPLED_HITS / min_rows)
+    hottest = (
+        rows.sample(share, seed=0)
+        .groupBy(key_hash(*keys).alias("hashed"))
+        .count()
+        .where(F.col("count") >= min_rows * share)
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
+    )
+    return [row.hashed for row in hottest.collect()]
+
+
 def frequent_keys(rows: DataFrame, key: str, *, share: float, error: float) -> DataFrame:
     """The values of a binary ``key`` that have at least ``share`` of the rows that have a key.
 
     No such value is missed. A ``count_estimate`` is too high by at most the share ``error`` of the
     rows, so a value that falls short by more than that is never listed.
+
+    ``approx_top_k`` keeps a mergeable summary of fixed size (Anderson et al., "A High-Performance
+    Algorithm for Identifying Frequent Items in Data Streams", 2017). Each task sends one summary,
+    and on a stream the whole state is one row.
     """
     if not 0 < error < share <= 1:
         raise ValueError(f"need 0 < error < share <= 1, got error {error} and share {share}")

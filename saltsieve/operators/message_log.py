@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saltsieve.operators.codec import TOMBSTONE, decode_views, rejected_messages
+from saltsieve.functions.payloads import TOMBSTONE
+from saltsieve.operators.codec import decode_views, rejected_messages
 from saltsieve.operators.dedup import keep_first
 from saltsieve.schemas import MESSAGE_ID, MESSAGE_ORDER
 from saltsieve.storage.scratch import as_lookup

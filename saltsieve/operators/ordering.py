@@ -12,13 +12,15 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from saltsieve.functions.keys import key_hash
+from saltsieve.functions.keys import is_among, key_hash
 from saltsieve.session import shuffle_tasks
 
-MAX_STRETCHES = 8_192
-_STRETCHES_PER_TASK = 4
-_SAMPLED_ROWS_PER_PART = 32
+MAX_STRETCHES = 16_384
+_STRETCHES_PER_TASK = 16
+_SAMPLED_ROWS_PER_PART = 8
+_MIN_SAMPLED_ROWS = 1_000
 
 # An aggregate that can be applied to its own results (sum, min or max), and its input.
 Running = tuple[Callable[[str], Column], Column]
@@ -29,22 +31,25 @@ def sample_cuts(rows: DataFrame, position: Column, parts: int) -> list:
 
     The sample that they are picked from has a few rows per part, however large the table is.
     """
-    share = min(1.0, parts * _SAMPLED_ROWS_PER_PART / max(rows.count(), 1))
+    wanted = max(parts * _SAMPLED_ROWS_PER_PART, _MIN_SAMPLED_ROWS)
+    share = wanted / max(rows.count(), wanted)
     sample = sorted(value for (value,) in rows.sample(share, seed=0).select(position).collect())
     picks = (sample[len(sample) * part // parts] for part in range(1, parts) if sample)
     return [cut for cut, _ in groupby(picks)]
 
 
-def cuts_passed(position: Column, cuts: Sequence, cut_type: str = "bigint") -> Column:
-    """How many of the ascending ``cuts`` are at or below ``position``, by binary search."""
-    table = _literal_array(cuts, cut_type)
-    steps = [1 << power for power in reversed(range(len(cuts).bit_length()))]
+def with_cuts_passed(rows: DataFrame, name: str, position: Column, cuts: Sequence) -> DataFrame:
+    """Add as ``name`` how many of the ascending ``cuts`` are at or below a row's ``position``.
 
-    def advance(passed: Column, step: Column) -> Column:
-        further = passed + step
-        return F.when(F.try_element_at(table, further) <= position, further).otherwise(passed)
-
-    return F.aggregate(_literal_array(steps, "int"), F.lit(0), advance)
+    It is a binary search with one projection per step, which stays inside generated code.
+    """
+    rows = rows.withColumns({"_position": position, name: F.lit(0)})
+    table = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.schema["_position"].dataType))
+    for power in reversed(range(len(cuts).bit_length())):
+        further = F.col(name) + (1 << power)
+        is_passed = F.try_element_at(table, further) <= F.col("_position")
+        rows = rows.withColumn(name, F.when(is_passed, further).otherwise(F.col(name)))
+    return rows.drop("_position")
 
 
 def over_earlier_rows(
@@ -58,11 +63,11 @@ def over_earlier_rows(
     group = key_hash(*keys)
     position = F.array(group, *(_as_number(rows, name) for name in order))
     cuts = sample_cuts(rows, position, _stretch_count(rows.sparkSession))
-    is_split = _is_among("_group", {cut[0] for cut in cuts})
+    is_split = is_among("_group", {cut[0] for cut in cuts})
     rows = (
         rows.withColumns({name: value for name, (_, value) in aggregates.items()})
         .withColumn("_group", group)
-        .withColumn("_stretch", F.when(is_split, cuts_passed(position, cuts, "array<bigint>")))
+        .transform(with_cuts_passed, "_stretch", position, cuts)
     )
 
     def before(partition: Sequence[str], by: Sequence[str]) -> dict[str, Column]:
@@ -97,8 +102,8 @@ def with_earlier_maximum(
     # A crowded instant turns up among the cuts. It gets a stretch of its own, whose rows do not
     # affect each other and so can be scattered.
     edges = sorted({edge for cut in cuts for edge in (cut, cut + 1)})
-    scatter = F.when(_is_among("_instant", cuts), F.pmod(F.xxhash64(row_id), parts))
-    rows = rows.withColumn("_stretch", cuts_passed(instant, edges))
+    scatter = F.when(is_among("_instant", cuts), F.pmod(F.xxhash64(row_id), parts))
+    rows = with_cuts_passed(rows, "_stretch", instant, edges)
 
     # At most 2 * MAX_STRETCHES rows: small enough for one task and for a broadcast.
     before = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
@@ -126,15 +131,3 @@ def _stretch_count(spark: SparkSession) -> int:
 
 def _as_number(rows: DataFrame, name: str) -> Column:
     return F.unix_micros(name) if dict(rows.dtypes)[name] == "timestamp" else F.col(name)
-
-
-# The two helpers below make one call to the JVM, where lit and isin make one per value.
-
-
-def _literal_array(values: Sequence, value_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{value_type}>")
-
-
-def _is_among(name: str, numbers) -> Column:
-    listed = ", ".join(f"{number}L" for number in numbers)
-    return F.expr(f"{name} IN ({listed})") if listed else F.lit(False)

@@ -8,7 +8,7 @@ never heaped up in one place.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from saltsieve.functions.keys import SALTS, has_valid_salt, hash_salt, unsalted
@@ -18,11 +18,10 @@ from saltsieve.operators.windows import WORKERS
 
 TOTAL_KEY = ("window_start", "window_end", "platform")
 
-# Besides the key of its total, what tells one fact from another.
-FACT_ID = ("partial_id", "user_id")
-
 GRAINS = {"minute": MINUTE_MS, "hour": HOUR_MS, "day": DAY_MS}
 
+_COUNT_FACT = ("partial_id", "view_count", "arrived_at")
+
 
 def regroup_by_window_end(partials: DataFrame, groups: int = WORKERS) -> DataFrame:
     """Strip the salt and give all partials of one window end the same ``group_no``."""
@@ -36,58 +35,33 @@ def regroup_by_window_end(partials: DataFrame, groups: int = WORKERS) -> DataFra
     )
 
 
-def partial_facts(partials: DataFrame) -> DataFrame:
-    """Take partials apart, skipping unused ones (those without a key).
-
-    The fact for the count has the ``partial_id``, ``view_count`` and ``arrived_at``. The fact for a
-    member has only a ``user_id``, so it is the same whichever partial names that user.
-    """
-    # The extra element in front of the members makes the row for the count.
-    slots = F.concat(F.array(F.lit(None)), F.coalesce("user_ids", F.array()))
-    is_count = F.col("slot") == 0
-    return (
-        partials.where(F.col("salted_key") != "")
-        .withColumn("platform", unsalted("salted_key"))
-        .select("*", F.posexplode(slots).alias("slot", "user_id"))
-        .select(
-            *TOTAL_KEY,
-            "user_id",
-            F.when(is_count, F.col("partial_id")).alias("partial_id"),
-            F.when(is_count, F.col("view_count")).alias("view_count"),
-            F.when(is_count, F.col("arrived_at")).alias("arrived_at"),
-        )
-    )
-
-
-def fact_totals() -> tuple[Column, Column]:
-    """Aggregates ``view_count`` (in 64 bits) and ``user_count`` over distinct facts."""
-    return (
-        F.coalesce(F.sum("view_count"), F.lit(0)).alias("view_count"),
-        F.count_if(_is_member()).alias("user_count"),
-    )
+def keyed_partials(partials: DataFrame) -> DataFrame:
+    """The partials with their ``platform``, skipping unused ones (those without a key)."""
+    return partials.where(F.col("salted_key") != "").withColumn("platform", unsalted("salted_key"))
 
 
 def merge_accumulators(partials: DataFrame) -> DataFrame:
     """One total per platform and window: counts add up and user sets unite."""
     members = F.collect_list(F.when(_is_member(), F.struct("user_id")))["user_id"]
-    view_count, _ = fact_totals()
-    return (
-        _distinct_facts(partial_facts(partials), TOTAL_KEY)
-        .groupBy(*TOTAL_KEY)
-        .agg(
-            F.count("partial_id").alias("partial_count"),
-            view_count,
-            ordered(members).alias("user_ids"),
-        )
+    return _group_facts(_facts(partials), TOTAL_KEY).agg(
+        F.count("partial_id").alias("partial_count"),
+        _view_count(),
+        ordered(members).alias("user_ids"),
+    )
+
+
+def count_accumulators(partials: DataFrame) -> DataFrame:
+    """Views, distinct users and the last arrival per platform and window; no list is built."""
+    return _group_facts(_facts(partials), TOTAL_KEY).agg(
+        _view_count(), _user_count(), F.max("arrived_at").alias("last_arrived_at")
     )
 
 
 def totals_across_platforms(partials: DataFrame) -> DataFrame:
     """One total per window end, each user counted once, with the platform that leads it."""
     # Members lose their platform here, and gather in one extra row per window without one.
-    facts = partial_facts(partials).withColumn("platform", F.when(~_is_member(), F.col("platform")))
-    key = ("window_end", "platform")
-    per_platform = _distinct_facts(facts, key).groupBy(*key).agg(*fact_totals())
+    facts = _facts(partials).withColumn("platform", F.when(~_is_member(), F.col("platform")))
+    per_platform = _group_facts(facts, ["window_end", "platform"]).agg(_view_count(), _user_count())
     rank = F.when(F.isnotnull("platform"), F.struct(-F.col("view_count"), "platform"))
     return per_platform.groupBy("window_end").agg(
         F.sum("view_count").alias("view_count"),
@@ -107,8 +81,8 @@ def roll_up(partials: DataFrame, grains: Mapping[str, int] = GRAINS) -> DataFram
         for grain, length_ms in grains.items()
     ]
     key = ("grain", "period_start", "platform")
-    facts = partial_facts(partials).select("*", F.inline(F.array(*periods)))
-    return _distinct_facts(facts, key).groupBy(*key).agg(*fact_totals())
+    facts = _facts(partials).select("*", F.inline(F.array(*periods)))
+    return _group_facts(facts, key).agg(_view_count(), _user_count())
 
 
 def failing_partials(
@@ -129,8 +103,32 @@ def failing_partials(
     return partials.withColumn("broken_rules", broken).where(F.size("broken_rules") > 0).distinct()
 
 
-def _distinct_facts(facts: DataFrame, key: Sequence[str]) -> DataFrame:
-    return facts.select(*key, *FACT_ID, "view_count").distinct()
+def _facts(partials: DataFrame) -> DataFrame:
+    """Take partials apart.
+
+    The fact for the count has the ``partial_id``, ``view_count`` and ``arrived_at``. The fact for a
+    member has only a ``user_id``, so it is the same whichever partial names that user.
+    """
+    # The extra element in front of the members makes the row for the count.
+    slots = F.concat(F.array(F.lit(None)), F.coalesce("user_ids", F.array()))
+    of_count = (F.when(F.col("slot") == 0, F.col(name)).alias(name) for name in _COUNT_FACT)
+    return (
+        keyed_partials(partials)
+        .select("*", F.posexplode(slots).alias("slot", "user_id"))
+        .select(*TOTAL_KEY, "user_id", *of_count)
+    )
+
+
+def _group_facts(facts: DataFrame, key: Sequence[str]) -> GroupedData:
+    return facts.select(*key, "user_id", *_COUNT_FACT).distinct().groupBy(*key)
+
+
+def _view_count() -> Column:
+    return F.coalesce(F.sum("view_count"), F.lit(0)).alias("view_count")
+
+
+def _user_count() -> Column:
+    return F.count_if(_is_member()).alias("user_count")
 
 
 def _is_member() -> Column:

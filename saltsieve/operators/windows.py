@@ -6,7 +6,7 @@ a key back into one. Spark combines rows before each shuffle, so a hot *user* co
 per task, however many views they make.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,13 +100,31 @@ def window_totals(
     time: str = "arrived_at",
     window_ms: int = WINDOW_MS,
     salts: int = SALTS,
-    list_users: bool = True,
 ) -> DataFrame:
     """Both stages: one row per key and window. The number of salts never changes the result."""
     partials = salted_partials(
         views, hash_salt(user, salts), key=key, user=user, time=time, window_ms=window_ms
     )
-    return merge_user_salted(partials, key=key, list_users=list_users)
+    return merge_user_salted(partials, key=key)
+
+
+def count_users(
+    views: DataFrame, keys: Sequence[str], **extremes: tuple[Callable[[str], Column], str]
+) -> DataFrame:
+    """``view_count`` and exact ``user_count`` per key of a table, without building any set.
+
+    The first stage groups by user, who thereby acts as the salt. Each of the ``extremes`` pairs
+    ``min`` or ``max`` with its input column.
+    """
+    per_user = views.groupBy(*keys, "user_id").agg(
+        F.count("*").alias("view_count"),
+        *(extreme(column).alias(name) for name, (extreme, column) in extremes.items()),
+    )
+    return per_user.groupBy(*keys).agg(
+        F.sum("view_count").alias("view_count"),
+        F.count("*").alias("user_count"),
+        *(extreme(name).alias(name) for name, (extreme, _) in extremes.items()),
+    )
 
 
 def estimated_window_totals(views: DataFrame, *, window_ms: int = WINDOW_MS) -> DataFrame:

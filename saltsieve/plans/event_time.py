@@ -25,7 +25,7 @@ def event_time_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_views(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The views that arrive after the watermark has closed their window, kept in a side table."""
-    late = event_time.mark_late(read_table(spark, data_dir, "page_views")).dropna(subset="late_by_ms")
+    late = event_time.find_late(read_table(spark, data_dir, "page_views"))
     stored = replace_table(late, output or scratch_path(spark, "late-views"))
     return stored.select("view_id", *RECORD, "window_end", "late_by_ms")
 

@@ -10,6 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saltsieve.functions.keys import key_hash
 from saltsieve.functions.periods import HOUR_MS, period_start
 from saltsieve.jobs import filter_dedup
 from saltsieve.jobs.chained import NEW_USERS, start_filter_then_count
@@ -78,7 +79,7 @@ def seen_filter_probe(spark: SparkSession, data_dir: str, *, output: str | None
 def filter_saturation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many archived users a filter loses at the starter size, a quarter of theirs, and full."""
     users = materialize(read_table(spark, data_dir, "page_views").select(*USER).distinct())
-    in_turns = users.withColumn("turn", F.xxhash64(*USER))
+    in_turns = users.withColumn("turn", key_hash(*USER))
     user_count = users.count()
     capacities = {
         "default": STARTER_CAPACITY,
@@ -87,7 +88,7 @@ def filter_saturation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     }
 
     def trial(sizing: str, shape: FilterShape) -> DataFrame:
-        passed = BloomFilter.empty(spark, shape, USER).sieve(in_turns, ["turn"])
+        passed = BloomFilter.empty(spark, shape, USER).passing_ids(in_turns, "turn", F.col("turn"))
         return passed.select(
             F.lit(sizing).alias("sizing"),
             F.lit(shape.capacity).cast("bigint").alias("capacity"),

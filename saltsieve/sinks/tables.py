@@ -48,18 +48,18 @@ class AppendTable:
         return f"{self.path}/batch={self._label(batch_id)}"
 
     def read_parts(
-        self, spark: SparkSession, schema: str, parts: Sequence[Row], *, without_batch: int
+        self, spark: SparkSession, schema: str, parts: Sequence[Row], *, but_batch: int
     ) -> DataFrame:
         """What other batches stored under the given ``split_by`` values; no more is listed."""
-        named = ("/".join(f"{name}={part[name]}" for name in self.split_by) for part in parts)
-        folders = [f"{self.path}/{name}" for name in named]
+        named = {"/".join(f"{name}={part[name]}" for name in self.split_by) for part in parts}
+        folders = [f"{self.path}/{name}" for name in sorted(named)]
         present = [folder for folder in folders if files.exists(spark, folder)]
         if not present:
             return no_rows(spark, schema)
         return (
             spark.read.schema(f"{schema}, batch string")
             .load(present, self.file_format, basePath=self.path)
-            .where(F.col("batch") != self._label(without_batch))
+            .where(F.col("batch") != self._label(but_batch))
             .drop("batch", *self.split_by)
         )
 

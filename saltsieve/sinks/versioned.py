@@ -1,18 +1,19 @@
 """A keyed table that is updated batch by batch, in plain Parquet."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saltsieve.sources.tables import no_rows
+from saltsieve.operators.dedup import keep_first
+from saltsieve.sources.tables import Table, no_rows
 from saltsieve.storage import files
-from saltsieve.storage.scratch import persisted
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_SEAL = "_complete.json"
 
 
 @dataclass(frozen=True)
@@ -33,11 +34,11 @@ class VersionedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of its last complete batch."""
-        return self._latest(self._versions(spark))
+        return self._merged(self._versions(spark) or [no_rows(spark, self.schema)])
 
     def last_batch(self, spark: SparkSession) -> int:
         """The number of the last complete batch, or -1 for an empty table."""
-        return max(map(_batch_of, self._live_folders(spark)), default=-1)
+        return max((int(name.partition("-")[0]) for name in self._live_folders(spark)), default=-1)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table."""
@@ -45,62 +46,35 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert the rows with new keys and let the others take the place of the stored ones."""
-        if batch_id == 0:
-            self.replace(rows, batch_id)
-        elif batch_id % self.snapshot_every == 0:
-            newest = rows.withColumn("_batch", F.lit(batch_id))
-            versions = newest.unionByName(self._versions(rows.sparkSession))
-            self.replace(self._latest(versions), batch_id)
+        if batch_id % self.snapshot_every == 0:
+            self.replace(self._merged([*self._versions(rows.sparkSession), rows]), batch_id)
         else:
             self._write(rows, batch_id, _CHANGES)
 
-    def accumulate(
-        self, rows: DataFrame, batch_id: int, rules: Mapping[str, Callable[[str], Column]]
-    ) -> None:
-        """Like ``upsert``, but combine each row with the stored one by an aggregate per column."""
-        with persisted(rows):
-            # Once it is computed its size is known, and a small batch is broadcast to the table.
-            rows.count()
-            versions = self._versions(rows.sparkSession)
-            same_key = [versions[key].eqNullSafe(rows[key]) for key in self.keys]
-            stored = self._latest(versions.join(rows, same_key, "left_semi"))
-            combined = [rule(name).alias(name) for name, rule in rules.items()]
-            self.upsert(rows.unionByName(stored).groupBy(*self.keys).agg(*combined), batch_id)
-
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        writer = rows.write.mode("overwrite")
-        if batch_id > self.last_batch(rows.sparkSession):
-            writer.parquet(f"{self.path}/{batch_id:012d}-{kind}")
-        else:
+        spark, writer = rows.sparkSession, rows.write.mode("overwrite")
+        if batch_id <= self.last_batch(spark):
             # A stateful stream commits its state only if the batch is computed in full.
             writer.format("noop").save()
+            return
+        folder = f"{self.path}/{batch_id:012d}-{kind}"
+        writer.parquet(folder)
+        files.write_note(spark, f"{folder}/{_SEAL}", {"batch_id": batch_id})
 
     def _live_folders(self, spark: SparkSession) -> list[str]:
         names = files.list_names(spark, self.path)
-        if names and not files.is_complete(spark, f"{self.path}/{names[-1]}"):
+        if names and not files.exists(spark, f"{self.path}/{names[-1]}/{_SEAL}"):
             names.pop()
         snapshots = [position for position, name in enumerate(names) if name.endswith(_SNAPSHOT)]
         return names[max(snapshots, default=0) :]
 
-    def _versions(self, spark: SparkSession) -> DataFrame:
-        batches = (
-            spark.read.schema(self.schema)
-            .parquet(f"{self.path}/{name}")
-            .withColumn("_batch", F.lit(_batch_of(name)))
-            for name in self._live_folders(spark)
-        )
-        return reduce(DataFrame.unionByName, batches, no_rows(spark, f"{self.schema}, _batch int"))
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        columns = [name for name in versions.columns if name != "_batch"]
-        values = F.struct(*(name for name in columns if name not in self.keys))
-        return (
-            versions.groupBy(*self.keys)
-            .agg(F.max_by(values, "_batch").alias("_latest"))
-            .select(*self.keys, "_latest.*")
-            .select(columns)
-        )
-
-
-def _batch_of(folder_name: str) -> int:
-    return int(folder_name.partition("-")[0])
+    def _versions(self, spark: SparkSession) -> list[DataFrame]:
+        folders = (f"{self.path}/{name}" for name in self._live_folders(spark))
+        return [Table(folder, self.schema).read(spark) for folder in folders]
+
+    def _merged(self, versions: Sequence[DataFrame]) -> DataFrame:
+        """The newest row of each key among versions that are given oldest first."""
+        if len(versions) == 1:
+            return versions[0]
+        aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(versions)))
+        return keep_first(reduce(DataFrame.unionByName, aged), self.keys, ["_age"]).drop("_age")

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from saltsieve.functions.periods import epoch_micros
-from saltsieve.operators.ordering import cuts_passed, sample_cuts
+from saltsieve.operators.ordering import sample_cuts, with_cuts_passed
 from saltsieve.sources.tables import Table
 from saltsieve.storage import files
 from saltsieve.storage.scratch import scratch_root
@@ -69,7 +69,7 @@ def replay_of(
     rows, arrival = table.read(spark), F.unix_micros("arrived_at")
     even_cuts = sample_cuts(rows, arrival, batches) if batches > 1 else []
     cuts = sorted({*even_cuts, *map(epoch_micros, pauses)})
-    spans = rows.withColumn("span", cuts_passed(arrival, cuts))
+    spans = with_cuts_passed(rows, "span", arrival, cuts)
     if len(cuts) >= _MAX_UNSHUFFLED_SPANS:
         spans = spans.hint("rebalance", "span")
 

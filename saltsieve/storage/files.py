@@ -21,11 +21,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into ``folder`` was committed."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Size of a file, or of all the files under a folder."""
     system, location = _locate(spark, path)

@@ -67,6 +67,14 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return saved_lookup(rows, scratch_path(rows.sparkSession, "lookup"))
 
 
+@contextmanager
+def temporary_lookup(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``as_lookup``, for a step that runs again and again: the table is removed afterwards."""
+    spark = rows.sparkSession
+    with files.temporary_folder(spark, scratch_root(spark), "lookup") as folder:
+        yield saved_lookup(rows, f"{folder}/rows")
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows while several actions use them. Their lineage stays, so lost blocks are rebuilt."""

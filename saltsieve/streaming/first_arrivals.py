@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saltsieve.functions.keys import sort_lead
 from saltsieve.operators.dedup import first_row
 
 
@@ -38,5 +39,5 @@ def first_arrivals(
     groups = [*keys] if per is None else [per, *keys]
     if set(rows.columns) == set(keys):
         return track_keys(rows, groups).where("is_new").select(rows.columns)
-    tracked = track_keys(rows, groups, first_row(rows, keys, order))
+    tracked = track_keys(rows, [sort_lead(*keys), *groups], first_row(rows, keys, order))
     return tracked.where("is_new").select(*keys, "first.*").select(rows.columns)

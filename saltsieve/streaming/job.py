@@ -20,13 +20,16 @@ from saltsieve.streaming.carry import Carry
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# State lives on disk rather than on the heap, and a batch uploads only its changes to it.
-# A session that sets these itself keeps its own choice.
-_STATE_DEFAULTS = {
+# State lives on disk rather than on the heap, a batch uploads only its changes to it, and no
+# lookup is spent on counting its rows. Times are stored with statistics that readers can skip by.
+# A session that sets any of these itself keeps its own choice.
+_STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 _POLL_SECONDS = 0.2
 _SETTINGS_LOCK = threading.Lock()
@@ -139,7 +142,7 @@ class StreamJob:
         """Start the planned queries and return at once."""
         note = {"writer": self._writer, "settings": self._settings}
         files.write_note(self.spark, f"{self._starts}/{self.run_no:08d}.json", note)
-        with _session_settings(self.spark, self._state_settings()):
+        with _session_settings(self.spark, self._stream_settings()):
             try:
                 for name, writer in self._planned.items():
                     self.queries[name] = writer.start()
@@ -193,8 +196,8 @@ class StreamJob:
             )
         return first["writer"], len(starts) + 1
 
-    def _state_settings(self) -> dict[str, str]:
-        settings = {name: self.spark.conf.get(name, ours) for name, ours in _STATE_DEFAULTS.items()}
+    def _stream_settings(self) -> dict[str, str]:
+        settings = {name: self.spark.conf.get(name, ours) for name, ours in _STREAM_DEFAULTS.items()}
         if self.run.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.run.state_partitions)
         return settings
