@@ -116,13 +116,15 @@ def view_among(fields: Column) -> Column:
     """The view in ``object_fields``, whatever else they hold; null if a value of it is nested."""
 
     def last_value(name: str) -> Column:
-        named = F.filter(fields, lambda field: field["key"] == name)
-        return F.try_element_at(named, F.lit(-1))["value"]
+        last = F.try_element_at(F.filter(fields, lambda field: field["key"] == name), F.lit(-1))
+        return F.substr(last["value"], F.lit(len(_SCALAR_MARK) + 1))
 
-    platform, user = last_value(PLATFORM_FIELD), last_value(USER_FIELD)
-    is_nested = ~platform.startswith(_SCALAR_MARK) | ~user.startswith(_SCALAR_MARK)
-    unmarked = (F.substr(value, F.lit(len(_SCALAR_MARK) + 1)) for value in (platform, user))
-    return F.when(is_nested, None).otherwise(_view(*unmarked))
+    def is_nested(field: Column) -> Column:
+        is_known = field["key"].isin(PLATFORM_FIELD, USER_FIELD)
+        return is_known & ~field["value"].startswith(_SCALAR_MARK)
+
+    view = _view(last_value(PLATFORM_FIELD), last_value(USER_FIELD))
+    return F.when(F.exists(fields, is_nested), None).otherwise(view)
 
 
 def _view(platform: Column, user: Column) -> Column:

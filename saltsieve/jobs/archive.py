@@ -3,18 +3,18 @@
 A run replaces the days that it computes and leaves all others as they are.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saltsieve.functions.keys import SALTS
 from saltsieve.functions.periods import DAY_MS, WINDOW_MS, utc_date
-from saltsieve.operators.ordering import over_earlier_rows
 from saltsieve.operators.windows import window_totals
 from saltsieve.sinks.tables import replace_parts
 from saltsieve.sources.tables import Table
-from saltsieve.storage.scratch import as_lookup
+from saltsieve.storage.scratch import temporary_lookup
 
 _FILE_KEY = ["view_date", "platform"]
+_SHARDS_PER_FILE = 32
 
 
 def backfill_window_totals(
@@ -24,14 +24,11 @@ def backfill_window_totals(
     *,
     window_ms: int = WINDOW_MS,
     salts: int = SALTS,
-    list_users: bool = True,
 ) -> None:
     """Recompute the window totals of the days in an archive, the last window included."""
     if DAY_MS % window_ms:
         raise ValueError(f"windows of {window_ms} ms would straddle the days that are replaced")
-    totals = window_totals(
-        views.read(spark), window_ms=window_ms, salts=salts, list_users=list_users
-    )
+    totals = window_totals(views.read(spark), window_ms=window_ms, salts=salts)
     day = utc_date(F.timestamp_millis("window_start"))
     replace_parts(totals.withColumn("view_date", day), output, ["view_date"])
 
@@ -48,17 +45,13 @@ def write_balanced_archive(
     if rows_per_file < 1:
         raise ValueError(f"a file must hold at least one row, got {rows_per_file}")
     dated = views.read(spark).withColumn("view_date", utc_date("arrived_at"))
-    plan = as_lookup(_plan_files(dated, rows_per_file))
-    file_count = plan.select(F.sum("files")).first()[0] or 1
-
-    numbered = over_earlier_rows(dated, _FILE_KEY, ["view_id"], earlier=(F.sum, F.lit(1)))
-    file_no = F.expr(f"first_file + coalesce(earlier, 0) div {rows_per_file}").cast("int")
-    one_file_per_task = (
-        numbered.join(plan, F.struct(*_FILE_KEY) == plan.group)
-        .repartitionById(file_count, file_no)
-        .select(dated.columns)
-    )
-    replace_parts(one_file_per_task, output, ["view_date"])
+    with temporary_lookup(_plan_files(dated, rows_per_file)) as plan:
+        file_count = plan.select(F.sum("files")).first()[0] or 1
+        sharded = dated.join(plan, F.struct(*_FILE_KEY) == plan.group).withColumn("shard", _shard())
+        with temporary_lookup(_place_shards(sharded)) as places:
+            assigned = _assign_files(sharded.join(places, "shard"), rows_per_file)
+            one_file_per_task = assigned.repartitionById(file_count, "file_no")
+            replace_parts(one_file_per_task.select(dated.columns), output, ["view_date"])
 
 
 def describe_archive_files(spark: SparkSession, archive: str) -> DataFrame:
@@ -87,3 +80,33 @@ def _plan_files(dated: DataFrame, rows_per_file: int) -> DataFrame:
         .agg(files)
         .select(F.struct(*_FILE_KEY).alias("group"), "files", first_file.alias("first_file"))
     )
+
+
+def _shard() -> Column:
+    """Cuts the rows of a day and platform into pieces that are much smaller than a file."""
+    within_group = F.pmod(F.xxhash64("view_id"), F.col("files") * _SHARDS_PER_FILE)
+    return F.col("first_file") * _SHARDS_PER_FILE + within_group
+
+
+def _place_shards(sharded: DataFrame) -> DataFrame:
+    """Lay the shards of each day and platform end to end: their first and last row numbers."""
+    end = F.sum("count").over(Window.partitionBy("first_file").orderBy("shard"))
+    return (
+        sharded.groupBy("first_file", "shard")
+        .count()
+        .select("shard", (end - F.col("count")).alias("first_row"), (end - 1).alias("last_row"))
+    )
+
+
+def _assign_files(placed: DataFrame, rows_per_file: int) -> DataFrame:
+    """Add each row's ``file_no``. Only the few shards that straddle two files need a sort."""
+
+    def file_of(row_no: Column) -> Column:
+        within_group = F.call_function("div", row_no, F.lit(rows_per_file))
+        return (F.col("first_file") + within_group).cast("int")
+
+    first_row = F.col("first_row")
+    straddles = file_of(first_row) != file_of(F.col("last_row"))
+    row_no = first_row + F.row_number().over(Window.partitionBy("shard").orderBy("view_id")) - 1
+    whole = placed.where(~straddles).withColumn("file_no", file_of(first_row))
+    return whole.unionByName(placed.where(straddles).withColumn("file_no", file_of(row_no)))

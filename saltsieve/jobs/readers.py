@@ -38,6 +38,8 @@ def start_takeover(
     positions are appended to ``<output>_commits``. They take precedence over ``commits``, so even
     a run without saved progress adds nothing twice.
     """
+    if not isinstance(topic, FolderTopic):
+        raise ValueError("a takeover from a table of commits needs a topic folder")
     job = StreamJob(spark, run, "takeover", reader_group=reader_group)
     recorded = job.table(run.side_table(COMMITS_TABLE))
     all_commits = commits.read(spark).unionByName(read_output(spark, recorded.path, COMMITS))

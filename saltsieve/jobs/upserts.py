@@ -32,8 +32,8 @@ def partial_totals_table(path: str) -> VersionedTable:
 def start_partial_upsert(spark: SparkSession, partials: Table, run: Run) -> StreamJob:
     """Add streaming partials to a table of window totals, each partial and each member once."""
     job = StreamJob(spark, run, "partial-upsert")
-    totals = partial_totals_table(run.output)
-    return _start_recounting(job, keyed_partials(partials.stream(spark)), count_accumulators, totals)
+    arrivals = keyed_partials(partials.stream(spark))
+    return _start_recounting(job, arrivals, count_accumulators, partial_totals_table(run.output))
 
 
 def corrected_totals_table(path: str) -> VersionedTable:

@@ -9,6 +9,9 @@ A payload is a *view* if it is one strict UTF-8 JSON object with no fields but `
 ``not_object``     the value is an array, a scalar or JSON null
 ``unknown_field``  the object has another field
 ``nested_value``   ``platform`` or ``userId`` holds an object or an array
+
+Of a field given twice the last value counts. A nested value is a fault even if a later one
+replaces it, because a reader that binds fields one by one stops there.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -59,12 +62,13 @@ def recover_views(messages: DataFrame) -> DataFrame:
 
 
 def encode_views(views: DataFrame) -> DataFrame:
-    """Add the ``msg_key`` (the user) and the JSON ``payload`` of each view, as UTF-8 bytes."""
-    return views.withColumns(
-        {
-            "msg_key": F.col("user_id").cast("binary"),
-            "payload": payloads.view_payload(F.struct("platform", "user_id")),
-        }
+    """Each view as a message: the user as ``msg_key`` and JSON as ``payload``, in UTF-8."""
+    return views.select(
+        "view_id",
+        F.col("user_id").cast("binary").alias("msg_key"),
+        payloads.view_payload(F.struct("platform", "user_id")).alias("payload"),
+        F.coalesce("viewed_at", "arrived_at").alias("record_ts"),
+        "arrived_at",
     )
 
 

@@ -87,8 +87,8 @@ def dedup_within_partitions(views: DataFrame) -> DataFrame:
 
 def duplicate_rates(views: DataFrame) -> DataFrame:
     """Per minute: views, first-time pairs and users, their running sums and the repeat share."""
-    # One pass over the views finds each pair's and each user's first minute, and each minute's size.
-    views = views.select(*RECORD, "arrived_at", period_start("arrived_at", MINUTE_MS).alias("minute"))
+    views = views.withColumn("minute", period_start("arrived_at", MINUTE_MS))
+    # One pass finds the first minute of each pair and of each user, and the size of each minute.
     groups = views.groupingSets([RECORD, USER, ["minute"]], *RECORD, "minute").agg(
         (F.grouping("minute") == 0).alias("is_minute"),
         (F.grouping("platform") == 0).alias("is_record"),

@@ -1,6 +1,6 @@
 """The client's clock against the clock of arrival: watermarks, late views and delays."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from saltsieve.operators.ordering import with_earlier_maximum
 # A partition that has been silent this long no longer holds the watermark back.
 IDLE_AFTER_MS = SECOND_MS
 
+# Allowances for disorder that are worth comparing, in seconds.
+ALLOWANCES = (0, 1, 10, 60, 600, 3_600)
+
 DELAY_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
 
@@ -31,6 +34,20 @@ def find_late(views: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     )
 
 
+def losses_by_allowance(
+    views: DataFrame, allowances: Sequence[int] = ALLOWANCES, window_ms: int = WINDOW_MS
+) -> DataFrame:
+    """Per platform, the views that would still be late if the watermark lagged by an allowance."""
+    allowance = F.explode(F.lit(list(allowances))).alias("allowance_seconds")
+    still_late = F.col("late_by_ms") >= F.col("allowance_seconds").cast("bigint") * SECOND_MS
+    return (
+        find_late(views, window_ms)
+        .select(platform_key(), allowance, "late_by_ms")
+        .groupBy("platform", "allowance_seconds")
+        .agg(F.count_if(still_late).alias("late_count"))
+    )
+
+
 def closing_times(views: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     """Per ``window_end`` of client time, the arrival at which the watermark ``closed_at`` it.
 

@@ -47,11 +47,11 @@ def platform_load(views: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
 
 def heavy_users(views: DataFrame, salts: int = SALTS) -> DataFrame:
     """Users who alone exceed one salt's fair share of a platform, with at least ``salts`` views."""
-    per_user = _views_per_user(views)
-    per_platform = per_user.groupBy("platform").agg(F.sum("view_count").alias("platform_views"))
+    per_platform = views.groupBy(platform_key()).agg(F.count("*").alias("platform_views"))
     own, everyone = F.col("view_count"), F.col("platform_views")
     return (
-        per_user.where(own >= salts)
+        _views_per_user(views)
+        .where(own >= salts)
         .join(per_platform, "platform")
         .where(own * salts > everyone)
         .select("platform", "user_id", own, (own / everyone).alias("platform_share"))

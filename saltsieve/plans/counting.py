@@ -5,7 +5,6 @@ milliseconds, the end exclusive. A stream reports a window once a view has arriv
 end, so its last window stays open; a batch query reports every window.
 """
 
-from dataclasses import replace
 from datetime import datetime, timezone
 from functools import partial
 
@@ -16,8 +15,13 @@ from saltsieve.functions.keys import SALTS, portable_salt
 from saltsieve.functions.periods import HOUR_MS, WINDOW_MS
 from saltsieve.jobs import counting
 from saltsieve.jobs.archive import backfill_window_totals
-from saltsieve.operators.windows import COUNTED_TOTALS, LISTED_TOTALS, salted_partials, window_totals
-from saltsieve.plans.runs import in_batches, one_off_run, run_in_arrival_order
+from saltsieve.operators.windows import (
+    COUNTED_TOTALS,
+    LISTED_TOTALS,
+    salted_partials,
+    window_totals,
+)
+from saltsieve.plans.runs import StartJob, in_batches, one_off_run, run_in_arrival_order
 from saltsieve.session import core_count
 from saltsieve.sources.tables import data_table, read_output, read_table
 from saltsieve.storage.scratch import scratch_path
@@ -72,16 +76,14 @@ def wall_clock_window_job(
     Where the windows fall differs from run to run, but each view lands in exactly one, so the
     sums equal the archive's own. The call returns only when the last window has really ended.
     """
-    archive = data_table(data_dir, "page_views")
-    with one_off_run(spark, archive) as run:
-        with counting.start_wall_clock_totals(
-            spark,
-            in_batches(spark, archive),
-            replace(run, once=False),
-            window_ms=window_ms,
-            salts=_salt_per_core(spark),
-        ) as job:
-            wait_for_last_window(job.queries[counting.WINDOWS_QUERY], window_ms)
+    archive = in_batches(spark, data_table(data_dir, "page_views"))
+    with (
+        one_off_run(spark, archive, once=False) as run,
+        counting.start_wall_clock_totals(
+            spark, archive, run, window_ms=window_ms, salts=_salt_per_core(spark)
+        ) as job,
+    ):
+        wait_for_last_window(job.queries[counting.WINDOWS_QUERY], window_ms)
 
     users = (
         read_output(spark, run.side_table(counting.USERS_TABLE), counting.USER_SETS)
@@ -122,7 +124,7 @@ def event_type_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.drop("user_count")
 
 
-def start_counting_users(spark: SparkSession):
+def start_counting_users(spark: SparkSession) -> StartJob:
     """The totals job, set to count users without ever merging them into one list."""
     return partial(counting.start_window_totals, salts=_salt_per_core(spark), list_users=False)
 

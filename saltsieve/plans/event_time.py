@@ -30,6 +30,11 @@ def late_views(spark: SparkSession, data_dir: str, *, output: str | None = None)
     return stored.select("view_id", *RECORD, "window_end", "late_by_ms")
 
 
+def watermark_allowance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each platform with late views, how many stay late under several allowances."""
+    return event_time.losses_by_allowance(read_table(spark, data_dir, "page_views"))
+
+
 def late_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive into client-time totals that every late view corrects; the final table."""
     views = data_table(data_dir, "page_views")

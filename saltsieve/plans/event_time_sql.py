@@ -27,6 +27,15 @@ LATE_VIEWS = f"""
     WHERE window_end <= watermark_ms
 """
 
+LATE_VIEWS_BY_ALLOWANCE = f"""
+    WITH {_MARKED}
+    SELECT {COUNTED_PLATFORM} AS platform, allowance_seconds,
+        count(*) FILTER (window_end <= watermark_ms - 1000 * allowance_seconds) AS late_count
+    FROM (SELECT *, unnest([0, 1, 10, 60, 600, 3600]) AS allowance_seconds FROM marked)
+    WHERE window_end <= watermark_ms
+    GROUP BY ALL
+"""
+
 COMPLETE_CLIENT_TIME_TOTALS = f"""
     SELECT {period_start("viewed_at")} AS window_start, {COUNTED_PLATFORM} AS platform,
         count(*) AS view_count, {USER_COUNT} AS user_count, max(arrived_at) AS last_arrived_at

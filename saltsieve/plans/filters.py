@@ -32,14 +32,19 @@ def user_filter_dedup_job(
 ) -> DataFrame:
     """Stream the dedup log through a filter of fixed size that passes each user once.
 
-    The default ``capacity`` is the number of messages, which bounds the users without decoding.
+    The default ``capacity`` covers the distinct payloads, which bound the users without decoding.
     """
     log = data_table(data_dir, "dedup_messages")
-    capacity = capacity or log.read(spark).count()
+    capacity = capacity or sufficient_capacity(log.read(spark), ["payload"])
     start = partial(filter_dedup.start_user_filter_dedup, capacity=capacity)
     return read_output(spark, run_in_arrival_order(spark, start, log).output, PASSED_MESSAGES)
 
 
+def starter_filter_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dedup job with a filter sized for ten users: some fifty pass, and then nobody does."""
+    return user_filter_dedup_job(spark, data_dir, capacity=STARTER_CAPACITY)
+
+
 def growing_filter_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive through a filter that starts tiny and grows with the users it meets."""
     views = data_table(data_dir, "page_views")
@@ -64,7 +69,9 @@ def filter_then_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_output(spark, run_in_arrival_order(spark, start, views).output, NEW_USERS)
 
 
-def seen_filter_probe(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def seen_filter_probe(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Save the users of the dedup history as a filter, and ask it about each archived user."""
     history = read_table(spark, data_dir, "seen_views").select(*USER)
     shape = FilterShape(sufficient_capacity(history, USER))

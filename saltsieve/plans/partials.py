@@ -47,7 +47,9 @@ def rollup_partials(spark: SparkSession, data_dir: str, *, output: str | None =
     return replace_table(rollup, output or scratch_path(spark, "rollup"), ["grain"])
 
 
-def validate_partials(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def validate_partials(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Quarantine the unsound partials, and list each with every rule that it breaks."""
     failing = partials.failing_partials(read_table(spark, data_dir, "view_partials"))
     stored = replace_table(failing, output or scratch_path(spark, "quarantine"))

@@ -20,7 +20,9 @@ def hot_key_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_text(spark, topic).select("msg_key", "topic", "payload")
 
 
-def publish_views_job(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def publish_views_job(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Publish the archive as messages keyed by user, and read them back as text."""
     topic = FolderTopic(output or scratch_path(spark, "topic"))
     publish_archive(spark, data_table(data_dir, "page_views"), topic)

@@ -1,15 +1,13 @@
 """Where readers of the logs start, and how far behind they are."""
 
-from dataclasses import replace
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltsieve.jobs.readers import RESUMED_VIEWS, start_log_copy, start_takeover
 from saltsieve.operators.message_log import backlog
-from saltsieve.plans.runs import batch_count, one_off_run, run_in_arrival_order
+from saltsieve.plans.runs import batch_count, one_off_run
 from saltsieve.schemas import MESSAGE_LOGS, MESSAGES
 from saltsieve.sources.replay import replay_of
 from saltsieve.sources.tables import data_table, read_output, read_table
@@ -32,12 +30,11 @@ def read_from_latest(
     """Let a new reader join the view log at its end; per partition, what it skipped and took."""
     log = data_table(data_dir, "view_messages")
     with (
-        one_off_run(spark, log) as run,
+        one_off_run(spark, log, once=False) as run,
         replay_of(spark, log, batch_count(spark, log), [join_at]) as replay,
     ):
         replay.release(before=join_at)
-        topic = FolderTopic(replay.table.path, LATEST)
-        replay.feed(start_log_copy(spark, topic, replace(run, once=False)))
+        replay.feed(start_log_copy(spark, FolderTopic(replay.table.path, LATEST), run))
         start = materialize(read_output(spark, start_folder(run.progress), START_POSITIONS))
 
     taken = (
@@ -57,9 +54,10 @@ def resume_from_commits(
     spark: SparkSession, data_dir: str, *, reader_group: str = COUNTING_GROUP
 ) -> DataFrame:
     """Take over from a stopped reader group: the views that its last commits leave unread."""
-    commits = data_table(data_dir, "reader_commits")
-    start = partial(start_takeover, commits=commits, reader_group=reader_group)
-    run = run_in_arrival_order(spark, start, data_table(data_dir, "view_messages"))
+    log, commits = data_table(data_dir, "view_messages"), data_table(data_dir, "reader_commits")
+    with one_off_run(spark, log) as run:
+        topic = FolderTopic(log.path)
+        start_takeover(spark, topic, run, commits=commits, reader_group=reader_group).wait()
     return read_output(spark, run.output, RESUMED_VIEWS)
 
 

@@ -47,15 +47,16 @@ def run_in_arrival_order(
     At each of the ascending ``restarts`` the job is stopped, and started again from its progress.
     """
     batches = max(batch_count(spark, table), min_batches)
-    with one_off_run(spark, table) as run:
-        if batches == 1 and not restarts:
-            # A single batch is in order as it lies, so the table need not be copied.
-            start(spark, as_source(table), run).wait()
-            return run
-        with replay_of(spark, table, batches, restarts) as replay:
-            for pause in (*restarts, None):
-                replay.feed(start(spark, as_source(replay.table), replace(run, once=False)), pause)
-        return run
+    if batches == 1 and not restarts:
+        # A single batch is in order as it lies, so the table need not be copied.
+        return run_in_file_order(spark, start, table)
+    with (
+        one_off_run(spark, table, once=False) as run,
+        replay_of(spark, table, batches, restarts) as replay,
+    ):
+        for pause in (*restarts, None):
+            replay.feed(start(spark, as_source(replay.table), run), before=pause)
+    return run
 
 
 def run_in_file_order(
@@ -66,11 +67,11 @@ def run_in_file_order(
         if with_lines:
             run = replace(run, lines=run.side_table("lines"))
         start(spark, as_source(in_batches(spark, table)), run).wait()
-        return run
+    return run
 
 
 @contextmanager
-def one_off_run(spark: SparkSession, *inputs: Table) -> Iterator[Run]:
+def one_off_run(spark: SparkSession, *inputs: Table, once: bool = True) -> Iterator[Run]:
     """New folders for a run that is never continued: its tables stay, its progress does not."""
     size = sum(files.size_in_bytes(spark, table.path) for table in inputs)
     worth_having = max(core_count(spark), size // _BYTES_PER_STATE_PARTITION)
@@ -79,7 +80,7 @@ def one_off_run(spark: SparkSession, *inputs: Table) -> Iterator[Run]:
         yield Run(
             output=f"{folder}/output",
             progress=progress,
-            once=True,
+            once=once,
             interval_seconds=0,
             state_partitions=min(worth_having, shuffle_tasks(spark)),
         )

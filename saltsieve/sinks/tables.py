@@ -9,10 +9,29 @@ from pyspark.sql import functions as F
 from saltsieve.sources.tables import no_rows
 from saltsieve.storage import files
 
+_OWN_OUTPUT = "_saltsieve.json"
+
+
+def replace_folder(
+    rows: DataFrame, path: str, file_format: str, split_by: Sequence[str] = ()
+) -> None:
+    """Make ``rows`` the whole content of a folder that is new, empty or an earlier such output.
+
+    Any other folder is refused, so a mistyped path cannot cost data.
+    """
+    spark, mark = rows.sparkSession, f"{path}/{_OWN_OUTPUT}"
+    note = {"format": file_format, "columns": rows.columns}
+    is_own = files.exists(spark, mark) and files.read_note(spark, mark) == note
+    if not is_own and files.list_names(spark, path):
+        raise FileExistsError(f"{path} holds something other than an earlier output of this job")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*split_by).format(file_format).save(path)
+    files.write_note(spark, mark, note)
+
 
 def replace_table(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole content of a table, and return that table."""
-    rows.write.mode("overwrite").partitionBy(*split_by).parquet(path)
+    replace_folder(rows, path, "parquet", split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 

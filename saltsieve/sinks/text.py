@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from saltsieve.sinks.tables import replace_folder
+
 
 def for_writers(lines: DataFrame, single_writer: bool) -> DataFrame:
     """Leave the lines where they are, or hand them all to one writer.
@@ -13,4 +15,4 @@ def for_writers(lines: DataFrame, single_writer: bool) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str, *, single_writer: bool = False) -> None:
     """Replace a folder of text files by the one column of ``lines``; on request, as one file."""
-    for_writers(lines, single_writer).write.mode("overwrite").text(path)
+    replace_folder(for_writers(lines, single_writer), path, "text")

@@ -11,20 +11,19 @@ from saltsieve.operators.dedup import keep_first
 from saltsieve.sources.tables import Table, no_rows
 from saltsieve.storage import files
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
 _SEAL = "_complete.json"
+_SNAPSHOTS_KEPT = 3
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """One row per key, where a batch costs what it changes rather than what the table holds.
 
-    Each batch adds a folder with the rows it inserts or updates, and every ``snapshot_every``-th
+    Each batch writes a folder with the rows it inserts or updates, and every ``snapshot_every``-th
     holds the whole table. ``read`` takes the latest row of each key since the last snapshot. A
-    folder counts only once it is complete and never changes afterwards, so readers never see half
-    a batch, and a batch applied twice changes nothing. Folders before the last snapshot are no
-    longer read and can be left to a retention policy.
+    folder counts only once it is sealed, so readers never see half a batch, and a batch applied
+    twice changes nothing. Folders are reused two snapshots after they went out of use, which
+    bounds the storage and leaves slow readers time to finish.
     """
 
     path: str
@@ -38,38 +37,45 @@ class VersionedTable:
 
     def last_batch(self, spark: SparkSession) -> int:
         """The number of the last complete batch, or -1 for an empty table."""
-        return max((int(name.partition("-")[0]) for name in self._live_folders(spark)), default=-1)
+        return max(self._live_batches(spark), default=-1)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, batch_id, _SNAPSHOT)
+        self._write(rows, batch_id, is_snapshot=True)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert the rows with new keys and let the others take the place of the stored ones."""
+        """Insert the rows with new keys and let the others take the place of the stored ones.
+
+        Batches must be numbered without gaps, as those of a stream are.
+        """
         if batch_id % self.snapshot_every == 0:
             self.replace(self._merged([*self._versions(rows.sparkSession), rows]), batch_id)
         else:
-            self._write(rows, batch_id, _CHANGES)
+            self._write(rows, batch_id, is_snapshot=False)
 
-    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, batch_id: int, *, is_snapshot: bool) -> None:
         spark, writer = rows.sparkSession, rows.write.mode("overwrite")
         if batch_id <= self.last_batch(spark):
             # A stateful stream commits its state only if the batch is computed in full.
             writer.format("noop").save()
             return
-        folder = f"{self.path}/{batch_id:012d}-{kind}"
+        folder = self._folder(batch_id)
         writer.parquet(folder)
-        files.write_note(spark, f"{folder}/{_SEAL}", {"batch_id": batch_id})
+        seal = {"batch_id": batch_id, "is_snapshot": is_snapshot}
+        files.write_note(spark, f"{folder}/{_SEAL}", seal)
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/slot-{batch_id % (_SNAPSHOTS_KEPT * self.snapshot_every)}"
 
-    def _live_folders(self, spark: SparkSession) -> list[str]:
-        names = files.list_names(spark, self.path)
-        if names and not files.exists(spark, f"{self.path}/{names[-1]}/{_SEAL}"):
-            names.pop()
-        snapshots = [position for position, name in enumerate(names) if name.endswith(_SNAPSHOT)]
-        return names[max(snapshots, default=0) :]
+    def _live_batches(self, spark: SparkSession) -> list[int]:
+        """The sealed batches from the last snapshot on, oldest first."""
+        paths = (f"{self.path}/{name}/{_SEAL}" for name in files.list_names(spark, self.path))
+        seals = [files.read_note(spark, path) for path in paths if files.exists(spark, path)]
+        since = max((seal["batch_id"] for seal in seals if seal["is_snapshot"]), default=0)
+        return sorted(seal["batch_id"] for seal in seals if seal["batch_id"] >= since)
 
     def _versions(self, spark: SparkSession) -> list[DataFrame]:
-        folders = (f"{self.path}/{name}" for name in self._live_folders(spark))
+        folders = map(self._folder, self._live_batches(spark))
         return [Table(folder, self.schema).read(spark) for folder in folders]
 
     def _merged(self, versions: Sequence[DataFrame]) -> DataFrame:

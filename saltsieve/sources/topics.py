@@ -3,7 +3,7 @@
 Both kinds stream the same columns, so every job runs unchanged on either.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,10 @@ class FolderTopic:
         """The log as a table."""
         return Table(self.path, schemas.MESSAGES, nested=True, bytes_per_batch=self.bytes_per_batch)
 
+    def for_side_reader(self, role: str) -> "FolderTopic":
+        """The topic for a second query of a job; readers of a folder do not disturb each other."""
+        return self
+
     def stream(self, spark: SparkSession, progress: str) -> DataFrame:
         """The messages from the start position on.
 
@@ -77,6 +81,10 @@ class BrokerTopic:
     def __post_init__(self) -> None:
         _check_start(self.start)
 
+    def for_side_reader(self, role: str) -> "BrokerTopic":
+        """The topic for a second query of a job, which must not share the first one's group."""
+        return replace(self, reader_group=self.reader_group and f"{self.reader_group}-{role}")
+
     def reader_options(self) -> dict[str, str]:
         """Options of the Kafka source."""
         options = {

@@ -16,5 +16,6 @@ def take_views(job: StreamJob, topic: Topic, *, reject_tombstones: bool) -> Data
     messages = topic.stream(job.spark, job.run.progress)
     if job.run.strict:
         return decode_views(messages, fail_on_invalid=True, fail_on_tombstone=reject_tombstones)
-    job.add_quarantine(rejected_messages(messages, with_tombstones=reject_tombstones))
+    second_reading = topic.for_side_reader("quarantine").stream(job.spark, job.run.progress)
+    job.add_quarantine(rejected_messages(second_reading, with_tombstones=reject_tombstones))
     return decode_views(messages)

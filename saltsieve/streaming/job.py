@@ -31,7 +31,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-_POLL_SECONDS = 0.2
+_POLL_SECONDS = 0.05
 _SETTINGS_LOCK = threading.Lock()
 
 
@@ -109,7 +109,7 @@ class StreamJob:
     def own(self, table: VersionedTable) -> VersionedTable:
         """A keyed table for this job to update. It must not stem from other saved progress."""
         if self.run_no == 1 and table.last_batch(self.spark) >= 0:
-            raise ValueError(f"{table.path} was not written with the progress in {self.run.progress}")
+            raise ValueError(f"{table.path} stems from progress other than {self.run.progress}")
         return table
 
     def carry(self, name: str, schema: str) -> Carry:
@@ -151,6 +151,12 @@ class StreamJob:
                 raise
         return self
 
+    def wait_for_first_batch(self) -> None:
+        """Wait until every query has run a batch, and so has fixed where it starts."""
+        for query in self.queries.values():
+            while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
+                pass
+
     def catch_up(self) -> None:
         """Wait until everything that the sources hold has been processed."""
         for query in self.queries.values():
@@ -197,7 +203,8 @@ class StreamJob:
         return first["writer"], len(starts) + 1
 
     def _stream_settings(self) -> dict[str, str]:
-        settings = {name: self.spark.conf.get(name, ours) for name, ours in _STREAM_DEFAULTS.items()}
+        conf = self.spark.conf
+        settings = {name: conf.get(name, ours) for name, ours in _STREAM_DEFAULTS.items()}
         if self.run.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.run.state_partitions)
         return settings
