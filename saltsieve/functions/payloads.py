@@ -41,10 +41,8 @@ _VIEW = (
 # The usual view: both fields in order, as ASCII strings without escapes. Listed one by one, the
 # characters compile to a bit table, which the JVM matches faster than ranges.
 _PLAIN_CHARACTERS = "".join(chr(code) for code in range(0x20, 0x7F) if chr(code) not in '"\\')
-_PLAIN_STRING = f'"[{re.escape(_PLAIN_CHARACTERS)}]*+"'
-_PLAIN_VIEW = (
-    rf'\A\{{"{PLATFORM_FIELD}": ?+{_PLAIN_STRING}, ?+"{USER_FIELD}": ?+{_PLAIN_STRING}\}}\z'
-)
+_PLAIN_STRING = f'"[{re.escape(_PLAIN_CHARACTERS)}]*"'
+_PLAIN_VIEW = rf'\A\{{"{PLATFORM_FIELD}": ?{_PLAIN_STRING}, ?"{USER_FIELD}": ?{_PLAIN_STRING}\}}\z'
 
 # Steps over whole strings up to the next field that holds a scalar, and captures that scalar.
 _NEXT_SCALAR_FIELD = (

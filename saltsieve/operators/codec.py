@@ -62,13 +62,13 @@ def recover_views(messages: DataFrame) -> DataFrame:
 
 
 def encode_views(views: DataFrame) -> DataFrame:
-    """Each view as a message: the user as ``msg_key`` and JSON as ``payload``, in UTF-8."""
-    return views.select(
-        "view_id",
-        F.col("user_id").cast("binary").alias("msg_key"),
-        payloads.view_payload(F.struct("platform", "user_id")).alias("payload"),
-        F.coalesce("viewed_at", "arrived_at").alias("record_ts"),
-        "arrived_at",
+    """Add each view's ``msg_key`` (the user) and JSON ``payload`` in UTF-8, and a ``record_ts``."""
+    return views.withColumns(
+        {
+            "msg_key": F.col("user_id").cast("binary"),
+            "payload": payloads.view_payload(F.struct("platform", "user_id")),
+            "record_ts": F.coalesce("viewed_at", "arrived_at"),
+        }
     )
 
 

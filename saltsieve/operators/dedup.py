@@ -64,7 +64,12 @@ def keep_unseen(
 def flag_repeats(views: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
     """Keep every view, adding its ``occurrence``, ``first_view_id`` and ``is_repeat`` by key."""
     marked = over_earlier_rows(
-        views, keys, VIEW_ORDER, earlier=(F.sum, F.lit(1)), first=(F.min, F.struct(*VIEW_ORDER))
+        views,
+        keys,
+        time="arrived_at",
+        row_id="view_id",
+        earlier=(F.sum, F.lit(1)),
+        first=(F.min, F.struct(*VIEW_ORDER)),
     )
     return marked.select(
         *views.columns,
@@ -120,9 +125,11 @@ def repeat_gaps(views: DataFrame, buckets: Sequence[int] = GAP_BUCKETS) -> DataF
     instant = F.unix_micros("arrived_at")
     gap = instant - F.col("previous")
     bucket = F.coalesce(*(F.when(gap >= start * 1_000_000, start) for start in reversed(buckets)))
+    marked = over_earlier_rows(
+        views, RECORD, time="arrived_at", row_id="view_id", previous=(F.max, instant)
+    )
     histogram = (
-        over_earlier_rows(views, RECORD, VIEW_ORDER, previous=(F.max, instant))
-        .dropna(subset="previous")
+        marked.dropna(subset="previous")
         .groupBy(bucket.cast("bigint").alias("from_seconds"))
         .agg(F.count("*").alias("repeat_count"))
     )

@@ -1,91 +1,85 @@
 """Calculations along the order of a table that never put a large group in one task.
 
 A window function sorts each of its groups in a single task, which fails on a hot key and on a
-table-wide order. Here a sample cuts the order into *stretches* of about equal size. Each stretch
-is worked on by itself, starting from a one-row summary of the stretches before it. Where the cuts
-fall affects the balance of the tasks, but never a result.
+table-wide order. Here a sample cuts time into *stretches* of about equal size. Each stretch is
+worked on by itself, starting from a one-row summary of the stretches before it. An instant too
+crowded for one stretch turns up among the cuts, and is split further by row id. Where the cuts fall
+affects the balance of the tasks, but never a result.
 """
 
-import json
-from collections.abc import Callable, Sequence
-from itertools import groupby
+import math
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from saltsieve.functions.keys import is_among, key_hash
 from saltsieve.session import shuffle_tasks
 
 MAX_STRETCHES = 16_384
-_STRETCHES_PER_TASK = 16
+_STRETCHES_PER_TASK = 8
 _SAMPLED_ROWS_PER_PART = 8
-_MIN_SAMPLED_ROWS = 1_000
+_MIN_SAMPLED_ROWS = 2_000
 
 # An aggregate that can be applied to its own results (sum, min or max), and its input.
 Running = tuple[Callable[[str], Column], Column]
 
 
-def sample_cuts(rows: DataFrame, position: Column, parts: int) -> list:
-    """Ascending values of ``position`` that cut the rows into about equal ``parts``.
-
-    The sample that they are picked from has a few rows per part, however large the table is.
-    """
-    wanted = max(parts * _SAMPLED_ROWS_PER_PART, _MIN_SAMPLED_ROWS)
-    share = wanted / max(rows.count(), wanted)
-    sample = sorted(value for (value,) in rows.sample(share, seed=0).select(position).collect())
-    picks = (sample[len(sample) * part // parts] for part in range(1, parts) if sample)
-    return [cut for cut, _ in groupby(picks)]
+def sample_cuts(rows: DataFrame, number: Column, parts: int) -> list[int]:
+    """Ascending values of a whole ``number`` that cut the rows into about equal ``parts``."""
+    return _cuts((value for (value,) in _sample(rows.select(number), parts)), parts)
 
 
-def with_cuts_passed(rows: DataFrame, name: str, position: Column, cuts: Sequence) -> DataFrame:
-    """Add as ``name`` how many of the ascending ``cuts`` are at or below a row's ``position``.
-
-    It is a binary search with one projection per step, which stays inside generated code.
-    """
-    rows = rows.withColumns({"_position": position, name: F.lit(0)})
-    table = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.schema["_position"].dataType))
-    for power in reversed(range(len(cuts).bit_length())):
-        further = F.col(name) + (1 << power)
-        is_passed = F.try_element_at(table, further) <= F.col("_position")
-        rows = rows.withColumn(name, F.when(is_passed, further).otherwise(F.col(name)))
-    return rows.drop("_position")
+def with_cuts_passed(rows: DataFrame, name: str, number: Column, cuts: Iterable[int]) -> DataFrame:
+    """Add as ``name`` how many ``cuts`` are at or below ``number``, compared as doubles."""
+    splits = sorted({float(cut) for cut in cuts})
+    if not splits:
+        return rows.withColumn(name, F.lit(0))
+    search = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol="_in", outputCol="_out")
+    found = search.transform(rows.withColumn("_in", number))
+    return found.withColumn(name, F.col("_out").cast("int")).drop("_in", "_out")
 
 
 def over_earlier_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Running
+    rows: DataFrame, keys: Sequence[str], *, time: str, row_id: str, **aggregates: Running
 ) -> DataFrame:
     """Add aggregates over the earlier rows of each row's group; they are null for the first.
 
-    ``order`` names whole numbers or timestamps that are never null and, together, unique. Only
-    groups in which a cut falls are split, so the table is shuffled once.
+    Rows go by ``time`` and then by the unique ``row_id``, neither of which may be null. Only the
+    large groups are split, so the table is shuffled once.
     """
-    group = key_hash(*keys)
-    position = F.array(group, *(_as_number(rows, name) for name in order))
-    cuts = sample_cuts(rows, position, _stretch_count(rows.sparkSession))
-    is_split = is_among("_group", {cut[0] for cut in cuts})
-    rows = (
-        rows.withColumns({name: value for name, (_, value) in aggregates.items()})
-        .withColumn("_group", group)
-        .transform(with_cuts_passed, "_stretch", position, cuts)
-    )
-
-    def before(partition: Sequence[str], by: Sequence[str]) -> dict[str, Column]:
-        frame = Window.partitionBy(*partition).orderBy(*by)
+    parts = _stretch_count(rows.sparkSession)
+    inputs = {name: value for name, (_, value) in aggregates.items()}
+    rows = rows.withColumns({**inputs, "_group": key_hash(*keys), "_instant": F.unix_micros(time)})
+    sample = _sample(rows.select("_group", "_instant", row_id), parts)
+    sizes = Counter(row["_group"] for row in sample)
+    is_large = is_among("_group", (group for group in sizes if sizes[group] * parts > len(sample)))
+    time_cuts = _exact(_cuts((row["_instant"] for row in sample), parts))
+    id_cuts = _cuts((row[row_id] for row in sample), parts)
+
+    rows = with_cuts_passed(_with_stretch(rows, time_cuts), "_part", F.col(row_id), id_cuts)
+    within_instant = F.when(is_among("_instant", time_cuts), F.col("_part")).otherwise(0)
+    stretch = F.when(is_large, F.col("_stretch") * parts + within_instant)
+    rows = rows.withColumn("_stretch", stretch).drop("_instant", "_part")
+
+    def before(partition: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
+        frame = Window.partitionBy(*partition).orderBy(*order)
         earlier = frame.rowsBetween(Window.unboundedPreceding, -1)
         return {name: combine(name).over(earlier) for name, (combine, _) in aggregates.items()}
 
     summaries = (
-        rows.where(is_split)
-        .groupBy("_group", *keys, "_stretch")
+        rows.where(is_large)
+        .groupBy("_stretch", "_group", *keys)
         .agg(*(combine(name).alias(name) for name, (combine, _) in aggregates.items()))
         .withColumns(before(["_group", *keys], ["_stretch"]))
     )
-    # A summary has no order values, so it sorts ahead of the rows of its stretch.
+    # A summary has no time, so it sorts ahead of the rows of its stretch.
     return (
         rows.unionByName(summaries, allowMissingColumns=True)
-        .withColumns(before(["_group", *keys, "_stretch"], order))
-        .dropna(subset=order[0])
+        .withColumns(before(["_group", *keys, "_stretch"], [time, row_id]))
+        .dropna(subset=time)
         .drop("_group", "_stretch")
     )
 
@@ -94,16 +88,10 @@ def with_earlier_maximum(
     rows: DataFrame, value: str, *, time: str, row_id: str, name: str
 ) -> DataFrame:
     """Add as ``name`` the greatest ``value`` among all rows with a strictly earlier ``time``."""
-    instant = F.col("_instant")
-    rows = rows.withColumn("_instant", F.unix_micros(time))
     parts = _stretch_count(rows.sparkSession)
-    cuts = sample_cuts(rows, instant, parts)
-
-    # A crowded instant turns up among the cuts. It gets a stretch of its own, whose rows do not
-    # affect each other and so can be scattered.
-    edges = sorted({edge for cut in cuts for edge in (cut, cut + 1)})
-    scatter = F.when(is_among("_instant", cuts), F.pmod(F.xxhash64(row_id), parts))
-    rows = with_cuts_passed(rows, "_stretch", instant, edges)
+    rows = rows.withColumn("_instant", F.unix_micros(time))
+    cuts = _exact(sample_cuts(rows, F.col("_instant"), parts))
+    rows = _with_stretch(rows, cuts)
 
     # At most 2 * MAX_STRETCHES rows: small enough for one task and for a broadcast.
     before = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
@@ -112,9 +100,11 @@ def with_earlier_maximum(
         .agg(F.max(value).alias("_greatest"))
         .select("_stretch", F.max("_greatest").over(before).alias("_before"))
     )
+    # Rows of one instant do not affect each other, so a crowded instant can simply be scattered.
+    scatter = F.when(is_among("_instant", cuts), F.pmod(F.xxhash64(row_id), parts))
     earlier = (
         Window.partitionBy("_stretch", scatter)
-        .orderBy(instant)
+        .orderBy("_instant")
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     return (
@@ -129,5 +119,23 @@ def _stretch_count(spark: SparkSession) -> int:
     return min(_STRETCHES_PER_TASK * shuffle_tasks(spark), MAX_STRETCHES)
 
 
-def _as_number(rows: DataFrame, name: str) -> Column:
-    return F.unix_micros(name) if dict(rows.dtypes)[name] == "timestamp" else F.col(name)
+def _sample(rows: DataFrame, parts: int) -> list[Row]:
+    """A few rows per part, however large the table is."""
+    wanted = max(parts * _SAMPLED_ROWS_PER_PART, _MIN_SAMPLED_ROWS)
+    return rows.sample(wanted / max(rows.count(), wanted), seed=0).collect()
+
+
+def _cuts(sample: Iterable[int], parts: int) -> list[int]:
+    ascending = sorted(sample)
+    return sorted({ascending[len(ascending) * n // parts] for n in range(1, parts) if ascending})
+
+
+def _exact(cuts: Sequence[int]) -> list[int]:
+    """The cuts that a double can tell from their neighbours; for times, those up to 2255."""
+    return [cut for cut in cuts if abs(cut) < 2**53]
+
+
+def _with_stretch(rows: DataFrame, cuts: Sequence[int]) -> DataFrame:
+    """Number the stretches of ``_instant`` so that each cut is a stretch of its own."""
+    edges = (edge for cut in cuts for edge in (cut, cut + 1))
+    return with_cuts_passed(rows, "_stretch", F.col("_instant"), edges)

@@ -1,4 +1,4 @@
-"""Spark sessions for the command line and for tests. The library itself works in any session."""
+"""Starting a Spark session, and sizing work to it. The library works in any session."""
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -9,6 +9,9 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+_MIN_ROWS_PER_TASK = 10_000
+_MAX_ROWS_PER_TASK = 10_000_000
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, it runs wherever ``spark-submit`` says."""
@@ -27,3 +30,9 @@ def core_count(spark: SparkSession) -> int:
 def shuffle_tasks(spark: SparkSession) -> int:
     """Over how many tasks a large shuffle should be spread."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Over how many tasks to spread a known number of rows, so that none is tiny or huge."""
+    busy_cores = min(core_count(spark), row_count // _MIN_ROWS_PER_TASK)
+    return max(1, busy_cores, row_count // _MAX_ROWS_PER_TASK)

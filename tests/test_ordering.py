@@ -13,14 +13,20 @@ from tests.datasets import bag, tuples
 from tests.traffic import as_arrow, at
 
 ROWS = 6_000
+ORDER = {"time": "arrived_at", "row_id": "view_id"}
 ALL_BEFORE = (Window.unboundedPreceding, -1)
 
 
-@pytest.fixture(scope="module")
-def views(spark):
-    """Half of the rows come from one user, and half arrive in one instant."""
+@pytest.fixture(scope="module", params=[8, 4_000], ids="{} partitions".format)
+def views(spark, request):
+    """Half of the rows come from one user, and half arrive in one instant.
+
+    The larger number of shuffle partitions, that of a cluster, brings the most cuts there can be.
+    """
     session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", request.param)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionNum", 16)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
     rng = random.Random(3)
     rows = [
         (
@@ -47,20 +53,16 @@ def test_the_search_among_cuts_equals_bisect(spark, cuts):
 
 
 def test_aggregates_over_earlier_rows_equal_a_plain_window(views):
-    order = ["arrived_at", "view_id"]
-    found = ordering.over_earlier_rows(
-        views, ["user_id"], order, before=(F.sum, F.lit(1)), latest=(F.max, F.col("viewed_at"))
-    )
-    earlier = Window.partitionBy("user_id").orderBy(order).rowsBetween(*ALL_BEFORE)
+    running = {"before": (F.sum, F.lit(1)), "latest": (F.max, F.col("viewed_at"))}
+    found = ordering.over_earlier_rows(views, ["user_id"], **ORDER, **running)
+    earlier = Window.partitionBy("user_id").orderBy(*ORDER.values()).rowsBetween(*ALL_BEFORE)
     expected = views.select("*", F.sum(F.lit(1)).over(earlier), F.max("viewed_at").over(earlier))
     assert bag(found) == bag(expected)
     assert largest_task(found) < ROWS / 4
 
 
 def test_the_earlier_maximum_equals_a_plain_window(views):
-    found = ordering.with_earlier_maximum(
-        views, "viewed_at", time="arrived_at", row_id="view_id", name="mark"
-    )
+    found = ordering.with_earlier_maximum(views, "viewed_at", **ORDER, name="mark")
     earlier = Window.orderBy(F.unix_micros("arrived_at")).rangeBetween(*ALL_BEFORE)
     assert bag(found) == bag(views.select("*", F.max("viewed_at").over(earlier)))
     assert largest_task(found) < ROWS / 4

@@ -4,14 +4,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from saltsieve import schemas
 from saltsieve.jobs.archive import backfill_window_totals, write_balanced_archive
 from saltsieve.jobs.publishing import publish_archive
 from saltsieve.sinks.tables import AppendTable, replace_table
 from saltsieve.sinks.text import write_lines
-from saltsieve.sinks.topics import published_table
+from saltsieve.sinks.topics import published_table, send_views
 from saltsieve.sinks.versioned import VersionedTable
+from saltsieve.sources.load import hot_key_views
 from saltsieve.sources.tables import data_table, read_output
 from saltsieve.sources.topics import FolderTopic
 from saltsieve.storage import scratch
@@ -97,6 +99,14 @@ def test_publishing_again_sends_only_new_views_at_later_offsets(spark, tmp_path)
     assert len({row.partition_id for row in log}) == 1
 
 
+def test_a_hot_user_is_published_by_several_tasks_in_order_of_arrival(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path))
+    send_views(hot_key_views(spark, 40_000).withColumn("user_id", F.lit("guest")), topic)
+    log = published_table(topic).read(spark)
+    assert len(log.inputFiles()) > 1
+    assert tuples(log.orderBy("msg_offset").select("view_id")) == list(zip(range(40_000)))
+
+
 def test_a_backfill_replaces_only_the_days_that_it_recomputes(spark, tmp_path):
     output = str(tmp_path / "totals")
     both_days = [view(1, -5, "app", "a"), view(2, 15, "gone", "a")]
