@@ -8,6 +8,7 @@ from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from saltsieve import schemas
@@ -105,12 +106,16 @@ _HELP = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and return when its job has ended."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     spark = build_session()
-    if args.command == "query":
-        _run_query(spark, args)
-    else:
-        _run_job(spark, JOBS[args.command], args)
+    try:
+        if args.command == "query":
+            _run_query(spark, args)
+        else:
+            _run_job(spark, JOBS[args.command], args)
+    except (ValueError, AnalysisException) as mistake:
+        parser.exit(1, f"{parser.prog}: {mistake}\n")
 
 
 def build_parser() -> ArgumentParser:
@@ -143,13 +148,22 @@ def _run_query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run_job(spark: SparkSession, job: Callable, args: Namespace) -> None:
-    outcome = job(spark, **{each.name: _argument(each.name, args) for each in _parameters(job)})
+    arguments = {parameter.name: _argument(parameter.name, args) for parameter in _parameters(job)}
+    for table in _input_tables(arguments):
+        table.check(spark)
+    outcome = job(spark, **arguments)
     if isinstance(outcome, StreamJob):
         outcome.wait()
     elif outcome is not None:
         print(f"{outcome} messages stored")
 
 
+def _input_tables(arguments: dict) -> list[Table]:
+    read_topics = [arguments.get("topic"), *arguments.get("topics", {}).values()]
+    logs = [topic.table for topic in read_topics if isinstance(topic, FolderTopic)]
+    return logs + [argument for argument in arguments.values() if isinstance(argument, Table)]
+
+
 def _parameters(function: Callable) -> list[inspect.Parameter]:
     declared = inspect.signature(function).parameters.values()
     return [parameter for parameter in declared if parameter.name != "spark"]

@@ -10,6 +10,8 @@ SALTS = 20
 SALT_SEPARATOR = "@"
 NULL_TEXT = "null"
 
+SORT_LEAD = "_lead"
+
 
 def or_null_text(text: str | Column) -> Column:
     """The text itself, or the word ``null`` in place of a missing one."""
@@ -31,7 +33,7 @@ def sort_lead(*key: str | Column) -> Column:
 
     It changes no group, but lets the sort compare numbers instead of texts with long shared starts.
     """
-    return F.xxhash64(*key).alias("_lead")
+    return F.xxhash64(*key).alias(SORT_LEAD)
 
 
 def is_among(name: str, numbers: Iterable[int]) -> Column:

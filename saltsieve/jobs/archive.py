@@ -26,8 +26,8 @@ def backfill_window_totals(
     salts: int = SALTS,
 ) -> None:
     """Recompute the window totals of the days in an archive, the last window included."""
-    if DAY_MS % window_ms:
-        raise ValueError(f"windows of {window_ms} ms would straddle the days that are replaced")
+    if window_ms < 1 or DAY_MS % window_ms:
+        raise ValueError(f"windows of {window_ms} ms do not divide the days that are replaced")
     totals = window_totals(views.read(spark), window_ms=window_ms, salts=salts)
     day = utc_date(F.timestamp_millis("window_start"))
     replace_parts(totals.withColumn("view_date", day), output, ["view_date"])

@@ -11,8 +11,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saltsieve.functions.keys import SALTS, hash_salt, or_null_text, salted_key, unsalted
-from saltsieve.functions.periods import WINDOW_MS, tumbling_window, window_bounds
+from saltsieve.functions.keys import (
+    SALTS,
+    SORT_LEAD,
+    hash_salt,
+    or_null_text,
+    salted_key,
+    sort_lead,
+    unsalted,
+)
+from saltsieve.functions.periods import WINDOW_MS, period_start, tumbling_window, window_bounds
 from saltsieve.functions.user_sets import collect_users, ordered, sketch_of, unite_disjoint
 
 # Workers among which an unsalted count would be shared.
@@ -29,17 +37,23 @@ def count_in_windows(
     key: str = "platform",
     time: str = "arrived_at",
     window_ms: int = WINDOW_MS,
-    split_by: Sequence[Column] = (),
+    split_by: Sequence[str] = (),
 ) -> DataFrame:
     """``view_count`` and further aggregates per key and window, with the window's bounds.
 
     A missing key counts as ``null``, and rows without a time fall in no window. On a stream with
     a watermark on ``time``, each window comes out once, when it closes, and its state is freed.
     """
-    grouped = views.groupBy(
-        tumbling_window(time, window_ms), or_null_text(key).alias(key), *split_by
-    ).agg(F.count("*").alias("view_count"), *measures)
-    return grouped.select(*window_bounds(), "*").drop("window")
+    groups = [tumbling_window(time, window_ms), key, *split_by]
+    if measures:
+        groups.insert(0, sort_lead(period_start(time, window_ms), key, *split_by))
+    return (
+        views.withColumn(key, or_null_text(key))
+        .groupBy(*groups)
+        .agg(F.count("*").alias("view_count"), *measures)
+        .select(*window_bounds(), "*")
+        .drop("window", SORT_LEAD)
+    )
 
 
 def salted_partials(
@@ -53,12 +67,12 @@ def salted_partials(
 ) -> DataFrame:
     """First stage: ``view_count`` and ordered ``user_ids`` per window, key and ``salt``."""
     return count_in_windows(
-        views,
+        views.withColumn("salt", salt),
         ordered(collect_users(user)).alias("user_ids"),
         key=key,
         time=time,
         window_ms=window_ms,
-        split_by=[salt.alias("salt")],
+        split_by=["salt"],
     )
 
 

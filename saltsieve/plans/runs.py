@@ -55,6 +55,7 @@ def run_in_arrival_order(
         replay_of(spark, table, batches, restarts) as replay,
     ):
         for pause in (*restarts, None):
+            replay.release_next(before=pause)
             replay.feed(start(spark, as_source(replay.table), run), before=pause)
     return run
 

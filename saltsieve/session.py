@@ -3,6 +3,8 @@
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -19,7 +21,16 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     conf.setAll([(name, str(value)) for name, value in (_DEFAULTS | (settings or {})).items()])
     if master:
         conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    # Streams cannot merge small partitions, so Spark's default of 200 cripples a single machine.
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, core_count(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def core_count(spark: SparkSession) -> int:
@@ -29,7 +40,7 @@ def core_count(spark: SparkSession) -> int:
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """Over how many tasks a large shuffle should be spread."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), core_count(spark))
 
 
 def tasks_for(spark: SparkSession, row_count: int) -> int:

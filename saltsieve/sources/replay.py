@@ -40,16 +40,17 @@ class Replay:
     def feed(self, job: StreamJob, before: datetime | None = None) -> None:
         """Give a job the waiting spans, one batch each, up to a pause or the end; then stop it."""
         with job:
-            while self._release_next(before):
-                job.catch_up()
             job.catch_up()
+            while self.release_next(before):
+                job.catch_up()
 
     def release(self, before: datetime | None = None) -> None:
         """Let the spans up to a pause, or all of them, arrive while no job is reading."""
-        while self._release_next(before):
+        while self.release_next(before):
             pass
 
-    def _release_next(self, before: datetime | None) -> bool:
+    def release_next(self, before: datetime | None = None) -> bool:
+        """Let one more span arrive, unless none is left before the pause or the end."""
         end = math.inf if before is None else bisect_right(self._cuts, epoch_micros(before))
         if not self._spans or self._spans[0] >= end:
             return False

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,18 @@ class Table:
             return reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]")
         return reader.parquet(self.path)
 
+    def check(self, spark: SparkSession) -> None:
+        """Refuse files that lack declared columns, which Spark would silently read as nulls."""
+        try:
+            stored = spark.read.option("recursiveFileLookup", self.nested).parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return  # There are no files yet.
+            raise
+        missing = [name for name in self.read(spark).columns if name not in stored.columns]
+        if missing:
+            raise ValueError(f"{self.path} lacks the columns {', '.join(missing)}")
+
 
 def data_table(data_dir: str, name: str) -> Table:
     """One of the input tables of a data folder."""

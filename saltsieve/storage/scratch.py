@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saltsieve.session import is_local
 from saltsieve.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -24,7 +25,7 @@ def scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if shared:
         return shared
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="saltsieve-"))
     return context.getCheckpointDir()

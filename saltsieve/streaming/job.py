@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from saltsieve.session import SHUFFLE_PARTITIONS
 from saltsieve.sinks.tables import AppendTable
 from saltsieve.sinks.text import for_writers
 from saltsieve.sinks.versioned import VersionedTable
@@ -102,6 +103,16 @@ class StreamJob:
         """Plan a query that appends ``rejected`` to the quarantine table."""
         self.add("quarantine", rejected, self.table(self.run.quarantine_table).append)
 
+    def woken_at_start(self, rows: DataFrame) -> DataFrame:
+        """The same stream, which runs a batch at every start even if there is no new input.
+
+        Windows come out in the batch after the one that closes them. If a job dies between the
+        two, Spark would hold them back until more rows arrive.
+        """
+        files.make_folder(self.spark, self._starts)
+        wake_ups = self.spark.readStream.text(self._starts).where(F.lit(False)).select()
+        return rows.unionByName(wake_ups, allowMissingColumns=True)
+
     def table(self, path: str, split_by: Sequence[str] = ()) -> AppendTable:
         """A table for this job to append batches to."""
         return AppendTable(path, self._writer, split_by)
@@ -206,7 +217,7 @@ class StreamJob:
         conf = self.spark.conf
         settings = {name: conf.get(name, ours) for name, ours in _STREAM_DEFAULTS.items()}
         if self.run.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.run.state_partitions)
+            settings[SHUFFLE_PARTITIONS] = str(self.run.state_partitions)
         return settings
 
     def _print(self, lines: DataFrame, batch_id: int) -> None:

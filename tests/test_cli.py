@@ -56,3 +56,19 @@ def test_a_query_is_shown_or_saved(spark, command, hostile_data, tmp_path, capsy
     assert "skew_ratio" in capsys.readouterr().out
     command(f"query salting_gain_report --data {hostile_data.folder} --save $OUT/report")
     assert spark.read.parquet(f"{tmp_path}/report").count() == 4
+
+
+@pytest.mark.parametrize(
+    "line, complaint",
+    [
+        ("record-dedup --source $VIEWS --progress $OUT/progress", "lacks the columns msg_offset"),
+        ("record-dedup --source $OUT/nowhere --progress $OUT/progress", "does not exist"),
+        ("backfill --source $VIEWS --window-ms 7", "do not divide the days"),
+        ("backfill --source $OUT --salts 0", "at least one salt"),
+    ],
+)
+def test_a_mistake_ends_the_command_with_a_message(command, hostile_data, capsys, line, complaint):
+    views = f"{hostile_data.folder}/page_views.parquet"
+    with pytest.raises(SystemExit, match="1"):
+        command(f"{line} --output $OUT/output".replace("$VIEWS", views))
+    assert complaint in capsys.readouterr().err

@@ -147,4 +147,5 @@ def test_a_missing_view_is_sent_as_a_tombstone(spark):
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.tuples(st.none() | st.text(), st.none() | st.text()), min_size=40))
 def test_any_view_survives_the_round_trip(spark, records):
-    assert tuples(codec.decode_views(encoded(spark, records)).select(*schemas.RECORD)) == records
+    payloads = encoded(spark, records).select("payload")
+    assert tuples(codec.decode_views(payloads).select(*schemas.RECORD)) == records

@@ -62,6 +62,15 @@ def test_a_window_comes_out_when_a_view_reaches_its_end_and_its_state_goes(spark
     assert state_rows(spark, run, counting.WINDOWS_QUERY) == 1
 
 
+def test_windows_closed_just_before_a_crash_come_out_without_new_input(spark, log, run):
+    log.add([message(0, 1, payload("a", "1")), message(1, 10, payload("a", "1"))])
+    dying = spark.newSession()
+    dying.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    for session, emitted in ((dying, []), (spark, [(MIDNIGHT_MS,)]), (spark, [(MIDNIGHT_MS,)])):
+        counting.start_window_totals(session, log.topic(), run).wait()
+        assert stored(spark, run.output, "window_start bigint") == emitted
+
+
 def test_partials_are_stored_by_window_end_and_printed_by_one_writer(spark, log, run, capsys):
     log.add(message(n, n, payload("android", "7")) for n in range(0, 3_001, 10))
     run = replace(run, lines=run.side_table("lines"), single_writer=True, preview=2)
