@@ -97,6 +97,7 @@ _HELP = {
     "salts": "over how many salts a platform is spread",
     "share": "share of all messages from which a key is reported",
     "single_writer": "write the lines of each batch to one file",
+    "skip_invalid": "pass over bad messages instead of setting them aside",
     "state_partitions": "tasks that share the state; fixed at the first start",
     "strict": "fail on a bad message instead of setting it aside",
     "window_ms": "length of a window",

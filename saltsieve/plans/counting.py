@@ -2,7 +2,8 @@
 
 A missing platform counts as ``null`` and the null user as one user. Window bounds are epoch
 milliseconds, the end exclusive. A stream reports a window once a view has arrived at or after its
-end, so its last window stays open; a batch query reports every window.
+end, so its last window stays open; a batch query reports every window. The two main jobs
+quarantine invalid messages, so the others, which read the same log, just pass over them.
 """
 
 from datetime import datetime, timezone
@@ -50,21 +51,22 @@ def window_totals_restart_job(
 ) -> DataFrame:
     """Window totals from a job that is stopped and restarted; ``run_no`` says which run emitted."""
     log = data_table(data_dir, "view_messages")
-    run = run_in_arrival_order(spark, start_counting_users(spark), log, restarts=[stop_at])
+    start = start_counting_users(spark)
+    run = run_in_arrival_order(spark, start, log, restarts=[stop_at], skip_invalid=True)
     return read_output(spark, run.output, f"{COUNTED_TOTALS}, run_no int").drop("window_end")
 
 
 def approx_window_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the view log into exact views and estimated users per window and platform."""
     log = data_table(data_dir, "view_messages")
-    run = run_in_arrival_order(spark, counting.start_estimated_totals, log)
+    run = run_in_arrival_order(spark, counting.start_estimated_totals, log, skip_invalid=True)
     return read_output(spark, run.output, counting.ESTIMATES)
 
 
 def hot_platforms_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the view log and list the platforms with over a tenth of a window's views."""
     log = data_table(data_dir, "view_messages")
-    run = run_in_arrival_order(spark, counting.start_hot_platform_watch, log)
+    run = run_in_arrival_order(spark, counting.start_hot_platform_watch, log, skip_invalid=True)
     return read_output(spark, run.output, counting.HOT_PLATFORMS)
 
 

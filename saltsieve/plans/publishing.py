@@ -33,7 +33,7 @@ def publish_then_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive, stream the messages back and count them per window and platform."""
     topic = FolderTopic(scratch_path(spark, "topic"))
     publish_archive(spark, data_table(data_dir, "page_views"), topic)
-    run = run_in_arrival_order(spark, start_counting_users(spark), topic.table)
+    run = run_in_arrival_order(spark, start_counting_users(spark), topic.table, strict=True)
     return read_output(spark, run.output, COUNTED_TOTALS)
 
 

@@ -27,7 +27,7 @@ BATCH_BYTES_SETTING = "spark.saltsieve.batchBytes"
 # The least number of batches for a job whose point is to update what it has stored.
 SEVERAL_BATCHES = 3
 
-_BYTES_PER_CORE = 256 << 20
+_BYTES_PER_TASK = 256 << 20
 _BYTES_PER_STATE_PARTITION = 64 << 20
 
 # A function of (spark, source, run) from saltsieve.jobs.
@@ -41,17 +41,19 @@ def run_in_arrival_order(
     *,
     min_batches: int = 1,
     restarts: Sequence[datetime] = (),
+    **options,
 ) -> Run:
     """Run a job over a whole table, with earlier arrivals in earlier batches.
 
     At each of the ascending ``restarts`` the job is stopped, and started again from its progress.
+    ``options`` are further settings of the ``Run``.
     """
     batches = max(batch_count(spark, table), min_batches)
     if batches == 1 and not restarts:
         # A single batch is in order as it lies, so the table need not be copied.
-        return run_in_file_order(spark, start, table)
+        return run_in_file_order(spark, start, table, **options)
     with (
-        one_off_run(spark, table, once=False) as run,
+        one_off_run(spark, table, once=False, **options) as run,
         replay_of(spark, table, batches, restarts) as replay,
     ):
         for pause in (*restarts, None):
@@ -61,10 +63,10 @@ def run_in_arrival_order(
 
 
 def run_in_file_order(
-    spark: SparkSession, start: StartJob, table: Table, *, with_lines: bool = False
+    spark: SparkSession, start: StartJob, table: Table, *, with_lines: bool = False, **options
 ) -> Run:
     """Run a job whose result does not depend on the order of its input over a whole table."""
-    with one_off_run(spark, table) as run:
+    with one_off_run(spark, table, **options) as run:
         if with_lines:
             run = replace(run, lines=run.side_table("lines"))
         start(spark, as_source(in_batches(spark, table)), run).wait()
@@ -72,7 +74,7 @@ def run_in_file_order(
 
 
 @contextmanager
-def one_off_run(spark: SparkSession, *inputs: Table, once: bool = True) -> Iterator[Run]:
+def one_off_run(spark: SparkSession, *inputs: Table, once: bool = True, **options) -> Iterator[Run]:
     """New folders for a run that is never continued: its tables stay, its progress does not."""
     size = sum(files.size_in_bytes(spark, table.path) for table in inputs)
     worth_having = max(core_count(spark), size // _BYTES_PER_STATE_PARTITION)
@@ -84,12 +86,13 @@ def one_off_run(spark: SparkSession, *inputs: Table, once: bool = True) -> Itera
             once=once,
             interval_seconds=0,
             state_partitions=min(worth_having, shuffle_tasks(spark)),
+            **options,
         )
 
 
 def batch_bytes(spark: SparkSession) -> int:
     """How many bytes of stored input make one batch."""
-    return int(spark.conf.get(BATCH_BYTES_SETTING, str(_BYTES_PER_CORE * core_count(spark))))
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(_BYTES_PER_TASK * shuffle_tasks(spark))))
 
 
 def batch_count(spark: SparkSession, table: Table) -> int:

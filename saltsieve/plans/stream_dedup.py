@@ -33,7 +33,9 @@ def user_dedup_restart_job(
 ) -> DataFrame:
     """Each user's first view from a job that is stopped and restarted, with its ``run_no``."""
     log = data_table(data_dir, "dedup_messages")
-    run = run_in_arrival_order(spark, exact_dedup.start_user_dedup, log, restarts=[stop_at])
+    run = run_in_arrival_order(
+        spark, exact_dedup.start_user_dedup, log, restarts=[stop_at], skip_invalid=True
+    )
     return read_output(spark, run.output, f"{exact_dedup.PASSED_MESSAGES}, run_no int")
 
 

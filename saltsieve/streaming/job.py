@@ -1,7 +1,6 @@
 """The life cycle of a stream job: its folders, its saved progress, and its queries."""
 
 import threading
-import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -32,7 +31,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-_POLL_SECONDS = 0.05
+_POLL_SECONDS = 0.5
 _SETTINGS_LOCK = threading.Lock()
 
 
@@ -45,6 +44,7 @@ class Run:
         repeats.
     :param quarantine: the table of rejected input; by default ``<output>_quarantine``.
     :param strict: fail on a bad message instead of setting it aside.
+    :param skip_invalid: pass over bad messages, which saves reading the topic a second time.
     :param lines: a folder that also gets the results as text lines.
     :param single_writer: write the lines of each batch to one file.
     :param preview: how many lines of each batch to show on the console.
@@ -58,6 +58,7 @@ class Run:
     progress: str
     quarantine: str | None = None
     strict: bool = False
+    skip_invalid: bool = False
     lines: str | None = None
     single_writer: bool = False
     preview: int = 0
@@ -65,6 +66,10 @@ class Run:
     interval_seconds: float = 1.0
     state_partitions: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.strict and self.skip_invalid:
+            raise ValueError("a run cannot both fail on bad messages and skip them")
+
     def side_table(self, name: str) -> str:
         """The path of a further table that the job keeps beside its output."""
         return f"{self.output.rstrip('/')}_{name}"
@@ -100,8 +105,9 @@ class StreamJob:
         self._planned[name] = writer.option("checkpointLocation", f"{self.run.progress}/{name}")
 
     def add_quarantine(self, rejected: DataFrame) -> None:
-        """Plan a query that appends ``rejected`` to the quarantine table."""
-        self.add("quarantine", rejected, self.table(self.run.quarantine_table).append)
+        """Plan a query that appends ``rejected`` to the quarantine, unless the run skips them."""
+        if not self.run.skip_invalid:
+            self.add("quarantine", rejected, self.table(self.run.quarantine_table).append)
 
     def woken_at_start(self, rows: DataFrame) -> DataFrame:
         """The same stream, which runs a batch at every start even if there is no new input.
@@ -176,14 +182,9 @@ class StreamJob:
     def wait(self) -> None:
         """Wait until the job ends. If a query fails, stop the others and raise its error."""
         with self:
-            while True:
-                running = any(query.isActive for query in self.queries.values())
-                for query in self.queries.values():
-                    if failure := query.exception():
-                        raise failure
-                if not running:
-                    return
-                time.sleep(_POLL_SECONDS)
+            running = list(self.queries.values())
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
 
     def stop(self) -> None:
         """Stop all queries. An unfinished batch is run again at the next start."""

@@ -86,6 +86,8 @@ def test_partials_are_stored_by_window_end_and_printed_by_one_writer(spark, log,
 
 def test_wall_clock_windows_close_without_further_input_but_never_early(spark, archive, run):
     archive.add(view(n, 0, "app", str(n % 3)) for n in range(10))
+    # The first run only takes the views in, so their window also has to survive a stop.
+    counting.start_wall_clock_totals(spark, archive.table, run, window_ms=3_000).wait()
     live = replace(run, once=False, interval_seconds=0)
     with counting.start_wall_clock_totals(spark, archive.table, live, window_ms=3_000) as job:
         wait_for_last_window(job.queries[counting.WINDOWS_QUERY], 3_000)
@@ -118,6 +120,14 @@ def test_a_strict_run_fails_instead(spark, log, run, start, body):
         start(spark, log.topic(), replace(run, strict=True)).wait()
 
 
+def test_a_run_that_skips_bad_messages_reads_its_topic_once(spark, log, run):
+    log.add([message(0, 0, b"{bad"), message(1, 1, payload("a", "1"))])
+    job = exact_dedup.start_record_dedup(spark, log.topic(), replace(run, skip_invalid=True))
+    job.wait()
+    assert list(job.queries) == ["dedup"]
+    assert stored(spark, run.output, exact_dedup.PASSED_RECORDS) == [("a", "1")]
+
+
 def test_progress_cannot_be_continued_with_other_settings(spark, log, run):
     counting.start_window_totals(spark, log.topic(), run).wait()
     with pytest.raises(ValueError, match="cannot be continued"):
