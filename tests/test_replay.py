@@ -1,0 +1,38 @@
+"""A replay must deliver every row once, in spans of arrival that never overlap."""
+
+from collections import Counter
+from itertools import pairwise
+
+import pytest
+
+from saltsieve.sources.replay import replay_of
+from saltsieve.sources.tables import data_table
+from saltsieve.storage import files
+from tests.datasets import bag
+from tests.traffic import MIDNIGHT
+
+
+@pytest.fixture
+def archive(hostile_data):
+    return data_table(hostile_data.folder, "page_views")
+
+
+@pytest.mark.parametrize("batches", [3, 16])
+def test_spans_follow_each_other_and_hold_the_whole_table(spark, archive, batches):
+    arrived, spans = Counter(), []
+    with replay_of(spark, archive, batches) as replay:
+        while replay.release_next():
+            new_rows = bag(replay.table.read(spark)) - arrived
+            spans.append([row[-1] for row in new_rows])
+            arrived += new_rows
+    assert arrived == bag(archive.read(spark))
+    assert batches / 2 < len(spans) <= batches
+    assert all(max(earlier) < min(later) for earlier, later in pairwise(spans))
+    assert not files.exists(spark, replay.table.path)
+
+
+def test_a_pause_holds_back_exactly_the_rows_from_that_instant_on(spark, archive):
+    with replay_of(spark, archive, 4, [MIDNIGHT]) as replay:
+        replay.release(before=MIDNIGHT)
+        arrived = bag(replay.table.read(spark))
+    assert arrived == Counter(row for row in bag(archive.read(spark)) if row[-1] < MIDNIGHT)
