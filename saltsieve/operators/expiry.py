@@ -7,10 +7,11 @@ out first, in parallel and without changing the result.
 Cut time into *cells*, a fixed number per expiry period, and call the cells at the same position
 in their periods a *lane*. A pass expires in the next cell of its own lane. So the next view to
 pass is either the first one at or after the expiry in that cell, or else the very first of some
-later cell. Every lane can find these candidates alone, and the final walk sees only a few per
-cell, however dense the traffic is.
+later cell. Every lane can find these candidates alone, and only a few per cell are left, however
+dense the traffic is. Thinning again with wider cells leaves the final walk a few per minute.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,8 @@ from saltsieve.functions.periods import HOUR_MS, floor_to
 from saltsieve.operators.heavy_keys import hot_key_hashes
 from saltsieve.schemas import RECORD
 
-LANES = 3_600
+# Cells per expiry period at each level of thinning: seconds, then minutes of an hour.
+LANES = (3_600, 60)
 
 # From about this many views on, a key is thinned out before it is walked.
 HOT_VIEWS = 4_096
@@ -32,7 +34,7 @@ def dedup_until_expiry(
     *,
     keys: Sequence[str] = RECORD,
     expiry_ms: int = HOUR_MS,
-    lanes: int = LANES,
+    lanes: Sequence[int] = LANES,
     hot_views: int = HOT_VIEWS,
 ) -> DataFrame:
     """The ``view_id``, key and ``arrived_at`` of the views that pass.
@@ -59,17 +61,17 @@ def dedup_until_expiry(
     )
 
 
-def _thin_out(timed: DataFrame, keys: Sequence[str], period: int, lanes: int) -> DataFrame:
+def _thin_out(
+    timed: DataFrame, keys: Sequence[str], period: int, lanes: Sequence[int]
+) -> DataFrame:
     """The few views per key and cell among which all its passes are."""
-    cell = -(-period // lanes)
     first_id = F.when(F.bool_and(F.isnotnull("view_id")), F.min("view_id"))
-    return (
-        timed.groupBy(*keys, "at")
-        .agg(first_id.alias("view_id"))
-        .groupBy(floor_to(F.pmod("at", period), cell).alias("lane"), *keys)
-        .agg(_in_order())
-        .select(*keys, F.inline(_candidates(F.col("views"), period)))
-    )
+    kept = timed.groupBy(*keys, "at").agg(first_id.alias("view_id"))
+    for lane_count in lanes:
+        lane = floor_to(F.pmod("at", period), math.ceil(period / lane_count)).alias("lane")
+        by_lane = kept.groupBy(lane, *keys).agg(_in_order())
+        kept = by_lane.select(*keys, F.inline(_candidates(F.col("views"), period)))
+    return kept
 
 
 def _in_order() -> Column:

@@ -25,7 +25,9 @@ def passed_ids(spark, rows, **options):
     return sorted(row.view_id for row in dedup_until_expiry(views, **options).collect())
 
 
-@pytest.mark.parametrize("lanes, hot_views", [(1, 1), (7, 1), (3_600, 100), (7, 10**9)])
+@pytest.mark.parametrize(
+    "lanes, hot_views", [([1], 1), ([7], 1), ([23, 3], 1), ([3_600, 60], 100), ([7], 10**9)]
+)
 def test_thinning_out_hot_keys_never_changes_the_result(spark, lanes, hot_views):
     rng = random.Random(lanes)
     users = ["guest"] * 40 + [None] * 4 + ["rare", ""]
