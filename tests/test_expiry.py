@@ -29,7 +29,7 @@ def passed_ids(spark, rows, **options):
     "lanes, hot_views", [([1], 1), ([7], 1), ([23, 3], 1), ([3_600, 60], 100), ([7], 10**9)]
 )
 def test_thinning_out_hot_keys_never_changes_the_result(spark, lanes, hot_views):
-    rng = random.Random(lanes)
+    rng = random.Random(lanes[0])
     users = ["guest"] * 40 + [None] * 4 + ["rare", ""]
     rows = [
         view(view_id, round(rng.uniform(-200, 200), rng.randint(0, 2)), None, rng.choice(users))
