@@ -30,7 +30,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def core_count(spark: SparkSession) -> int:

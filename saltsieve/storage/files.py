@@ -61,17 +61,28 @@ def read_note(spark: SparkSession, path: str) -> dict:
 
 
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
-    """Write a small new JSON file, which appears whole or not at all."""
+    """Write a small new JSON file."""
+    write_bytes(spark, path, json.dumps(note).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file, which appears whole or not at all."""
     draft = draft_path(path)
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(note).encode())
+        stream.write(content)
     finally:
         stream.close()
     rename(spark, draft, path)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system spelled out, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def unique_path(parent: str, label: str) -> str:
     """A path under ``parent`` that no other run will choose."""
     return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
