@@ -73,3 +73,16 @@ def positions_by_label(labels: np.ndarray) -> Iterable[tuple[int, np.ndarray]]:
     order = np.argsort(labels, kind="stable")
     starts = run_starts(labels[order])
     return zip(labels[order[starts]].tolist(), np.split(order, starts[1:]))
+
+
+def find_sorted(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The position of each wanted value in a sorted array, or -1."""
+    if not len(ascending):
+        return np.full(len(wanted), -1)
+    places = np.minimum(np.searchsorted(ascending, wanted), len(ascending) - 1)
+    return np.where(ascending[places] == wanted, places, -1)
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ranges of these starts and lengths, one after the other."""
+    return np.repeat(starts - borders(lengths)[:-1], lengths) + np.arange(lengths.sum())

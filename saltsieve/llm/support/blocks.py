@@ -5,12 +5,13 @@ the text; in blocks, one per slice of input and receiving shard, they take a few
 """
 
 from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
-from saltsieve.llm.support.arrays import positions_by_label
+from saltsieve.llm.support.arrays import borders, narrowed, run_starts
 
 BLOCKS = "shard int, block binary"
 
@@ -18,29 +19,46 @@ BLOCKS = "shard int, block binary"
 def deal(matrix: np.ndarray, shard_of_row: np.ndarray) -> pa.RecordBatch:
     """Pack the rows of a 64-bit matrix into one block per shard.
 
-    The first column is stored as differences, so it costs least if the rows are sorted by it.
-    Bytes of equal significance lie together, which leaves little of small numbers.
+    A block holds *planes*: one byte of one column, for all its rows. Planes of zeros are left out,
+    and a header lists the others. The first column is stored as differences, so it costs least if
+    the rows are sorted by it.
     """
+    order = np.argsort(narrowed(shard_of_row), kind="stable")
+    starts = run_starts(shard_of_row[order])
+    numbers, planes = [], []
+    for column, values in enumerate(matrix):
+        cells = values[order]
+        if column == 0:
+            cells[1:] = np.diff(cells)
+            cells[starts] = values[order[starts]]
+        width = max(-(-int(cells.view(np.uint64).max(initial=0)).bit_length() // 8), column == 0)
+        numbers.extend(range(8 * column, 8 * column + width))
+        planes.extend(cells.view(np.uint8)[byte::8] for byte in range(width))
+
+    header, planes = bytes([len(numbers), *numbers]), np.stack(planes)
     compressor = zstandard.ZstdCompressor(level=1)
-    shards, blocks = [], []
-    for shard, rows in positions_by_label(shard_of_row):
-        cells = matrix.take(rows, axis=1)
-        cells[0, 1:] = np.diff(cells[0])
-        planes = cells.view(np.uint8).reshape(len(cells), -1, 8).transpose(0, 2, 1)
-        shards.append(shard)
-        blocks.append(compressor.compress(np.ascontiguousarray(planes)))
-    return pa.record_batch(
-        {"shard": pa.array(shards, pa.int32()), "block": pa.array(blocks, pa.binary())}
-    )
+    blocks = [
+        header + compressor.compress(planes[:, start:stop].copy())
+        for start, stop in pairwise([*starts, len(order)])
+    ]
+    shards = shard_of_row[order[starts]].astype(np.int32)
+    return pa.record_batch({"shard": shards, "block": pa.array(blocks, pa.binary())})
 
 
 def gather(blocks: Iterable[pa.BinaryScalar], columns: int) -> np.ndarray:
-    """The matrix of all rows that some blocks hold."""
-    decompressor = zstandard.ZstdDecompressor()
-    parts = [np.empty((columns, 0), np.int64)]
+    """The matrix of all rows that some blocks hold. Columns that a block lacks are zero."""
+    decompressor, parts = zstandard.ZstdDecompressor(), []
     for block in blocks:
-        planes = np.frombuffer(decompressor.decompress(block.as_buffer()), np.uint8)
-        cells = planes.reshape(columns, 8, -1).transpose(0, 2, 1).copy().view(np.int64)[:, :, 0]
-        np.cumsum(cells[0], out=cells[0])
-        parts.append(cells)
-    return np.concatenate(parts, axis=1)
+        content = block.as_py()
+        numbers, packed = content[1 : 1 + content[0]], content[1 + content[0] :]
+        planes = np.frombuffer(decompressor.decompress(packed), np.uint8)
+        parts.append((numbers, planes.reshape(len(numbers), -1)))
+
+    edges = borders([planes.shape[1] for _, planes in parts])
+    matrix = np.zeros((columns, edges[-1]), np.int64)
+    cells = matrix.view(np.uint8).reshape(columns, -1, 8)
+    for (numbers, planes), (start, stop) in zip(parts, pairwise(edges.tolist())):
+        for number, plane in zip(numbers, planes):
+            cells[number // 8, start:stop, number % 8] = plane
+        np.cumsum(matrix[0, start:stop], out=matrix[0, start:stop])
+    return matrix

@@ -12,10 +12,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import saltsieve
+from saltsieve.llm.support.columns import or_empty
 from saltsieve.storage import files
 from saltsieve.storage.scratch import scratch_path
 
@@ -36,7 +37,7 @@ def map_texts(rows: DataFrame, work: Callable[[Batches], Batches], schema: str)
 
     A slice holds about ``SLICE_BYTES`` of text. No text is ever cut, so a longer one exceeds that.
     """
-    filled = rows.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
+    filled = rows.withColumn("text", or_empty("text"))
     return map_batches(filled, lambda batches: work(_in_slices(batches)), schema)
 
 
@@ -54,6 +55,20 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda group: work(group), schema)
 
 
+def text_function(
+    spark: SparkSession, work: Callable[[pa.Array], np.ndarray], result_type: str
+) -> Callable[[str], Column]:
+    """A column function that gives ``work`` the texts in slices, with null made empty."""
+    _supply_executors(spark)
+
+    @F.arrow_udf(result_type)
+    def of_texts(texts: pa.Array) -> pa.Array:
+        slices = _in_slices([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([work(rows["text"]) for rows in slices]))
+
+    return lambda text: of_texts(F.make_valid_utf8(or_empty(text)))
+
+
 def parts_for(rows: DataFrame, bytes_per_part: int) -> int:
     """How many parts the rows make if each is to hold about that much ``text``."""
     size = rows.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0]
