@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltsieve.llm import chat, mixing, packing, quality, secret_scan
+from saltsieve.llm.near_duplicates import find_near_duplicates
+from saltsieve.llm.neighbours import build_index
+from saltsieve.llm.ngram_counts import train_language_model
 from saltsieve.llm.support.tokens import TextEncoder
 from saltsieve.llm.tables import read_corpus_table
 from saltsieve.llm.text_measures import text_statistics
 from saltsieve.llm.token_store import write_token_store
+from saltsieve.llm.toxicity import train_toxicity_model
 from saltsieve.storage.scratch import scratch_path
 
 # Tokenizer files in $TOKENIZER_DIR.
@@ -21,6 +25,14 @@ STORE_TOKENIZER = "byte_bpe_50k.json"
 # Sources weigh 3, 1, 2 in turn and share one and a half times the corpus; none is taken over twice.
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_epochs": 2}
 
+TOXIC_FROM = 0.7
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest by cosine among all embeddings, for those whose id is divisible by 50."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return build_index(embeddings).search(embeddings.where(F.col("vec_id") % 50 == 0), count=5)
+
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 4,096 tokens."""
@@ -37,6 +49,22 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model of the four fifths not ``held_out``."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), _held_out(folds=5)
+    model = train_language_model(documents.where(~held_out), scratch_path(spark, "language-model"))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Per conversation, its turns and its trainable text as read back from its examples.
 
@@ -113,3 +141,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select(
         "doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies"
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from the labels of the two thirds not ``held_out``."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), _held_out(folds=3)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = train_toxicity_model(documents, labels).score(documents)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: 85% alike in their sets of four-word shingles."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def _held_out(folds: int) -> Column:
+    """One of so many folds, by a checksum that any other tool can compute too."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 1
