@@ -30,8 +30,9 @@ MAX_TRAINING_ROWS = 30_000
 MAX_FEATURES = 8_192
 GRAM_LENGTHS = (4, 6, 8)
 
-# Chi-squared of an n-gram against the label; chance reaches this about once in 100,000 times.
-_LEAST_EVIDENCE = 20.0
+# Chi-squared of an n-gram against the label; chance reaches this about once in a thousand times.
+_LEAST_EVIDENCE = 10.8
+_LEAST_HOLDERS = 3
 
 # Penalties on the sum of the losses.
 _LASSO, _RIDGE = 1.0, 2.0
@@ -169,7 +170,7 @@ def _log_count_ratios(
         # Smoothed by one more holder, shared between the kinds as the examples are.
         ratio = np.log((in_toxic / toxic + 1 / everyone) / (in_clean / clean + 1 / everyone))
         table = pa.table({"gram": gram, "ratio": ratio, "evidence": evidence})
-        return table.filter(evidence >= _LEAST_EVIDENCE)
+        return table.filter((evidence >= _LEAST_EVIDENCE) & (in_any >= _LEAST_HOLDERS))
 
     counted = map_texts(examples, count_holders, blocks.BLOCKS)
     return map_groups(counted, ["shard"], weigh, "gram bigint, ratio double, evidence double")

@@ -61,12 +61,12 @@ def words_of(text: str | None, lower: bool = False) -> list[str]:
     return [one.encode().lower().decode() for one in found] if lower else found
 
 
-def sample_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def sample_folder(scale: str = "sf0.01") -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
-def sample_rows(name: str) -> list[dict]:
-    return pq.read_table(f"{sample_folder()}/{name}.parquet").to_pylist()
+def sample_rows(name: str, scale: str = "sf0.01") -> list[dict]:
+    return pq.read_table(f"{sample_folder(scale)}/{name}.parquet").to_pylist()
 
 
 def plain_ids(tokenizer_file: str, text: str | None) -> list[int]:
