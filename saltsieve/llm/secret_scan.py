@@ -103,7 +103,7 @@ CHARACTER_CLASSES = (
 # Candidates that look random to the entropy test, but are not secrets.
 ALLOW_LIST = (
     # Words, names and paths, with short numbers between them.
-    r"^(?:[A-Z]?[a-z]{3,}+|[A-Z]{2,}+(?![a-z0-9])|[a-z]{1,2}+(?![A-Z0-9])|[0-9]++(?![A-Za-z])|[+/_-])++$",
+    r"^(?:[A-Z]?[a-z]{2,}+|(?:[A-Z]++|[a-z]|[0-9]++)(?![A-Za-z0-9])|[+/_-])++$",
     # UUIDs.
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     # Integrity hashes of web resources.
