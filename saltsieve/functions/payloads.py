@@ -3,7 +3,8 @@
 Spark's JSON reader is too lenient to judge it: it overlooks unknown fields and whatever follows
 the first value, rewrites numbers (``1.50`` becomes ``1.5``) and hands over a nested value as if it
 were a string. But a view has no nesting, so its schema can be declared as a regular pattern, which
-Spark matches inside generated code. Only the few other payloads meet a parser, to name their fault.
+Spark matches inside generated code. The faults of the few other payloads are named by patterns too,
+so that no parser's limit on digits or depth decides what is JSON.
 """
 
 import re
@@ -17,17 +18,25 @@ USER_FIELD = "userId"
 
 TOMBSTONE = "tombstone"
 UNKNOWN_FIELD = "unknown_field"
+_NOT_UTF8 = "not_utf8"
 
 # Tokens of strict JSON (RFC 8259). Possessive repeats keep matching linear in the payload.
 _SPACE = r"[ \t\n\r]*+"
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_STRING = f'"{_STRING_BODY}"'
 _BARE_SCALAR = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false"
 
+# A string that stands for a text. An escaped half of a surrogate pair is JSON, but has no UTF-8.
+_TEXT = (
+    r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u(?![dD][89a-fA-F])[0-9a-fA-F]{4}'
+    r'|\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2})*+"'
+)
+
 
 def _field_pattern(name: str) -> str:
     """A field, whose name may be spelt with escapes, with its scalar value captured."""
     escaped = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
-    return rf'"(?:{name}|{escaped})"{_SPACE}:{_SPACE}("{_STRING_BODY}"|{_BARE_SCALAR}|null)'
+    return rf'"(?:{name}|{escaped})"{_SPACE}:{_SPACE}({_TEXT}|{_BARE_SCALAR}|null)'
 
 
 # Any view. Groups 1 and 2 capture the last platform and the last user that it gives.
@@ -44,14 +53,16 @@ _PLAIN_CHARACTERS = "".join(chr(code) for code in range(0x20, 0x7F) if chr(code)
 _PLAIN_STRING = f'"[{re.escape(_PLAIN_CHARACTERS)}]*"'
 _PLAIN_VIEW = rf'\A\{{"{PLATFORM_FIELD}": ?{_PLAIN_STRING}, ?"{USER_FIELD}": ?{_PLAIN_STRING}\}}\z'
 
-# Steps over whole strings up to the next field that holds a scalar, and captures that scalar.
-_NEXT_SCALAR_FIELD = (
-    rf'\G((?:"{_STRING_BODY}"|[^":]++|:(?={_SPACE}[\[{{n]))*+:{_SPACE})'
-    rf'(?:"({_STRING_BODY})"|({_BARE_SCALAR}))'
-)
-_SCALAR_MARK = "="
+# In the outline of a text, these stand for a string and for any other value. JSON has neither.
+_A_STRING, _A_VALUE = "\x01", "\x02"
+_ANY = f"[{_A_STRING}{_A_VALUE}]"
+_MEMBER = f"{_A_STRING}:{_ANY}"
+_INNERMOST = rf"\[(?:{_ANY}(?:,{_ANY})*+)?\]|\{{(?:{_MEMBER}(?:,{_MEMBER})*+)?\}}"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A bracket, or all that lies between two; and a field whose value, if nested, is cut to its bracket.
+_STRETCH = rf'(?:{_STRING}|[^"\[\]{{}}]++)++|[\[\]{{}}]'
+_FLAT_FIELD = rf"({_STRING}){_SPACE}:{_SPACE}({_STRING}|{_BARE_SCALAR}|null|[\[{{])"
+_OPENING, _CLOSING = ("[", "{"), ("]", "}")
 
 
 def view_payload(view: Column) -> Column:
@@ -86,43 +97,62 @@ def fault(payload: Column) -> Column:
     text = payload.cast("string")
     return (
         F.when(text.isNull(), TOMBSTONE)
-        .when(~F.is_valid_utf8(text), "not_utf8")
+        .when(~F.is_valid_utf8(text), _NOT_UTF8)
         .when(~_is_strict_json(text), "not_json")
         .when(~text.rlike(rf"\A{_SPACE}\{{"), "not_object")
-        .when(F.size(unknown_fields(payload)) > 0, UNKNOWN_FIELD)
-        .otherwise("nested_value")
+        .otherwise(F.transform(F.array(object_fields(payload)), _fault_among)[0])
     )
 
 
-def unknown_fields(payload: Column) -> Column:
-    """The distinct names in a JSON object that a page view does not have, in byte order."""
-    names = F.json_object_keys(payload.cast("string"))
-    return F.sort_array(F.array_except(names, F.lit([PLATFORM_FIELD, USER_FIELD])))
-
-
 def object_fields(payload: Column) -> Column:
-    """The top-level fields of a strict JSON object, in the form that ``view_among`` reads.
+    """The top-level fields of a strict JSON object: each ``name``, and its ``value`` as written.
 
-    Scalars are turned into marked strings before parsing, which keeps numbers as written and
-    tells strings from nested values.
+    Of a nested value only the opening bracket is left.
     """
-    marked = F.regexp_replace(payload.cast("string"), _NEXT_SCALAR_FIELD, f'$1"{_SCALAR_MARK}$2$3"')
-    return F.map_entries(F.from_json(marked, "map<string,string>"))
+
+    def state(depth: Column, flat: Column) -> Column:
+        return F.struct(depth.alias("depth"), flat.alias("flat"))
+
+    def step(so_far: Column, stretch: Column) -> Column:
+        depth, flat = so_far["depth"], so_far["flat"]
+        change = F.when(stretch.isin(*_OPENING), 1).when(stretch.isin(*_CLOSING), -1).otherwise(0)
+        return state(depth + change, F.when(depth == 1, F.concat(flat, stretch)).otherwise(flat))
+
+    def parsed(field: Column) -> Column:
+        name, value = (F.regexp_extract(field, _FLAT_FIELD, group) for group in (1, 2))
+        return F.struct(F.coalesce(_scalar_text(name), name).alias("name"), value.alias("value"))
+
+    stretches = F.regexp_extract_all(payload.cast("string"), F.lit(_STRETCH), 0)
+    flat = F.aggregate(stretches, state(F.lit(0), F.lit("")), step)["flat"]
+    return F.transform(F.regexp_extract_all(flat, F.lit(_FLAT_FIELD), 0), parsed)
+
+
+def unknown_among(fields: Column) -> Column:
+    """The distinct names in ``object_fields`` that a page view does not have, in byte order."""
+    return F.sort_array(F.array_except(fields["name"], F.lit([PLATFORM_FIELD, USER_FIELD])))
 
 
 def view_among(fields: Column) -> Column:
-    """The view in ``object_fields``, whatever else they hold; null if a value of it is nested."""
+    """The view in ``object_fields``, whatever else they hold; null if a value of it is unfit."""
 
     def last_value(name: str) -> Column:
-        last = F.try_element_at(F.filter(fields, lambda field: field["key"] == name), F.lit(-1))
-        return F.substr(last["value"], F.lit(len(_SCALAR_MARK) + 1))
+        last = F.try_element_at(F.filter(fields, lambda field: field["name"] == name), F.lit(-1))
+        return _scalar_text(last["value"])
 
-    def is_nested(field: Column) -> Column:
-        is_known = field["key"].isin(PLATFORM_FIELD, USER_FIELD)
-        return is_known & ~field["value"].startswith(_SCALAR_MARK)
+    def is_fit(field: Column) -> Column:
+        is_known = field["name"].isin(PLATFORM_FIELD, USER_FIELD)
+        return ~is_known | field["value"].rlike(rf"\A(?:{_TEXT}|{_BARE_SCALAR}|null)\z")
 
     view = _view(last_value(PLATFORM_FIELD), last_value(USER_FIELD))
-    return F.when(F.exists(fields, is_nested), None).otherwise(view)
+    return F.when(F.forall(fields, is_fit), view)
+
+
+def _fault_among(fields: Column) -> Column:
+    return (
+        F.when(F.size(unknown_among(fields)) > 0, UNKNOWN_FIELD)
+        .when(F.exists(fields, lambda field: field["value"].isin(*_OPENING)), "nested_value")
+        .otherwise(_NOT_UTF8)
+    )
 
 
 def _view(platform: Column, user: Column) -> Column:
@@ -142,9 +172,17 @@ def _scalar_text(token: Column) -> Column:
 def _is_strict_json(text: Column) -> Column:
     """Whether a text is exactly one strict JSON value.
 
-    The text is read inside an array, followed by its own hash. The hash comes out as the second
-    element only if the parser took all of the text as the first.
+    Its scalars are replaced by marks, and then again and again its innermost arrays and objects.
+    Only well-formed ones match, so JSON, and nothing else, ends up as a single mark.
     """
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    return F.get(F.from_json(wrapped, "array<string>", _STRICT), 1).eqNullSafe(seal)
+    outline = F.regexp_replace(text, _ANY, "\x00")
+    for pattern, mark in {_STRING: _A_STRING, f"{_BARE_SCALAR}|null": _A_VALUE, _SPACE: ""}.items():
+        outline = F.regexp_replace(outline, pattern, mark)
+
+    def one_level_less(left: Column, _: Column) -> Column:
+        # An outline that is stuck is cut short, so that the remaining steps cost nothing.
+        reduced = F.regexp_replace(left, _INNERMOST, _A_VALUE)
+        return F.when(left.rlike(_INNERMOST), reduced).otherwise(F.left(left, F.lit(2)))
+
+    levels = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"[\[{]")))
+    return F.aggregate(levels, outline, one_level_less).isin(_A_STRING, _A_VALUE)

@@ -11,7 +11,8 @@ A payload is a *view* if it is one strict UTF-8 JSON object with no fields but `
 ``nested_value``   ``platform`` or ``userId`` holds an object or an array
 
 Of a field given twice the last value counts. A nested value is a fault even if a later one
-replaces it, because a reader that binds fields one by one stops there.
+replaces it, because a reader that binds fields one by one stops there. A would-be view with an
+escaped half of a surrogate pair in a value is ``not_utf8`` too: no UTF-8 text can hold it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +39,12 @@ def decode_views(
     )
 
 
+def try_decode(messages: DataFrame) -> DataFrame:
+    """Every message with ``platform`` and ``user_id``, which are null if it ``is_invalid``."""
+    parsed = messages.withColumn("_view", _computed_once(payloads.parsed_view(F.col("payload"))))
+    return parsed.select(*messages.columns, "_view.*", F.isnull("_view").alias("is_invalid"))
+
+
 def rejected_messages(messages: DataFrame, *, with_tombstones: bool = False) -> DataFrame:
     """The messages that are not views, unchanged, with their fault as ``reason``."""
     payload = F.col("payload")
@@ -56,8 +63,8 @@ def recover_views(messages: DataFrame) -> DataFrame:
         .withColumn("_fields", _computed_once(payloads.object_fields(payload)))
         .withColumn("_view", _computed_once(payloads.view_among(F.col("_fields"))))
         .dropna(subset="_view")
-        .select(*messages.columns, "_view.*")
-        .withColumn("unknown_fields", payloads.unknown_fields(payload))
+        .withColumn("unknown_fields", payloads.unknown_among(F.col("_fields")))
+        .select(*messages.columns, "_view.*", "unknown_fields")
     )
 
 

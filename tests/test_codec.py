@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -39,6 +40,14 @@ TRICKY = [
     b'{"platform":"a"},1',
     b'\xef\xbb\xbf{"platform":"a"}',
     b'{"userId":"\xed\xa0\x80"}',
+    b'{"userId":"\\ud800"}',
+    b'{"userId":"\\udc00\\ud801","platform":[]}',
+    b'{"userId":"\\uD800x","extra":1}',
+    b'{"userId":"\\\\ud800","extra":"\\ud800"}',
+    b"[\x01]",
+    b'{"userId":"1","extra":' + b"9" * 1_200 + b"}",
+    b'{"extra":' + b"[" * 1_200 + b"]" * 1_200 + b',"userId":' + b"7" * 1_200 + b"}",
+    b'{"extra":' + b"[" * 1_200 + b"]" * 1_199 + b"}}",
     b'{"userId":"' + b"\\n" * 50_000 + b'"}',
     b"{" + b'"userId":1,' * 20_000 + b'"platform":2}',
 ]
@@ -65,6 +74,8 @@ def judge(body: bytes | None) -> tuple:
     unknown = tuple(sorted(dict(pairs).keys() - known, key=str.encode))
     if any(name in known and isinstance(value, tuple | list) for name, value in pairs):
         return ("unknown_field" if unknown else "nested_value",)
+    if any(name in known and re.search("[\ud800-\udfff]", str(value)) for name, value in pairs):
+        return ("unknown_field" if unknown else "not_utf8",)
     values = map(dict(pairs).get, known)
     texts = (json.dumps(value) if isinstance(value, bool) else value for value in values)
     return ("unknown_field" if unknown else None, *texts, unknown)
@@ -73,7 +84,7 @@ def judge(body: bytes | None) -> tuple:
 def mutations(count: int) -> list[bytes]:
     rng = random.Random(7)
     pieces = [b"", *(bytes([code]) for code in b'"\\,:{}[] 0e\xc3\0')]
-    originals = [body for body in TRICKY if len(body) < 100 and b"\\ud" not in body]
+    originals = [body for body in TRICKY if len(body) < 100]
     mutated = []
     for body in rng.choices([*originals, payload("app", "7")], k=count):
         cut = rng.randrange(len(body))
