@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saltsieve.functions.keys import SALTS, hash_salt, platform_key, portable_salt, salted_key
-from saltsieve.functions.periods import WINDOW_MS
+from saltsieve.functions.periods import WINDOW_MS, period_start
 from saltsieve.operators.audience import by_hour
-from saltsieve.operators.windows import count_in_windows
 
 MAX_DOUBLINGS = 10
 
@@ -27,22 +26,22 @@ def salt_views(views: DataFrame, salts: int = SALTS) -> DataFrame:
 
 def platform_load(views: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     """Each platform's views, users, share of the traffic and busiest window."""
-    totals = (
-        _views_per_user(views)
-        .groupBy("platform")
-        .agg(F.sum("view_count").alias("view_count"), F.count("*").alias("user_count"))
-        .withColumn("view_share", F.col("view_count") / _row_count(views))
-    )
-    busiest_first = F.struct(-F.col("view_count"), "window_start")
-    peaks = (
-        count_in_windows(views, window_ms=window_ms)
-        .groupBy("platform")
-        .agg(
-            F.max("view_count").alias("peak_views"),
-            F.min(busiest_first)["window_start"].alias("peak_window_start"),
-        )
+    window_start = period_start("arrived_at", window_ms).alias("window_start")
+    keyed = views.select(platform_key(), "user_id", window_start)
+    # One pass counts each platform's views by user and by window.
+    by_either = [["platform", "user_id"], ["platform", "window_start"]]
+    groups = keyed.groupingSets(by_either, *keyed.columns).agg(F.count("*").alias("views"))
+    in_window = F.when(F.isnotnull("window_start"), F.col("views"))
+    busiest_first = F.when(F.isnotnull("window_start"), F.struct(-F.col("views"), "window_start"))
+    # One row per platform is left, so a single task can take the total.
+    all_views = F.sum(F.sum(in_window)).over(Window.partitionBy())
+    return groups.groupBy("platform").agg(
+        F.sum(in_window).alias("view_count"),
+        F.count_if(F.isnull("window_start")).alias("user_count"),
+        (F.sum(in_window) / all_views).alias("view_share"),
+        F.max(in_window).alias("peak_views"),
+        F.min(busiest_first)["window_start"].alias("peak_window_start"),
     )
-    return totals.join(peaks, "platform")
 
 
 def heavy_users(views: DataFrame, salts: int = SALTS) -> DataFrame:
