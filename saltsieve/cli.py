@@ -7,6 +7,7 @@ import inspect
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -23,7 +24,9 @@ from saltsieve.jobs import (
     landing,
     publishing,
     readers,
+    recovery,
     regrouping,
+    rescaling,
     upserts,
 )
 from saltsieve.plans.catalog import QUERIES
@@ -60,6 +63,10 @@ JOBS = {
     "land-views": landing.start_landing,
     "copy-log": readers.start_log_copy,
     "take-over": readers.start_takeover,
+    "catch-up": recovery.start_backlog_catch_up,
+    "replay-repairs": recovery.replay_repairs,
+    "repartition-dedup": rescaling.repartition_user_dedup,
+    "enlarge-filter": rescaling.enlarge_user_filter,
     "backfill": archive.backfill_window_totals,
     "balance-archive": archive.write_balanced_archive,
 }
@@ -70,10 +77,15 @@ _SOURCE_TABLES = {
     "partials": schemas.PARTIALS,
     "log": schemas.MESSAGES,
 }
-_SIDE_TABLES = {"history": schemas.SEEN_VIEWS, "commits": schemas.COMMITS}
+_SIDE_TABLES = {
+    "history": schemas.SEEN_VIEWS,
+    "commits": schemas.COMMITS,
+    "repairs": schemas.REPAIRS,
+}
 
 _HELP = {
     "capacity": "how many keys the filter is sized for",
+    "clock": "arrival or wall (default: arrival in a folder, wall on a broker)",
     "commits": "table of the commits of reader groups",
     "count": "how many views to make",
     "error": "share of all messages by which a count may be too high",
@@ -93,13 +105,16 @@ _HELP = {
     "progress": "folder of the job's memory; a later start continues from it",
     "quarantine": "folder of rejected input, by default <output>_quarantine",
     "reader_group": "the reader group",
+    "repairs": "table of payloads that replace rejected ones",
     "rows_per_file": "most rows that a file may hold",
     "salts": "over how many salts a platform is spread",
+    "sent": "folder that records what a broker has been sent, so that a rerun skips it",
     "share": "share of all messages from which a key is reported",
     "single_writer": "write the lines of each batch to one file",
     "skip_invalid": "pass over bad messages instead of setting them aside",
-    "state_partitions": "tasks that share the state; fixed at the first start",
-    "strict": "fail on a bad message instead of setting it aside",
+    "state_partitions": "tasks that share the state; kept from then on",
+    "strict": "fail on a bad or late row instead of setting it aside",
+    "until": "ISO time, UTC unless it says otherwise; later arrivals wait for the next start",
     "window_ms": "length of a window",
     "workers": "workers among which an unsalted count would be shared",
 }
@@ -202,6 +217,7 @@ def _declare(command: ArgumentParser, parameter: inspect.Parameter, topic_name:
         )
     elif parameter.name in _SOURCE_TABLES:
         command.add_argument("--source", required=True, help=f"table of the {parameter.name}")
+        command.add_argument("--batch-size", type=int, help="most bytes that a stream takes at once")
     else:
         _declare_plain(command, parameter)
 
@@ -224,9 +240,16 @@ def _declare_plain(command: ArgumentParser, parameter: inspect.Parameter) -> Non
         options["action"] = BooleanOptionalAction
     elif kinds[0] in (int, float):
         options["type"] = kinds[0]
+    elif datetime in kinds:
+        options["type"] = _instant
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **options)
 
 
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def _argument(name: str, args: Namespace):
     if name == "run":
         return Run(**{setting.name: getattr(args, setting.name) for setting in fields(Run)})
@@ -237,7 +260,7 @@ def _argument(name: str, args: Namespace):
     if name == "topics":
         return {source: FolderTopic(folder) for source, folder in args.source}
     if name in _SOURCE_TABLES:
-        return Table(args.source, _SOURCE_TABLES[name], nested=True)
+        return Table(args.source, _SOURCE_TABLES[name], True, args.batch_size)
     given = getattr(args, name)
     if name in _SIDE_TABLES and given:
         return Table(given, _SIDE_TABLES[name], nested=True)
@@ -247,7 +270,8 @@ def _argument(name: str, args: Namespace):
 def _source_topic(args: Namespace) -> Topic:
     if args.broker:
         start = args.start or topics.LATEST
-        return BrokerTopic(args.broker, start, args.topic, args.reader_group, args.batch_size)
+        batch_size = args.batch_size or topics.MESSAGES_PER_BATCH
+        return BrokerTopic(args.broker, start, args.topic, args.reader_group, batch_size)
     start = args.start or topics.EARLIEST
     return FolderTopic(args.source, start, args.topic, bytes_per_batch=args.batch_size)
 

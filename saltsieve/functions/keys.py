@@ -79,6 +79,11 @@ def unsalted(key: str | Column) -> Column:
     return F.substring_index(key, SALT_SEPARATOR, 1)
 
 
+def without_salt(key: str | Column) -> Column:
+    """The whole platform of a key that ``salted_key`` has made, even if it holds ``@``."""
+    return F.regexp_replace(key, SALT_SEPARATOR + r"[0-9]+\z", "")
+
+
 def has_valid_salt(key: str | Column, salts: int = SALTS) -> Column:
     """Whether a key ends the way ``salted_key`` writes it. False for a null key."""
     digits = F.regexp_extract(key, SALT_SEPARATOR + r"(0|[1-9][0-9]*)\z", 1)

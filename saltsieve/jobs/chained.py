@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from saltsieve.functions.keys import SALTS
 from saltsieve.functions.lines import count_line
 from saltsieve.functions.periods import WINDOW_MS
-from saltsieve.operators.bloom import ERROR_RATE, FilterShape
+from saltsieve.operators.bloom import DEFAULT_CAPACITY, ERROR_RATE, FilterShape
 from saltsieve.operators.windows import count_in_windows, window_totals
 from saltsieve.schemas import RECORD, USER, VIEW_ORDER
 from saltsieve.sources.tables import Table
@@ -18,9 +18,10 @@ from saltsieve.sources.topics import Topic
 from saltsieve.storage.scratch import persisted
 from saltsieve.streaming.filters import FixedFilter
 from saltsieve.streaming.first_arrivals import track_keys
-from saltsieve.streaming.intake import take_views
+from saltsieve.streaming.intake import take_views_in_order
 from saltsieve.streaming.job import Run, StreamJob
 from saltsieve.streaming.open_windows import OpenWindows, latest_ms
+from saltsieve.streaming.spans import OrderedIntake
 
 NEW_USERS = "window_start bigint, platform string, new_users bigint"
 
@@ -32,8 +33,9 @@ def start_dedup_then_count(
     job = StreamJob(spark, run, "dedup-then-count", window_ms=window_ms)
     held = job.carry("open-windows", "platform string, user_id string, arrived_at timestamp")
     open_windows = OpenWindows(held, "arrived_at", window_ms)
+    columns = [*RECORD, "arrived_at"]
     pairs = track_keys(
-        take_views(job, topic, reject_tombstones=True),
+        take_views_in_order(job, topic, columns, reject_tombstones=True, period_ms=window_ms),
         RECORD,
         F.min("arrived_at").alias("arrived_at"),
         F.max("arrived_at").alias("last_arrived_at"),
@@ -55,7 +57,7 @@ def start_filter_then_count(
     views: Table,
     run: Run,
     *,
-    capacity: int,
+    capacity: int = DEFAULT_CAPACITY,
     error_rate: float = ERROR_RATE,
     window_ms: int = WINDOW_MS,
 ) -> StreamJob:
@@ -73,5 +75,6 @@ def start_filter_then_count(
             counts = count_in_windows(closed, window_ms=window_ms)
             job.emit(counts.withColumnRenamed("view_count", "new_users"), batch_id)
 
-    job.add("windows", views.stream(spark).select(*RECORD, *VIEW_ORDER), count)
+    intake = OrderedIntake(job, views, [*RECORD, *VIEW_ORDER], period_ms=window_ms)
+    job.add("windows", intake.stream(), count)
     return job.start()

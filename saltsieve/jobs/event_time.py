@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from saltsieve.functions.keys import platform_key
 from saltsieve.functions.periods import WINDOW_MS, period_end, period_start
-from saltsieve.operators.event_time import closing_times
+from saltsieve.operators.event_time import closing_times, opening_times
 from saltsieve.operators.windows import count_users
+from saltsieve.schemas import RECORD
 from saltsieve.sources.tables import Table
-from saltsieve.storage.scratch import temporary_lookup
+from saltsieve.storage.scratch import persisted, temporary_lookup
 from saltsieve.streaming.job import Run, StreamJob
 from saltsieve.streaming.open_windows import OpenWindows
+from saltsieve.streaming.spans import LATE, OrderedIntake
 
 LATENESS_TABLE = "lateness"
 LATENESS = "view_count bigint, late_count bigint, undated_count bigint"
@@ -24,38 +26,49 @@ def start_event_time_totals(
     """Emit views and users per platform and window of client time, leaving out late views.
 
     Spark's own watermark moves only between batches, which would make the totals depend on where
-    the batches are cut. Here each view meets the watermark of its own moment of arrival. How many
-    views of each batch were late or undated is appended to ``<output>_lateness``.
+    the batches are cut. Here each view meets the watermark of its own moment of arrival. Late and
+    undated views go to the quarantine, and how many each batch had to ``<output>_lateness``.
     """
     job = StreamJob(spark, run, "event-time-totals", window_ms=window_ms)
     open_windows = OpenWindows(job.carry("open-windows", _HELD), "viewed_at", window_ms)
     lateness = job.table(run.side_table(LATENESS_TABLE))
+    columns = ["view_id", *RECORD, "viewed_at", "arrived_at"]
 
     def count(batch: DataFrame, batch_id: int) -> None:
         watermark_ms = open_windows.clock_before(batch.sparkSession, batch_id)
-        window_end = F.col("window_end")
-        is_late = (F.col("arrived_at") > F.col("closed_at")) | (window_end <= watermark_ms)
-        with temporary_lookup(closing_times(batch, window_ms)) as closings:
-            marked = (
-                batch.withColumn("window_end", period_end("viewed_at", window_ms))
-                .join(closings, "window_end", "left")
-                .withColumn("is_late", F.coalesce(is_late, F.lit(False)))
-            )
+        with (
+            persisted(opening_times(batch, window_ms)) as openings,
+            temporary_lookup(closing_times(openings)) as closings,
+            persisted(_with_reasons(batch, closings, watermark_ms, window_ms)) as marked,
+        ):
+            if not run.skip_invalid:
+                job.set_aside(marked.dropna(subset="reason"), batch_id)
             lateness.append(_lateness(marked), batch_id)
-            last_start_ms = closings.select(F.max(window_end) - window_ms).first()[0]
-            closed = open_windows.advance(
-                marked.where("viewed_at IS NOT NULL AND NOT is_late"), last_start_ms, batch_id
-            )
+            last_start_ms = openings.select(F.max("window_end") - window_ms).first()[0]
+            closed = open_windows.advance(marked.where("reason IS NULL"), last_start_ms, batch_id)
             job.emit(_totals(closed, window_ms), batch_id)
 
-    job.add("windows", views.stream(spark).drop("view_id"), count)
+    job.add("windows", OrderedIntake(job, views, columns).stream(), count)
     return job.start()
 
 
+def _with_reasons(
+    views: DataFrame, closings: DataFrame, watermark_ms: int | None, window_ms: int
+) -> DataFrame:
+    """Add the ``reason`` for which a view is not counted, if there is one."""
+    is_late = (F.col("arrived_at") > F.col("closed_at")) | (F.col("window_end") <= watermark_ms)
+    reason = F.when(F.isnull("viewed_at"), "undated").when(is_late, LATE)
+    return (
+        views.withColumn("window_end", period_end("viewed_at", window_ms))
+        .join(closings, "window_end", "left")
+        .select(*views.columns, reason.alias("reason"))
+    )
+
+
 def _lateness(marked: DataFrame) -> DataFrame:
     return marked.select(
         F.count("*").alias("view_count"),
-        F.count_if("is_late").alias("late_count"),
+        F.count_if(F.col("reason") == LATE).alias("late_count"),
         F.count_if(F.isnull("viewed_at")).alias("undated_count"),
     )
 

@@ -1,8 +1,9 @@
 """Landing message streams in one table of decoded views, each message exactly once.
 
 A redelivery equals its original in every column, so it can only collide with a message of the
-same arrival time. Instead of holding every message id in state for ever, the job checks a batch
-against the ids that it has stored for the hours of that batch.
+same arrival time. A backlog is landed in spans of that time, each of which thus holds all copies
+of its messages. Only a message in a later file that reaches back into time already landed is
+checked against the ids stored for its hour.
 """
 
 from collections.abc import Mapping
@@ -11,15 +12,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saltsieve.functions.payloads import TOMBSTONE
+from saltsieve.functions.payloads import TOMBSTONE, fault
 from saltsieve.functions.periods import HOUR_MS, period_start, utc_date, utc_hour
-from saltsieve.operators.codec import decode_views, rejected_messages
-from saltsieve.schemas import RECORD
+from saltsieve.operators.codec import try_decode
+from saltsieve.schemas import MESSAGES, RECORD
 from saltsieve.sinks.tables import AppendTable
-from saltsieve.sources.tables import read_output
-from saltsieve.sources.topics import Topic
+from saltsieve.sources.tables import no_rows, read_output
+from saltsieve.sources.topics import FolderTopic, Topic
 from saltsieve.storage.scratch import persisted
 from saltsieve.streaming.job import Run, StreamJob
+from saltsieve.streaming.spans import OVERLAPS, OrderedIntake
 
 LANDED_VIEWS = (
     "source string, partition_id bigint, msg_offset bigint, platform string, user_id string, "
@@ -41,28 +43,31 @@ def start_landing(spark: SparkSession, topics: Mapping[str, Topic], run: Run) ->
     landed = job.table(run.output, _BY_HOUR)
     quarantine = job.table(run.quarantine_table, _BY_HOUR)
     deliveries = job.table(run.side_table(DELIVERIES_TABLE))
-    streams = [
-        topic.stream(spark, f"{run.progress}/sources/{source}").withColumn("source", F.lit(source))
-        for source, topic in topics.items()
-    ]
+    streams = [_messages(job, source, topic) for source, topic in topics.items()]
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumns({"day": utc_date("arrived_at"), "hour": utc_hour("arrived_at")})
         with persisted(_tally(batch)) as tally:
-            deliveries.append(tally, batch_id)
-            hours = tally.select(*_BY_HOUR, F.unix_micros("arrived_at").alias("since")).collect()
-        if not hours:
-            return
-        since = F.timestamp_micros(F.lit(min(hour.since for hour in hours)))
-
-        def append_new(table: AppendTable, rows: DataFrame) -> None:
-            stored = table.read_parts(batch.sparkSession, LANDED_VIEWS, hours, but_batch=batch_id)
-            known = stored.where(F.col("arrived_at") >= since)
-            table.append(rows.dropDuplicates(_ID).join(known, _ID, "left_anti"), batch_id)
-
-        views = decode_views(batch, fail_on_invalid=run.strict)
-        append_new(landed, views.select(*_ID, *RECORD, "record_ts", "arrived_at", *_BY_HOUR))
-        append_new(quarantine, rejected_messages(batch, with_tombstones=True))
+            deliveries.append(tally.drop("overlap_from"), batch_id)
+            revisited = tally.dropna(subset="overlap_from").collect()
+
+        def unless_stored(table: AppendTable, rows: DataFrame) -> DataFrame:
+            if not revisited:
+                return rows
+            hours = sorted({f"day={hour.day}/hour={hour.hour}" for hour in revisited})
+            since = F.timestamp_micros(F.lit(min(hour.overlap_from for hour in revisited)))
+            stored = table.read(batch.sparkSession, LANDED_VIEWS, but_batch=batch_id, parts=hours)
+            return rows.join(stored.where(F.col("arrived_at") >= since), _ID, "left_anti")
+
+        with persisted(try_decode(batch.drop(OVERLAPS).distinct())) as messages:
+            others = unless_stored(quarantine, messages.where("is_invalid"))
+            rejected = others.drop(*RECORD, "is_invalid").withColumn("reason", fault(others.payload))
+            if run.strict:
+                job.set_aside(rejected.dropna(subset="payload"), batch_id)
+            quarantine.append(rejected, batch_id)
+            views = messages.where("NOT is_invalid")
+            kept = views.select(*_ID, *RECORD, "record_ts", "arrived_at", *_BY_HOUR)
+            landed.append(unless_stored(landed, kept), batch_id)
 
     job.add("landing", reduce(DataFrame.unionByName, streams), land)
     return job.start()
@@ -89,8 +94,21 @@ def account_for_deliveries(spark: SparkSession, run: Run) -> DataFrame:
     )
 
 
+def _messages(job: StreamJob, source: str, topic: Topic) -> DataFrame:
+    progress = f"{job.run.progress}/sources/{source}"
+    if isinstance(topic, FolderTopic):
+        columns = [*no_rows(job.spark, MESSAGES).columns, OVERLAPS]
+        from_start = topic.from_start(job.spark, progress)
+        rows = OrderedIntake(job, topic.table, columns, from_start, name=f"intake-{source}").stream()
+    else:
+        rows = topic.stream(job.spark, progress).withColumn(OVERLAPS, F.lit(False))
+    return rows.withColumn("source", F.lit(source))
+
+
 def _tally(batch: DataFrame) -> DataFrame:
-    """Per source and hour of a batch: its ``deliveries`` and when the first ``arrived_at``."""
+    """Per source and hour: its ``deliveries``, the first arrival, and the first that overlaps."""
     return batch.groupBy("source", *_BY_HOUR).agg(
-        F.count("*").alias("deliveries"), F.min("arrived_at").alias("arrived_at")
+        F.count("*").alias("deliveries"),
+        F.min("arrived_at").alias("arrived_at"),
+        F.min(F.when(F.col(OVERLAPS), F.unix_micros("arrived_at"))).alias("overlap_from"),
     )

@@ -4,21 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltsieve.functions.lines import view_line
-from saltsieve.operators.codec import decode_views
-from saltsieve.operators.message_log import (
-    LOG_PARTITION,
-    end_positions,
-    latest_commits,
-    unread_messages,
-)
-from saltsieve.schemas import COMMITS, MESSAGE_ID, RECORD
-from saltsieve.sources.tables import Table, read_output
-from saltsieve.sources.topics import FolderTopic, Topic, start_folder
-from saltsieve.storage import files
-from saltsieve.storage.scratch import broadcast_if_small, saved_lookup
+from saltsieve.schemas import MESSAGE_ID, RECORD
+from saltsieve.sources.tables import Table
+from saltsieve.sources.topics import FolderTopic, Topic
+from saltsieve.streaming.intake import take_folder_views
 from saltsieve.streaming.job import Run, StreamJob
+from saltsieve.streaming.positions import GroupPositions
+from saltsieve.streaming.spans import OVERLAPS
 
-COMMITS_TABLE = "commits"
 RESUMED_VIEWS = "partition_id bigint, msg_offset bigint, platform string, user_id string"
 
 
@@ -34,56 +27,29 @@ def start_takeover(
 ) -> StreamJob:
     """Decode exactly the messages that the latest commits of a reader group leave unread.
 
-    A partition without a commit starts at its end. Once the views of a batch are stored, the new
-    positions are appended to ``<output>_commits``. They take precedence over ``commits``, so even
-    a run without saved progress adds nothing twice.
+    A partition without a commit starts at its end. Once the views of all files found so far are
+    stored, the new positions are appended to ``<output>_commits``. Files may lie in any order: a
+    message is skipped only if the group had read it, or if the output holds it already.
     """
-    if not isinstance(topic, FolderTopic):
-        raise ValueError("a takeover from a table of commits needs a topic folder")
     job = StreamJob(spark, run, "takeover", reader_group=reader_group)
-    recorded = job.table(run.side_table(COMMITS_TABLE))
-    all_commits = commits.read(spark).unionByName(read_output(spark, recorded.path, COMMITS))
-    start = saved_lookup(
-        _start_positions(all_commits, topic.table.read(spark), reader_group),
-        start_folder(run.progress),
-    )
-
-    def positions_before(batch_id: int) -> DataFrame:
-        folder = recorded.batch_folder(batch_id - 1)
-        if not files.exists(spark, folder):
-            return start
-        return broadcast_if_small(Table(folder, COMMITS).read(spark), folder)
-
-    def read(batch: DataFrame, batch_id: int) -> None:
-        positions = positions_before(batch_id)
-        unread = unread_messages(batch, positions)
-        views = decode_views(unread, fail_on_invalid=run.strict).select(*MESSAGE_ID, *RECORD)
-        job.emit(views.distinct(), batch_id, line=view_line())
-        recorded.append(_next_commits(positions, unread, reader_group), batch_id)
-
-    job.add("messages", topic.table.stream(spark), read)
+    positions = GroupPositions(job, topic, commits, reader_group)
+    output = job.table(run.output)
+    # A predecessor may have stored views without living to commit them.
+    may_be_stored = F.col(OVERLAPS) | F.lit(output.has_other_writers(spark))
+
+    def unread(messages: DataFrame) -> DataFrame:
+        return positions.with_unread_offsets(messages).dropna(subset="unread_offset")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        views = batch.drop(OVERLAPS).distinct()
+        since = batch.where(may_be_stored).select(F.unix_micros(F.min("arrived_at"))).first()[0]
+        if since is not None:
+            stored = output.read(spark, views.schema.toDDL(), but_batch=batch_id)
+            recent = stored.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(since)))
+            views = views.join(recent, list(MESSAGE_ID), "left_anti")
+        job.emit(views, batch_id, line=view_line())
+
+    columns = [*MESSAGE_ID, *RECORD, "arrived_at", OVERLAPS]
+    views = take_folder_views(job, topic, columns, choose=unread, after_load=positions.advance)
+    job.add("messages", views, store)
     return job.start()
-
-
-def _start_positions(commits: DataFrame, log: DataFrame, reader_group: str) -> DataFrame:
-    committed = latest_commits(commits.where(F.col("reader_group") == reader_group))
-    ends = end_positions(log).withColumnRenamed("next_offset", "end_offset")
-    return (
-        committed.join(ends, list(LOG_PARTITION), "full")
-        .withColumn("next_offset", F.coalesce("next_offset", "end_offset"))
-        .drop("end_offset")
-    )
-
-
-def _next_commits(positions: DataFrame, read: DataFrame, reader_group: str) -> DataFrame:
-    """One commit per partition that supersedes its last one, moved past the messages read."""
-    return (
-        end_positions(read)
-        .unionByName(positions, allowMissingColumns=True)
-        .groupBy(F.lit(reader_group).alias("reader_group"), *LOG_PARTITION)
-        .agg(
-            F.coalesce(F.max("commit_id") + 1, F.lit(0)).alias("commit_id"),
-            F.max("next_offset").alias("next_offset"),
-            F.greatest(F.max("committed_at"), F.current_timestamp()).alias("committed_at"),
-        )
-    )

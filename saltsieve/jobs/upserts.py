@@ -3,43 +3,44 @@
 Read the output of each job with the ``VersionedTable`` that the function beside it gives.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltsieve.functions.keys import platform_key
-from saltsieve.functions.periods import HOUR_MS, WINDOW_MS, floor_to, period_start
-from saltsieve.operators.partials import TOTAL_KEY, count_accumulators, keyed_partials
-from saltsieve.operators.windows import count_users
-from saltsieve.schemas import RECORD
+from saltsieve.functions.periods import WINDOW_MS, period_start
+from saltsieve.operators.partials import TOTAL_KEY, partial_facts
+from saltsieve.schemas import PARTIALS, RECORD
 from saltsieve.sinks.versioned import VersionedTable
-from saltsieve.sources.tables import Table
+from saltsieve.sources.tables import Table, no_rows
 from saltsieve.sources.topics import Topic
-from saltsieve.storage.scratch import temporary_lookup
-from saltsieve.streaming.intake import take_views
+from saltsieve.streaming.first_arrivals import track_keys
+from saltsieve.streaming.intake import take_views_in_order
 from saltsieve.streaming.job import Run, StreamJob
+from saltsieve.streaming.spans import OrderedIntake
 
 _MEASURES = "view_count bigint, user_count bigint, last_arrived_at timestamp"
+_ADDED_UP = {"view_count": F.sum, "user_count": F.sum, "last_arrived_at": F.max}
 
 
 def partial_totals_table(path: str) -> VersionedTable:
     """The output of ``start_partial_upsert``."""
     schema = f"window_start bigint, window_end bigint, platform string, {_MEASURES}"
-    return VersionedTable(path, schema, TOTAL_KEY)
+    return VersionedTable(path, schema, TOTAL_KEY, _ADDED_UP)
 
 
 def start_partial_upsert(spark: SparkSession, partials: Table, run: Run) -> StreamJob:
     """Add streaming partials to a table of window totals, each partial and each member once."""
     job = StreamJob(spark, run, "partial-upsert")
-    arrivals = keyed_partials(partials.stream(spark))
-    return _start_recounting(job, arrivals, count_accumulators, partial_totals_table(run.output))
+    totals = job.own(partial_totals_table(run.output))
+    arrivals = OrderedIntake(job, partials, no_rows(spark, PARTIALS).columns).stream()
+    facts = partial_facts(arrivals).withColumnRenamed("partial_id", "count_id")
+    return _start_adding_up(job, facts, totals, F.max("view_count"))
 
 
 def corrected_totals_table(path: str) -> VersionedTable:
     """The output of ``start_late_correction``."""
     schema = f"window_start bigint, platform string, {_MEASURES}"
-    return VersionedTable(path, schema, ("window_start", "platform"))
+    return VersionedTable(path, schema, ("window_start", "platform"), _ADDED_UP)
 
 
 def start_late_correction(
@@ -47,21 +48,31 @@ def start_late_correction(
 ) -> StreamJob:
     """Keep totals by client time complete, correcting a stored window whenever a view is late.
 
-    Views without a client time go to the quarantine.
+    Views without a client time go to the quarantine, or fail a strict run.
     """
     job = StreamJob(spark, run, "late-correction", window_ms=window_ms)
-    totals = corrected_totals_table(run.output)
-    arrivals = views.stream(spark)
-    job.add_quarantine(arrivals.where("viewed_at IS NULL").withColumn("reason", F.lit("undated")))
-    window_start = period_start("viewed_at", window_ms).alias("window_start")
-    dated = arrivals.dropna(subset="viewed_at").select(
-        window_start, platform_key(), "user_id", "arrived_at"
+    totals = job.own(corrected_totals_table(run.output))
+    dated = OrderedIntake(
+        job,
+        views,
+        [*RECORD, "viewed_at", "arrived_at"],
+        prepare=lambda rows: rows.withColumn("is_invalid", F.isnull("viewed_at")),
+        fault=F.lit("undated"),
     )
-
-    def count(rows: DataFrame) -> DataFrame:
-        return count_users(rows, totals.keys, last_arrived_at=(F.max, "arrived_at"))
-
-    return _start_recounting(job, dated, count, totals)
+    # Views are never repeats of each other, so those of one batch make one count.
+    is_count = F.col("is_count")
+    facts = (
+        dated.stream()
+        .withColumn("is_count", F.explode(F.lit([True, False])))
+        .select(
+            period_start("viewed_at", window_ms).alias("window_start"),
+            platform_key(),
+            F.when(~is_count, F.col("user_id")).alias("user_id"),
+            F.when(is_count, F.unix_micros(F.current_timestamp())).alias("count_id"),
+            "arrived_at",
+        )
+    )
+    return _start_adding_up(job, facts, totals, F.count("count_id"))
 
 
 def seen_pairs_table(path: str) -> VersionedTable:
@@ -79,9 +90,8 @@ def start_seen_pairs_upsert(
     """
     job = StreamJob(spark, run, "seen-pairs-upsert")
     pairs = job.own(seen_pairs_table(run.output))
-    streamed = take_views(job, topic, reject_tombstones=True).select(
-        *RECORD, F.col("arrived_at").alias("seen_at"), F.lit(True).alias("streamed")
-    )
+    views = take_views_in_order(job, topic, [*RECORD, "arrived_at"], reject_tombstones=True)
+    streamed = views.withColumnRenamed("arrived_at", "seen_at").withColumn("streamed", F.lit(True))
     exported = history.stream(spark).select(*RECORD, "seen_at", F.lit(False).alias("streamed"))
     origin = (
         F.when(F.bool_and("streamed"), "stream")
@@ -101,27 +111,29 @@ def start_seen_pairs_upsert(
     return job.start()
 
 
-def _start_recounting(
-    job: StreamJob, rows: DataFrame, count: Callable[[DataFrame], DataFrame], totals: VersionedTable
+def _start_adding_up(
+    job: StreamJob, facts: DataFrame, totals: VersionedTable, views: Column
 ) -> StreamJob:
-    """After each batch, ``count`` the windows that it touched afresh and upsert their totals.
+    """Add to the totals what each batch says for the first time.
 
-    Exact users at any lateness need the members of every window for ever, which is too much for
-    the disks of the executors. They are kept on the shared file system instead, split by hour, and
-    a batch reads only the hours that it touches.
+    A fact is either a count of ``views``, under a ``count_id``, or else that a ``user_id`` belongs
+    to a window. Each distinct fact is kept once in the state store, so a batch costs a lookup per
+    fact however long the job has run, and nothing is ever counted afresh.
     """
-    job.own(totals)
-    history = job.table(f"{job.run.progress}/history", ["hour_start"])
-    hour_start = floor_to(F.col("window_start"), HOUR_MS).alias("hour_start")
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        spark, schema = batch.sparkSession, batch.schema.toDDL()
-        with temporary_lookup(batch.select(*totals.keys).distinct()) as touched:
-            hours = touched.select(hour_start).distinct().collect()
-            earlier = history.read_parts(spark, schema, hours, but_batch=batch_id)
-            affected = earlier.join(touched, list(totals.keys), "left_semi")
-            totals.upsert(count(batch.unionByName(affected)), batch_id)
-        history.append(batch.select("*", hour_start), batch_id)
-
-    job.add("totals", rows, update)
+    tracked = track_keys(
+        facts,
+        [*totals.keys, "count_id", "user_id"],
+        views.alias("views"),
+        F.max("arrived_at").alias("arrived_at"),
+    )
+
+    def add(new_facts: DataFrame, batch_id: int) -> None:
+        gains = new_facts.groupBy(*totals.keys).agg(
+            F.zeroifnull(F.sum("views")).alias("view_count"),
+            F.count_if(F.isnull("count_id")).alias("user_count"),
+            F.max("arrived_at").alias("last_arrived_at"),
+        )
+        totals.upsert(gains, batch_id)
+
+    job.add("totals", tracked.where("is_new"), add, "update")
     return job.start()

@@ -25,45 +25,52 @@ def find_late(views: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     strictly earlier. A view is late once the watermark has reached the end of its window. Views
     without a client time are never late and move no watermark.
     """
-    return (
-        with_earlier_maximum(views, "viewed_at", time="arrived_at", row_id="view_id", name="_mark")
-        .withColumn("window_end", period_end("viewed_at", window_ms))
-        .withColumn("late_by_ms", F.unix_millis("_mark") - F.col("window_end"))
-        .where("late_by_ms >= 0")
-        .drop("_mark")
-    )
+    return _with_lateness(views, window_ms).where("late_by_ms >= 0")
 
 
 def losses_by_allowance(
     views: DataFrame, allowances: Sequence[int] = ALLOWANCES, window_ms: int = WINDOW_MS
 ) -> DataFrame:
-    """Per platform, the views that would still be late if the watermark lagged by an allowance."""
-    allowance = F.explode(F.lit(list(allowances))).alias("allowance_seconds")
-    still_late = F.col("late_by_ms") >= F.col("allowance_seconds").cast("bigint") * SECOND_MS
+    """Each platform's views, and how many would be late if the watermark lagged by an allowance."""
+
+    def outcome(seconds: int) -> Column:
+        still_late = F.count_if(F.col("late_by_ms") >= seconds * SECOND_MS)
+        return F.struct(F.lit(seconds).alias("allowance_seconds"), still_late.alias("late_count"))
+
     return (
-        find_late(views, window_ms)
-        .select(platform_key(), allowance, "late_by_ms")
-        .groupBy("platform", "allowance_seconds")
-        .agg(F.count_if(still_late).alias("late_count"))
+        _with_lateness(views, window_ms)
+        .groupBy(platform_key())
+        .agg(F.count("*").alias("view_count"), F.array(*map(outcome, allowances)).alias("outcomes"))
+        .select("platform", "view_count", F.inline("outcomes"))
     )
 
 
-def closing_times(views: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
-    """Per ``window_end`` of client time, the arrival at which the watermark ``closed_at`` it.
-
-    That is the first arrival of any later window, and null for the last window. A view is late
-    exactly if it arrives after it, so telling late views by this table needs no sort of the views.
-    """
-    # One row per window whatever the traffic, so a single task can keep the running minimum.
-    later = Window.orderBy(F.desc("window_end")).rowsBetween(Window.unboundedPreceding, -1)
+def opening_times(views: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
+    """Per ``window_end`` of client time, when it was ``opened_at`` by its first arrival."""
     return (
         views.dropna(subset="viewed_at")
         .groupBy(period_end("viewed_at", window_ms).alias("window_end"))
         .agg(F.min("arrived_at").alias("opened_at"))
-        .select("window_end", F.min("opened_at").over(later).alias("closed_at"))
     )
 
 
+def closing_times(openings: DataFrame) -> DataFrame:
+    """Per ``window_end`` of ``opening_times``, the arrival at which the watermark ``closed_at`` it.
+
+    That is the first arrival of any later window, and null for the last window. A view is late
+    exactly if it arrives after it, so telling late views by this table needs no sort of the views.
+    Wrong client clocks can make as many windows as views, so no single task goes through them.
+    """
+    # With both times mirrored, the least arrival of the later ones is the greatest of the earlier.
+    mirrored = openings.select(
+        "window_end",
+        F.timestamp_millis(-F.col("window_end")).alias("end"),
+        (-F.unix_micros("opened_at")).alias("opened"),
+    )
+    marked = with_earlier_maximum(mirrored, "opened", time="end", row_id="window_end", name="closed")
+    return marked.select("window_end", F.timestamp_micros(-F.col("closed")).alias("closed_at"))
+
+
 def partitioned_watermark(
     messages: DataFrame, *, tick_ms: int = WINDOW_MS, idle_after_ms: int = IDLE_AFTER_MS
 ) -> DataFrame:
@@ -129,6 +136,15 @@ def delay_quantiles(
     )
 
 
+def _with_lateness(views: DataFrame, window_ms: int) -> DataFrame:
+    return (
+        with_earlier_maximum(views, "viewed_at", time="arrived_at", row_id="view_id", name="_mark")
+        .withColumn("window_end", period_end("viewed_at", window_ms))
+        .withColumn("late_by_ms", F.unix_millis("_mark") - F.col("window_end"))
+        .drop("_mark")
+    )
+
+
 def _delay_ms() -> Column:
     micros = F.unix_micros("arrived_at") - F.unix_micros("viewed_at")
     return F.call_function("div", floor_to(micros, 1_000), F.lit(1_000))

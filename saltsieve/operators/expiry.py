@@ -12,15 +12,17 @@ dense the traffic is. Thinning again with wider cells leaves the final walk a fe
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saltsieve.functions.keys import is_among, key_hash
+from saltsieve.functions.keys import key_hash
 from saltsieve.functions.periods import HOUR_MS, floor_to
 from saltsieve.operators.heavy_keys import hot_key_hashes
 from saltsieve.schemas import RECORD
+from saltsieve.storage.scratch import temporary_lookup
 
 # Cells per expiry period at each level of thinning: seconds, then minutes of an hour.
 LANES = (3_600, 60)
@@ -29,6 +31,7 @@ LANES = (3_600, 60)
 HOT_VIEWS = 4_096
 
 
+@contextmanager
 def dedup_until_expiry(
     views: DataFrame,
     *,
@@ -36,8 +39,8 @@ def dedup_until_expiry(
     expiry_ms: int = HOUR_MS,
     lanes: Sequence[int] = LANES,
     hot_views: int = HOT_VIEWS,
-) -> DataFrame:
-    """The ``view_id``, key and ``arrived_at`` of the views that pass.
+) -> Iterator[DataFrame]:
+    """Provide the ``view_id``, key and ``arrived_at`` of the views that pass.
 
     Views are taken by arrival, then by id. Exactly ``expiry_ms`` after a pass is late enough for
     the next, and dropped views do not prolong the wait. A row without a ``view_id`` stands for a
@@ -46,19 +49,19 @@ def dedup_until_expiry(
     if expiry_ms < 1:
         raise ValueError(f"the expiry must be positive, got {expiry_ms} ms")
     period = expiry_ms * 1_000
-    is_hot = is_among("_key", hot_key_hashes(views, keys, hot_views))
     timed = views.select(
         key_hash(*keys).alias("_key"), *keys, F.unix_micros("arrived_at").alias("at"), "view_id"
     )
-    thinned = _thin_out(timed.where(is_hot), ["_key", *keys], period, lanes)
-    return (
-        timed.where(~is_hot)
-        .unionByName(thinned)
-        .groupBy("_key", *keys)
-        .agg(_in_order())
-        .select(*keys, F.inline(_passes(F.col("views"), period)))
-        .select("view_id", *keys, F.timestamp_micros("at").alias("arrived_at"))
-    )
+    with temporary_lookup(hot_key_hashes(views, keys, hot_views).toDF("_key")) as hot:
+        thinned = _thin_out(timed.join(hot, "_key", "left_semi"), ["_key", *keys], period, lanes)
+        yield (
+            timed.join(hot, "_key", "left_anti")
+            .unionByName(thinned)
+            .groupBy("_key", *keys)
+            .agg(_in_order())
+            .select(*keys, F.inline(_passes(F.col("views"), period)))
+            .select("view_id", *keys, F.timestamp_micros("at").alias("arrived_at"))
+        )
 
 
 def _thin_out(

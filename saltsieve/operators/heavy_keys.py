@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from saltsieve.functions.keys import key_hash
 
-MAX_HOT_KEYS = 50_000
-
 # How often a key that is just hot is expected in the sample.
 _SAMPLED_HITS = 16
 
@@ -17,21 +15,11 @@ _SAMPLED_HITS = 16
 _ERROR_FACTOR = 3.5
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str], min_rows: int) -> list[int]:
-    """The ``key_hash`` of the hottest keys with about ``min_rows`` rows or more, by a sample.
-
-    Any other key has fewer rows than that, or less than one in ``MAX_HOT_KEYS`` of all rows.
-    """
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
+    """The ``key_hash`` of every key with about ``min_rows`` rows or more, as a sample shows."""
     share = min(1.0, _SAMPLED_HITS / min_rows)
-    hottest = (
-        rows.sample(share, seed=0)
-        .groupBy(key_hash(*keys).alias("hashed"))
-        .count()
-        .where(F.col("count") >= min_rows * share)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-    )
-    return [row.hashed for row in hottest.collect()]
+    hits = rows.sample(share, seed=0).groupBy(key_hash(*keys).alias("key_hash")).count()
+    return hits.where(F.col("count") >= min_rows * share).select("key_hash")
 
 
 def frequent_keys(rows: DataFrame, key: str, *, share: float, error: float) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from saltsieve.functions.payloads import TOMBSTONE
 from saltsieve.operators.codec import decode_views, rejected_messages
 from saltsieve.operators.dedup import keep_first
-from saltsieve.schemas import MESSAGE_ID, MESSAGE_ORDER
+from saltsieve.schemas import MESSAGE_ID, MESSAGE_ORDER, RECORD
 from saltsieve.storage.scratch import as_lookup
 
 LOG_PARTITION = ("topic", "partition_id")
@@ -92,6 +92,14 @@ def strict_reader_stops(messages: DataFrame) -> DataFrame:
     )
 
 
+def repaired_views(quarantined: DataFrame, repairs: DataFrame) -> DataFrame:
+    """Each quarantined message that has a repair which is a view, once, as the first such repair."""
+    order = ["repaired_at", "repair_id"]
+    offers = decode_views(repairs).select(*MESSAGE_ID, *order, *RECORD)
+    messages = quarantined.select(*MESSAGE_ID, "arrived_at").distinct()
+    return messages.join(keep_first(offers, MESSAGE_ID, order), list(MESSAGE_ID)).drop(*order)
+
+
 def latest_commits(commits: DataFrame) -> DataFrame:
     """The commit that holds per reader group and partition, even if it moved backwards."""
     key = ["reader_group", *LOG_PARTITION]

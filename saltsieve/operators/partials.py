@@ -7,6 +7,8 @@ never heaped up in one place.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -43,24 +45,17 @@ def keyed_partials(partials: DataFrame) -> DataFrame:
 def merge_accumulators(partials: DataFrame) -> DataFrame:
     """One total per platform and window: counts add up and user sets unite."""
     members = F.collect_list(F.when(_is_member(), F.struct("user_id")))["user_id"]
-    return _group_facts(_facts(partials), TOTAL_KEY).agg(
+    return _group_facts(partial_facts(partials), TOTAL_KEY).agg(
         F.count("partial_id").alias("partial_count"),
         _view_count(),
         ordered(members).alias("user_ids"),
     )
 
 
-def count_accumulators(partials: DataFrame) -> DataFrame:
-    """Views, distinct users and the last arrival per platform and window; no list is built."""
-    return _group_facts(_facts(partials), TOTAL_KEY).agg(
-        _view_count(), _user_count(), F.max("arrived_at").alias("last_arrived_at")
-    )
-
-
 def totals_across_platforms(partials: DataFrame) -> DataFrame:
     """One total per window end, each user counted once, with the platform that leads it."""
     # Members lose their platform here, and gather in one extra row per window without one.
-    facts = _facts(partials).withColumn("platform", F.when(~_is_member(), F.col("platform")))
+    facts = partial_facts(partials).withColumn("platform", F.when(~_is_member(), F.col("platform")))
     per_platform = _group_facts(facts, ["window_end", "platform"]).agg(_view_count(), _user_count())
     rank = F.when(F.isnotnull("platform"), F.struct(-F.col("view_count"), "platform"))
     return per_platform.groupBy("window_end").agg(
@@ -72,17 +67,20 @@ def totals_across_platforms(partials: DataFrame) -> DataFrame:
 
 
 def roll_up(partials: DataFrame, grains: Mapping[str, int] = GRAINS) -> DataFrame:
-    """Exact totals per platform for each grain; a partial counts where its window starts."""
-    periods = [
-        F.struct(
-            F.lit(grain).alias("grain"),
-            floor_to(F.col("window_start"), length_ms).alias("period_start"),
-        )
-        for grain, length_ms in grains.items()
-    ]
-    key = ("grain", "period_start", "platform")
-    facts = _facts(partials).select("*", F.inline(F.array(*periods)))
-    return _group_facts(facts, key).agg(_view_count(), _user_count())
+    """Exact totals per platform for each grain; a partial counts where its window starts.
+
+    Each grain is made from the facts that are left of the one before it, which must divide it.
+    """
+    if any(longer % shorter for shorter, longer in pairwise(grains.values())):
+        raise ValueError(f"each grain must be a multiple of the one before it, got {grains}")
+    key, levels = ["period_start", "platform"], []
+    facts = partial_facts(partials).withColumnRenamed("window_start", "period_start")
+    for grain, length_ms in grains.items():
+        in_periods = facts.withColumn("period_start", floor_to(F.col("period_start"), length_ms))
+        facts = _distinct_facts(in_periods, key)
+        totals = facts.groupBy(key).agg(_view_count(), _user_count())
+        levels.append(totals.select(F.lit(grain).alias("grain"), "*"))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def failing_partials(
@@ -103,7 +101,7 @@ def failing_partials(
     return partials.withColumn("broken_rules", broken).where(F.size("broken_rules") > 0).distinct()
 
 
-def _facts(partials: DataFrame) -> DataFrame:
+def partial_facts(partials: DataFrame) -> DataFrame:
     """Take partials apart.
 
     The fact for the count has the ``partial_id``, ``view_count`` and ``arrived_at``. The fact for a
@@ -119,8 +117,12 @@ def _facts(partials: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_facts(facts: DataFrame, key: Sequence[str]) -> DataFrame:
+    return facts.select(*key, "user_id", "partial_id", "view_count").distinct()
+
+
 def _group_facts(facts: DataFrame, key: Sequence[str]) -> GroupedData:
-    return facts.select(*key, "user_id", *_COUNT_FACT).distinct().groupBy(*key)
+    return _distinct_facts(facts, key).groupBy(*key)
 
 
 def _view_count() -> Column:

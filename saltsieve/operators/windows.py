@@ -64,11 +64,19 @@ def salted_partials(
     user: str = "user_id",
     time: str = "arrived_at",
     window_ms: int = WINDOW_MS,
+    in_order: bool = True,
+    **counts: str,
 ) -> DataFrame:
-    """First stage: ``view_count`` and ordered ``user_ids`` per window, key and ``salt``."""
+    """First stage: ``view_count`` and ``user_ids`` per window, key and ``salt``.
+
+    The users are sorted if asked for ``in_order``. Further ``counts`` each name a column, and count
+    the views that have a value in it.
+    """
+    users = ordered(collect_users(user)) if in_order else collect_users(user)
     return count_in_windows(
         views.withColumn("salt", salt),
-        ordered(collect_users(user)).alias("user_ids"),
+        users.alias("user_ids"),
+        *(F.count(column).alias(name) for name, column in counts.items()),
         key=key,
         time=time,
         window_ms=window_ms,
@@ -90,7 +98,7 @@ def with_salted_keys(partials: DataFrame) -> DataFrame:
 
 
 def merge_user_salted(
-    partials: DataFrame, *, key: str = "platform", list_users: bool = True
+    partials: DataFrame, *counts: str, key: str = "platform", list_users: bool = True
 ) -> DataFrame:
     """Second stage for partials salted by user, whose sets are disjoint and so simply add up.
 
@@ -98,7 +106,7 @@ def merge_user_salted(
     sets are shuffled, which holds for any number of users.
     """
     measures = [
-        F.sum("view_count").alias("view_count"),
+        *(F.sum(name).alias(name) for name in ("view_count", *counts)),
         F.sum(F.size("user_ids")).alias("user_count"),
     ]
     if list_users:
@@ -114,12 +122,14 @@ def window_totals(
     time: str = "arrived_at",
     window_ms: int = WINDOW_MS,
     salts: int = SALTS,
+    **counts: str,
 ) -> DataFrame:
     """Both stages: one row per key and window. The number of salts never changes the result."""
+    salt = hash_salt(user, salts)
     partials = salted_partials(
-        views, hash_salt(user, salts), key=key, user=user, time=time, window_ms=window_ms
+        views, salt, key=key, user=user, time=time, window_ms=window_ms, in_order=False, **counts
     )
-    return merge_user_salted(partials, key=key)
+    return merge_user_salted(partials, *counts, key=key)
 
 
 def count_users(

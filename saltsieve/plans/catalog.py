@@ -16,6 +16,7 @@ from saltsieve.plans import (
     partials,
     publishing,
     readers,
+    recovery,
     skew,
     stream_dedup,
 )
@@ -31,6 +32,7 @@ _MODULES = (
     filters,
     messages,
     readers,
+    recovery,
     publishing,
     live,
 )

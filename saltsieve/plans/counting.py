@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saltsieve.functions.keys import SALTS, portable_salt
+from saltsieve.functions.keys import SALTS, portable_salt, without_salt
 from saltsieve.functions.periods import HOUR_MS, WINDOW_MS
 from saltsieve.jobs import counting
 from saltsieve.jobs.archive import backfill_window_totals
@@ -22,11 +22,11 @@ from saltsieve.operators.windows import (
     salted_partials,
     window_totals,
 )
-from saltsieve.plans.runs import StartJob, in_batches, one_off_run, run_in_arrival_order
+from saltsieve.plans.runs import StartJob, as_source, one_off_run, run_job
 from saltsieve.session import core_count
 from saltsieve.sources.tables import data_table, read_output, read_table
 from saltsieve.storage.scratch import scratch_path
-from saltsieve.streaming.clocks import wait_for_last_window
+from saltsieve.streaming.clocks import WALL, wait_for_last_window
 
 # A moment in the middle of a window, at which the restart drill stops its job.
 MID_WINDOW_STOP = datetime(2025, 3, 9, 0, 0, 5, tzinfo=timezone.utc)
@@ -35,14 +35,14 @@ MID_WINDOW_STOP = datetime(2025, 3, 9, 0, 0, 5, tzinfo=timezone.utc)
 def window_partials_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the view log into one row per window and randomly salted platform key."""
     log = data_table(data_dir, "view_messages")
-    run = run_in_arrival_order(spark, counting.start_window_partials, log)
+    run = run_job(spark, counting.start_window_partials, log)
     return read_output(spark, run.output, counting.PARTIALS)
 
 
 def window_totals_job(spark: SparkSession, data_dir: str, *, salts: int = SALTS) -> DataFrame:
     """Stream the view log into one total per window and platform, with its list of users."""
     start = partial(counting.start_window_totals, salts=salts)
-    run = run_in_arrival_order(spark, start, data_table(data_dir, "view_messages"))
+    run = run_job(spark, start, data_table(data_dir, "view_messages"))
     return read_output(spark, run.output, LISTED_TOTALS)
 
 
@@ -52,21 +52,21 @@ def window_totals_restart_job(
     """Window totals from a job that is stopped and restarted; ``run_no`` says which run emitted."""
     log = data_table(data_dir, "view_messages")
     start = start_counting_users(spark)
-    run = run_in_arrival_order(spark, start, log, restarts=[stop_at], skip_invalid=True)
+    run = run_job(spark, start, log, restarts=[stop_at], skip_invalid=True)
     return read_output(spark, run.output, f"{COUNTED_TOTALS}, run_no int").drop("window_end")
 
 
 def approx_window_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the view log into exact views and estimated users per window and platform."""
     log = data_table(data_dir, "view_messages")
-    run = run_in_arrival_order(spark, counting.start_estimated_totals, log, skip_invalid=True)
+    run = run_job(spark, counting.start_estimated_totals, log, skip_invalid=True)
     return read_output(spark, run.output, counting.ESTIMATES)
 
 
 def hot_platforms_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the view log and list the platforms with over a tenth of a window's views."""
     log = data_table(data_dir, "view_messages")
-    run = run_in_arrival_order(spark, counting.start_hot_platform_watch, log, skip_invalid=True)
+    run = run_job(spark, counting.start_hot_platform_watch, log, skip_invalid=True)
     return read_output(spark, run.output, counting.HOT_PLATFORMS)
 
 
@@ -78,7 +78,7 @@ def wall_clock_window_job(
     Where the windows fall differs from run to run, but each view lands in exactly one, so the
     sums equal the archive's own. The call returns only when the last window has really ended.
     """
-    archive = in_batches(spark, data_table(data_dir, "page_views"))
+    archive = data_table(data_dir, "page_views")
     with (
         one_off_run(spark, archive, once=False) as run,
         counting.start_wall_clock_totals(
@@ -103,6 +103,43 @@ def wall_clock_window_job(
     )
 
 
+def wall_clock_topic_job(
+    spark: SparkSession, data_dir: str, *, window_ms: int = WINDOW_MS
+) -> DataFrame:
+    """Run the partials job and the totals job on their own clock; what each emitted per platform.
+
+    The time columns of the view log play no part, so no view can be late. The call returns only
+    when the last window has really ended.
+    """
+    log = data_table(data_dir, "view_messages")
+    topic, options = as_source(log), {"window_ms": window_ms, "clock": WALL}
+    with (
+        one_off_run(spark, log, once=False) as split,
+        one_off_run(spark, log, once=False) as merged,
+        counting.start_window_partials(spark, topic, split, **options) as partials_job,
+        counting.start_window_totals(spark, topic, merged, **options) as totals_job,
+    ):
+        for job in (partials_job, totals_job):
+            wait_for_last_window(job.queries[counting.WINDOWS_QUERY], window_ms)
+            job.queries["quarantine"].processAllAvailable()
+
+    partials = read_output(spark, split.output, counting.PARTIALS).withColumns(
+        {"output": F.lit("partials"), "platform": without_salt("salted_key")}
+    )
+    totals = read_output(spark, merged.output, LISTED_TOTALS).withColumn("output", F.lit("totals"))
+    emitted, key = totals.unionByName(partials.drop("salted_key")), ["output", "platform"]
+    members = emitted.select(*key, F.explode("user_ids")).distinct()
+    figures = emitted.groupBy(key).agg(
+        F.sum("view_count").alias("view_count"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("window_end").alias("window_count"),
+        F.max("window_end").alias("last_window_end"),
+    )
+    return figures.join(members.groupBy(key).agg(F.count("*").alias("user_count")), key).select(
+        *key, "view_count", "user_count", "row_count", "window_count", "last_window_end"
+    )
+
+
 def window_totals_backfill(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:

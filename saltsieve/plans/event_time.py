@@ -10,7 +10,7 @@ from saltsieve.jobs.event_time import start_event_time_totals
 from saltsieve.jobs.upserts import corrected_totals_table, start_late_correction
 from saltsieve.operators import event_time
 from saltsieve.operators.windows import COUNTED_TOTALS
-from saltsieve.plans.runs import SEVERAL_BATCHES, run_in_arrival_order
+from saltsieve.plans.runs import in_several_batches, run_job
 from saltsieve.schemas import RECORD
 from saltsieve.sinks.tables import replace_table
 from saltsieve.sources.tables import data_table, read_output, read_table
@@ -19,7 +19,7 @@ from saltsieve.storage.scratch import scratch_path
 
 def event_time_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive into totals per window of client time, leaving out late views."""
-    run = run_in_arrival_order(spark, start_event_time_totals, data_table(data_dir, "page_views"))
+    run = run_job(spark, start_event_time_totals, data_table(data_dir, "page_views"))
     return read_output(spark, run.output, COUNTED_TOTALS)
 
 
@@ -31,14 +31,14 @@ def late_views(spark: SparkSession, data_dir: str, *, output: str | None = None)
 
 
 def watermark_allowance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each platform with late views, how many stay late under several allowances."""
+    """Each platform's views, and how many of them are late under several allowances."""
     return event_time.losses_by_allowance(read_table(spark, data_dir, "page_views"))
 
 
 def late_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive into client-time totals that every late view corrects; the final table."""
     views = data_table(data_dir, "page_views")
-    run = run_in_arrival_order(spark, start_late_correction, views, min_batches=SEVERAL_BATCHES)
+    run = run_job(spark, start_late_correction, in_several_batches(spark, views))
     return corrected_totals_table(run.output).read(spark)
 
 

@@ -29,10 +29,9 @@ LATE_VIEWS = f"""
 
 LATE_VIEWS_BY_ALLOWANCE = f"""
     WITH {_MARKED}
-    SELECT {COUNTED_PLATFORM} AS platform, allowance_seconds,
+    SELECT {COUNTED_PLATFORM} AS platform, count(*) AS view_count, allowance_seconds,
         count(*) FILTER (window_end <= watermark_ms - 1000 * allowance_seconds) AS late_count
     FROM (SELECT *, unnest([0, 1, 10, 60, 600, 3600]) AS allowance_seconds FROM marked)
-    WHERE window_end <= watermark_ms
     GROUP BY ALL
 """
 

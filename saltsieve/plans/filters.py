@@ -21,10 +21,12 @@ from saltsieve.operators.bloom import (
     FilterShape,
     sufficient_capacity,
 )
-from saltsieve.plans.runs import run_in_arrival_order
+from saltsieve.operators.codec import decode_views
+from saltsieve.plans.runs import in_several_batches, run_job
 from saltsieve.schemas import RECORD, USER
 from saltsieve.sources.tables import data_table, read_output, read_table
 from saltsieve.storage.scratch import materialize, scratch_path
+from saltsieve.streaming.fill import FILL, FILL_TABLE
 
 
 def user_filter_dedup_job(
@@ -32,23 +34,37 @@ def user_filter_dedup_job(
 ) -> DataFrame:
     """Stream the dedup log through a filter of fixed size that passes each user once.
 
-    The default ``capacity`` covers the distinct payloads, which bound the users without decoding.
+    The default ``capacity`` is the number of messages, which bounds the users without a scan.
     """
     log = data_table(data_dir, "dedup_messages")
-    capacity = capacity or sufficient_capacity(log.read(spark), ["payload"])
+    capacity = capacity or log.read(spark).count()
     start = partial(filter_dedup.start_user_filter_dedup, capacity=capacity)
-    return read_output(spark, run_in_arrival_order(spark, start, log).output, PASSED_MESSAGES)
+    return read_output(spark, run_job(spark, start, log).output, PASSED_MESSAGES)
 
 
-def starter_filter_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dedup job with a filter sized for ten users: some fifty pass, and then nobody does."""
-    return user_filter_dedup_job(spark, data_dir, capacity=STARTER_CAPACITY)
+def filter_fill_watch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute by minute, how full the dedup job's filter is: left unsized, and sized far too small.
+
+    The ``tight`` sizing has room for a quarter of the users, and shows the warning at work.
+    """
+    log = data_table(data_dir, "dedup_messages")
+
+    def readings(sizing: str, **options) -> DataFrame:
+        run = run_job(spark, partial(filter_dedup.start_user_filter_dedup, **options), log)
+        taken = read_output(spark, run.side_table(FILL_TABLE), FILL)
+        # A minute that two batches share has a reading from each, and no figure ever falls.
+        last = (F.max(name).alias(name) for name in taken.drop("minute_start").columns)
+        return taken.groupBy(F.lit(sizing).alias("sizing"), "minute_start").agg(*last)
+
+    users = decode_views(log.read(spark)).select(*USER).distinct().count()
+    tight = max(math.ceil(users / 4), STARTER_CAPACITY)
+    return readings("default").unionByName(readings("tight", capacity=tight))
 
 
 def growing_filter_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive through a filter that starts tiny and grows with the users it meets."""
-    views = data_table(data_dir, "page_views")
-    run = run_in_arrival_order(spark, filter_dedup.start_growing_filter_dedup, views)
+    views = in_several_batches(spark, data_table(data_dir, "page_views"))
+    run = run_job(spark, filter_dedup.start_growing_filter_dedup, views)
     return read_output(spark, run.output, PASSED_VIEWS).select("user_id", "view_id", "platform")
 
 
@@ -57,7 +73,7 @@ def rotating_filter_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     views = data_table(data_dir, "page_views")
     capacity = sufficient_capacity(views.read(spark), RECORD, period_start("arrived_at", HOUR_MS))
     start = partial(filter_dedup.start_rotating_filter_dedup, capacity=capacity)
-    run = run_in_arrival_order(spark, start, views)
+    run = run_job(spark, start, views)
     passed = read_output(spark, run.output, filter_dedup.PERIOD_VIEWS)
     return passed.withColumnRenamed("period_start", "hour_start")
 
@@ -66,7 +82,7 @@ def filter_then_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive into the number of first-time users per closed window and platform."""
     views = data_table(data_dir, "page_views")
     start = partial(start_filter_then_count, capacity=sufficient_capacity(views.read(spark), USER))
-    return read_output(spark, run_in_arrival_order(spark, start, views).output, NEW_USERS)
+    return read_output(spark, run_job(spark, start, views).output, NEW_USERS)
 
 
 def seen_filter_probe(

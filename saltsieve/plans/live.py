@@ -1,6 +1,4 @@
-"""Trying out a deployment: both stream jobs run while a producer feeds their topics."""
-
-from dataclasses import replace
+"""Trying out a deployment: both stream jobs run while the producers feed their topics."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +8,17 @@ from saltsieve.functions.periods import WINDOW_MS
 from saltsieve.jobs.counting import WINDOWS_QUERY, start_window_totals
 from saltsieve.jobs.exact_dedup import PASSED_RECORDS
 from saltsieve.jobs.filter_dedup import start_user_filter_dedup
-from saltsieve.jobs.publishing import forward_log
-from saltsieve.operators.bloom import sufficient_capacity
+from saltsieve.jobs.publishing import forward_log, publish_load
 from saltsieve.operators.windows import COUNTED_TOTALS
 from saltsieve.plans.runs import one_off_run
 from saltsieve.schemas import MESSAGE_LOGS
 from saltsieve.sources import topics
+from saltsieve.sources.load import LOAD_SIZE
 from saltsieve.sources.tables import data_table, read_output
 from saltsieve.sources.topics import BrokerTopic, FolderTopic, Topic
 from saltsieve.storage import files
-from saltsieve.storage.scratch import scratch_path
+from saltsieve.storage.scratch import scratch_root
 from saltsieve.streaming.clocks import wait_for_last_window
-from saltsieve.streaming.job import Run
 
 # Session setting for the address of a Kafka broker that the trial may write to.
 BROKER_SETTING = "spark.saltsieve.broker"
@@ -31,21 +28,51 @@ def live_broker_jobs(
     spark: SparkSession,
     data_dir: str,
     *,
-    broker: BrokerTopic | None = None,
+    address: str | None = None,
+    view_topic: str = topics.VIEW_TOPIC,
+    counting_group: str = topics.COUNTING_GROUP,
+    dedup_topic: str = topics.DEDUP_TOPIC,
+    dedup_group: str = topics.DEDUP_GROUP,
+    connector: str = BrokerTopic.connector,
+    load: int = LOAD_SIZE,
     window_ms: int = WINDOW_MS,
 ) -> DataFrame:
-    """Forward both logs to the running counting and dedup jobs; per platform, what came out.
+    """Run the counting and dedup jobs on a broker; per platform, what came out of them.
 
-    The topics are on ``broker``, or at the address in ``spark.saltsieve.broker``. With neither,
-    no broker is involved: the same steps are rehearsed on topic folders, and ``transport`` says so.
+    Both logs are forwarded to their topics, and the load producer adds ``load`` views to the first.
+    The broker is at ``address``, or else at the one in ``spark.saltsieve.broker``.
     """
-    address = spark.conf.get(BROKER_SETTING, None)
-    broker = broker or (BrokerTopic(address) if address else None)
-    view_topic = _topic(spark, broker, topics.VIEW_TOPIC, topics.COUNTING_GROUP)
-    dedup_topic = _topic(spark, broker, topics.DEDUP_TOPIC, topics.DEDUP_GROUP)
-    view_log, dedup_log = (data_table(data_dir, name) for name in MESSAGE_LOGS)
-    capacity = sufficient_capacity(dedup_log.read(spark), ["payload"])
+    address = address or spark.conf.get(BROKER_SETTING, None)
+    if not address:
+        raise ValueError(f"a broker is needed: give its address, or set {BROKER_SETTING}")
+    counted = BrokerTopic(address, name=view_topic, reader_group=counting_group, connector=connector)
+    deduped = BrokerTopic(address, name=dedup_topic, reader_group=dedup_group, connector=connector)
+    return _trial(spark, data_dir, counted, deduped, load, window_ms)
+
+
+def folder_rehearsal_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forward both logs to topic folders on which the two jobs are running; what came out of them.
+
+    No broker is involved. This shows that running jobs pick up what a producer adds.
+    """
+    with (
+        files.temporary_folder(spark, scratch_root(spark), "topic") as counted,
+        files.temporary_folder(spark, scratch_root(spark), "topic") as deduped,
+    ):
+        dedup_topic = FolderTopic(deduped, name=topics.DEDUP_TOPIC)
+        return _trial(spark, data_dir, FolderTopic(counted), dedup_topic, 0, WINDOW_MS)
 
+
+def _trial(
+    spark: SparkSession,
+    data_dir: str,
+    view_topic: Topic,
+    dedup_topic: Topic,
+    load: int,
+    window_ms: int,
+) -> DataFrame:
+    view_log, dedup_log = (data_table(data_dir, name) for name in MESSAGE_LOGS)
+    capacity = dedup_log.read(spark).count()
     with (
         one_off_run(spark, view_log, once=False) as counted,
         one_off_run(spark, dedup_log, once=False) as passed,
@@ -54,34 +81,23 @@ def live_broker_jobs(
         ) as counter,
         start_user_filter_dedup(spark, dedup_topic, passed, capacity=capacity) as deduper,
     ):
-        if broker:
-            # Readers of a broker start at its end, which they must have found before we send.
-            counter.wait_for_first_batch()
-            deduper.wait_for_first_batch()
+        # Readers of a broker start at its end, which they must have found before we send.
+        counter.wait_for_first_batch()
+        deduper.wait_for_first_batch()
         forward_log(spark, view_log, view_topic)
+        publish_load(spark, view_topic, count=load)
         forward_log(spark, dedup_log, dedup_topic)
         deduper.catch_up()
-        if broker:
+        if isinstance(view_topic, BrokerTopic):
             wait_for_last_window(counter.queries[WINDOWS_QUERY], window_ms)
         else:
             counter.catch_up()
-    return _outcome(spark, counted, passed, "broker" if broker else "folder")
-
-
-def _topic(spark: SparkSession, broker: BrokerTopic | None, name: str, group: str) -> Topic:
-    if broker:
-        return replace(broker, name=name, reader_group=group)
-    folder = scratch_path(spark, "topic")
-    files.make_folder(spark, folder)
-    return FolderTopic(folder, name=name)
-
 
-def _outcome(spark: SparkSession, counted: Run, passed: Run, transport: str) -> DataFrame:
     totals = read_output(spark, counted.output, COUNTED_TOTALS)
     users = read_output(spark, passed.output, PASSED_RECORDS)
     return (
         totals.unionByName(users, allowMissingColumns=True)
-        .groupBy(F.lit(transport).alias("transport"), platform_key())
+        .groupBy(platform_key())
         .agg(
             F.coalesce(F.sum("view_count"), F.lit(0)).alias("counted_views"),
             F.count_if(F.isnull("view_count")).alias("passed_users"),

@@ -11,7 +11,7 @@ from saltsieve.functions.lines import accumulator_line
 from saltsieve.jobs.regrouping import REGROUPED, start_regrouping
 from saltsieve.jobs.upserts import partial_totals_table, start_partial_upsert
 from saltsieve.operators import partials
-from saltsieve.plans.runs import SEVERAL_BATCHES, run_in_arrival_order, run_in_file_order
+from saltsieve.plans.runs import in_several_batches, run_job
 from saltsieve.sinks.tables import replace_table
 from saltsieve.sinks.text import write_lines
 from saltsieve.sources.tables import data_table, read_output, read_table
@@ -20,7 +20,7 @@ from saltsieve.storage.scratch import scratch_path
 
 def regroup_partials_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the partials, unsalted but unmerged, into ten outputs chosen by window end."""
-    run = run_in_file_order(spark, start_regrouping, data_table(data_dir, "view_partials"))
+    run = run_job(spark, start_regrouping, data_table(data_dir, "view_partials"))
     return read_output(spark, run.output, REGROUPED)
 
 
@@ -32,7 +32,7 @@ def merge_partials(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_partials_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the partials into a table of window totals, batch by batch; its final state."""
     table = data_table(data_dir, "view_partials")
-    run = run_in_arrival_order(spark, start_partial_upsert, table, min_batches=SEVERAL_BATCHES)
+    run = run_job(spark, start_partial_upsert, in_several_batches(spark, table))
     return partial_totals_table(run.output).read(spark)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from saltsieve.jobs.publishing import publish_archive, publish_load
 from saltsieve.operators.windows import COUNTED_TOTALS
 from saltsieve.plans.counting import start_counting_users
-from saltsieve.plans.runs import run_in_arrival_order
+from saltsieve.plans.runs import run_job
 from saltsieve.sinks.topics import published_table
 from saltsieve.sources.tables import data_table, read_output, read_table
 from saltsieve.sources.topics import FolderTopic
@@ -33,7 +33,7 @@ def publish_then_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive, stream the messages back and count them per window and platform."""
     topic = FolderTopic(scratch_path(spark, "topic"))
     publish_archive(spark, data_table(data_dir, "page_views"), topic)
-    run = run_in_arrival_order(spark, start_counting_users(spark), topic.table, strict=True)
+    run = run_job(spark, start_counting_users(spark), topic.table, strict=True)
     return read_output(spark, run.output, COUNTED_TOTALS)
 
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from saltsieve.jobs.readers import RESUMED_VIEWS, start_log_copy, start_takeover
 from saltsieve.operators.message_log import backlog
-from saltsieve.plans.runs import batch_count, one_off_run
+from saltsieve.plans.runs import as_source, in_several_batches, one_off_run
 from saltsieve.schemas import MESSAGE_LOGS, MESSAGES
-from saltsieve.sources.replay import replay_of
 from saltsieve.sources.tables import data_table, read_output, read_table
 from saltsieve.sources.topics import (
     COUNTING_GROUP,
@@ -18,7 +17,8 @@ from saltsieve.sources.topics import (
     FolderTopic,
     start_folder,
 )
-from saltsieve.storage.scratch import materialize
+from saltsieve.storage import files
+from saltsieve.storage.scratch import materialize, scratch_root
 
 # When the new reader joins the view log.
 JOINING_TIME = datetime(2025, 3, 9, tzinfo=timezone.utc)
@@ -29,12 +29,14 @@ def read_from_latest(
 ) -> DataFrame:
     """Let a new reader join the view log at its end; per partition, what it skipped and took."""
     log = data_table(data_dir, "view_messages")
+    rows, is_old = log.read(spark), F.col("arrived_at") < join_at
     with (
-        one_off_run(spark, log, once=False) as run,
-        replay_of(spark, log, batch_count(spark, log), [join_at]) as replay,
+        one_off_run(spark, log) as run,
+        files.temporary_folder(spark, scratch_root(spark), "topic") as folder,
     ):
-        replay.release(before=join_at)
-        replay.feed(start_log_copy(spark, FolderTopic(replay.table.path, LATEST), run))
+        for name, messages in {"before": rows.where(is_old), "after": rows.where(~is_old)}.items():
+            messages.write.parquet(f"{folder}/{name}")
+            start_log_copy(spark, FolderTopic(folder, LATEST), run).wait()
         start = materialize(read_output(spark, start_folder(run.progress), START_POSITIONS))
 
     taken = (
@@ -56,7 +58,7 @@ def resume_from_commits(
     """Take over from a stopped reader group: the views that its last commits leave unread."""
     log, commits = data_table(data_dir, "view_messages"), data_table(data_dir, "reader_commits")
     with one_off_run(spark, log) as run:
-        topic = FolderTopic(log.path)
+        topic = as_source(in_several_batches(spark, log))
         start_takeover(spark, topic, run, commits=commits, reader_group=reader_group).wait()
     return read_output(spark, run.output, RESUMED_VIEWS)
 

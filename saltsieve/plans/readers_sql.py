@@ -1,14 +1,6 @@
 """The results of ``saltsieve.plans.readers`` in DuckDB SQL."""
 
-from saltsieve.plans.shared_sql import views_in
-
-_POSITIONS = """(
-    SELECT reader_group, topic, partition_id, next_offset
-    FROM reader_commits
-    QUALIFY row_number() OVER (
-        PARTITION BY reader_group, topic, partition_id ORDER BY committed_at DESC, commit_id DESC
-    ) = 1
-)"""
+from saltsieve.plans.shared_sql import LATEST_POSITIONS, views_in
 
 OFFSETS_TAKEN_AFTER_JOINING = """
     WITH marked AS (
@@ -26,14 +18,14 @@ OFFSETS_TAKEN_AFTER_JOINING = """
 
 UNREAD_VIEWS = f"""
     SELECT DISTINCT partition_id, msg_offset, platform, user_id
-    FROM {views_in("view_messages")} JOIN {_POSITIONS} USING (topic, partition_id)
+    FROM {views_in("view_messages")} JOIN {LATEST_POSITIONS} USING (topic, partition_id)
     WHERE reader_group = 'window-counter' AND msg_offset >= next_offset
 """
 
 READER_BACKLOG = f"""
     SELECT reader.*, count(DISTINCT msg_offset) AS pending_count,
         min(arrived_at) AS oldest_pending_at
-    FROM {_POSITIONS} AS reader
+    FROM {LATEST_POSITIONS} AS reader
     LEFT JOIN (SELECT * FROM view_messages UNION ALL SELECT * FROM dedup_messages) AS message
         ON message.topic = reader.topic AND message.partition_id = reader.partition_id
         AND msg_offset >= next_offset

@@ -1,10 +1,9 @@
 """One-off runs of a stream job over a stored table, in fresh folders of the shared scratch space.
 
-The size of a batch follows the size of the cluster, so a table that the cluster can take in one
-bite streams as one batch and a larger one as many.
+They start the job just as the command line does. The size of a batch follows the size of the
+cluster, so a larger table makes more batches.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
@@ -13,63 +12,38 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from saltsieve.schemas import MESSAGES
-from saltsieve.session import core_count, shuffle_tasks
-from saltsieve.sources.replay import replay_of
+from saltsieve.session import batch_bytes, core_count, shuffle_tasks
 from saltsieve.sources.tables import Table
 from saltsieve.sources.topics import FolderTopic
 from saltsieve.storage import files
 from saltsieve.storage.scratch import scratch_path
 from saltsieve.streaming.job import Run, StreamJob
 
-# Session setting for the bytes of stored input per batch.
-BATCH_BYTES_SETTING = "spark.saltsieve.batchBytes"
-
-# The least number of batches for a job whose point is to update what it has stored.
-SEVERAL_BATCHES = 3
-
-_BYTES_PER_TASK = 256 << 20
+_SEVERAL_BATCHES = 3
 _BYTES_PER_STATE_PARTITION = 64 << 20
 
 # A function of (spark, source, run) from saltsieve.jobs.
 StartJob = Callable[[SparkSession, Table | FolderTopic, Run], StreamJob]
 
 
-def run_in_arrival_order(
+def run_job(
     spark: SparkSession,
     start: StartJob,
     table: Table,
     *,
-    min_batches: int = 1,
     restarts: Sequence[datetime] = (),
+    with_lines: bool = False,
     **options,
 ) -> Run:
-    """Run a job over a whole table, with earlier arrivals in earlier batches.
+    """Run a job over a whole table. ``options`` are further settings of the ``Run``.
 
     At each of the ascending ``restarts`` the job is stopped, and started again from its progress.
-    ``options`` are further settings of the ``Run``.
     """
-    batches = max(batch_count(spark, table), min_batches)
-    if batches == 1 and not restarts:
-        # A single batch is in order as it lies, so the table need not be copied.
-        return run_in_file_order(spark, start, table, **options)
-    with (
-        one_off_run(spark, table, once=False, **options) as run,
-        replay_of(spark, table, batches, restarts) as replay,
-    ):
-        for pause in (*restarts, None):
-            replay.release_next(before=pause)
-            replay.feed(start(spark, as_source(replay.table), run), before=pause)
-    return run
-
-
-def run_in_file_order(
-    spark: SparkSession, start: StartJob, table: Table, *, with_lines: bool = False, **options
-) -> Run:
-    """Run a job whose result does not depend on the order of its input over a whole table."""
     with one_off_run(spark, table, **options) as run:
         if with_lines:
             run = replace(run, lines=run.side_table("lines"))
-        start(spark, as_source(in_batches(spark, table)), run).wait()
+        for pause in (*restarts, None):
+            start(spark, as_source(table), replace(run, until=pause)).wait()
     return run
 
 
@@ -90,19 +64,10 @@ def one_off_run(spark: SparkSession, *inputs: Table, once: bool = True, **option
         )
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """How many bytes of stored input make one batch."""
-    return int(spark.conf.get(BATCH_BYTES_SETTING, str(_BYTES_PER_TASK * shuffle_tasks(spark))))
-
-
-def batch_count(spark: SparkSession, table: Table) -> int:
-    """How many batches a table makes."""
-    return math.ceil(files.size_in_bytes(spark, table.path) / batch_bytes(spark))
-
-
-def in_batches(spark: SparkSession, table: Table) -> Table:
-    """The table, set to stream no more files at a time than make one batch."""
-    return replace(table, bytes_per_batch=batch_bytes(spark))
+def in_several_batches(spark: SparkSession, table: Table) -> Table:
+    """The table, for a job whose point is what it carries from one batch to the next."""
+    share = files.size_in_bytes(spark, table.path) // _SEVERAL_BATCHES + 1
+    return replace(table, bytes_per_batch=min(share, batch_bytes(spark)))
 
 
 def as_source(table: Table) -> Table | FolderTopic:

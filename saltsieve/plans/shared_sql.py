@@ -7,6 +7,15 @@ COUNTED_PLATFORM = "coalesce(platform, 'null')"
 USER_LIST = "list_sort(list(DISTINCT user_id), 'ASC', 'NULLS FIRST')"
 USER_COUNT = "count(DISTINCT [user_id])"
 
+# The commit that holds for each reader group and partition.
+LATEST_POSITIONS = """(
+    SELECT reader_group, topic, partition_id, next_offset
+    FROM reader_commits
+    QUALIFY row_number() OVER (
+        PARTITION BY reader_group, topic, partition_id ORDER BY committed_at DESC, commit_id DESC
+    ) = 1
+)"""
+
 
 def floor_to(number: str, step: int | str) -> str:
     """The greatest multiple of ``step`` not above a number, also for negative numbers."""

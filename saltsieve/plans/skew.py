@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from saltsieve.jobs.archive import describe_archive_files, write_balanced_archive
 from saltsieve.jobs.heavy_keys import heavy_keys_table, start_heavy_key_watch
 from saltsieve.operators import skew
-from saltsieve.plans.runs import run_in_file_order
+from saltsieve.plans.runs import run_job
 from saltsieve.sinks.tables import replace_table
 from saltsieve.sources.tables import data_table, read_table
 from saltsieve.storage.scratch import broadcast_if_small, scratch_path
@@ -57,7 +57,7 @@ def adaptive_salt_totals(
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the view log through a sketch, and list the keys with 0.5% of it or more."""
-    run = run_in_file_order(spark, start_heavy_key_watch, data_table(data_dir, "view_messages"))
+    run = run_job(spark, start_heavy_key_watch, data_table(data_dir, "view_messages"))
     return heavy_keys_table(run.output).read(spark)
 
 

@@ -14,7 +14,7 @@ from saltsieve.jobs import exact_dedup
 from saltsieve.jobs.chained import start_dedup_then_count
 from saltsieve.jobs.upserts import seen_pairs_table, start_seen_pairs_upsert
 from saltsieve.operators.windows import LISTED_TOTALS
-from saltsieve.plans.runs import SEVERAL_BATCHES, run_in_arrival_order, run_in_file_order
+from saltsieve.plans.runs import in_several_batches, run_job
 from saltsieve.sources.tables import data_table, read_output
 
 # When the restart drill stops its job.
@@ -24,7 +24,7 @@ MIDNIGHT_STOP = datetime(2025, 3, 9, tzinfo=timezone.utc)
 def record_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the dedup log and print each distinct pair of platform and user once."""
     log = data_table(data_dir, "dedup_messages")
-    run = run_in_file_order(spark, exact_dedup.start_record_dedup, log, with_lines=True)
+    run = run_job(spark, exact_dedup.start_record_dedup, log, with_lines=True)
     return read_output(spark, run.output, exact_dedup.PASSED_RECORDS).select("*", view_line())
 
 
@@ -33,37 +33,35 @@ def user_dedup_restart_job(
 ) -> DataFrame:
     """Each user's first view from a job that is stopped and restarted, with its ``run_no``."""
     log = data_table(data_dir, "dedup_messages")
-    run = run_in_arrival_order(
-        spark, exact_dedup.start_user_dedup, log, restarts=[stop_at], skip_invalid=True
-    )
+    run = run_job(spark, exact_dedup.start_user_dedup, log, restarts=[stop_at], skip_invalid=True)
     return read_output(spark, run.output, f"{exact_dedup.PASSED_MESSAGES}, run_no int")
 
 
 def warm_start_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first view in the dedup log of each user whom the exported history does not know."""
     start = partial(exact_dedup.start_user_dedup, history=data_table(data_dir, "seen_views"))
-    run = run_in_arrival_order(spark, start, data_table(data_dir, "dedup_messages"))
+    run = run_job(spark, start, data_table(data_dir, "dedup_messages"))
     return read_output(spark, run.output, exact_dedup.PASSED_MESSAGES)
 
 
 def daily_user_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive and pass each user's first view of each UTC day."""
     views = data_table(data_dir, "page_views")
-    run = run_in_arrival_order(spark, exact_dedup.start_daily_user_dedup, views)
+    run = run_job(spark, exact_dedup.start_daily_user_dedup, views)
     return read_output(spark, run.output, exact_dedup.DAILY_VIEWS)
 
 
 def dedup_with_expiry(spark: SparkSession, data_dir: str, *, expiry_ms: int = HOUR_MS) -> DataFrame:
     """Stream the archive and pass a pair of platform and user at most once per ``expiry_ms``."""
     start = partial(exact_dedup.start_expiring_dedup, expiry_ms=expiry_ms)
-    run = run_in_arrival_order(spark, start, data_table(data_dir, "page_views"))
+    run = run_job(spark, start, data_table(data_dir, "page_views"))
     return read_output(spark, run.output, exact_dedup.PASSED_VIEWS)
 
 
 def dedup_then_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window totals of the dedup log in which each pair of platform and user counts only once."""
     log = data_table(data_dir, "dedup_messages")
-    run = run_in_arrival_order(spark, start_dedup_then_count, log)
+    run = run_job(spark, start_dedup_then_count, log)
     return read_output(spark, run.output, LISTED_TOTALS)
 
 
@@ -71,5 +69,5 @@ def seen_views_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the dedup log into a table that starts from the exported history; its final state."""
     start = partial(start_seen_pairs_upsert, history=data_table(data_dir, "seen_views"))
     log = data_table(data_dir, "dedup_messages")
-    run = run_in_arrival_order(spark, start, log, min_batches=SEVERAL_BATCHES)
+    run = run_job(spark, start, in_several_batches(spark, log))
     return seen_pairs_table(run.output).read(spark)

@@ -21,6 +21,11 @@ COMMITS = (
     "next_offset bigint, committed_at timestamp"
 )
 
+REPAIRS = (
+    "repair_id bigint, partition_id bigint, msg_offset bigint, payload binary, "
+    "repaired_at timestamp"
+)
+
 # ts is stored without a zone; declaring it as an instant reads it as UTC in any session.
 EVENTS = "event_id bigint, ts timestamp, user_id bigint, event_type string"
 
@@ -33,6 +38,7 @@ BY_TABLE = {
     "view_partials": PARTIALS,
     "seen_views": SEEN_VIEWS,
     "reader_commits": COMMITS,
+    "message_repairs": REPAIRS,
     "events": EVENTS,
 }
 

@@ -5,12 +5,16 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Session setting for the bytes of stored input per batch of a stream.
+BATCH_BYTES_SETTING = "spark.saltsieve.batchBytes"
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
 }
 
+_BYTES_PER_TASK = 256 << 20
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 10_000_000
 
@@ -47,3 +51,8 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     """Over how many tasks to spread a known number of rows, so that none is tiny or huge."""
     busy_cores = min(core_count(spark), row_count // _MIN_ROWS_PER_TASK)
     return max(1, busy_cores, row_count // _MAX_ROWS_PER_TASK)
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of stored input make one batch, unless a table says otherwise."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(_BYTES_PER_TASK * shuffle_tasks(spark))))

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saltsieve.sources.tables import no_rows
+from saltsieve.sources.tables import no_rows, read_output
 from saltsieve.storage import files
 
 _OWN_OUTPUT = "_saltsieve.json"
@@ -62,16 +62,21 @@ class AppendTable:
         labelled = rows.withColumn("batch", F.lit(self._label(batch_id)))
         replace_parts(labelled, self.path, [*self.split_by, "batch"], self.file_format)
 
-    def batch_folder(self, batch_id: int) -> str:
-        """Where a batch of a table without ``split_by`` lies."""
-        return f"{self.path}/batch={self._label(batch_id)}"
+    def has_other_writers(self, spark: SparkSession) -> bool:
+        """Whether a table without ``split_by`` holds batches of a job with other progress."""
+        return any(not name.startswith(self._prefix) for name in files.list_names(spark, self.path))
 
-    def read_parts(
-        self, spark: SparkSession, schema: str, parts: Sequence[Row], *, but_batch: int
+    def last_batch_before(self, spark: SparkSession, schema: str, batch_id: int) -> DataFrame:
+        """The rows that this writer last added before a batch, to a table without ``split_by``."""
+        own = [name for name in files.list_names(spark, self.path) if name.startswith(self._prefix)]
+        last = [name for name in own if name < f"batch={self._label(batch_id)}"][-1:]
+        return read_output(spark, f"{self.path}/{last[0]}", schema) if last else no_rows(spark, schema)
+
+    def read(
+        self, spark: SparkSession, schema: str, *, but_batch: int, parts: Sequence[str] = ("",)
     ) -> DataFrame:
-        """What other batches stored under the given ``split_by`` values; no more is listed."""
-        named = {"/".join(f"{name}={part[name]}" for name in self.split_by) for part in parts}
-        folders = [f"{self.path}/{name}" for name in sorted(named)]
+        """What other batches have stored. With ``parts``, only those subfolders are listed."""
+        folders = [f"{self.path}/{part}" for part in parts]
         present = [folder for folder in folders if files.exists(spark, folder)]
         if not present:
             return no_rows(spark, schema)
@@ -82,5 +87,9 @@ class AppendTable:
             .drop("batch", *self.split_by)
         )
 
+    @property
+    def _prefix(self) -> str:
+        return f"batch={self.writer}-"
+
     def _label(self, batch_id: int) -> str:
         return f"{self.writer}-{batch_id:010d}"

@@ -1,86 +1,58 @@
 """A keyed table that is updated batch by batch, in plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltsieve.operators.dedup import keep_first
-from saltsieve.sources.tables import Table, no_rows
-from saltsieve.storage import files
-
-_SEAL = "_complete.json"
-_SNAPSHOTS_KEPT = 3
+from saltsieve.storage.segments import Segments
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """One row per key, where a batch costs what it changes rather than what the table holds.
 
-    Each batch writes a folder with the rows it inserts or updates, and every ``snapshot_every``-th
-    holds the whole table. ``read`` takes the latest row of each key since the last snapshot. A
-    folder counts only once it is sealed, so readers never see half a batch, and a batch applied
-    twice changes nothing. Folders are reused two snapshots after they went out of use, which
-    bounds the storage and leaves slow readers time to finish.
+    A new row takes the place of the stored one. With ``combine``, which names an aggregate such as
+    ``sum`` for every other column, it is folded into the stored one instead. Readers never see
+    half a batch, and a batch applied twice changes nothing.
     """
 
     path: str
     schema: str
     keys: Sequence[str]
-    snapshot_every: int = 16
+    combine: Mapping[str, Callable[[str], Column]] | None = None
+    fan_in: int = Segments.fan_in
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of its last complete batch."""
-        return self._merged(self._versions(spark) or [no_rows(spark, self.schema)])
+        current = self._segments.current(spark)
+        rows = self._segments.read(spark, current)
+        return (self._merged(rows) if len(current) > 1 else rows).drop("_age")
 
-    def last_batch(self, spark: SparkSession) -> int:
-        """The number of the last complete batch, or -1 for an empty table."""
-        return max(self._live_batches(spark), default=-1)
+    def is_started(self, spark: SparkSession) -> bool:
+        """Whether any batch has been applied."""
+        return bool(self._segments.current(spark))
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, batch_id, is_snapshot=True)
+        self._segments.replace(_aged(rows, batch_id), batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert the rows with new keys and let the others take the place of the stored ones.
-
-        Batches must be numbered without gaps, as those of a stream are.
-        """
-        if batch_id % self.snapshot_every == 0:
-            self.replace(self._merged([*self._versions(rows.sparkSession), rows]), batch_id)
-        else:
-            self._write(rows, batch_id, is_snapshot=False)
-
-    def _write(self, rows: DataFrame, batch_id: int, *, is_snapshot: bool) -> None:
-        spark, writer = rows.sparkSession, rows.write.mode("overwrite")
-        if batch_id <= self.last_batch(spark):
-            # A stateful stream commits its state only if the batch is computed in full.
-            writer.format("noop").save()
-            return
-        folder = self._folder(batch_id)
-        writer.parquet(folder)
-        seal = {"batch_id": batch_id, "is_snapshot": is_snapshot}
-        files.write_note(spark, f"{folder}/{_SEAL}", seal)
+        """Insert the rows with new keys, and update the stored rows with the others."""
+        self._segments.append(_aged(rows, batch_id), batch_id, self._merged)
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/slot-{batch_id % (_SNAPSHOTS_KEPT * self.snapshot_every)}"
+    @property
+    def _segments(self) -> Segments:
+        return Segments(self.path, f"{self.schema}, _age bigint", self.fan_in)
 
-    def _live_batches(self, spark: SparkSession) -> list[int]:
-        """The sealed batches from the last snapshot on, oldest first."""
-        paths = (f"{self.path}/{name}/{_SEAL}" for name in files.list_names(spark, self.path))
-        seals = [files.read_note(spark, path) for path in paths if files.exists(spark, path)]
-        since = max((seal["batch_id"] for seal in seals if seal["is_snapshot"]), default=0)
-        return sorted(seal["batch_id"] for seal in seals if seal["batch_id"] >= since)
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        if self.combine is None:
+            return keep_first(rows, self.keys, ["_age"])
+        folds = (fold(name).alias(name) for name, fold in {**self.combine, "_age": F.min}.items())
+        return rows.groupBy(*self.keys).agg(*folds).select(rows.columns)
 
-    def _versions(self, spark: SparkSession) -> list[DataFrame]:
-        folders = map(self._folder, self._live_batches(spark))
-        return [Table(folder, self.schema).read(spark) for folder in folders]
 
-    def _merged(self, versions: Sequence[DataFrame]) -> DataFrame:
-        """The newest row of each key among versions that are given oldest first."""
-        if len(versions) == 1:
-            return versions[0]
-        aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(versions)))
-        return keep_first(reduce(DataFrame.unionByName, aged), self.keys, ["_age"]).drop("_age")
+def _aged(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("_age", F.lit(-batch_id).cast("bigint"))

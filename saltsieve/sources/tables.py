@@ -1,21 +1,27 @@
 """Parquet tables with a declared schema, read whole or as a stream of their files."""
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltsieve import schemas
+from saltsieve.session import batch_bytes
 from saltsieve.storage import files
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 @dataclass(frozen=True)
 class Table:
     """A Parquet file or folder.
 
     With ``nested``, subfolders merely group the files; otherwise their names may carry columns.
-    ``bytes_per_batch`` bounds the batches of a stream, which takes the oldest files first.
+    ``bytes_per_batch`` bounds the batches of a stream; by default the cluster's size decides.
     """
 
     path: str
@@ -28,15 +34,24 @@ class Table:
         reader = spark.read.schema(self.schema).option("recursiveFileLookup", self.nested)
         return reader.parquet(self.path)
 
+    def read_files(self, spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+        """The rows of some files that ``stream_files`` has named."""
+        reader = spark.read.schema(self.schema)
+        if not (self.nested or files.is_file(spark, self.path)):
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in uris))
+
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The rows of the present files, and of every file added later."""
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", self.nested)
-        if self.bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
-        if files.is_file(spark, self.path):
-            # A file stream takes a folder or a pattern, but not the name of one file.
-            return reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]")
-        return reader.parquet(self.path)
+        """The rows of the present files, and of every file added later, oldest file first."""
+        return self._stream(spark, maxBytesPerTrigger=self.bytes_per_batch or batch_bytes(spark))
+
+    def stream_uncut(self, spark: SparkSession) -> DataFrame:
+        """Like ``stream``, but files that are there together come in one batch."""
+        return self._stream(spark)
+
+    def stream_files(self, spark: SparkSession) -> DataFrame:
+        """For each row of all new files, the URI and size of its file. No column is read."""
+        return self._stream(spark).select("_metadata.file_path", "_metadata.file_size")
 
     def check(self, spark: SparkSession) -> None:
         """Refuse files that lack declared columns, which Spark would silently read as nulls."""
@@ -50,6 +65,14 @@ class Table:
         if missing:
             raise ValueError(f"{self.path} lacks the columns {', '.join(missing)}")
 
+    def _stream(self, spark: SparkSession, **options) -> DataFrame:
+        reader = spark.readStream.schema(self.schema)
+        reader = reader.options(recursiveFileLookup=self.nested, **options)
+        if files.is_file(spark, self.path):
+            # A file stream takes a folder or a pattern, but not the name of one file.
+            return reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]")
+        return reader.parquet(self.path)
+
 
 def data_table(data_dir: str, name: str) -> Table:
     """One of the input tables of a data folder."""

@@ -3,6 +3,7 @@
 Both kinds stream the same columns, so every job runs unchanged on either.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,9 @@ DEDUP_GROUP = "deduper"
 
 PARTITIONS = 12
 
+# Spreads a backlog on a broker over many batches, and so over many windows of the wall clock.
+MESSAGES_PER_BATCH = 10_000_000
+
 START_POSITIONS = "partition_id bigint, next_offset bigint"
 
 
@@ -32,7 +36,7 @@ START_POSITIONS = "partition_id bigint, next_offset bigint"
 class FolderTopic:
     """A stored message log. Its ``arrived_at`` stands for the clock of the job that reads it.
 
-    Set ``bytes_per_batch`` only if older files hold earlier arrivals.
+    Its files may lie in any order. ``bytes_per_batch`` bounds the batches of a job.
     """
 
     path: str
@@ -54,17 +58,20 @@ class FolderTopic:
         return self
 
     def stream(self, spark: SparkSession, progress: str) -> DataFrame:
-        """The messages from the start position on.
+        """The messages from the start position on, in the order of their files."""
+        return self.from_start(spark, progress)(self.table.stream(spark))
+
+    def from_start(self, spark: SparkSession, progress: str) -> Callable[[DataFrame], DataFrame]:
+        """A filter for the messages from the start position on.
 
         The end of the log is looked up once and saved under ``progress``, so a restart does not
         skip what came while the reader was down.
         """
-        messages = self.table.stream(spark)
         if self.start == EARLIEST:
-            return messages
+            return lambda messages: messages
         per = ["partition_id"]
         ends = saved_lookup(end_positions(self.table.read(spark), per), start_folder(progress))
-        return unread_messages(messages, ends, per)
+        return lambda messages: unread_messages(messages, ends, per)
 
 
 @dataclass(frozen=True)
@@ -75,7 +82,7 @@ class BrokerTopic:
     start: str = LATEST
     name: str = VIEW_TOPIC
     reader_group: str | None = None
-    messages_per_batch: int | None = None
+    messages_per_batch: int = MESSAGES_PER_BATCH
     connector: str = "kafka"
 
     def __post_init__(self) -> None:

@@ -50,6 +50,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder. Only ever call this for one that the same run has made."""
+    system, location = _locate(spark, own_folder)
+    system.delete(location, True)
+
+
 def read_note(spark: SparkSession, path: str) -> dict:
     """Read a small JSON file."""
     system, location = _locate(spark, path)
@@ -97,12 +103,11 @@ def draft_path(path: str) -> str:
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
     """Create a new folder under ``parent``, and remove that folder alone afterwards."""
     folder = unique_path(parent, label)
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
+    make_folder(spark, folder)
     try:
         yield folder
     finally:
-        system.delete(location, True)
+        remove(spark, folder)
 
 
 def _locate(spark: SparkSession, path: str):

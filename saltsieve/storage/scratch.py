@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saltsieve.functions.keys import is_among
 from saltsieve.session import is_local
 from saltsieve.storage import files
 
@@ -15,6 +16,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Largest stored table that is sent whole to every executor.
 BROADCAST_LIMIT_BYTES = 8 << 20
 
+_MAX_LISTED = 1_000
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names in ``spark.checkpoint.dir``.
@@ -76,6 +79,27 @@ def temporary_lookup(rows: DataFrame) -> Iterator[DataFrame]:
         yield saved_lookup(rows, f"{folder}/rows")
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that are needed only within a step."""
+    spark = rows.sparkSession
+    with files.temporary_folder(spark, scratch_root(spark), "rows") as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def rows_matching(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored rows that have one of the whole numbers in the single column of ``wanted``.
+
+    A few numbers become a filter, by which the scan skips files. More of them are joined.
+    """
+    (name,) = wanted.columns
+    few = wanted.distinct().take(_MAX_LISTED + 1)
+    if len(few) <= _MAX_LISTED:
+        return stored.where(is_among(name, (number for (number,) in few)))
+    return stored.join(wanted.distinct(), name, "left_semi")
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows while several actions use them. Their lineage stays, so lost blocks are rebuilt."""

@@ -18,7 +18,7 @@ class Carried(NamedTuple):
 
 @dataclass(frozen=True)
 class Carry:
-    """A table that each batch leaves for the next, on the shared file system.
+    """A small table that each batch leaves for the next, on the shared file system.
 
     Batches write to two folders in turn. Only the last batch is ever run again, and it then finds
     the table of the batch before it untouched, so storage stays constant and repeats are harmless.
@@ -37,6 +37,12 @@ class Carry:
             raise RuntimeError(f"{folder} was not left by the batch before batch {batch_id}")
         return Carried(spark.read.schema(self.schema).parquet(folder), note)
 
+    def latest(self, spark: SparkSession) -> DataFrame:
+        """What the last batch left. No batch may be running."""
+        notes = [f"{self._folder(parity)}/_note.json" for parity in (0, 1)]
+        done = [files.read_note(spark, note)["batch_id"] for note in notes if files.exists(spark, note)]
+        return self.load(spark, max(done, default=-1) + 1).rows
+
     def save(self, rows: DataFrame, batch_id: int, **note) -> DataFrame:
         """Leave ``rows`` and ``note`` for the batch after ``batch_id``; return the stored rows."""
         spark, folder = rows.sparkSession, self._folder(batch_id)

@@ -1,21 +1,67 @@
-"""The front of every message job: decode a topic and set aside what is not a view."""
+"""The front of every message job: decode a topic and set aside what is not a view.
+
+Invalid payloads go to the job's quarantine, or fail a strict run. Null payloads share that fate
+with ``reject_tombstones`` and are silently dropped without it.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from saltsieve.operators.codec import decode_views, rejected_messages
-from saltsieve.sources.topics import Topic
-from saltsieve.streaming.job import StreamJob
+from saltsieve.functions.payloads import fault
+from saltsieve.operators.codec import decode_views, rejected_messages, try_decode
+from saltsieve.schemas import MESSAGE_ORDER, RECORD
+from saltsieve.sources.topics import FolderTopic, Topic
+from saltsieve.streaming.job import BatchHandler, StreamJob
+from saltsieve.streaming.spans import OrderedIntake
 
 
 def take_views(job: StreamJob, topic: Topic, *, reject_tombstones: bool) -> DataFrame:
-    """The stream of a topic's views.
-
-    Invalid payloads go to the job's quarantine, or fail a strict run. Null payloads share that
-    fate with ``reject_tombstones`` and are silently dropped without it.
-    """
+    """The stream of a topic's views as they come, for a job to which their order means nothing."""
     messages = topic.stream(job.spark, job.run.progress)
     if job.run.strict:
         return decode_views(messages, fail_on_invalid=True, fail_on_tombstone=reject_tombstones)
     second_reading = topic.for_side_reader("quarantine").stream(job.spark, job.run.progress)
     job.add_quarantine(rejected_messages(second_reading, with_tombstones=reject_tombstones))
     return decode_views(messages)
+
+
+def take_views_in_order(
+    job: StreamJob,
+    topic: Topic,
+    columns: Sequence[str] = (*RECORD, *MESSAGE_ORDER),
+    *,
+    reject_tombstones: bool,
+    period_ms: int | None = None,
+) -> DataFrame:
+    """The stream of a topic's views, with earlier arrivals in earlier batches.
+
+    A broker's messages arrive when they are taken in, so only those of a folder have to be ordered.
+    """
+    if isinstance(topic, FolderTopic):
+        return take_folder_views(
+            job, topic, columns, reject_tombstones=reject_tombstones, period_ms=period_ms
+        )
+    return take_views(job, topic, reject_tombstones=reject_tombstones).select(*columns)
+
+
+def take_folder_views(
+    job: StreamJob,
+    topic: FolderTopic,
+    columns: Sequence[str],
+    *,
+    reject_tombstones: bool = False,
+    choose: Callable[[DataFrame], DataFrame] = lambda messages: messages,
+    period_ms: int | None = None,
+    after_load: BatchHandler | None = None,
+) -> DataFrame:
+    """The views among the messages that ``choose`` gives, in order. Each is decoded only once."""
+    from_start = topic.from_start(job.spark, job.run.progress)
+
+    def decoded(messages: DataFrame) -> DataFrame:
+        judged = messages if reject_tombstones else messages.dropna(subset="payload")
+        return try_decode(choose(from_start(judged)))
+
+    reason = fault(F.col("payload"))
+    return OrderedIntake(job, topic.table, columns, decoded, reason, period_ms, after_load).stream()

@@ -2,11 +2,13 @@
 
 import threading
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -16,7 +18,9 @@ from saltsieve.sinks.text import for_writers
 from saltsieve.sinks.versioned import VersionedTable
 from saltsieve.storage import files
 from saltsieve.storage.scratch import persisted
+from saltsieve.storage.segments import Segments
 from saltsieve.streaming.carry import Carry
+from saltsieve.streaming.moves import settings_history
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -43,8 +47,8 @@ class Run:
     :param progress: the job's memory. Started again with it, a job continues without loss or
         repeats.
     :param quarantine: the table of rejected input; by default ``<output>_quarantine``.
-    :param strict: fail on a bad message instead of setting it aside.
-    :param skip_invalid: pass over bad messages, which saves reading the topic a second time.
+    :param strict: fail on a bad or late row instead of setting it aside.
+    :param skip_invalid: pass over bad messages instead of setting them aside.
     :param lines: a folder that also gets the results as text lines.
     :param single_writer: write the lines of each batch to one file.
     :param preview: how many lines of each batch to show on the console.
@@ -52,6 +56,8 @@ class Run:
     :param interval_seconds: the least time from the start of one batch to the start of the next.
     :param state_partitions: over how many tasks the state is spread. The first start fixes it; by
         default it is the session's number of shuffle partitions.
+    :param until: for a job that works through a folder in the order of arrival: leave whatever
+        arrived from this moment on to a later start.
     """
 
     output: str
@@ -65,6 +71,7 @@ class Run:
     once: bool = False
     interval_seconds: float = 1.0
     state_partitions: int | None = None
+    until: datetime | None = None
 
     def __post_init__(self) -> None:
         if self.strict and self.skip_invalid:
@@ -92,22 +99,45 @@ class StreamJob:
         self.run = run
         self.queries: dict[str, StreamingQuery] = {}
         self._planned: dict[str, DataStreamWriter] = {}
+        self._feeders: dict[str, DataStreamWriter] = {}
+        self._spent_folders: deque[str] = deque()
         self._settings = {"job": name, **settings}
         self._writer, self.run_no = self._identify()
 
     def add(self, name: str, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
         """Plan a query that hands each batch of ``rows`` to ``handle``."""
-        writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
-        if self.run.once:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{self.run.interval_seconds} seconds")
-        self._planned[name] = writer.option("checkpointLocation", f"{self.run.progress}/{name}")
+
+        def tidy_and_handle(batch: DataFrame, batch_id: int) -> None:
+            self._remove_spent_folders()
+            handle(batch, batch_id)
+
+        self._planned[name] = rows.writeStream.outputMode(mode).foreachBatch(tidy_and_handle)
+
+    def add_feeder(self, name: str, rows: DataFrame, handle: BatchHandler) -> None:
+        """Plan a query that supplies the job's main query with files, and paces it by ``digest``."""
+        self._feeders[name] = rows.writeStream.foreachBatch(handle)
 
     def add_quarantine(self, rejected: DataFrame) -> None:
-        """Plan a query that appends ``rejected`` to the quarantine, unless the run skips them."""
+        """Plan a query that sets ``rejected`` aside, unless the run skips such rows."""
         if not self.run.skip_invalid:
-            self.add("quarantine", rejected, self.table(self.run.quarantine_table).append)
+            self.add("quarantine", rejected, self.set_aside)
+
+    def set_aside(self, rejected: DataFrame, batch_id: int) -> None:
+        """Append rows with their ``reason`` to the quarantine. A strict run fails on the first."""
+        if not self.run.strict:
+            self.table(self.run.quarantine_table).append(rejected, batch_id)
+        elif first := rejected.orderBy("arrived_at").first():
+            raise ValueError(f"{_described(first)} stops a strict run: {first.reason}")
+
+    def digest(self) -> bool:
+        """Wait until the main query has done all it was fed. False if the job is stopping."""
+        for name in self._planned:
+            self.queries[name].processAllAvailable()
+        return all(self.queries[name].isActive for name in self._planned)
+
+    def remove_between_batches(self, own_folder: str) -> None:
+        """Remove input that this run has made and digested, when no query is looking for files."""
+        self._spent_folders.append(own_folder)
 
     def woken_at_start(self, rows: DataFrame) -> DataFrame:
         """The same stream, which runs a batch at every start even if there is no new input.
@@ -125,7 +155,7 @@ class StreamJob:
 
     def own(self, table: VersionedTable) -> VersionedTable:
         """A keyed table for this job to update. It must not stem from other saved progress."""
-        if self.run_no == 1 and table.last_batch(self.spark) >= 0:
+        if self.run_no == 1 and table.is_started(self.spark):
             raise ValueError(f"{table.path} stems from progress other than {self.run.progress}")
         return table
 
@@ -133,6 +163,10 @@ class StreamJob:
         """A table that each batch of this job leaves for the next."""
         return Carry(f"{self.run.progress}/carry/{name}", schema)
 
+    def memory(self, name: str, schema: str) -> Segments:
+        """A large table to which each batch of this job adds only its changes."""
+        return Segments(f"{self.run.progress}/memory/{name}", schema)
+
     def emit(
         self,
         rows: DataFrame,
@@ -161,8 +195,10 @@ class StreamJob:
         files.write_note(self.spark, f"{self._starts}/{self.run_no:08d}.json", note)
         with _session_settings(self.spark, self._stream_settings()):
             try:
-                for name, writer in self._planned.items():
-                    self.queries[name] = writer.start()
+                for name, writer in (self._planned | self._feeders).items():
+                    checkpoint = f"{self.run.progress}/{name}"
+                    timed = writer.trigger(**self._trigger(name))
+                    self.queries[name] = timed.start(checkpointLocation=checkpoint)
             except Exception:
                 self.stop()
                 raise
@@ -176,20 +212,25 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Wait until everything that the sources hold has been processed."""
-        for query in self.queries.values():
-            query.processAllAvailable()
+        for name in self._feeders:
+            self.queries[name].processAllAvailable()
+        self.digest()
 
     def wait(self) -> None:
         """Wait until the job ends. If a query fails, stop the others and raise its error."""
         with self:
-            running = list(self.queries.values())
+            # A fed query never ends by itself; its work is done when that of its feeders is.
+            running = [self.queries[name] for name in self._feeders or self._planned]
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+                for failure in filter(None, (query.exception() for query in self.queries.values())):
+                    raise failure
 
     def stop(self) -> None:
         """Stop all queries. An unfinished batch is run again at the next start."""
         for query in self.queries.values():
             query.stop()
+        self._remove_spent_folders()
 
     def __enter__(self) -> "StreamJob":
         return self
@@ -206,13 +247,23 @@ class StreamJob:
         starts = files.list_names(self.spark, self._starts)
         if not starts:
             return f"w{uuid.uuid4().hex[:12]}", 1
-        first = files.read_note(self.spark, f"{self._starts}/{starts[0]}")
-        if first["settings"] != self._settings:
+        saved = settings_history(self.spark, self.run.progress)[-1]
+        if saved != self._settings:
             raise ValueError(
-                f"{self.run.progress} holds the progress of {first['settings']}, "
+                f"{self.run.progress} holds the progress of {saved}, "
                 f"which cannot be continued as {self._settings}"
             )
-        return first["writer"], len(starts) + 1
+        return files.read_note(self.spark, f"{self._starts}/{starts[0]}")["writer"], len(starts) + 1
+
+    def _trigger(self, name: str) -> dict:
+        if not self.run.once:
+            return {"processingTime": f"{self.run.interval_seconds} seconds"}
+        is_fed = self._feeders and name not in self._feeders
+        return {"processingTime": "0 seconds"} if is_fed else {"availableNow": True}
+
+    def _remove_spent_folders(self) -> None:
+        while self._spent_folders:
+            files.remove(self.spark, self._spent_folders.popleft())
 
     def _stream_settings(self) -> dict[str, str]:
         conf = self.spark.conf
@@ -230,6 +281,12 @@ class StreamJob:
                 print(row.line, flush=True)
 
 
+def _described(row: Row) -> str:
+    if "msg_offset" in row:
+        return f"The message at offset {row.msg_offset} of partition {row.partition_id}"
+    return f"View {row.view_id}"
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Hold settings just long enough for starting queries to take their copy of the session."""

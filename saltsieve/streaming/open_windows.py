@@ -24,13 +24,13 @@ class OpenWindows:
     def advance(self, rows: DataFrame, clock_ms: int | None, batch_id: int) -> DataFrame:
         """Add a batch's rows, move the clock on, and release the rows of the windows it closes.
 
-        Each window is released whole and once: the clock never runs back, and a row that comes
-        after its window has closed is dropped.
+        The clock never runs back. The caller sets aside the rows that come after their window has
+        closed, so each window is released whole and once.
         """
         held, note = self.carry.load(rows.sparkSession, batch_id)
         before = note.get("clock_ms")
         now = max((reading for reading in (before, clock_ms) if reading is not None), default=None)
-        pending = rows.select(held.columns).where(~self._closed_at(before)).unionByName(held)
+        pending = rows.select(held.columns).unionByName(held)
         self.carry.save(pending.where(~self._closed_at(now)), batch_id, clock_ms=now)
         return pending.where(self._closed_at(now))
 

@@ -1,6 +1,7 @@
 """A stand-in for Spark's Kafka connector: the same options and columns, but no server.
 
-The "address" is a folder. Each write appends one file of records to its topic's subfolder.
+The "address" is a folder. Each write appends one file of records to its topic's subfolder, and
+each reader leaves the name of its group there.
 """
 
 import pickle
@@ -28,7 +29,9 @@ class BrokerStandIn(DataSource):
         )
 
     def streamReader(self, schema):
-        return _Reader(self._topic_folder("subscribe"), self.options["startingOffsets"])
+        folder = self._topic_folder("subscribe")
+        (folder / f"{self.options.get('kafka.group.id')}.group").touch()
+        return _Reader(folder, self.options["startingOffsets"])
 
     def writer(self, schema, overwrite):
         return _Writer(self._topic_folder("topic"))

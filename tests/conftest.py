@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from saltsieve.plans.runs import BATCH_BYTES_SETTING
-from saltsieve.session import build_session
-from saltsieve.streaming.job import Run
+from saltsieve.session import BATCH_BYTES_SETTING, build_session
+from saltsieve.streaming.job import Run, StreamJob
 from tests import traffic
 from tests.datasets import Dataset
 
@@ -51,6 +50,14 @@ def empty_data(spark, tmp_path_factory):
     return Dataset(spark, folder)
 
 
+@pytest.fixture(scope="module")
+def without_tidying():
+    """Jobs keep their digested input, as one would that crashed before its last commit."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StreamJob, "remove_between_batches", lambda job, folder: None)
+        yield
+
+
 @pytest.fixture
 def run(tmp_path):
     return Run(str(tmp_path / "output"), str(tmp_path / "progress"), once=True, state_partitions=2)

@@ -1,13 +1,16 @@
 """The broker side of the jobs, tried on a stand-in connector. The address is made up."""
 
+import pytest
 from pyspark import cloudpickle
 
-from saltsieve.jobs.publishing import publish_load
+from saltsieve import schemas
+from saltsieve.jobs.publishing import publish_archive, publish_load
 from saltsieve.plans.live import live_broker_jobs
 from saltsieve.plans.shared_sql import COUNTED_PLATFORM, views_in
 from saltsieve.sources.topics import BrokerTopic
 from tests import broker_stand_in
 from tests.datasets import tuples
+from tests.traffic import Feed, view
 
 TOPIC = BrokerTopic("broker.invalid:9094", reader_group="counter")
 
@@ -18,6 +21,7 @@ def test_readers_start_at_the_end_and_do_not_share_a_group():
         "subscribe": "page.view",
         "startingOffsets": "latest",
         "kafka.group.id": "counter",
+        "maxOffsetsPerTrigger": "10000000",
     }
     assert TOPIC.for_side_reader("quarantine").reader_group == "counter-quarantine"
 
@@ -26,15 +30,47 @@ def test_writes_wait_for_all_replicas():
     assert TOPIC.writer_options()["kafka.acks"] == "all"
 
 
-def test_live_jobs_take_every_message_sent_after_their_start(spark, hostile_data, tmp_path):
+@pytest.fixture
+def trial_topic(spark, tmp_path):
     cloudpickle.register_pickle_by_value(broker_stand_in)
     spark.dataSource.register(broker_stand_in.BrokerStandIn)
-    broker = BrokerTopic(str(tmp_path), connector=broker_stand_in.BrokerStandIn.name())
-    assert publish_load(spark, broker, count=5, platform="sent too early") == 5
+    return BrokerTopic(str(tmp_path), name="mine", connector=broker_stand_in.BrokerStandIn.name())
 
-    rows = tuples(live_broker_jobs(spark, hostile_data.folder, broker=broker, window_ms=2_000))
 
-    views = f"SELECT 'broker', {COUNTED_PLATFORM}, count(*) FROM {views_in('view_messages')}"
-    assert {row[:3] for row in rows} == set(hostile_data.rows(f"{views} GROUP BY ALL"))
+def test_live_jobs_take_all_that_is_sent_to_the_given_topics(
+    spark, hostile_data, tmp_path, trial_topic
+):
+    assert publish_load(spark, trial_topic, count=5, platform="sent too early") == 5
+
+    outcome = live_broker_jobs(
+        spark,
+        hostile_data.folder,
+        address=trial_topic.address,
+        connector=trial_topic.connector,
+        view_topic="mine",
+        counting_group="my-counter",
+        dedup_topic="also-mine",
+        dedup_group="my-deduper",
+        load=30,
+        window_ms=2_000,
+    )
+
+    rows = tuples(outcome)
+    views = f"SELECT {COUNTED_PLATFORM}, count(*) FROM {views_in('view_messages')} GROUP BY ALL"
+    assert {row[:2] for row in rows} == {*hostile_data.rows(views), ("android", 30)}
     users = hostile_data.rows(f"SELECT DISTINCT user_id FROM {views_in('dedup_messages')}")
-    assert sum(row[3] for row in rows) == len(users)
+    assert sum(row[2] for row in rows) == len(users)
+    groups = {(group.parent.name, group.stem) for group in tmp_path.glob("*/*r.group")}
+    assert groups == {("mine", "my-counter"), ("also-mine", "my-deduper")}
+
+
+def test_live_jobs_do_not_run_without_a_broker(spark, hostile_data):
+    with pytest.raises(ValueError, match="a broker is needed"):
+        live_broker_jobs(spark, hostile_data.folder)
+
+
+def test_publishing_to_a_broker_again_sends_only_new_views(spark, tmp_path, trial_topic):
+    archive, sent = Feed(tmp_path / "archive", schemas.PAGE_VIEWS), str(tmp_path / "sent")
+    for view_ids, new in (([1, 2], 2), ([], 0), ([3], 1)):
+        archive.add(view(view_id, 0, "app", "u") for view_id in view_ids)
+        assert publish_archive(spark, archive.table, trial_topic, sent=sent) == new

@@ -39,7 +39,7 @@ def test_a_published_archive_is_counted_like_its_backfill(spark, command, hostil
     command(f"publish-archive --source {archive} --output $OUT/topic --partitions 3")
     command(
         "window-totals --source $OUT/topic --output $OUT/streamed --progress $OUT/progress "
-        "--window-ms 60000 --salts 4 --no-list-users --state-partitions 2 --once"
+        "--window-ms 60000 --salts 4 --no-list-users --state-partitions 2 --batch-size 20000 --once"
     )
     command(f"backfill --source {archive} --output $OUT/backfilled --window-ms 60000")
 

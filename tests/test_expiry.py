@@ -22,7 +22,8 @@ def walked(rows, expiry_seconds):
 
 def passed_ids(spark, rows, **options):
     views = spark.createDataFrame(as_arrow(rows, schemas.PAGE_VIEWS))
-    return sorted(row.view_id for row in dedup_until_expiry(views, **options).collect())
+    with dedup_until_expiry(views, **options) as passes:
+        return sorted(row.view_id for row in passes.collect())
 
 
 @pytest.mark.parametrize(
@@ -47,4 +48,4 @@ def test_exactly_the_expiry_is_enough_and_dropped_views_do_not_prolong_it(spark)
 
 def test_a_sample_finds_the_hot_key_and_only_that(spark):
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, NULL, id) AS user_id")
-    assert len(hot_key_hashes(rows, ["user_id"], 4_096)) == 1
+    assert hot_key_hashes(rows, ["user_id"], 4_096).count() == 1

@@ -2,6 +2,7 @@
 
 import json
 import math
+import time
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
@@ -16,6 +17,7 @@ from saltsieve.plans.shared_sql import (
     floor_to,
     in_closed_windows,
     period_start,
+    views_in,
 )
 from saltsieve.plans.stream_dedup_sql import FIRST_MESSAGE_PER_USER_BY_RUN
 from tests.datasets import computed_ahead, tuples
@@ -121,12 +123,38 @@ def publish_views_job(rows, data):
 
 
 @law
-def live_broker_jobs(rows, data):
+def folder_rehearsal_jobs(rows, data):
     views = f"SELECT platform, sum(view_count)::BIGINT FROM ({CLOSED_WINDOW_TOTALS}) GROUP BY ALL"
-    assert {platform: count for _, platform, count, _ in rows if count} == dict(data.rows(views))
+    assert {platform: count for platform, count, _ in rows if count} == dict(data.rows(views))
     users = len(data.rows(FIRST_MESSAGES))
-    assert 0 <= users - sum(row[3] for row in rows) <= 0.01 * users + 5
-    assert {row[0] for row in rows} <= {"folder"}
+    assert 0 <= users - sum(row[2] for row in rows) <= 0.01 * users + 5
+
+
+@law
+def wall_clock_topic_job(rows, data):
+    totals = f"SELECT {COUNTED_PLATFORM}, count(*), {USER_COUNT} FROM {views_in('view_messages')}"
+    exact = data.rows(f"{totals} GROUP BY ALL")
+    expected = [(output, *row) for output in ("partials", "totals") for row in exact]
+    assert Counter(row[:4] for row in rows) == Counter(expected)
+    for output, *_, emitted, windows, last_end in rows:
+        assert windows <= emitted <= windows * (20 if output == "partials" else 1)
+        assert last_end % 10_000 == 0 and 0 <= time.time() - last_end / 1_000 < 3_600
+
+
+@law
+def rescale_dedup_job(rows, data):
+    firsts = f"""
+        SELECT if(arrived_at < TIMESTAMPTZ '2025-03-08 23:30:00+00', 1, 2) AS run_no,
+            user_id, platform, partition_id, msg_offset
+        FROM {views_in("dedup_messages")}
+        QUALIFY row_number() OVER (PARTITION BY %s ORDER BY arrived_at, partition_id, msg_offset) = 1
+    """
+    exact, per_run = (set(data.rows(firsts % key)) for key in ("user_id", "user_id, run_no"))
+    passed = grouped((row[0], row[1:]) for row in rows)
+    assert Counter(passed["exact"]) == Counter(exact)
+    assert len({row[1] for row in passed["filter"]}) == len(passed["filter"])
+    assert set(passed["filter"]) <= per_run
+    assert len(exact - set(passed["filter"])) <= 0.02 * len(exact) + 5
 
 
 @law
@@ -135,10 +163,23 @@ def user_filter_dedup_job(rows, data):
 
 
 @law
-def starter_filter_dedup_job(rows, data):
-    exact = data.rows(FIRST_MESSAGES)
-    assert len(set(rows)) == len(rows) and set(rows) <= set(exact)
-    assert min(len(exact), 20) <= len(rows) <= 128
+def filter_fill_watch_job(rows, data):
+    minute = period_start("arrived_at", 60_000)
+    views = data.rows(f"SELECT {minute}, user_id FROM {views_in('dedup_messages')} ORDER BY 1")
+    tight = max(10, math.ceil(len({user for _, user in views}) / 4))
+    by_sizing = grouped((row[0], row[1:]) for row in sorted(rows))
+    for sizing in ("default", "tight"):
+        assert [row[0] for row in by_sizing[sizing]] == list(grouped(views))
+        offered, passed_before = [], 0
+        for reading, users in zip(by_sizing[sizing], grouped(views).values()):
+            _, capacity, view_count, passed, ratio, is_over = reading
+            offered += users
+            distinct = len(set(offered))
+            assert capacity == tight if sizing == "tight" else capacity >= 1_000_000
+            assert max(passed_before, 0.99 * min(distinct, capacity) - 5) <= passed <= distinct
+            assert (view_count, ratio) == (len(offered), round(passed / capacity, 9))
+            assert is_over == (passed > capacity) and (is_over or distinct < 2 * capacity)
+            passed_before = passed
 
 
 @law
@@ -274,4 +315,5 @@ def test_query_keeps_its_laws(data, results, name):
 
 
 def test_every_query_is_checked_one_way_or_the_other():
-    assert sorted([*LAWS, *CROSS_CHECKS]) == sorted(QUERIES)
+    # The one that needs a broker is tried on a stand-in, in a module of its own.
+    assert sorted([*LAWS, *CROSS_CHECKS, "live_broker_jobs"]) == sorted(QUERIES)

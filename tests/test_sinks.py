@@ -17,6 +17,7 @@ from saltsieve.sources.load import hot_key_views
 from saltsieve.sources.tables import data_table, read_output
 from saltsieve.sources.topics import FolderTopic
 from saltsieve.storage import scratch
+from saltsieve.storage.segments import Segments
 from saltsieve.streaming.carry import Carry
 from tests.datasets import bag, tuples
 from tests.traffic import MIDNIGHT_MS, Feed, view
@@ -57,7 +58,7 @@ def test_a_batch_appended_twice_is_stored_once(spark, pairs, tmp_path):
 
 
 def test_a_versioned_table_shows_the_latest_rows_from_bounded_storage(spark, pairs, tmp_path):
-    table = VersionedTable(str(tmp_path), PAIRS, ["key"], snapshot_every=2)
+    table = VersionedTable(str(tmp_path), PAIRS, ["key"], fan_in=2)
     batches = [{"a": 9, None: 1}, {"a": None}, {"b": 3}, {None: 0}, {}, {"c": 5}, {}, {"b": 7}]
     expected = {}
     for batch_id, rows in enumerate(batches):
@@ -70,13 +71,22 @@ def test_a_versioned_table_shows_the_latest_rows_from_bounded_storage(spark, pai
 def test_a_versioned_table_hides_half_a_batch_and_ignores_a_repeated_one(spark, pairs, tmp_path):
     table = VersionedTable(str(tmp_path), PAIRS, ["key"])
     table.upsert(pairs(("a", 1)), 0)
-    pairs(("half", 0)).write.parquet(f"{tmp_path}/slot-1")
+    pairs(("half", 0)).write.parquet(f"{tmp_path}/of-1-slot-1")
     assert tuples(table.read(spark)) == [("a", 1)]
     table.upsert(pairs(("a", 2)), 1)
     table.upsert(pairs(("a", 3)), 1)
     assert tuples(table.read(spark)) == [("a", 2)]
 
 
+def test_rows_are_rewritten_only_a_logarithmic_number_of_times(spark, pairs, tmp_path):
+    segments, written = Segments(str(tmp_path), PAIRS, fan_in=3), 0
+    for batch_id in range(27):
+        segments.append(pairs(("a", batch_id)), batch_id, lambda rows: rows.coalesce(1))
+        written += segments.read(spark, segments.current(spark)[-1:]).count()
+    assert sorted(tuples(segments.read(spark, segments.current(spark)))) == list(zip("a" * 27, range(27)))
+    assert written == 3 * 27
+
+
 def test_a_batch_that_runs_again_finds_what_its_predecessor_carried(spark, pairs, tmp_path):
     carry = Carry(str(tmp_path), PAIRS)
     for batch_id in range(3):

@@ -4,7 +4,11 @@ The broken payloads are made up for the tests.
 """
 
 import time
+from collections import Counter
 from dataclasses import replace
+from functools import reduce
+from itertools import groupby
+from operator import or_
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -21,14 +25,18 @@ from saltsieve.jobs import (
     readers,
     upserts,
 )
+from saltsieve.operators.bloom import FilterShape
 from saltsieve.operators.windows import COUNTED_TOTALS, LISTED_TOTALS
 from saltsieve.sources.tables import read_output
 from saltsieve.sources.topics import LATEST
 from saltsieve.storage import files
+from saltsieve.storage.segments import Segments
 from saltsieve.streaming.clocks import wait_for_last_window
 from tests.datasets import tuples
 from tests.traffic import MIDNIGHT_MS, Feed, at, message, payload, view
 
+FILTER = "layer bigint, block bigint, bitmap binary"
+
 
 @pytest.fixture
 def log(tmp_path):
@@ -44,6 +52,11 @@ def stored(spark, path, schema):
     return sorted(tuples(read_output(spark, path, schema)))
 
 
+def memory_of(spark, run, name, schema, part=slice(None)):
+    memory = Segments(f"{run.progress}/memory/{name}", schema)
+    return sorted(tuples(memory.read(spark, memory.current(spark)[part])))
+
+
 def state_rows(spark, run, query):
     return spark.read.format("statestore").load(f"{run.progress}/{query}").count()
 
@@ -59,6 +72,7 @@ def test_a_window_comes_out_when_a_view_reaches_its_end_and_its_state_goes(spark
     # Partition 1 stays silent from here on, and does not hold the window open.
     assert totals_after(message(2, 10, payload("a", "2"))) == first_window
     assert totals_after(message(3, 5, payload("a", "too late"))) == first_window
+    assert stored(spark, run.quarantine_table, "msg_offset bigint, reason string") == [(3, "late")]
     assert state_rows(spark, run, counting.WINDOWS_QUERY) == 1
 
 
@@ -150,7 +164,7 @@ def test_the_daily_dedup_forgets_a_day_that_is_over(spark, archive, run):
 def test_the_expiring_dedup_remembers_only_passes_in_force(spark, archive, run):
     archive.add([view(1, 0, "app", "old"), view(2, 1, "app", "kept"), view(3, 3_600, "app", "new")])
     exact_dedup.start_expiring_dedup(spark, archive.table, run).wait()
-    remembered = stored(spark, f"{run.progress}/carry/unexpired/even", "user_id string")
+    remembered = memory_of(spark, run, "passes", "user_id string")
     assert remembered == [("kept",), ("new",)]
 
 
@@ -158,7 +172,7 @@ def test_the_rotating_filter_keeps_only_the_current_hour(spark, archive, run):
     archive.add(view(hour, 3_600 * hour, "app", "a") for hour in range(3))
     filter_dedup.start_rotating_filter_dedup(spark, archive.table, run, capacity=100).wait()
     assert stored(spark, run.output, "view_id bigint") == [(0,), (1,), (2,)]
-    kept = stored(spark, f"{run.progress}/carry/filter/even", "period_start bigint")
+    kept = memory_of(spark, run, "filter", "layer bigint")
     assert kept == [(MIDNIGHT_MS + 7_200_000,)]
 
 
@@ -168,9 +182,31 @@ def test_the_growing_filter_adds_layers_and_forgets_no_one(spark, archive, run):
         filter_dedup.start_growing_filter_dedup(spark, archive.table, run).wait()
     passed = stored(spark, run.output, "user_id string")
     assert 0.99 * 3_001 <= len(passed) == len(set(passed))
-    layers = files.read_note(spark, f"{run.progress}/carry/filter/odd/_note.json")["layers"]
-    assert [capacity for capacity, _ in layers[:2]] == [10, 40]
-    assert all(held <= capacity for capacity, held in layers)
+    # Layers of 10, 40, 160, 640 and 2,560 keys: the full ones have about half of their bits set.
+    bits = Counter()
+    for (layer, _), parts in groupby(memory_of(spark, run, "filter", FILTER), lambda row: row[:2]):
+        bits[layer] += reduce(or_, (int.from_bytes(part[2], "little") for part in parts)).bit_count()
+    shapes = [FilterShape(10 * 4**n, 0.01 / ((n + 1) * (n + 2))) for n in range(5)]
+    assert sorted(bits) == list(range(5))
+    assert all(0.35 < bits[n] / shape.bit_count < 0.56 for n, shape in enumerate(shapes))
+
+
+def test_a_batch_of_one_row_writes_one_block_of_a_large_filter(spark, log, run):
+    for batch in (range(500), [499, 500]):
+        log.add(message(n, n, payload("app", str(n))) for n in batch)
+        filter_dedup.start_user_filter_dedup(spark, log.topic(), run).wait()
+    assert len(stored(spark, run.output, "user_id string")) == 501
+    assert len(memory_of(spark, run, "filter", FILTER)) > 480
+    assert len(memory_of(spark, run, "filter", FILTER, slice(-1, None))) == 1
+
+
+def test_a_filter_warns_once_it_is_past_its_capacity_also_after_a_stop(spark, log, run, caplog):
+    for batch, warned in ((range(15), False), (range(15, 30), True)):
+        log.add(message(n, n, payload("app", str(n))) for n in batch)
+        filter_dedup.start_user_filter_dedup(spark, log.topic(), run, capacity=20).wait()
+        assert ("past its capacity of 20" in caplog.text) == warned
+    readings = stored(spark, run.side_table("fill"), "views_so_far bigint, over_capacity boolean")
+    assert readings == [(15, False), (30, True)]
 
 
 def test_late_and_undated_views_are_reported(spark, archive, run):
@@ -179,6 +215,8 @@ def test_late_and_undated_views_are_reported(spark, archive, run):
     event_time.start_event_time_totals(spark, archive.table, run).wait()
     report = run.side_table(event_time.LATENESS_TABLE)
     assert stored(spark, report, event_time.LATENESS) == [(4, 1, 1)]
+    set_aside = stored(spark, run.quarantine_table, "view_id bigint, reason string")
+    assert set_aside == [(3, "undated"), (4, "late")]
 
 
 def test_a_late_view_corrects_its_window_and_an_undated_one_is_set_aside(spark, archive, run):
@@ -190,6 +228,22 @@ def test_a_late_view_corrects_its_window_and_an_undated_one_is_set_aside(spark,
     assert stored(spark, run.quarantine_table, "view_id bigint") == [(3,)]
 
 
+def test_a_strict_late_correction_fails_on_an_undated_view(spark, archive, run):
+    archive.add([(3, None, "b", None, at(0))])
+    with pytest.raises(StreamingQueryException, match="View 3 .*: undated"):
+        upserts.start_late_correction(spark, archive.table, replace(run, strict=True)).wait()
+
+
+def test_scattered_client_times_make_few_files_and_a_batch_adds_only_its_own(spark, archive, run):
+    for batch in (range(600), [600]):
+        archive.add((n, "app", "a", at(-3_600 * (n % 600)), at(n)) for n in batch)
+        upserts.start_late_correction(spark, archive.table, run).wait()
+    parts = list(Path(run.output).parent.glob("[op]*/**/*.parquet"))
+    assert len(parts) <= 4 and sum(pq.read_metadata(part).num_rows for part in parts) == 601
+    totals = upserts.corrected_totals_table(run.output).read(spark)
+    assert tuples(totals.where("view_count > 1")) == [(MIDNIGHT_MS, "app", 2, 1, at(600))]
+
+
 def test_a_partial_that_returns_in_a_later_batch_counts_once(spark, tmp_path, run):
     partials = Feed(tmp_path / "partials", schemas.PARTIALS)
     resent = (1, "app@1", 0, 10_000, 2**31 - 1, ["a", None], at(5))

@@ -101,7 +101,10 @@ def size_of(folder: Path) -> int:
 
 
 def hostile_tables(seed: int = 1) -> dict[str, list[tuple]]:
-    """Tables in random order, with a hot user, a crowded instant, borders, repeats and nulls."""
+    """Tables in random order, with a hot user, a crowded instant, borders, repeats and nulls.
+
+    A few rows arrive before 1970.
+    """
     rng = random.Random(seed)
     tables = {
         "view_messages": _with_copies(rng, _log(rng, "page.view")),
@@ -114,6 +117,8 @@ def hostile_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "reader_commits": [_commit(rng, commit_id) for commit_id in range(60)],
         "events": _with_copies(rng, [_event(rng) for _ in range(300)]),
     }
+    repairs = [_repair(rng, number, tables["view_messages"]) for number in range(1_500)]
+    tables["message_repairs"] = _with_copies(rng, repairs)
     for rows in tables.values():
         rng.shuffle(rows)
     return tables
@@ -124,6 +129,8 @@ def _with_copies(rng: random.Random, rows: list[tuple]) -> list[tuple]:
 
 
 def _time(rng: random.Random) -> datetime:
+    if rng.random() < 0.02:
+        return EPOCH + timedelta(seconds=rng.choice([-90_000, -25, -5, 0]))
     border = rng.choice([10 * rng.randint(-4, 4), 3_600 * rng.randint(-3, 3), 5])
     near_border = border + rng.choice([-1, -1e-6, 0, 0, 1e-6])
     return at(rng.choice([-17, near_border, rng.uniform(-40, 40), rng.uniform(-9_000, 9_000)]))
@@ -176,6 +183,12 @@ def _commit(rng: random.Random, commit_id: int) -> tuple:
     return (commit_id, group, topic, partition, next_offset, at(rng.randint(0, 2)))
 
 
+def _repair(rng: random.Random, repair_id: int, log: list[tuple]) -> tuple:
+    offset, partition, *_ = rng.choice(log)
+    body = rng.choice([payload(rng.choice(PLATFORMS), rng.choice(USERS)), rng.choice(BAD_PAYLOADS)])
+    return (repair_id, partition, offset + rng.choice([0, 0, 0, 1]), body, at(rng.randint(0, 2)))
+
+
 def _event(rng: random.Random) -> tuple:
     time = None if rng.random() < 0.1 else _time(rng).replace(tzinfo=None)
     return (rng.randint(0, 99), time, rng.choice([None, 9, 10, -1]), rng.choice(PLATFORMS))
