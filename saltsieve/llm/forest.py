@@ -13,7 +13,7 @@ import numpy as np
 class Forest:
     """Trees that halve a set of unit vectors again and again, each along directions of its own.
 
-    Every split is at the median, so a tree is complete: node *n* has the children 2*n* and 2*n* + 1.
+    Every split is at the median, so a tree is complete: node *n* has children 2*n* and 2*n* + 1.
 
     :param normals: by tree and node, the direction of the split.
     :param offsets: by tree and node, the projection at which it splits.

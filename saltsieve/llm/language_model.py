@@ -164,7 +164,8 @@ class _Scorer:
         context = np.array([[total], [once], [twice], [sum(more)]])
         chances = np.full(len(ids), 1 / outcomes)
         for length, table in enumerate(self._grams, 1):
-            rows, discounts = table.look_up(row_hashes(columns[-length:])), self._model.discounts(length)
+            rows = table.look_up(row_hashes(columns[-length:]))
+            discounts = self._model.discounts(length)
             kept = rows[0] - discounts.take(rows[0], mode="clip")
             freed = sum(discount * number for discount, number in zip(discounts[1:], context[1:]))
             np.divide(kept + freed * chances, context[0], out=chances, where=context[0] > 0)

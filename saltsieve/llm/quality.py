@@ -105,7 +105,7 @@ def lacks_substance(n_words: str, n_repeat_words: str) -> Column:
 
 @dataclass(frozen=True)
 class Step:
-    """A rule in its place: its seconds on the sample, and the share it rejects of what reaches it."""
+    """A rule with its seconds on the sample, and the share it rejects of what reaches it."""
 
     rule: Rule
     cost: float
@@ -152,7 +152,8 @@ def plan_cascade(
     text = F.col("text")
     with persisted(drawn) as sample:
         names = F.array(*(F.when(rule.rejects(text), rule.name) for rule in rules))
-        outcomes = Counter(frozenset(broken) - {None} for (broken,) in sample.select(names).collect())
+        judged = sample.groupBy(names).count().collect()
+        outcomes = {frozenset(broken) - {None}: count for broken, count in judged}
         idle = min(_seconds(sample, text == "") for _ in range(2))
         seconds = {rule.name: _seconds(sample, rule.rejects(text)) - idle for rule in rules}
     least = max(_LEAST_RELATIVE_COST * max(seconds.values(), default=0), math.ulp(1.0))

@@ -115,7 +115,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known forms."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known forms."""
     scanned = secret_scan.find_secrets(read_corpus_table(spark, data_dir, "documents"))
     known = [form.kind for form in secret_scan.KNOWN_FORMS]
 
@@ -148,13 +148,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), _held_out(folds=3)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     scored = train_toxicity_model(documents, labels).score(documents)
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: 85% alike in their sets of four-word shingles."""
-    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"), words=4, percent=85)
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return find_near_duplicates(documents, words=4, percent=85)
 
 
 def _held_out(folds: int) -> Column:

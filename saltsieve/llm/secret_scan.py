@@ -74,10 +74,12 @@ class CharacterClass:
                 least = F.least(state["least"], F.when(at >= self.window - 1, new_sum))
                 return _state(new_tally, new_sum, least)
 
-            empty = _state(F.array_repeat(F.lit(0), len(self.alphabet)), F.lit(0.0), F.lit(math.inf))
+            no_counts = F.array_repeat(F.lit(0), len(self.alphabet))
+            empty = _state(no_counts, F.lit(0.0), F.lit(math.inf))
             return F.aggregate(indexes(F.size(codes)), empty, step)["least"]
 
-        codes = F.transform(F.split(candidate, ""), lambda c: F.position(c, F.lit(self.alphabet)) - 1)
+        characters = F.split(candidate, "")
+        codes = F.transform(characters, lambda one: F.position(one, F.lit(self.alphabet)) - 1)
         return math.log2(self.window) - using(codes, scan) / self.window
 
 
@@ -93,11 +95,14 @@ KNOWN_FORMS = (
     KnownForm("hex", "[0-9a-f]{16,}", least_length=16),
 )
 
+_UPPER_AND_DIGITS = string.ascii_uppercase + string.digits
+_BASE64_EITHER_WAY = string.ascii_letters + string.digits + "+/_-"
+
 # Each threshold is one that about 99 in 100 random windows of its class reach.
 CHARACTER_CLASSES = (
     CharacterClass("random_hex", string.hexdigits, window=24, threshold=3.0),
-    CharacterClass("random_upper", string.ascii_uppercase + string.digits, window=20, threshold=3.3),
-    CharacterClass("random_mixed", string.ascii_letters + string.digits + "+/_-", 24, threshold=3.9),
+    CharacterClass("random_upper", _UPPER_AND_DIGITS, window=20, threshold=3.3),
+    CharacterClass("random_mixed", _BASE64_EITHER_WAY, window=24, threshold=3.9),
 )
 
 # Candidates that look random to the entropy test, but are not secrets.
@@ -147,7 +152,8 @@ class SecretScanner:
             allowed = F.lit(False)
             for pattern in self.allow_list:
                 allowed |= candidate.rlike(pattern)
-            return F.when(allowed, False).otherwise(chars.peak_entropy(candidate) >= chars.threshold)
+            is_random = chars.peak_entropy(candidate) >= chars.threshold
+            return F.when(allowed, False).otherwise(is_random)
 
         return test
 

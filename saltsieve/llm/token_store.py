@@ -85,7 +85,7 @@ class TokenStore:
         return counts.select(F.sum("found")).first()[0] or 0
 
     def occurrences(self, token: int) -> DataFrame:
-        """Each ``position`` of a token in the corpus, with the document and its ``offset`` there."""
+        """Each ``position`` of a token in the corpus, with the document and ``offset`` there."""
 
         def locate(shard: _Shard) -> dict:
             found = shard.matrix.occurrences(token)

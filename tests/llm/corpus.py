@@ -21,7 +21,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "word",
     "Two WORDS",
-    "É é ß İ no break wide　space é ́x \x85y",
+    "É é ß İ no\u00a0break wide\u3000space e\u0301 \u0301x \x85y",
     "😀 astral 𝒳 text 😀\n\n\n  indented,line.\nnext \n",
     "a <|endoftext|> b <|im_end|> \\ \x00 it's 'll 12345",
 ]

@@ -20,17 +20,21 @@ def digests(rows):
     for conv_id, turns in sorted(conversations.items()):
         transcript = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         replies = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
-        of_transcript, of_replies = (hashlib.sha256(t.encode()).hexdigest() for t in (transcript, replies))
+        of_transcript = hashlib.sha256(transcript.encode()).hexdigest()
+        of_replies = hashlib.sha256(replies.encode()).hexdigest()
         yield conv_id, len(turns), of_transcript, len(replies), of_replies
 
 
 def test_each_reply_gets_its_context_and_is_alone_under_the_mask(spark):
-    said = [("user", "Hi"), ("assistant", "é <|x"), ("user", "?"), ("assistant", "Yes"), ("user", "")]
+    said = zip(["user", "assistant"] * 3, ["Hi", "é <|x", "?", "Yes", ""])
     table = corpus.table(spark, [(1, turn, *words) for turn, words in enumerate(said)][::-1], TURNS)
     first, second = chat.expand_replies(table).orderBy("n_turns").collect()
-    assert first.text == "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\né <\\|x<|im_end|>\n"
+    assert first.text == (
+        "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\né <\\|x<|im_end|>\n"
+    )
     assert second.text.startswith(first.text) and (first.n_turns, second.n_turns) == (2, 4)
-    assert [row.text[row.loss_start : row.loss_end] for row in (first, second)] == ["é <\\|x", "Yes"]
+    masked = [row.text[row.loss_start : row.loss_end] for row in (first, second)]
+    assert masked == ["é <\\|x", "Yes"]
 
 
 def test_forged_marks_nulls_ties_and_repeats_survive_the_round_trip(spark):

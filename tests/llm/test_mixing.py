@@ -53,7 +53,8 @@ def test_every_source_gets_its_target_and_the_mix_follows_the_plan(spark, rows):
     check_plan(plan, {doc_id: text for doc_id, text, _ in rows})
     mixed = mixing.mix_sources(table.repartition(5), **queries.MIX)
     assert mixed.columns == table.columns
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter({r.doc_id: r.copies for r in plan})
+    planned = Counter({row.doc_id: row.copies for row in plan})
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
 
 
 def test_a_smaller_mix_lies_inside_a_larger_and_repeated_rows_go_together(spark, rows):

@@ -36,7 +36,7 @@ def recall(vectors, by_query):
     hits = 0
     for query_id, rows in by_query.items():
         cosines, nearest = brute_force(vectors, query_id)
-        assert [row.score for row in rows] == pytest.approx([cosines[r.vec_id] for r in rows], 1e-12)
+        assert all(row.score == pytest.approx(cosines[row.vec_id], rel=1e-12) for row in rows)
         assert rows == sorted(rows, key=lambda row: (-row.score, row.vec_id)) and len(rows) == 5
         hits += len({row.vec_id for row in rows} & set(nearest))
     return hits / (5 * len(by_query))

@@ -31,7 +31,11 @@ def test_odd_documents_come_back_whole_from_several_groups(spark, encoder):
     texts = [*corpus.ODD_TEXTS, corpus.prose(0, 20_000), *(corpus.prose(n, n) for n in range(90))]
     rows = [*enumerate(texts), *[(3, texts[3])] * 200, (None, "no id")]
     packed = pack_documents(
-        corpus.documents(spark, rows), encoder, sequence_length=100, pad_id=7, group_text_bytes=50_000
+        corpus.documents(spark, rows),
+        encoder,
+        sequence_length=100,
+        pad_id=7,
+        group_text_bytes=50_000,
     )
     found, groups_of_repeats = Counter(), set()
     for sequence_id, content, pieces in packed.collect():
@@ -65,7 +69,7 @@ def test_the_query_places_every_id_and_pads_under_one_percent(spark):
     for row in corpus.sample_rows("documents"):
         ids = corpus.plain_ids(PACKING_TOKENIZER, row["text"])
         cuts = {start: ids[start : start + 4096] for start in range(0, len(ids), 4096)}
-        expected = [(start, len(cut), corpus.checksum(cut), len(ids)) for start, cut in cuts.items()]
+        expected = [(at, len(cut), corpus.checksum(cut), len(ids)) for at, cut in cuts.items()]
         assert sorted(by_document[row["doc_id"]]) == expected
     assert all(sorted(used) == list(range(4096))[: len(used)] for used in by_sequence.values())
     assert sum(map(len, by_sequence.values())) > 0.99 * 4096 * len(by_sequence)

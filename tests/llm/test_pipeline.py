@@ -18,7 +18,8 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark):
     clean = {n: corpus.prose(n, 120) for n in range(40)} | {None: corpus.prose(99, 20_000)}
     planted = {50: clean[0], 51: f"{clean[1]} and more", 52: corpus.prose(52, 90) + SECRET}
     junk = dict(enumerate([*corpus.ODD_TEXTS, "spam " * 200], 60))
-    rows = [(n, text, ["a", "b", None][(n or 0) % 3]) for n, text in (clean | planted | junk).items()]
+    sources = ["a", "b", None]
+    rows = [(n, text, sources[(n or 0) % 3]) for n, text in (clean | planted | junk).items()]
     docs = corpus.table(spark, [*rows, rows[5]], corpus.DOCUMENTS).selectExpr("*", "0L AS n_chars")
 
     columns, after = docs.columns, {}

@@ -45,7 +45,8 @@ def test_statistics_of_odd_texts_equal_plain_python(spark):
 
 def test_each_rule_rejects_its_kind_of_junk_and_no_prose(spark):
     assert JUNK.keys() == {rule.name for rule in quality.RULES}
-    verdicts = [rule.rejects(F.lit(text)) for rule in quality.RULES for text in (JUNK[rule.name], GOOD)]
+    cases = ((rule, text) for rule in quality.RULES for text in (JUNK[rule.name], GOOD))
+    verdicts = [rule.rejects(F.lit(text)) for rule, text in cases]
     assert spark.range(1).select(F.array(verdicts)).first()[0] == [True, False] * len(JUNK)
 
 
@@ -75,7 +76,8 @@ def test_a_rejected_text_never_meets_the_later_rules(spark):
 
 
 def test_the_query_matches_plain_python_and_the_quality_labels(spark):
-    rows = {row.doc_id: row for row in queries.quality_verdicts(spark, corpus.sample_folder()).collect()}
+    verdicts = queries.quality_verdicts(spark, corpus.sample_folder())
+    rows = {row.doc_id: row for row in verdicts.collect()}
     for document in corpus.sample_rows("documents"):
         row, figures = rows[document["doc_id"]], statistics(document["text"])
         assert row[1:6] == figures

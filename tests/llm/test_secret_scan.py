@@ -19,12 +19,9 @@ from saltsieve.llm.secret_scan import (
 from tests.llm import corpus
 
 KEY = "q8Zr2LmX0vTb7NwK4yHd9FcJ3sPa6GeU"
-FORMS = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
-     r"([A-Za-z0-9+/_.=-]+)", 2, 12),
-    ("access", "AKIA[A-Z0-9]+", 0, 18),
-    ("hex", "[0-9a-f]+", 0, 16),
-]
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+FORMS = [("assign", ASSIGNMENT, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18)]
+FORMS += [("hex", "[0-9a-f]+", 0, 16)]
 FRAGMENTS = [
     *"=: \"'\n😀é",
     *"Token passwd API_KEY apikey ſecret toKen AKIA ABCDEFG12 deadbeef 0123 short".split(),
@@ -82,7 +79,8 @@ def test_random_strings_are_found_even_inside_dull_ones(spark):
     assert entropy(buried) < 1
     found = secrets_of(spark, texts)
     assert found[:2] == [[(2, 34, "random_mixed")], [(0, 632, "random_mixed")]]
-    assert (found[2][0], found[3], found[4]) == ((0, 24, "random_hex"), [(0, 20, "random_upper")], [])
+    assert found[2][0] == (0, 24, "random_hex")
+    assert found[3:] == [[(0, 20, "random_upper")], []]
 
 
 def test_the_allow_list_suppresses_harmless_strings(spark):
@@ -92,7 +90,7 @@ def test_the_allow_list_suppresses_harmless_strings(spark):
 
 def test_nearly_all_random_keys_are_found(spark):
     chance = random.Random(2)
-    keys = ["".join(chance.choices(c.alphabet, k=32)) for c in CHARACTER_CLASSES for _ in range(100)]
+    keys = ["".join(chance.choices(chars.alphabet, k=32)) for chars in CHARACTER_CLASSES * 100]
     assert sum(map(bool, secrets_of(spark, keys))) >= 0.97 * len(keys)
 
 
@@ -108,7 +106,8 @@ def test_redaction_blanks_overlapping_spans_once_and_touches_nothing_else(spark)
 
 
 def test_the_query_keeps_all_known_spans_and_leaves_prose_alone(spark):
-    rows = {row.doc_id: row for row in queries.secret_findings(spark, corpus.sample_folder()).collect()}
+    findings = queries.secret_findings(spark, corpus.sample_folder())
+    rows = {row.doc_id: row for row in findings.collect()}
     for document in corpus.sample_rows("documents"):
         row, spans = rows[document["doc_id"]], known_spans(document["text"])
         listed = [f"{kind}:{start}:{end}" for start, end, kind in spans]

@@ -12,7 +12,7 @@ from saltsieve.llm.support import tokens
 from saltsieve.llm.support.tokens import TextEncoder
 from tests.llm import corpus
 
-FRAGMENTS = [*"aZé .,!\n\n  \t\r1'sİΣ😀\x85\xa0́ 　\x1c\x00", "<|endoftext|>", "'ll"]
+FRAGMENTS = [*"aZé .,!\n\n  \t\r1'sİΣ😀\x85\xa0\u0301\u2003\u3000\x1c\x00", "<|endoftext|>", "'ll"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)
 
 
