@@ -217,7 +217,7 @@ def _declare(command: ArgumentParser, parameter: inspect.Parameter, topic_name:
         )
     elif parameter.name in _SOURCE_TABLES:
         command.add_argument("--source", required=True, help=f"table of the {parameter.name}")
-        command.add_argument("--batch-size", type=int, help="most bytes that a stream takes at once")
+        command.add_argument("--batch-size", type=int, help="most bytes per batch of a stream")
     else:
         _declare_plain(command, parameter)
 

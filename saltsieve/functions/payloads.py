@@ -59,7 +59,7 @@ _ANY = f"[{_A_STRING}{_A_VALUE}]"
 _MEMBER = f"{_A_STRING}:{_ANY}"
 _INNERMOST = rf"\[(?:{_ANY}(?:,{_ANY})*+)?\]|\{{(?:{_MEMBER}(?:,{_MEMBER})*+)?\}}"
 
-# A bracket, or all that lies between two; and a field whose value, if nested, is cut to its bracket.
+# A bracket, or all that lies between two; and a field with a nested value cut to its bracket.
 _STRETCH = rf'(?:{_STRING}|[^"\[\]{{}}]++)++|[\[\]{{}}]'
 _FLAT_FIELD = rf"({_STRING}){_SPACE}:{_SPACE}({_STRING}|{_BARE_SCALAR}|null|[\[{{])"
 _OPENING, _CLOSING = ("[", "{"), ("]", "}")

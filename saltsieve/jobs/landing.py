@@ -61,7 +61,8 @@ def start_landing(spark: SparkSession, topics: Mapping[str, Topic], run: Run) ->
 
         with persisted(try_decode(batch.drop(OVERLAPS).distinct())) as messages:
             others = unless_stored(quarantine, messages.where("is_invalid"))
-            rejected = others.drop(*RECORD, "is_invalid").withColumn("reason", fault(others.payload))
+            reason = fault(F.col("payload"))
+            rejected = others.drop(*RECORD, "is_invalid").withColumn("reason", reason)
             if run.strict:
                 job.set_aside(rejected.dropna(subset="payload"), batch_id)
             quarantine.append(rejected, batch_id)
@@ -99,7 +100,8 @@ def _messages(job: StreamJob, source: str, topic: Topic) -> DataFrame:
     if isinstance(topic, FolderTopic):
         columns = [*no_rows(job.spark, MESSAGES).columns, OVERLAPS]
         from_start = topic.from_start(job.spark, progress)
-        rows = OrderedIntake(job, topic.table, columns, from_start, name=f"intake-{source}").stream()
+        intake = OrderedIntake(job, topic.table, columns, from_start, name=f"intake-{source}")
+        rows = intake.stream()
     else:
         rows = topic.stream(job.spark, progress).withColumn(OVERLAPS, F.lit(False))
     return rows.withColumn("source", F.lit(source))

@@ -90,19 +90,25 @@ def start_backlog_catch_up(
 
     def needed(messages: DataFrame) -> DataFrame:
         is_recent = F.coalesce(F.col("arrived_at") >= since, F.lit(True))
-        return positions.with_unread_offsets(messages).where(is_recent | F.isnotnull("unread_offset"))
+        marked = positions.with_unread_offsets(messages)
+        return marked.where(is_recent | F.isnotnull("unread_offset"))
 
     def restore(views: DataFrame, batch_id: int) -> None:
         closed = open_windows.advance(views, latest_ms(views, "arrived_at"), batch_id)
-        totals = window_totals(closed, window_ms=window_ms, salts=salts, unread_count="unread_offset")
+        totals = window_totals(
+            closed, window_ms=window_ms, salts=salts, unread_count="unread_offset"
+        )
         lacking = totals.where("unread_count > 0")
         restored.append(lacking.withColumn("restored_at", F.current_timestamp()), batch_id)
 
     def commit(load: DataFrame, load_no: int) -> None:
-        pending = held.latest(spark).groupBy(*LOG_PARTITION).agg(F.min("unread_offset").alias("limit"))
+        first_held = F.min("unread_offset").alias("limit")
+        pending = held.latest(spark).groupBy(*LOG_PARTITION).agg(first_held)
         positions.advance(load, load_no, pending)
 
     columns = [*LOG_PARTITION, "unread_offset", *RECORD, "arrived_at"]
-    views = take_folder_views(job, topic, columns, choose=needed, period_ms=window_ms, after_load=commit)
+    views = take_folder_views(
+        job, topic, columns, choose=needed, period_ms=window_ms, after_load=commit
+    )
     job.add(WINDOWS_QUERY, views, restore)
     return job.start()

@@ -67,7 +67,9 @@ def closing_times(openings: DataFrame) -> DataFrame:
         F.timestamp_millis(-F.col("window_end")).alias("end"),
         (-F.unix_micros("opened_at")).alias("opened"),
     )
-    marked = with_earlier_maximum(mirrored, "opened", time="end", row_id="window_end", name="closed")
+    marked = with_earlier_maximum(
+        mirrored, "opened", time="end", row_id="window_end", name="closed"
+    )
     return marked.select("window_end", F.timestamp_micros(-F.col("closed")).alias("closed_at"))
 
 

@@ -93,7 +93,7 @@ def strict_reader_stops(messages: DataFrame) -> DataFrame:
 
 
 def repaired_views(quarantined: DataFrame, repairs: DataFrame) -> DataFrame:
-    """Each quarantined message that has a repair which is a view, once, as the first such repair."""
+    """Each quarantined message that has a repair which is a view, as the first such repair."""
     order = ["repaired_at", "repair_id"]
     offers = decode_views(repairs).select(*MESSAGE_ID, *order, *RECORD)
     messages = quarantined.select(*MESSAGE_ID, "arrived_at").distinct()

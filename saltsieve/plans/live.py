@@ -1,5 +1,7 @@
 """Trying out a deployment: both stream jobs run while the producers feed their topics."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +47,9 @@ def live_broker_jobs(
     address = address or spark.conf.get(BROKER_SETTING, None)
     if not address:
         raise ValueError(f"a broker is needed: give its address, or set {BROKER_SETTING}")
-    counted = BrokerTopic(address, name=view_topic, reader_group=counting_group, connector=connector)
-    deduped = BrokerTopic(address, name=dedup_topic, reader_group=dedup_group, connector=connector)
+    topic = partial(BrokerTopic, address, connector=connector)
+    counted = topic(name=view_topic, reader_group=counting_group)
+    deduped = topic(name=dedup_topic, reader_group=dedup_group)
     return _trial(spark, data_dir, counted, deduped, load, window_ms)
 
 

@@ -68,9 +68,11 @@ class AppendTable:
 
     def last_batch_before(self, spark: SparkSession, schema: str, batch_id: int) -> DataFrame:
         """The rows that this writer last added before a batch, to a table without ``split_by``."""
-        own = [name for name in files.list_names(spark, self.path) if name.startswith(self._prefix)]
-        last = [name for name in own if name < f"batch={self._label(batch_id)}"][-1:]
-        return read_output(spark, f"{self.path}/{last[0]}", schema) if last else no_rows(spark, schema)
+        last = f"batch={self._label(batch_id - 1)}"
+        if not files.exists(spark, f"{self.path}/{last}"):
+            names = files.list_names(spark, self.path)
+            last = max((name for name in names if self._prefix < name < last), default=last)
+        return read_output(spark, f"{self.path}/{last}", schema)
 
     def read(
         self, spark: SparkSession, schema: str, *, but_batch: int, parts: Sequence[str] = ("",)

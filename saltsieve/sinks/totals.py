@@ -21,7 +21,7 @@ class TotalsTable:
     """What the counting job has appended to ``path``, and two kinds of change kept beneath it.
 
     A *restored* total takes the place of the stored one. A *repair* is added to it. Nothing is
-    rewritten, so the counting job may go on meanwhile, and the order of the changes does not matter.
+    rewritten, so the counting job may go on meanwhile, and the changes may come in any order.
     """
 
     path: str
@@ -91,5 +91,6 @@ class TotalsTable:
         return f"{self.path}/_changes/repairs"
 
     def _of_repairs(self, spark: SparkSession, part: str, schema: str) -> DataFrame:
-        folders = [f"{self._replays}/{name}/{part}" for name in files.list_names(spark, self._replays)]
+        replays = files.list_names(spark, self._replays)
+        folders = [f"{self._replays}/{replay}/{part}" for replay in replays]
         return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)

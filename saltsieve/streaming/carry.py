@@ -40,7 +40,8 @@ class Carry:
     def latest(self, spark: SparkSession) -> DataFrame:
         """What the last batch left. No batch may be running."""
         notes = [f"{self._folder(parity)}/_note.json" for parity in (0, 1)]
-        done = [files.read_note(spark, note)["batch_id"] for note in notes if files.exists(spark, note)]
+        present = (note for note in notes if files.exists(spark, note))
+        done = [files.read_note(spark, note)["batch_id"] for note in present]
         return self.load(spark, max(done, default=-1) + 1).rows
 
     def save(self, rows: DataFrame, batch_id: int, **note) -> DataFrame:

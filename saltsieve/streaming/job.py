@@ -114,7 +114,7 @@ class StreamJob:
         self._planned[name] = rows.writeStream.outputMode(mode).foreachBatch(tidy_and_handle)
 
     def add_feeder(self, name: str, rows: DataFrame, handle: BatchHandler) -> None:
-        """Plan a query that supplies the job's main query with files, and paces it by ``digest``."""
+        """Plan a query that supplies the main query with files, and paces it by ``digest``."""
         self._feeders[name] = rows.writeStream.foreachBatch(handle)
 
     def add_quarantine(self, rejected: DataFrame) -> None:

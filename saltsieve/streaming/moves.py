@@ -12,7 +12,7 @@ from saltsieve.storage import files
 def recorded_moves(spark: SparkSession, progress: str) -> list[dict]:
     """The notes of all moves, oldest first. Each has the ``settings`` that it changed."""
     folders = (f"{progress}/moves/{name}" for name in files.list_names(spark, f"{progress}/moves"))
-    return [{**files.read_note(spark, f"{folder}/_move.json"), "folder": folder} for folder in folders]
+    return [files.read_note(spark, f"{path}/_move.json") | {"folder": path} for path in folders]
 
 
 def record_move(
@@ -28,9 +28,10 @@ def record_move(
 
 
 def settings_history(spark: SparkSession, progress: str, job: str | None = None) -> list[dict]:
-    """The settings of a job at its first start, and after each move. ``job`` is the one expected."""
+    """A job's settings at its first start, and after each move. ``job`` is the one expected."""
     starts = files.list_names(spark, f"{progress}/starts")
-    history = [files.read_note(spark, f"{progress}/starts/{name}")["settings"] for name in starts[:1]]
+    first = (files.read_note(spark, f"{progress}/starts/{name}") for name in starts[:1])
+    history = [start["settings"] for start in first]
     if job and [settings["job"] for settings in history] != [job]:
         raise ValueError(f"{progress} does not hold the progress of a {job} job")
     for move in recorded_moves(spark, progress):

@@ -26,7 +26,8 @@ class GroupPositions:
             raise ValueError("going on from a table of commits needs a topic folder")
         self._reader_group = reader_group
         self._recorded = job.table(job.run.side_table(COMMITS_TABLE))
-        known = commits.read(job.spark).unionByName(read_output(job.spark, self._recorded.path, COMMITS))
+        own_commits = read_output(job.spark, self._recorded.path, COMMITS)
+        known = commits.read(job.spark).unionByName(own_commits)
         ends = end_positions(topic.table.read(job.spark)).withColumnRenamed("next_offset", "end")
         start = (
             latest_commits(known.where(F.col("reader_group") == reader_group))
@@ -43,7 +44,7 @@ class GroupPositions:
         )
 
     def advance(self, done: DataFrame, load_no: int, pending: DataFrame | None = None) -> None:
-        """Commit past the messages that are ``done``, but not past a partition's pending ``limit``."""
+        """Commit past the messages that are ``done``, but not past any ``limit`` in ``pending``."""
         last = self._recorded.last_batch_before(done.sparkSession, COMMITS, load_no)
         reached = end_positions(done)
         if pending is not None:

@@ -75,7 +75,8 @@ def test_the_starter_filter_fills_up_under_the_default_load(spark):
 def test_a_reloaded_filter_misses_no_key_and_errs_at_its_rate(spark, tmp_path):
     held, others = users(spark, 0, 250_000), users(spark, 250_000, 350_000)
     for rows in (others, held):
-        BloomFilter.empty(spark, FilterShape(250_000), USER).add(rows).save(str(tmp_path / "filter"))
+        filled = BloomFilter.empty(spark, FilterShape(250_000), USER).add(rows)
+        filled.save(str(tmp_path / "filter"))
     reloaded = BloomFilter.load(spark, str(tmp_path / "filter"))
     assert reloaded.blocks.columns == ["block", "bitmap"]
     assert reloaded.drop_known(held).count() == 0

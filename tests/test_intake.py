@@ -52,7 +52,8 @@ def test_spans_follow_each_other_and_hold_the_whole_table(spark, archive, run, c
 
 def test_a_pause_holds_back_exactly_the_rows_from_that_instant_on(spark, archive, run):
     table, everything = in_batches(archive, 4), bag(archive.read(spark))
-    early, rest = (sum(batches_of(spark, table, replace(run, until=t)), []) for t in (MIDNIGHT, None))
+    runs = (replace(run, until=pause) for pause in (MIDNIGHT, None))
+    early, rest = (sum(batches_of(spark, table, one), []) for one in runs)
     assert Counter(early) == Counter(row for row in everything if row[-1] < MIDNIGHT)
     assert Counter(early + rest) == everything
 
@@ -86,7 +87,7 @@ def as_message(number, seconds, platform, user):
         (filter_dedup.start_rotating_filter_dedup, {"capacity": 10}, view),
     ],
 )
-def test_a_row_for_a_closed_window_is_kept_with_its_reason(spark, tmp_path, run, start, options, make):
+def test_a_row_for_a_closed_window_is_kept_as_late(spark, tmp_path, run, start, options, make):
     feed = Feed(tmp_path / "input", schemas.PAGE_VIEWS if make is view else schemas.MESSAGES)
     for rows in ([make(1, 5, "app", "a")], [make(2, -1, "app", "b"), make(3, 0, "app", "c")]):
         start(spark, as_source(feed.add(rows).table), run, **options).wait()
@@ -102,7 +103,8 @@ def test_a_late_view_fails_a_strict_run(spark, tmp_path, run):
 
 
 def test_a_takeover_misses_no_offset_that_a_later_file_brings(spark, tmp_path, run):
-    commits = Feed(tmp_path / "commits", schemas.COMMITS).add([(1, "old", "page.view", 0, 2, at(0))])
+    commits = Feed(tmp_path / "commits", schemas.COMMITS)
+    commits.add([(1, "old", "page.view", 0, 2, at(0))])
     log, group = Feed(tmp_path / "log"), {"commits": commits.table, "reader_group": "old"}
     for offsets in ([9, 3], [1, 5, 9, 4], []):
         log.add(message(offset, offset, b"{bad" if offset == 4 else b"{}") for offset in offsets)

@@ -147,7 +147,9 @@ def rescale_dedup_job(rows, data):
         SELECT if(arrived_at < TIMESTAMPTZ '2025-03-08 23:30:00+00', 1, 2) AS run_no,
             user_id, platform, partition_id, msg_offset
         FROM {views_in("dedup_messages")}
-        QUALIFY row_number() OVER (PARTITION BY %s ORDER BY arrived_at, partition_id, msg_offset) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY %s ORDER BY arrived_at, partition_id, msg_offset
+        ) = 1
     """
     exact, per_run = (set(data.rows(firsts % key)) for key in ("user_id", "user_id, run_no"))
     passed = grouped((row[0], row[1:]) for row in rows)

@@ -71,7 +71,7 @@ def test_the_greater_commit_id_wins_a_tie_even_backwards(report):
 
 
 def test_a_strict_reader_stops_at_the_least_bad_offset_not_the_earliest(report):
-    stopped = [message(1, 0, b"{}"), message(3, 9, None), message(4, 0, b"{}"), message(6, 1, b"[]")]
+    stopped = [message(1, 0, b"{}"), message(3, 9, None), message(4, 0, b"{}"), message(6, 1, b"1")]
     log = [*stopped, *stopped, message(7, 0, b"{}", 1), message(0, 0, b"", 2)]
     assert report("strict_read_stops", dedup_messages=log) == Counter(
         [(0, 3, "tombstone", 1, 2), (1, None, None, 1, 0), (2, 0, "invalid", 0, 1)]

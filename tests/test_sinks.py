@@ -83,7 +83,8 @@ def test_rows_are_rewritten_only_a_logarithmic_number_of_times(spark, pairs, tmp
     for batch_id in range(27):
         segments.append(pairs(("a", batch_id)), batch_id, lambda rows: rows.coalesce(1))
         written += segments.read(spark, segments.current(spark)[-1:]).count()
-    assert sorted(tuples(segments.read(spark, segments.current(spark)))) == list(zip("a" * 27, range(27)))
+    stored = segments.read(spark, segments.current(spark))
+    assert sorted(tuples(stored)) == [("a", batch_id) for batch_id in range(27)]
     assert written == 3 * 27
 
 

@@ -185,7 +185,8 @@ def test_the_growing_filter_adds_layers_and_forgets_no_one(spark, archive, run):
     # Layers of 10, 40, 160, 640 and 2,560 keys: the full ones have about half of their bits set.
     bits = Counter()
     for (layer, _), parts in groupby(memory_of(spark, run, "filter", FILTER), lambda row: row[:2]):
-        bits[layer] += reduce(or_, (int.from_bytes(part[2], "little") for part in parts)).bit_count()
+        bitmaps = (int.from_bytes(part[2], "little") for part in parts)
+        bits[layer] += reduce(or_, bitmaps).bit_count()
     shapes = [FilterShape(10 * 4**n, 0.01 / ((n + 1) * (n + 2))) for n in range(5)]
     assert sorted(bits) == list(range(5))
     assert all(0.35 < bits[n] / shape.bit_count < 0.56 for n, shape in enumerate(shapes))
