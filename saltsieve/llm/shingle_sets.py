@@ -91,7 +91,8 @@ def shingle_sets(
     shared = (
         held.join(members.where(F.col("doc_id") == F.col("set_id")), "doc_id")
         .where(F.col("holders") > F.col("copies"))
-        .select(F.col("doc_id").alias("set_id"), "size", "copies", "bundle", onward.alias("onward"))
+        .withColumn("onward", onward)
+        .select(F.col("doc_id").alias("set_id"), "size", "copies", "bundle", "holders", "onward")
     )
     return ShingleSets(members, shared)
 

@@ -8,8 +8,9 @@ region too large for one task is split again in the same way (Jacox and Samet, 2
 2012), and one too tight for that is cut into tiles.
 
 Unrelated texts all lie at distance 1, so a few random pivots would separate nothing. The first
-pivots are therefore many: every set has one nearby. A set then needs only its distances to the
-pivots near it, and those are found through the rarest shingles that it has in common with them.
+pivots are therefore many, about one per group of similar sets, and each region ends at a *radius*
+that takes in its group. A set then needs only its distances to the pivots near it, and those are
+found through the rarest shingles that it has in common with them.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saltsieve.llm.shingle_sets import WEIGHT_MASK, weight_of
@@ -28,8 +29,9 @@ from saltsieve.storage.scratch import as_lookup, materialize
 
 LEAF_SETS = 1_024
 
-# Every set lies within this distance of a first pivot.
-_COVER_RADIUS = 0.25
+# The radius of a first region is at most this share of the similarity that makes a link, so a set
+# has shingles in common with every pivot that matters to it.
+_RADIUS_SHARE = 0.6
 _COVER_PASSES = 3
 _PIVOTS_PER_SPLIT = 8
 
@@ -47,7 +49,7 @@ _SLACK = 1e-9
 # the sets that need not meet each other there, and a tile has one for each of its two sides.
 _TILE_SIDES = (1 << 61, 1 << 62)
 
-_SET = ("set_id", "size", "copies", "bundles")
+_SET = ("set_id", "size", "copies", "bundles", "oddness")
 
 
 @dataclass(frozen=True)
@@ -72,11 +74,6 @@ class VoronoiJoin:
         """The greatest distance of a link."""
         return 1 - self.percent / 100 + _SLACK
 
-    @property
-    def cover_radius(self) -> float:
-        """Small enough that a set shares shingles with every pivot that matters to it."""
-        return min(_COVER_RADIUS, (1 - self.reach) / 2)
-
     def links(self, shared: DataFrame) -> DataFrame:
         """Rows that tie a set ``a`` to a set ``b`` of its component, enough to span each one.
 
@@ -93,80 +90,92 @@ class VoronoiJoin:
         return materialize(found)
 
     def _sets(self, shared: DataFrame) -> DataFrame:
-        """The sets that share enough to have a link, with their ``rare`` and ``middle`` bundles."""
-        onward = F.col("onward")
-        beyond = onward - weight_of(F.col("bundle")) / F.col("size")
-        # Two sets this similar have their rarest common bundle among the rare ones of both.
-        least_similarity = 1 - self.cover_radius - self.reach
+        """The sets that share enough to have a link, with their bundles rarest first.
+
+        ``oddness`` is how rare a set's shingles are on average. The original of a group has least.
+        """
+        bundle, onward = F.col("bundle"), F.col("onward")
+        share = weight_of(bundle) / F.col("size")
+        rarest_first = F.sort_array(F.collect_list(F.struct(onward, bundle)), asc=False)
+        in_the_middle = (onward >= 0.3) & (onward - share <= 0.7)
         return materialize(
             shared.groupBy("set_id", "size", "copies")
             .agg(
-                F.collect_list("bundle").alias("bundles"),
-                F.collect_list(F.when(onward >= least_similarity, F.col("bundle"))).alias("rare"),
-                F.collect_list(F.when((onward >= 0.3) & (beyond <= 0.7), F.col("bundle"))).alias(
-                    "middle"
-                ),
-                F.max(onward).alias("in_common"),
+                rarest_first["bundle"].alias("bundles"),
+                rarest_first["onward"].alias("onwards"),
+                F.collect_list(F.when(in_the_middle, bundle)).alias("middle"),
+                (-F.sum(share * F.log("holders"))).alias("oddness"),
             )
-            .where(F.col("in_common") >= 1 - self.reach)
+            .where(F.col("onwards")[0] >= 1 - self.reach)
         )
 
     def _cover(self, sets: DataFrame) -> DataFrame:
-        """Few pivots, such that every set is near one.
+        """Few pivots, each with a ``radius``, such that every set lies within that of one.
 
         A set's rarest bundles are its own edits, and its commonest are boilerplate. Sets that agree
-        on a min-hash of those in the middle elect one pivot. Whoever is too far from it tries again
-        with another hash, and in the end becomes a pivot itself.
+        on a min-hash of those in the middle elect one pivot, at first the least odd. Whoever is too
+        far from it tries again with another hash, and in the end becomes a pivot itself.
         """
-        pivots, waiting = [], sets
-        for attempt in map(F.lit, range(_COVER_PASSES)):
-            ballot = F.array_min(F.transform("middle", lambda bundle: F.xxhash64(bundle, attempt)))
+        is_far = F.col("distance") > _RADIUS_SHARE * (1 - self.reach)
+        covered, waiting = [], sets.select(*_SET, "middle")
+        for attempt in range(_COVER_PASSES):
+            salt = F.lit(attempt)
+            ballot = F.array_min(F.transform("middle", lambda bundle: F.xxhash64(bundle, salt)))
             voters = waiting.withColumn("ballot", F.coalesce(ballot, "set_id"))
-            winner = F.min_by(F.struct(*_SET), F.xxhash64("set_id", attempt))
+            winner = F.min_by(_as_pivot(), F.xxhash64("set_id", salt) if attempt else "oddness")
             elected = as_lookup(voters.groupBy("ballot").agg(winner.alias("pivot")))
-            is_pivot, is_far = F.col("distance") == 0, F.col("distance") > self.cover_radius
-            outcome = materialize(self._measure(voters.join(elected, "ballot")).where(is_pivot | is_far))
-            pivots.append(outcome.where(is_pivot).select(sets.columns))
-            waiting = outcome.where(is_far).select(sets.columns)
+            outcome = materialize(self._measure(voters.join(elected, "ballot")))
+            covered.append(outcome.where(~is_far).select("pivot_id", "distance"))
+            waiting = outcome.where(is_far).select(waiting.columns)
             if waiting.isEmpty():
                 break
-        return _union([*pivots, waiting])
+        everyone = _union(covered).union(waiting.select("set_id", F.lit(0.0)))
+        radii = everyone.groupBy("pivot_id").agg(F.max("distance").alias("radius"))
+        return sets.join(as_lookup(radii), F.col("set_id") == F.col("pivot_id"))
 
     def _with_near_pivots(self, sets: DataFrame, pivots: DataFrame) -> DataFrame:
         """Each set with every pivot whose region may hold a partner of it."""
+
+        def rare_bundles(radius: Column | float) -> Column:
+            """Two sets within reach of the radius have their rarest common bundle among these."""
+            rare = F.filter("onwards", lambda onward: onward >= 1 - radius - self.reach)
+            return F.explode(F.slice("bundles", 1, F.size(rare))).alias("bundle")
+
         index = (
-            pivots.select(F.explode("rare").alias("bundle"), "set_id")
+            pivots.select(rare_bundles(F.col("radius")), "pivot_id")
             .groupBy("bundle")
-            .agg(F.collect_list("set_id").alias("pivot_ids"))
+            .agg(F.sort_array(F.collect_list("pivot_id")).alias("pivot_ids"))
         )
         candidates = (
-            sets.select("set_id", F.explode("rare").alias("bundle"))
+            sets.select("set_id", rare_bundles(_RADIUS_SHARE * (1 - self.reach)))
             .join(as_lookup(index), "bundle")
             .groupBy("set_id")
             .agg(F.array_distinct(F.flatten(F.collect_set("pivot_ids"))).alias("pivot_ids"))
         )
-        by_id = pivots.select(F.col("set_id").alias("pivot_id"), F.struct(*_SET).alias("pivot"))
         paired = (
             sets.join(candidates, "set_id")
             .select(*_SET, F.explode("pivot_ids").alias("pivot_id"))
-            .join(by_id, "pivot_id")
+            .join(as_lookup(pivots.select("pivot_id", "radius", _as_pivot())), "pivot_id")
         )
-        near = self._measure(paired).where(F.col("distance") <= self.cover_radius + self.reach)
+        near = self._measure(paired).where(F.col("distance") <= F.col("radius") + self.reach)
         return near.withColumns(
             {"region": F.lit(""), "marks": F.lit(0).cast("bigint"), "parent_load": F.lit(np.inf)}
         )
 
     def _measure(self, rows: DataFrame) -> DataFrame:
-        """Replace the ``pivot`` of each row by its id, its ``distance``, and whether they link."""
+        """Replace the ``pivot`` of each row by its id and rank, its ``distance``, and if they link."""
         in_both = total(F.transform(F.array_intersect("bundles", "pivot.bundles"), weight_of))
         is_itself = F.col("set_id") == F.col("pivot.set_id")
         common = F.col("common")
         either = F.col("size") + F.col("pivot.size") - common
+        counted = F.when(is_itself, F.col("size")).otherwise(in_both)
         return (
-            rows.withColumn("common", F.when(is_itself, F.col("size")).otherwise(in_both))
+            # As a generator, the intersection is not computed again for each filter that follows.
+            rows.withColumn("common", F.explode(F.array(counted)))
             .withColumns(
                 {
                     "pivot_id": F.col("pivot.set_id"),
+                    "pivot_rank": F.struct("pivot.oddness", "pivot.set_id"),
                     "distance": 1 - common / either,
                     "linked": 100 * common >= self.percent * either,
                 }
@@ -175,15 +184,21 @@ class VoronoiJoin:
         )
 
     def _place(self, measured: DataFrame, level: int) -> DataFrame:
-        """Put each set in the region of its nearest pivot, and in those whose window it lies in."""
-        own_pivots = Window.partitionBy("set_id", "region")
-        home = F.min(F.struct("distance", "pivot_id")).over(own_pivots)
-        in_window = F.col("distance") <= F.col("home.distance") + 2 * self.reach
-        is_guest = F.col("pivot_id") != F.col("home.pivot_id")
+        """Put each set in the region of its nearest pivot, and in those whose window it lies in.
+
+        Guests go only towards less odd pivots, so the core of a group is never copied to its fringe.
+        """
+        distance = F.col("distance")
+        offer = F.when(distance <= F.col("radius"), F.struct("distance", "pivot_rank", "radius"))
+        home = F.min(offer).over(Window.partitionBy("set_id", "region"))
+        # A partner beyond the radius of the set's own region may be a host of any pivot nearby.
+        is_at_edge = F.col("home.distance") + self.reach > F.col("home.radius")
+        in_window = is_at_edge | (distance <= F.col("home.distance") + 2 * self.reach)
+        is_guest = F.col("pivot_rank") != F.col("home.pivot_rank")
         passive = is_guest if self.count_links else F.col("linked")
         return materialize(
             measured.withColumn("home", home)
-            .where(in_window & (F.col("pivot_id") <= F.col("home.pivot_id")))
+            .where(in_window & (F.col("pivot_rank") <= F.col("home.pivot_rank")))
             .select(
                 F.concat_ws("/", "region", "pivot_id").alias("region"),
                 (F.col("marks") + F.when(passive, 1 << level).otherwise(0)).alias("marks"),
@@ -222,9 +237,10 @@ class VoronoiJoin:
             large = placed.join(regions.where(can_split), "region").withColumn("parent_load", load)
             lot = F.xxhash64("set_id", F.lit(level))
             pivots = large.groupBy("region", F.pmod(lot, _PIVOTS_PER_SPLIT).alias("seat")).agg(
-                F.min_by(F.struct(*_SET), lot).alias("pivot")
+                F.min_by(_as_pivot(), lot).alias("pivot")
             )
-            placed = self._place(self._measure(large.join(as_lookup(pivots), "region")), level)
+            paired = large.join(as_lookup(pivots), "region").withColumn("radius", F.lit(np.inf))
+            placed = self._place(self._measure(paired), level)
 
     def _tiles(self, rows: DataFrame) -> DataFrame:
         """Cut a large region into blocks, and pair each block of active sets with every block.
@@ -259,6 +275,10 @@ class VoronoiJoin:
         return found.filter(linked.any(axis=1))
 
 
+def _as_pivot() -> Column:
+    return F.struct("set_id", "size", "bundles", "oddness").alias("pivot")
+
+
 def _intersections(sets: pa.ListArray) -> np.ndarray:
     """How many shingles each two sets share, as products of slices of their incidence matrix."""
     rows = sets.value_parent_indices().to_numpy()
