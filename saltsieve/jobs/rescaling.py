@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from saltsieve.jobs.exact_dedup import MOVED_USERS, USER_DEDUP, user_dedup_query
 from saltsieve.jobs.filter_dedup import USER_FILTER_DEDUP
-from saltsieve.sources.tables import Table
+from saltsieve.sources.tables import Table, no_rows
 from saltsieve.storage import files
 from saltsieve.streaming.moves import record_move, recorded_moves, settings_history
 from saltsieve.streaming.spans import INTAKE
@@ -26,12 +26,14 @@ def repartition_user_dedup(spark: SparkSession, *, progress: str, state_partitio
     moves = recorded_moves(spark, progress)
     checkpoint = f"{progress}/{user_dedup_query(moves)}"
     begun, done = (_batches_in(spark, f"{checkpoint}/{log}") for log in ("offsets", "commits"))
-    if begun != done or not (done or moves):
+    if begun != done:
         raise ValueError(f"the job of {progress} has a batch to finish; run it once more first")
     if done:
         users = spark.read.format("statestore").load(checkpoint).select("key.user_id")
-    else:
+    elif moves:
         users = Table(moves[-1]["folder"], MOVED_USERS).read(spark)
+    else:
+        users = no_rows(spark, MOVED_USERS)
     first_batch = done + (moves[-1]["first_batch"] if moves else 0)
     record_move(spark, progress, {}, users, partitions=state_partitions, first_batch=first_batch)
 
