@@ -30,6 +30,7 @@ from saltsieve.llm.support.arrays import (
     run_starts,
     scramble,
     stretch_sums,
+    sum_by_key,
 )
 from saltsieve.llm.support.tasks import Batches, map_groups, map_texts
 from saltsieve.llm.support.words import split_words
@@ -48,6 +49,9 @@ _HOT_REPORTS = 8
 _MOST_HOT_SHINGLES = 1 << 20
 _HOT_HOLDERS = np.iinfo(np.int64).max
 
+# So many shingles of a document have the same holders, for whom the signature stands.
+_HELD = ("doc_id", "signature", "holders", "shingles")
+
 
 class ShingleSets(NamedTuple):
     """A corpus as sets of shingles.
@@ -74,17 +78,17 @@ def shingle_sets(
 
     hot = documents.sparkSession.sparkContext.broadcast(_hot_shingles(profiles))
     shards = math.ceil((profiles.select(F.sum("size")).first()[0] or 1) / _SHINGLES_PER_SHARD)
-    postings = map_texts(documents, partial(_post, words=words, hot=hot, shards=shards), blocks.BLOCKS)
-    schema = "signature bigint, holders bigint, doc_ids array<bigint>, shingles bigint"
-    bundles = (
-        map_groups(postings, ["shard"], partial(_bundle, hot=hot), schema)
-        .groupBy("signature", "holders", "doc_ids")
-        .agg(F.sum("shingles").alias("shingles"))
+    post = partial(_post, words=words, hot=hot, shards=shards)
+    by_shingle = map_texts(documents, post, blocks.BLOCKS)
+    answer = partial(_tell_holders, hot=hot, shards=shards)
+    by_document = map_groups(by_shingle, ["shard"], answer, blocks.BLOCKS)
+
+    weight = F.least(F.col("shingles") - F.col("first") + 1, F.lit(WEIGHT_MASK))
+    held = (
+        map_groups(by_document, ["shard"], _add_up, ", ".join(f"{name} bigint" for name in _HELD))
         .withColumn("first", F.explode(F.sequence(F.lit(1), "shingles", F.lit(WEIGHT_MASK))))
+        .withColumn("bundle", F.xxhash64("signature", "first").bitwiseAND(~WEIGHT_MASK) + weight)
     )
-    weight = F.least(F.col("shingles") - F.col("first") + 1, F.lit(WEIGHT_MASK))
-    bundle = F.xxhash64("signature", "first").bitwiseAND(~WEIGHT_MASK) + weight
-    held = bundles.select(F.explode("doc_ids").alias("doc_id"), "holders", bundle.alias("bundle"))
 
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bundle")
     onward = F.sum(weight_of(F.col("bundle"))).over(commonest_first) / F.col("size")
@@ -171,7 +175,8 @@ def _post(slices: Batches, words: int, hot: Broadcast, shards: int) -> Batches:
         yield blocks.deal(np.stack([ids[owners], shingles]), address % np.uint64(shards))
 
 
-def _bundle(shard: pa.Table, hot: Broadcast) -> pa.Table:
+def _tell_holders(shard: pa.Table, hot: Broadcast, shards: int) -> pa.Table:
+    """Tell each document how many of this shard's shingles it shares with which others."""
     postings = blocks.gather(shard["block"], 2)
     ids, shingles = postings.take(np.argsort(postings[1]), axis=1)
     is_hot = find_sorted(hot.value, shingles) >= 0
@@ -183,16 +188,14 @@ def _bundle(shard: pa.Table, hot: Broadcast) -> pa.Table:
     starts = run_starts(shingles)
     holders = np.diff(starts, append=len(ids))
     of_holders = stretch_sums(scramble(ids).view(np.int64), holders)
-    signatures, chosen, counts = np.unique(
-        np.where(is_hot[starts], shingles[starts], of_holders), return_index=True, return_counts=True
-    )
+    signatures = np.where(is_hot[starts], shingles[starts], of_holders)
+    signatures, chosen, counts = np.unique(signatures, return_index=True, return_counts=True)
     starts, holders = starts[chosen], holders[chosen]
-    lists = pa.ListArray.from_arrays(borders(holders).astype(np.int32), ids[ranges(starts, holders)])
-    return pa.table(
-        {
-            "signature": signatures,
-            "holders": np.where(is_hot[starts], _HOT_HOLDERS, holders),
-            "doc_ids": lists,
-            "shingles": counts,
-        }
-    )
+    figures = np.stack([signatures, np.where(is_hot[starts], _HOT_HOLDERS, holders), counts])
+    held = np.vstack([ids[ranges(starts, holders)], figures.repeat(holders, axis=1)])
+    return pa.table(blocks.deal(held, scramble(held[0]) % np.uint64(shards)))
+
+
+def _add_up(shard: pa.Table) -> pa.Table:
+    held = sum_by_key(blocks.gather(shard["block"], len(_HELD)), len(_HELD) - 1)
+    return pa.table(list(held), names=_HELD)
