@@ -45,8 +45,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per sequence of 4,096 tokens, with its ids and the pieces that they stem from."""
-    return pack_documents(docs, TextEncoder.from_file(PACKING_TOKENIZER))
+    """One row per sequence of 4,096 tokens, with its ids, its pieces and their ``doc_ids``."""
+    sequences = pack_documents(docs, TextEncoder.from_file(PACKING_TOKENIZER))
+    return sequences.withColumn("doc_ids", F.col("pieces.doc_id"))
 
 
 STAGES = [
