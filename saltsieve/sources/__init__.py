@@ -1 +1 @@
-"""Where page views come from: stored tables, message topics, replays and generated load."""
+"""Where page views come from: stored tables, message topics and generated load."""
