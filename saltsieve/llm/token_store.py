@@ -6,9 +6,10 @@ corpus. It is written last, and a file that it does not list is not part of the
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -19,12 +20,16 @@ from pyspark.sql import functions as F
 from saltsieve.llm.support import array_files
 from saltsieve.llm.support.arrays import borders
 from saltsieve.llm.support.tasks import Batches, map_batches, map_texts, parts_for
-from saltsieve.llm.support.tokens import TextEncoder, as_binary
+from saltsieve.llm.support.tokens import ID_TYPE, TextEncoder, as_binary
 from saltsieve.llm.wavelet import WaveletMatrix
 from saltsieve.session import core_count, shuffle_tasks
 from saltsieve.storage import files
 
-_TEXT_BYTES_PER_TASK = 48 << 20
+# A task needs some 25 bytes of memory per token of a shard.
+SHARD_TOKENS = 1 << 22
+
+# Text for a few shards.
+_TASK_BYTES_PER_SHARD_TOKEN = 12
 
 _SHARDS = "file string, task int, part int, n_documents bigint, n_tokens bigint"
 
@@ -110,25 +115,28 @@ class TokenStore:
         return map_batches(spread, answer, schema)
 
 
-def write_token_store(documents: DataFrame, encoder: TextEncoder, path: str) -> TokenStore:
+def write_token_store(
+    documents: DataFrame, encoder: TextEncoder, path: str, shard_tokens: int = SHARD_TOKENS
+) -> TokenStore:
     """Tokenize documents and store them in ascending order of ``doc_id``, in a folder of their own.
 
     Only ``doc_id`` and ``text`` are read. A null or empty text is the end id alone. A null id
     comes first, rows of one id go by their text, and a repeated row is stored as often as it comes.
-    A very long document makes its shard larger. No documents give a store without shards. A folder
-    that already holds a store is refused.
+    A shard ends soon after ``shard_tokens``, but never inside a document, however long. No
+    documents give a store without shards. A folder that already holds a store is refused.
     """
     spark = documents.sparkSession
     if files.exists(spark, f"{path}/manifest"):
         raise FileExistsError(f"{path} already holds a token store")
-    tasks = max(parts_for(documents, _TEXT_BYTES_PER_TASK), core_count(spark))
+    tasks = max(parts_for(documents, _TASK_BYTES_PER_SHARD_TOKEN * shard_tokens), core_count(spark))
     in_order = (
         documents.select(F.col("doc_id").cast("bigint"), "text")
         .repartitionByRange(tasks, "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .withColumns({"text": F.make_valid_utf8("text"), "task": F.spark_partition_id()})
     )
-    write = partial(_write_shards, encoder=encoder, folder=files.full_uri(spark, path))
+    folder = files.full_uri(spark, path)
+    write = partial(_write_shards, encoder=encoder, folder=folder, shard_tokens=shard_tokens)
     # One short row per shard of some megabytes, so a single task can add them up.
     earlier = Window.orderBy("task", "part").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))
@@ -136,11 +144,25 @@ def write_token_store(documents: DataFrame, encoder: TextEncoder, path: str) ->
     return TokenStore(spark, path)
 
 
-def _write_shards(slices: Batches, encoder: TextEncoder, folder: str) -> Batches:
+def _in_shards(
+    slices: Batches, encoder: TextEncoder, shard_tokens: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """For each shard its rows without their texts, their ids, and how many ids each row has."""
+    for first in slices:
+        rows, ids, lengths = [], np.zeros(0, ID_TYPE), np.zeros(0, np.int64)
+        for more in chain([first], slices):
+            more_ids, more_lengths = encoder.encode(more["text"])
+            rows.append(more.drop_columns("text"))
+            ids, lengths = np.append(ids, more_ids), np.append(lengths, more_lengths)
+            if len(ids) >= shard_tokens:
+                break
+        yield pa.concat_batches(rows), ids, lengths
+
+
+def _write_shards(slices: Batches, encoder: TextEncoder, folder: str, shard_tokens: int) -> Batches:
     # Every attempt has file names of its own, so a lost task cannot damage those of its successor.
     attempt = uuid.uuid4().hex[:8]
-    for part, rows in enumerate(slices):
-        ids, lengths = encoder.encode(rows["text"])
+    for part, (rows, ids, lengths) in enumerate(_in_shards(slices, encoder, shard_tokens)):
         name = f"shards/{rows['task'][0].as_py():07d}-{part:04d}-{attempt}.wavelet"
         documents = {
             "doc_ids": rows["doc_id"].fill_null(0).to_numpy(),

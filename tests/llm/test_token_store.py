@@ -52,6 +52,16 @@ def test_odd_documents_are_stored_in_order_and_can_be_searched(spark, encoder, t
     assert len(shards) > 1 and sum(shard.stat().st_size for shard in shards) < 1.5 * len(everything)
 
 
+def test_a_task_with_much_text_writes_several_shards(spark, encoder, tmp_path):
+    text = corpus.prose(0, 200_000)
+    table = corpus.documents(spark, [(7, text)] * 9)
+    store = write_token_store(table, encoder, str(tmp_path), shard_tokens=2_500_000)
+    assert 1 < store.manifest().count() < 4
+    ids = corpus.plain_ids(STORE_TOKENIZER, text)
+    read = store.documents().selectExpr("start", "crc32(ids)").collect()
+    assert sorted(read) == [(n * len(ids), corpus.checksum(ids)) for n in range(9)]
+
+
 def test_an_empty_store_reads_as_nothing_and_is_not_overwritten(spark, encoder, tmp_path):
     store = write_token_store(corpus.documents(spark, []), encoder, str(tmp_path))
     assert (store.documents().count(), store.count(2)) == (0, 0)
