@@ -190,6 +190,9 @@ def _declare(command: ArgumentParser, parameter: inspect.Parameter, topic_name:
     if parameter.name == "run":
         for setting in _parameters(Run):
             _declare_plain(command, setting)
+        command.add_argument(
+            "--batch-size", type=int, help="most bytes of a folder, or broker messages, at once"
+        )
     elif parameter.name == "topic":
         _declare_topic(command, "--source", topic_name)
         command.add_argument("--reader-group", help="reader group on the broker")
@@ -198,9 +201,6 @@ def _declare(command: ArgumentParser, parameter: inspect.Parameter, topic_name:
             choices=[topics.EARLIEST, topics.LATEST],
             help="where a new reader begins (default: earliest in a folder, latest on a broker)",
         )
-        command.add_argument(
-            "--batch-size", type=int, help="most bytes of a folder, or broker messages, at once"
-        )
     elif parameter.name == "target":
         _declare_topic(command, "--output", topic_name)
         command.add_argument(
@@ -217,7 +217,6 @@ def _declare(command: ArgumentParser, parameter: inspect.Parameter, topic_name:
         )
     elif parameter.name in _SOURCE_TABLES:
         command.add_argument("--source", required=True, help=f"table of the {parameter.name}")
-        command.add_argument("--batch-size", type=int, help="most bytes per batch of a stream")
     else:
         _declare_plain(command, parameter)
 
@@ -258,9 +257,10 @@ def _argument(name: str, args: Namespace):
     if name == "target":
         return _target_topic(args)
     if name == "topics":
-        return {source: FolderTopic(folder) for source, folder in args.source}
+        size = args.batch_size
+        return {source: FolderTopic(path, bytes_per_batch=size) for source, path in args.source}
     if name in _SOURCE_TABLES:
-        return Table(args.source, _SOURCE_TABLES[name], True, args.batch_size)
+        return Table(args.source, _SOURCE_TABLES[name], True, getattr(args, "batch_size", None))
     given = getattr(args, name)
     if name in _SIDE_TABLES and given:
         return Table(given, _SIDE_TABLES[name], nested=True)

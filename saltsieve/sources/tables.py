@@ -67,7 +67,8 @@ class Table:
 
     def _stream(self, spark: SparkSession, **options) -> DataFrame:
         reader = spark.readStream.schema(self.schema)
-        reader = reader.options(recursiveFileLookup=self.nested, **options)
+        # By default Spark passes over files that are a week older than the newest it has seen.
+        reader = reader.options(recursiveFileLookup=self.nested, maxFileAge="36500d", **options)
         if files.is_file(spark, self.path):
             # A file stream takes a folder or a pattern, but not the name of one file.
             return reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]")

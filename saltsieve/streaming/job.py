@@ -191,6 +191,8 @@ class StreamJob:
 
     def start(self) -> "StreamJob":
         """Start the planned queries and return at once."""
+        if self.run.until and not self._feeders:
+            raise ValueError("only a job that takes a folder in the order of arrival can pause")
         note = {"writer": self._writer, "settings": self._settings}
         files.write_note(self.spark, f"{self._starts}/{self.run_no:08d}.json", note)
         with _session_settings(self.spark, self._stream_settings()):

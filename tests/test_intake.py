@@ -1,5 +1,6 @@
 """Jobs must lose nothing when files lie in no order and batches are bounded."""
 
+import os
 from collections import Counter
 from dataclasses import replace
 from itertools import pairwise
@@ -74,6 +75,20 @@ def test_files_may_have_any_name(spark, tmp_path, run):
     assert batches_of(spark, table, run) == [[view(1, 0, "app", "a")]]
 
 
+def test_an_old_file_that_is_added_later_is_taken(spark, tmp_path, run):
+    feed = Feed(tmp_path / "views", schemas.PAGE_VIEWS).add([view(1, 0, "app", "a")])
+    batches_of(spark, feed.table, run)
+    feed.add([view(2, 1, "app", "a")])
+    os.utime(tmp_path / "views" / "1.parquet", (1e9, 1e9))
+    assert batches_of(spark, feed.table, run) == [[view(2, 1, "app", "a")]]
+
+
+def test_a_job_that_takes_files_as_they_come_refuses_a_pause(spark, tmp_path, run):
+    topic = Feed(tmp_path / "log").topic()
+    with pytest.raises(ValueError, match="can pause"):
+        exact_dedup.start_record_dedup(spark, topic, replace(run, until=MIDNIGHT))
+
+
 def as_message(number, seconds, platform, user):
     return message(number, seconds, payload(platform, user))
 
