@@ -1,4 +1,4 @@
-"""A read-only table from 64-bit hashes to small integers, as sorted arrays in sharded files.
+"""A read-only table from 64-bit hashes to small integers, as files of sorted arrays.
 
 Workers memory-map the files, so all tasks of a machine share one copy and touch only the pages
 they need. The leading bits of a key pick a bucket of a directory and are not stored. Rows of values
@@ -6,6 +6,7 @@ repeat a lot, so each key holds only a code into a book of the distinct rows (af
 "Faster and Smaller N-Gram Language Models", 2011).
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,40 +21,65 @@ _KEYS_PER_BUCKET = 8
 class HashArrays:
     """The table in the folder ``uri``, with ``columns`` values per key.
 
+    A *shard* is as much as a task can count at once, and a file holds several.
     ``key_bits`` are stored beyond those of the bucket. With 32, a key that is absent is mistaken
     for another about once in 500 million lookups; with 64, never.
     """
 
     uri: str
-    shards: int
+    files: int
+    shards_per_file: int
     columns: int
     key_bits: int = 32
     _mapped: dict = field(default_factory=dict, repr=False, compare=False)
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
-        """The shard in which each hash belongs."""
-        return hashes.view(np.uint64) % np.uint64(self.shards)
-
-    def write_shard(self, shard: int, hashes: np.ndarray, values: np.ndarray) -> None:
-        """Store the distinct ascending ``hashes`` of one shard, with a matrix of their values."""
-        bucket_bits = max((len(hashes) // _KEYS_PER_BUCKET).bit_length() - 1, 1)
-        buckets, keys = self._split(hashes, bucket_bits)
-        _, examples, codes = np.unique(row_hashes(values), return_index=True, return_inverse=True)
+        """The shard of each hash. The shards of a file are numbered in a row, by rising hashes."""
+        hashes = hashes.view(np.uint64)
+        within_file = (hashes >> 32) * self.shards_per_file >> 32
+        return hashes % self.files * self.shards_per_file + within_file
+
+    def write_file(self, number: int, shards: Iterable[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Store a file's shards, each as distinct ascending hashes and a matrix of their values.
+
+        They are taken one by one and kept only in their compact form.
+        """
+        sizes, keys, codes, books = None, [], [], []
+        for hashes, values in shards:
+            if sizes is None:
+                expected = len(hashes) * self.shards_per_file
+                bucket_bits = max((expected // _KEYS_PER_BUCKET).bit_length() - 1, 1)
+                sizes = np.zeros(1 << bucket_bits, np.int64)
+            buckets, own_keys = self._split(hashes, bucket_bits)
+            book, own_codes = _coded(values)
+            sizes += np.bincount(buckets, minlength=len(sizes))
+            keys.append(own_keys)
+            codes.append(own_codes)
+            books.append(book)
+
+        book, common_codes = _coded(np.hstack(books))
+        starts = borders([own.shape[1] for own in books])
         arrays = {
-            "directory": narrowed(borders(np.bincount(buckets, minlength=1 << bucket_bits))),
-            "keys": keys,
-            "codes": narrowed(codes),
-            "book": narrowed(values[:, examples]),
+            "directory": narrowed(borders(sizes)),
+            "keys": np.concatenate(keys),
+            "codes": np.concatenate([common_codes[at:][own] for at, own in zip(starts, codes)]),
+            "book": narrowed(book),
         }
-        array_files.write(self._file(shard), arrays)
+        array_files.write(self._file(number), arrays)
+
+    def value_counts(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """The matrix of the distinct rows of values in a file, and how many keys have each."""
+        arrays = array_files.read(self._file(number))
+        book = arrays["book"].reshape(self.columns, -1).astype(np.int64)
+        return book, np.unique(arrays["codes"], return_counts=True)[1]
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The matrix of the values of some hashes; zeros for a hash that is absent."""
         values = np.zeros((self.columns, len(hashes)), np.int64)
-        for shard, asked in positions_by_label(self.shard_of(hashes)):
-            if shard not in self._mapped:
-                self._mapped[shard] = array_files.read(self._file(shard))
-            arrays = self._mapped[shard]
+        for number, asked in positions_by_label(hashes % self.files):
+            if number not in self._mapped:
+                self._mapped[number] = array_files.read(self._file(number))
+            arrays = self._mapped[number]
             found, places = self._search(arrays["directory"], arrays["keys"], hashes[asked])
             book = arrays["book"].reshape(self.columns, -1)
             values[:, asked[found]] = book.take(arrays["codes"][places], axis=1)
@@ -77,5 +103,11 @@ class HashArrays:
         keys = (hashes << bucket_bits) >> (64 - self.key_bits)
         return (hashes >> (64 - bucket_bits)).view(np.int64), keys.astype(f"uint{self.key_bits}")
 
-    def _file(self, shard: int) -> str:
-        return f"{self.uri}/{shard}.arrow"
+    def _file(self, number: int) -> str:
+        return f"{self.uri}/{number}.arrow"
+
+
+def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of a matrix, and the number of each row among them."""
+    _, examples, codes = np.unique(row_hashes(values), return_index=True, return_inverse=True)
+    return values[:, examples], narrowed(codes)

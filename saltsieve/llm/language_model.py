@@ -53,7 +53,8 @@ class LanguageModel:
 
     uri: str
     order: int
-    shards: int
+    files: int
+    shards_per_file: int
     train_tokens: int = 0
     spectra: Sequence[Sequence[int]] = ()
 
@@ -69,12 +70,12 @@ class LanguageModel:
 
     def vocabulary(self) -> HashArrays:
         """Each token's id and plain count."""
-        return HashArrays(f"{self.uri}/vocabulary", self.shards, columns=2, key_bits=64)
+        return self._table("vocabulary", columns=2, key_bits=64)
 
     def grams(self, length: int) -> HashArrays:
         """The n-grams of one length, by the hash of their ids."""
         columns = 1 + CONTEXT_COLUMNS * (length < self.order)
-        return HashArrays(f"{self.uri}/{length}-grams", self.shards, columns)
+        return self._table(f"{length}-grams", columns=columns)
 
     def discounts(self, length: int) -> np.ndarray:
         """What is taken from an adjusted count of 0, 1, 2, and 3 or more."""
@@ -112,6 +113,9 @@ class LanguageModel:
         perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
         return map_texts(texts, score_slices, _SCORES).withColumn("perplexity", perplexity)
 
+    def _table(self, name: str, **layout: int) -> HashArrays:
+        return HashArrays(f"{self.uri}/{name}", self.files, self.shards_per_file, **layout)
+
 
 def split_tokens(texts: pa.Array) -> Words:
     """The words of each text, and then its end."""

@@ -9,15 +9,17 @@ Every figure is a sum, is added up before it is shuffled, and goes to the shard
 A frequent word or phrase therefore costs one row per slice of input, and crowds no task.
 """
 
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saltsieve.llm.hash_arrays import HashArrays
 from saltsieve.llm.language_model import (
     CONTEXT_COLUMNS,
     COUNT_CLASSES,
@@ -26,19 +28,21 @@ from saltsieve.llm.language_model import (
     gram_columns,
     split_tokens,
 )
-from saltsieve.llm.support import blocks
 from saltsieve.llm.support.arrays import row_hashes, sum_by_key
-from saltsieve.llm.support.tasks import Batches, map_groups, map_texts, parts_for
+from saltsieve.llm.support.blocks import BLOCKS, BlockShuffle
+from saltsieve.llm.support.tasks import Batches, map_batches, map_groups, map_texts, parts_for
+from saltsieve.session import core_count
 from saltsieve.storage import files
 
 ORDER = 3
 SHARD_TEXT_BYTES = 6 << 20
 
-# The total of the counts, and how many are 1, 2, 3, 4, and more.
-_SPECTRUM_SIZE = 6
+# Few large files are quick to search, but each is counted by a single task.
+_MOST_SHARDS_PER_FILE = 16
+_LEAST_FILES_PER_CORE = 8
 
-# Beside the blocks, each shard passes on one row with the spectra of the orders done so far.
-_HANDED_ON = f"{blocks.BLOCKS}, spectra array<bigint>"
+# Adjusted counts from this on are one class in the spectrum.
+_MANY = 5
 
 
 def train_language_model(
@@ -49,51 +53,75 @@ def train_language_model(
     Only ``text`` is read. A null or empty one is the end token alone, and a repeated row counts as
     often as it comes. No documents give a model that knows no word.
     """
-    spark = documents.sparkSession
+    spark, texts = documents.sparkSession, documents.select("text")
     if order < 1:
         raise ValueError(f"the order of a model is at least 1, got {order}")
     if files.exists(spark, f"{path}/model.json"):
         raise FileExistsError(f"{path} already holds a language model")
-    texts = documents.select("text")
-    model = LanguageModel(files.full_uri(spark, path), order, parts_for(texts, shard_text_bytes))
-    # A shard that gets no rows must still be written.
-    every_shard = spark.range(model.shards).select(F.col("id").cast("int").alias("shard"))
-
-    def by_shard(rows: DataFrame, store: partial, schema: str) -> DataFrame:
-        complete = rows.unionByName(every_shard, allowMissingColumns=True)
-        return map_groups(complete, ["shard"], store, schema)
-
-    words = map_texts(texts, partial(_count_words, model=model), blocks.BLOCKS)
-    stored = by_shard(words, partial(_store_words, model=model), "tokens bigint")
-    train_tokens = stored.select(F.sum("tokens")).first()[0]
-
-    grams = map_texts(texts, partial(_count_grams, model=model), blocks.BLOCKS)
-    grams = grams.withColumn("spectra", F.lit(None).cast("array<bigint>"))
+    shards = parts_for(texts, shard_text_bytes)
+    wanted_files = _LEAST_FILES_PER_CORE * core_count(spark)
+    per_file = min(math.ceil(shards / wanted_files), _MOST_SHARDS_PER_FILE)
+    file_count = math.ceil(shards / per_file)
+    model = LanguageModel(files.full_uri(spark, path), order, file_count, per_file)
+    every_file = spark.range(model.files).toDF("file")
+
+    def by_file(dealt: DataFrame, shuffle: BlockShuffle, store: Callable) -> DataFrame:
+        blocks = shuffle.delivered(dealt).withColumn("file", F.floor(F.col("shard") / per_file))
+        # A file that gets no rows must still be written.
+        complete = blocks.unionByName(every_file, allowMissingColumns=True)
+        return map_groups(complete, ["file"], partial(store, model=model), BLOCKS)
+
+    words = map_texts(texts, partial(_count_words, model=model), BLOCKS)
+    by_file(words, _word_shuffle(model), _store_words).count()
+
+    grams = map_texts(texts, partial(_count_grams, model=model), BLOCKS)
     for length in range(order, 0, -1):
-        grams = by_shard(grams, partial(_store_grams, model=model, length=length), _HANDED_ON)
-    cells = (F.sum(F.col("spectra")[cell]) for cell in range(order * _SPECTRUM_SIZE))
-    spectra = np.reshape(grams.select(*cells).first(), (order, _SPECTRUM_SIZE)).tolist()
+        grams = by_file(grams, _gram_shuffle(model, length), partial(_store_grams, length=length))
+    grams.count()
 
-    model = replace(model, train_tokens=train_tokens, spectra=spectra)
+    spectra = _spectra(every_file, model)
+    model = replace(model, train_tokens=spectra[-1][0], spectra=spectra)
     model.save_summary(spark)
     return model
 
 
+def _word_shuffle(model: LanguageModel) -> BlockShuffle:
+    """For rows of a word's hash and its count."""
+    return BlockShuffle(model.files * model.shards_per_file, columns=2)
+
+
+def _gram_shuffle(model: LanguageModel, length: int) -> BlockShuffle:
+    """For rows of an n-gram's ids and its values."""
+    return BlockShuffle(model.files * model.shards_per_file, length + model.grams(length).columns)
+
+
+def _shards(file: pa.Table, model: LanguageModel) -> Iterator[tuple[int, pa.ChunkedArray]]:
+    """The number and the blocks of each shard of a file."""
+    first = file["file"][0].as_py() * model.shards_per_file
+    for shard in range(first, first + model.shards_per_file):
+        yield shard, file["block"].filter(pc.equal(file["shard"], shard))
+
+
 def _count_words(slices: Batches, model: LanguageModel) -> Batches:
     for rows in slices:
         hashes, codes, _ = split_tokens(rows["text"])
         counted = np.stack([hashes.view(np.int64), np.bincount(codes)])[:, np.argsort(hashes)]
-        yield blocks.deal(counted, model.vocabulary().shard_of(counted[0]))
+        yield _word_shuffle(model).deal(counted, model.vocabulary().shard_of(counted[0]))
+
 
+def _store_words(file: pa.Table, model: LanguageModel) -> pa.Table:
+    shuffle = _word_shuffle(model)
 
-def _store_words(shard: pa.Table, model: LanguageModel) -> pa.Table:
-    number = shard["shard"][0].as_py()
-    counted = sum_by_key(blocks.gather(shard["block"].drop_null(), 2), 1)
-    hashes, counts = counted[:, np.argsort(counted[0].view(np.uint64))]
-    ranks = np.argsort(np.argsort(-counts, kind="stable"))
-    ids = FIRST_WORD_ID + ranks * model.shards + number
-    model.vocabulary().write_shard(number, hashes.view(np.uint64), np.stack([ids, counts]))
-    return pa.table({"tokens": [int(counts.sum())]})
+    def numbered() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for shard, blocks in _shards(file, model):
+            counted = sum_by_key(shuffle.gather(blocks), 1)
+            hashes, counts = counted[:, np.argsort(counted[0].view(np.uint64))]
+            ranks = np.argsort(np.argsort(-counts, kind="stable"))
+            ids = FIRST_WORD_ID + ranks * shuffle.shards + shard
+            yield hashes.view(np.uint64), np.stack([ids, counts])
+
+    model.vocabulary().write_file(file["file"][0].as_py(), numbered())
+    return file.drop_columns("file").slice(0, 0)
 
 
 def _count_grams(slices: Batches, model: LanguageModel) -> Batches:
@@ -102,29 +130,25 @@ def _count_grams(slices: Batches, model: LanguageModel) -> Batches:
         hashes, codes, lengths = split_tokens(rows["text"])
         ids = vocabulary.look_up(hashes)[0][codes]
         once_each = np.stack([*gram_columns(ids, lengths, model.order), np.ones_like(ids)])
-        yield _summed_blocks(once_each, model.order, model.grams(model.order))
+        yield _summed_blocks(once_each, model, model.order)
 
 
-def _store_grams(shard: pa.Table, model: LanguageModel, length: int) -> pa.Table:
-    number, table = shard["shard"][:1], model.grams(length)
-    rows = sum_by_key(blocks.gather(shard["block"].drop_null(), length + table.columns), length)
-    table.write_shard(number[0].as_py(), row_hashes(rows[:length]), rows[length:])
-    # The opening of a text is a context, but never counted itself.
-    counted = rows[: length + 1].compress(rows[length] > 0, axis=1)
-    ids, counts = counted[:length], counted[length]
+def _store_grams(file: pa.Table, model: LanguageModel, length: int) -> pa.Table:
+    """Write one file of n-grams, and return what they imply for the next lower order."""
+    implied = []
 
-    received = shard["spectra"].combine_chunks().flatten().to_numpy()
-    spectra = received.reshape(-1, model.order, _SPECTRUM_SIZE).sum(axis=0)
-    spectra[length - 1] = np.bincount(counts.clip(max=_SPECTRUM_SIZE - 1), minlength=_SPECTRUM_SIZE)
-    spectra[length - 1, 0] = counts.sum()
-    note = {"shard": number, "block": pa.nulls(1, pa.binary()), "spectra": [spectra.ravel()]}
+    def counted() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for _, blocks in _shards(file, model):
+            rows = sum_by_key(_gram_shuffle(model, length).gather(blocks), length)
+            yield row_hashes(rows[:length]), rows[length:]
+            if length > 1:
+                # The opening of a text is a context, but never counted itself.
+                rows = rows[: length + 1].compress(rows[length] > 0, axis=1)
+                for lower in (_as_suffixes, _as_contexts):
+                    implied.append(_summed_blocks(lower(rows[:-1], rows[-1]), model, length - 1))
 
-    handed_on = [pa.table(note)]
-    if length > 1:
-        lower = model.grams(length - 1)
-        for implied in (_as_suffixes, _as_contexts):
-            handed_on.append(pa.table(_summed_blocks(implied(ids, counts), length - 1, lower)))
-    return pa.concat_tables(handed_on, promote_options="default")
+    model.grams(length).write_file(file["file"][0].as_py(), counted())
+    return pa.Table.from_batches(implied, file.drop_columns("file").schema)
 
 
 def _as_suffixes(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -137,7 +161,27 @@ def _as_contexts(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.vstack([ids[:-1], np.zeros_like(counts), counts, classes])
 
 
-def _summed_blocks(rows: np.ndarray, length: int, receiver: HashArrays) -> pa.RecordBatch:
+def _summed_blocks(rows: np.ndarray, model: LanguageModel, length: int) -> pa.RecordBatch:
     rows = sum_by_key(rows, length)
     rows = rows.take(np.argsort(rows[0]), axis=1)
-    return blocks.deal(rows, receiver.shard_of(row_hashes(rows[:length])))
+    shard_of_row = model.grams(length).shard_of(row_hashes(rows[:length]))
+    return _gram_shuffle(model, length).deal(rows, shard_of_row)
+
+
+def _spectra(every_file: DataFrame, model: LanguageModel) -> list[list[int]]:
+    """By order, the total of the adjusted counts, and how many are 1, 2, 3, 4, and more."""
+
+    def spectrum(length: int, file: int) -> list[int]:
+        (counts, *_), grams = model.grams(length).value_counts(file)
+        classes = counts.clip(max=_MANY)
+        return [counts @ grams, *(grams[classes == n].sum() for n in range(1, _MANY + 1))]
+
+    def of_files(listed: Batches) -> Batches:
+        for batch in listed:
+            for file in batch["file"].to_pylist():
+                cells = np.ravel([spectrum(n + 1, file) for n in range(model.order)])
+                yield pa.record_batch({"cell": np.arange(len(cells)), "value": cells})
+
+    cells = map_batches(every_file, of_files, "cell bigint, value bigint")
+    sums = sorted(cells.groupBy("cell").sum("value").collect())
+    return np.reshape([value for _, value in sums], (model.order, -1)).tolist()

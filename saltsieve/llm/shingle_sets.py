@@ -21,7 +21,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saltsieve.llm.support import blocks
 from saltsieve.llm.support.arrays import (
     borders,
     find_sorted,
@@ -32,6 +31,7 @@ from saltsieve.llm.support.arrays import (
     stretch_sums,
     sum_by_key,
 )
+from saltsieve.llm.support.blocks import BLOCKS, BlockShuffle
 from saltsieve.llm.support.tasks import Batches, map_groups, map_texts
 from saltsieve.llm.support.words import split_words
 from saltsieve.storage.scratch import as_lookup, materialize
@@ -43,7 +43,7 @@ _SHINGLES_PER_SHARD = 1 << 20
 
 # Every document reports one in so many of its shingles, and one reported often enough is *hot*.
 # The holders of a hot shingle are never brought together: it stays a bundle of its own. Which
-# shingles count as hot affects only the balance of the tasks, and at most 8 MB of them are sent out.
+# shingles count as hot affects only the balance of the tasks. At most 8 MB of them are broadcast.
 REPORTED_ONE_IN = 512
 _HOT_REPORTS = 8
 _MOST_HOT_SHINGLES = 1 << 20
@@ -78,14 +78,16 @@ def shingle_sets(
 
     hot = documents.sparkSession.sparkContext.broadcast(_hot_shingles(profiles))
     shards = math.ceil((profiles.select(F.sum("size")).first()[0] or 1) / _SHINGLES_PER_SHARD)
-    post = partial(_post, words=words, hot=hot, shards=shards)
-    by_shingle = map_texts(documents, post, blocks.BLOCKS)
-    answer = partial(_tell_holders, hot=hot, shards=shards)
-    by_document = map_groups(by_shingle, ["shard"], answer, blocks.BLOCKS)
+    postings, answers = BlockShuffle(shards, columns=2), BlockShuffle(shards, len(_HELD))
+    post = partial(_post, words=words, hot=hot, postings=postings)
+    by_shingle = postings.delivered(map_texts(documents, post, BLOCKS))
+    answer = partial(_tell_holders, hot=hot, postings=postings, answers=answers)
+    by_document = answers.delivered(map_groups(by_shingle, ["shard"], answer, BLOCKS))
 
+    add_up, schema = partial(_add_up, answers=answers), ", ".join(f"{n} bigint" for n in _HELD)
     weight = F.least(F.col("shingles") - F.col("first") + 1, F.lit(WEIGHT_MASK))
     held = (
-        map_groups(by_document, ["shard"], _add_up, ", ".join(f"{name} bigint" for name in _HELD))
+        map_groups(by_document, ["shard"], add_up, schema)
         .withColumn("first", F.explode(F.sequence(F.lit(1), "shingles", F.lit(WEIGHT_MASK))))
         .withColumn("bundle", F.xxhash64("signature", "first").bitwiseAND(~WEIGHT_MASK) + weight)
     )
@@ -165,20 +167,22 @@ def _profile(slices: Batches, words: int, one_in: int) -> Batches:
         )
 
 
-def _post(slices: Batches, words: int, hot: Broadcast, shards: int) -> Batches:
+def _post(slices: Batches, words: int, hot: Broadcast, postings: BlockShuffle) -> Batches:
     for rows in slices:
         rows = rows.sort_by("doc_id")
         owners, shingles = _distinct_shingles(rows, words)
         ids = rows["doc_id"].to_numpy()
         is_hot = find_sorted(hot.value, shingles) >= 0
         address = np.where(is_hot, scramble(ids)[owners], shingles.view(np.uint64))
-        yield blocks.deal(np.stack([ids[owners], shingles]), address % np.uint64(shards))
+        yield postings.deal([ids[owners], shingles], address % postings.shards)
 
 
-def _tell_holders(shard: pa.Table, hot: Broadcast, shards: int) -> pa.Table:
+def _tell_holders(
+    shard: pa.Table, hot: Broadcast, postings: BlockShuffle, answers: BlockShuffle
+) -> pa.Table:
     """Tell each document how many of this shard's shingles it shares with which others."""
-    postings = blocks.gather(shard["block"], 2)
-    ids, shingles = postings.take(np.argsort(postings[1]), axis=1)
+    posted = postings.gather(shard["block"])
+    ids, shingles = posted.take(np.argsort(posted[1]), axis=1)
     is_hot = find_sorted(hot.value, shingles) >= 0
     runs = np.diff(run_starts(shingles), append=len(ids))
     shared = np.flatnonzero(np.repeat(runs > 1, runs) | is_hot)
@@ -193,9 +197,9 @@ def _tell_holders(shard: pa.Table, hot: Broadcast, shards: int) -> pa.Table:
     starts, holders = starts[chosen], holders[chosen]
     figures = np.stack([signatures, np.where(is_hot[starts], _HOT_HOLDERS, holders), counts])
     held = np.vstack([ids[ranges(starts, holders)], figures.repeat(holders, axis=1)])
-    return pa.table(blocks.deal(held, scramble(held[0]) % np.uint64(shards)))
+    return pa.table(answers.deal(held, scramble(held[0]) % answers.shards))
 
 
-def _add_up(shard: pa.Table) -> pa.Table:
-    held = sum_by_key(blocks.gather(shard["block"], len(_HELD)), len(_HELD) - 1)
+def _add_up(shard: pa.Table, answers: BlockShuffle) -> pa.Table:
+    held = sum_by_key(answers.gather(shard["block"]), len(_HELD) - 1)
     return pa.table(list(held), names=_HELD)

@@ -1,39 +1,90 @@
 """Shuffling very many small integer rows as compressed blocks.
 
 A corpus has as many n-grams as words. As Spark rows they would take several times the room of
-the text; in blocks, one per slice of input and receiving shard, they take a few bytes each.
+the text; in blocks, one per slice of input and receiver, they take a few bytes each.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from saltsieve.llm.support.arrays import borders, narrowed, run_starts
+from saltsieve.llm.support.tasks import map_groups
 
 BLOCKS = "shard int, block binary"
 
 
-def deal(matrix: np.ndarray, shard_of_row: np.ndarray) -> pa.RecordBatch:
-    """Pack the rows of a 64-bit matrix into one block per shard.
+@dataclass(frozen=True)
+class BlockShuffle:
+    """Brings the rows of 64-bit matrices with so many ``columns`` to their ``shards``.
+
+    Cut among millions of shards, a slice would leave one row per block. It is therefore never cut
+    into more than ``fan_out`` blocks. Each goes to a whole range of shards, is pooled with the like
+    from other slices, and is cut again. A thousandfold corpus thus costs one more shuffle.
+    """
+
+    shards: int
+    columns: int
+    fan_out: int = 1_024
+
+    def deal(self, matrix: Sequence[np.ndarray], shard_of_row: np.ndarray) -> pa.RecordBatch:
+        """In a task: the rows of a matrix as ``BLOCKS``. Columns that it lacks are zero."""
+        return _deal(matrix, shard_of_row.astype(np.int64, copy=False), self._range_widths[0])
+
+    def delivered(self, dealt: DataFrame) -> DataFrame:
+        """The same rows in blocks that each belong to a single ``shard``."""
+        blocks = dealt.withColumn("pool", F.spark_partition_id())
+        for width, narrower in pairwise(self._range_widths):
+            pooled = blocks.withColumn("pool", F.col("pool") % width)
+            cut = partial(self._cut_again, width=width, narrower=narrower)
+            blocks = map_groups(pooled, ["shard", "pool"], cut, f"{BLOCKS}, pool int")
+        return blocks.drop("pool")
+
+    def gather(self, blocks: Iterable[pa.BinaryScalar]) -> np.ndarray:
+        """In a task: the matrix of all rows that some delivered blocks hold."""
+        return _gather(blocks, self.columns)[1:]
+
+    @property
+    def _range_widths(self) -> list[int]:
+        """For each shuffle, how many shards one block is meant for."""
+        widths = [1]
+        while widths[0] * self.fan_out < self.shards:
+            widths.insert(0, widths[0] * self.fan_out)
+        return widths
+
+    def _cut_again(self, pool: pa.Table, width: int, narrower: int) -> pa.Table:
+        rows = _gather(pool["block"], self.columns)
+        within_range, *matrix = rows.take(np.argsort(rows[1], kind="stable"), axis=1)
+        cut = pa.table(_deal(matrix, pool["shard"][0].as_py() * width + within_range, narrower))
+        return cut.append_column("pool", pa.repeat(pool["pool"][0], len(cut)))
+
+
+def _deal(matrix: Sequence[np.ndarray], shard_of_row: np.ndarray, width: int) -> pa.RecordBatch:
+    """One block per range of shards, with each row's place in that range ahead of its columns.
 
     A block holds *planes*: one byte of one column, for all its rows. Planes of zeros are left out,
-    and a header lists the others. The first column is stored as differences, so it costs least if
-    the rows are sorted by it.
+    and a header lists the others. The matrix's first column is stored as differences, so it costs
+    least if the rows are sorted by it.
     """
-    order = np.argsort(narrowed(shard_of_row), kind="stable")
-    starts = run_starts(shard_of_row[order])
+    ranges = shard_of_row // width
+    order = np.argsort(narrowed(ranges), kind="stable")
+    starts = run_starts(ranges[order])
     numbers, planes = [], []
-    for column, values in enumerate(matrix):
+    for column, values in enumerate([shard_of_row - ranges * width, *matrix]):
         cells = values[order]
-        if column == 0:
+        if column == 1:
             cells[1:] = np.diff(cells)
             cells[starts] = values[order[starts]]
-        width = max(-(-int(cells.view(np.uint64).max(initial=0)).bit_length() // 8), column == 0)
-        numbers.extend(range(8 * column, 8 * column + width))
-        planes.extend(cells.view(np.uint8)[byte::8] for byte in range(width))
+        used = max(-(-int(cells.view(np.uint64).max(initial=0)).bit_length() // 8), column == 1)
+        numbers.extend(range(8 * column, 8 * column + used))
+        planes.extend(cells.view(np.uint8)[byte::8] for byte in range(used))
 
     header, planes = bytes([len(numbers), *numbers]), np.stack(planes)
     compressor = zstandard.ZstdCompressor(level=1)
@@ -41,12 +92,11 @@ def deal(matrix: np.ndarray, shard_of_row: np.ndarray) -> pa.RecordBatch:
         header + compressor.compress(planes[:, start:stop].copy())
         for start, stop in pairwise([*starts, len(order)])
     ]
-    shards = shard_of_row[order[starts]].astype(np.int32)
-    return pa.record_batch({"shard": shards, "block": pa.array(blocks, pa.binary())})
+    receivers = ranges[order[starts]].astype(np.int32)
+    return pa.record_batch({"shard": receivers, "block": pa.array(blocks, pa.binary())})
 
 
-def gather(blocks: Iterable[pa.BinaryScalar], columns: int) -> np.ndarray:
-    """The matrix of all rows that some blocks hold. Columns that a block lacks are zero."""
+def _gather(blocks: Iterable[pa.BinaryScalar], columns: int) -> np.ndarray:
     decompressor, parts = zstandard.ZstdDecompressor(), []
     for block in blocks:
         content = block.as_py()
@@ -55,10 +105,10 @@ def gather(blocks: Iterable[pa.BinaryScalar], columns: int) -> np.ndarray:
         parts.append((numbers, planes.reshape(len(numbers), -1)))
 
     edges = borders([planes.shape[1] for _, planes in parts])
-    matrix = np.zeros((columns, edges[-1]), np.int64)
-    cells = matrix.view(np.uint8).reshape(columns, -1, 8)
+    matrix = np.zeros((1 + columns, edges[-1]), np.int64)
+    cells = matrix.view(np.uint8).reshape(len(matrix), -1, 8)
     for (numbers, planes), (start, stop) in zip(parts, pairwise(edges.tolist())):
         for number, plane in zip(numbers, planes):
             cells[number // 8, start:stop, number % 8] = plane
-        np.cumsum(matrix[0, start:stop], out=matrix[0, start:stop])
+        np.cumsum(matrix[1, start:stop], out=matrix[1, start:stop])
     return matrix

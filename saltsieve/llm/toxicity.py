@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from saltsieve.llm.support import blocks
 from saltsieve.llm.support.arrays import borders, find_sorted, run_starts, sum_by_key
+from saltsieve.llm.support.blocks import BLOCKS, BlockShuffle
 from saltsieve.llm.support.tasks import Batches, map_groups, map_texts, parts_for, text_function
 from saltsieve.session import tasks_for
 from saltsieve.storage.scratch import materialize
@@ -145,7 +145,8 @@ def _log_count_ratios(
     examples: DataFrame, lengths: Sequence[int], toxic: int, clean: int
 ) -> DataFrame:
     """Each ``gram`` that tells the two kinds apart, with its ``ratio`` and the ``evidence``."""
-    shards, everyone = parts_for(examples, _TEXT_BYTES_PER_SHARD), toxic + clean
+    shuffle = BlockShuffle(parts_for(examples, _TEXT_BYTES_PER_SHARD), columns=3)
+    everyone = toxic + clean
 
     def count_holders(slices: Batches) -> Batches:
         for rows in slices:
@@ -159,10 +160,10 @@ def _log_count_ratios(
                 starts = run_starts(gram)
                 in_toxic = np.add.reduceat(rows["label"].to_numpy()[owner], starts)
                 counts = np.stack([gram[starts], in_toxic, np.diff(starts, append=len(gram))])
-                yield blocks.deal(counts, counts[0] * shards >> 32)
+                yield shuffle.deal(counts, counts[0] * shuffle.shards >> 32)
 
     def weigh(shard: pa.Table) -> pa.Table:
-        gram, in_toxic, in_any = sum_by_key(blocks.gather(shard["block"], 3), 1)
+        gram, in_toxic, in_any = sum_by_key(shuffle.gather(shard["block"]), 1)
         in_clean = in_any - in_toxic
         contrast = (in_toxic * clean - in_clean * toxic).astype(float)
         spread = float(toxic * clean) * in_any * np.maximum(everyone - in_any, 1)
@@ -172,7 +173,7 @@ def _log_count_ratios(
         table = pa.table({"gram": gram, "ratio": ratio, "evidence": evidence})
         return table.filter((evidence >= _LEAST_EVIDENCE) & (in_any >= _LEAST_HOLDERS))
 
-    counted = map_texts(examples, count_holders, blocks.BLOCKS)
+    counted = shuffle.delivered(map_texts(examples, count_holders, BLOCKS))
     return map_groups(counted, ["shard"], weigh, "gram bigint, ratio double, evidence double")
 
 

@@ -163,7 +163,7 @@ class VoronoiJoin:
         )
 
     def _measure(self, rows: DataFrame) -> DataFrame:
-        """Replace the ``pivot`` of each row by its id and rank, its ``distance``, and if they link."""
+        """Replace each row's ``pivot`` by its id and rank, its ``distance``, and if they link."""
         in_both = total(F.transform(F.array_intersect("bundles", "pivot.bundles"), weight_of))
         is_itself = F.col("set_id") == F.col("pivot.set_id")
         common = F.col("common")
@@ -186,7 +186,7 @@ class VoronoiJoin:
     def _place(self, measured: DataFrame, level: int) -> DataFrame:
         """Put each set in the region of its nearest pivot, and in those whose window it lies in.
 
-        Guests go only towards less odd pivots, so the core of a group is never copied to its fringe.
+        Guests go only towards less odd pivots, so a group's core is never copied to its fringe.
         """
         distance = F.col("distance")
         offer = F.when(distance <= F.col("radius"), F.struct("distance", "pivot_rank", "radius"))
@@ -249,7 +249,8 @@ class VoronoiJoin:
         """
         is_large, half = F.col("load") > self.leaf_sets, self.leaf_sets / 2
         active = F.when(is_large, F.ceil(F.col("active_load") / half)).otherwise(1)
-        passive = F.when(is_large, F.ceil((F.col("load") - F.col("active_load")) / half)).otherwise(0)
+        passive_load = F.col("load") - F.col("active_load")
+        passive = F.when(is_large, F.ceil(passive_load / half)).otherwise(0)
         sits_apart, lot = is_large & F.col("passive"), F.xxhash64("set_id")
         block = F.when(sits_apart, active + F.pmod(lot, passive)).otherwise(F.pmod(lot, active))
         partners = F.when(sits_apart, active).otherwise(active + passive)

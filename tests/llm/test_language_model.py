@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from saltsieve.llm import queries
+from saltsieve.llm import ngram_counts, queries
 from saltsieve.llm.hash_arrays import HashArrays
 from saltsieve.llm.language_model import LanguageModel
 from saltsieve.llm.ngram_counts import train_language_model
@@ -73,14 +73,15 @@ class TextbookModel:
 
 
 @pytest.mark.parametrize("order", [1, 2, 4])
-def test_scores_equal_the_textbook_over_many_shards(spark, tmp_path, order):
+def test_scores_equal_the_textbook_over_many_shards(spark, tmp_path, monkeypatch, order):
+    monkeypatch.setattr(ngram_counts, "core_count", lambda spark: 1)
     known = [corpus.prose(n, 300, vocabulary=60) for n in range(30)]
     known += [*corpus.ODD_TEXTS, "again " * 50_000, known[0]]
     asked = [*known, corpus.prose(99, 500, vocabulary=90)]
     model = train_language_model(
-        corpus.documents(spark, known), str(tmp_path), order=order, shard_text_bytes=50_000
+        corpus.documents(spark, known), str(tmp_path), order=order, shard_text_bytes=20_000
     )
-    assert model.shards > 5
+    assert model.files > 5 and model.shards_per_file > 2
     assert LanguageModel.load(spark, str(tmp_path)) == model
     rows = model.score(corpus.documents(spark, asked)).collect()
     TextbookModel(known, order).check(rows, dict(enumerate(asked)))
@@ -118,9 +119,9 @@ def test_hash_arrays_find_what_they_hold_and_nothing_else(tmp_path, count):
     random = np.random.default_rng(count)
     hashes, strangers = np.sort(random.integers(0, 2**64, (2, count), np.uint64))
     values = random.integers(1, [[4], [2**40]], (2, count))
-    table = HashArrays(tmp_path.as_uri(), shards=3, columns=2)
-    for shard in range(3):
-        own = table.shard_of(hashes) == shard
-        table.write_shard(shard, hashes[own], values[:, own])
+    table = HashArrays(tmp_path.as_uri(), files=3, shards_per_file=2, columns=2)
+    for file in range(3):
+        shards = (table.shard_of(hashes) == shard for shard in (2 * file, 2 * file + 1))
+        table.write_file(file, ((hashes[own], values[:, own]) for own in shards))
     assert (table.look_up(hashes) == values).all()
     assert not table.look_up(np.append(strangers, np.uint64(7))).any()
