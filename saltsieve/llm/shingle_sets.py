@@ -42,12 +42,15 @@ WEIGHT_MASK = 0xFF
 _SHINGLES_PER_SHARD = 1 << 20
 
 # Every document reports one in so many of its shingles, and one reported often enough is *hot*.
-# The holders of a hot shingle are never brought together: it stays a bundle of its own. Which
-# shingles count as hot affects only the balance of the tasks. At most 8 MB of them are broadcast.
+# The holders of a hot shingle are never brought together: it stays a bundle of its own, and their
+# number is estimated. That affects the cost of the join, but never a link. At most 16 MB of hot
+# shingles are broadcast.
 REPORTED_ONE_IN = 512
 _HOT_REPORTS = 8
 _MOST_HOT_SHINGLES = 1 << 20
-_HOT_HOLDERS = np.iinfo(np.int64).max
+
+# Added to a number of holders that is only an estimate.
+_ESTIMATED = 1 << 48
 
 # So many shingles of a document have the same holders, for whom the signature stands.
 _HELD = ("doc_id", "signature", "holders", "shingles")
@@ -67,6 +70,11 @@ class ShingleSets(NamedTuple):
     shared: DataFrame
 
 
+class _Hot(NamedTuple):
+    shingles: np.ndarray
+    holders: np.ndarray
+
+
 def shingle_sets(
     documents: DataFrame, words: int, reported_one_in: int = REPORTED_ONE_IN
 ) -> ShingleSets:
@@ -76,7 +84,7 @@ def shingle_sets(
     profiles = materialize(map_texts(documents, profile, schema))
     members = _members(profiles.drop("reported"))
 
-    hot = documents.sparkSession.sparkContext.broadcast(_hot_shingles(profiles))
+    hot = documents.sparkSession.sparkContext.broadcast(_hot_shingles(profiles, reported_one_in))
     shards = math.ceil((profiles.select(F.sum("size")).first()[0] or 1) / _SHINGLES_PER_SHARD)
     postings, answers = BlockShuffle(shards, columns=2), BlockShuffle(shards, len(_HELD))
     post = partial(_post, words=words, hot=hot, postings=postings)
@@ -97,6 +105,7 @@ def shingle_sets(
     shared = (
         held.join(members.where(F.col("doc_id") == F.col("set_id")), "doc_id")
         .where(F.col("holders") > F.col("copies"))
+        .withColumn("holders", F.col("holders") % _ESTIMATED)
         .withColumn("onward", onward)
         .select(F.col("doc_id").alias("set_id"), "size", "copies", "bundle", "holders", "onward")
     )
@@ -126,10 +135,11 @@ def _members(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _hot_shingles(profiles: DataFrame) -> np.ndarray:
+def _hot_shingles(profiles: DataFrame, one_in: int) -> _Hot:
     reports = profiles.select(F.explode("reported").alias("shingle")).groupBy("shingle").count()
     hottest = reports.where(F.col("count") >= _HOT_REPORTS).orderBy(F.desc("count"), "shingle")
-    return np.sort(hottest.limit(_MOST_HOT_SHINGLES).toArrow()["shingle"].to_numpy())
+    found = hottest.limit(_MOST_HOT_SHINGLES).toArrow().sort_by("shingle")
+    return _Hot(found["shingle"].to_numpy(), _ESTIMATED + one_in * found["count"].to_numpy())
 
 
 def _distinct_shingles(rows: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -172,7 +182,7 @@ def _post(slices: Batches, words: int, hot: Broadcast, postings: BlockShuffle) -
         rows = rows.sort_by("doc_id")
         owners, shingles = _distinct_shingles(rows, words)
         ids = rows["doc_id"].to_numpy()
-        is_hot = find_sorted(hot.value, shingles) >= 0
+        is_hot = find_sorted(hot.value.shingles, shingles) >= 0
         address = np.where(is_hot, scramble(ids)[owners], shingles.view(np.uint64))
         yield postings.deal([ids[owners], shingles], address % postings.shards)
 
@@ -183,7 +193,7 @@ def _tell_holders(
     """Tell each document how many of this shard's shingles it shares with which others."""
     posted = postings.gather(shard["block"])
     ids, shingles = posted.take(np.argsort(posted[1]), axis=1)
-    is_hot = find_sorted(hot.value, shingles) >= 0
+    is_hot = find_sorted(hot.value.shingles, shingles) >= 0
     runs = np.diff(run_starts(shingles), append=len(ids))
     shared = np.flatnonzero(np.repeat(runs > 1, runs) | is_hot)
     shared = shared[np.lexsort((ids[shared], shingles[shared]))]
@@ -195,7 +205,9 @@ def _tell_holders(
     signatures = np.where(is_hot[starts], shingles[starts], of_holders)
     signatures, chosen, counts = np.unique(signatures, return_index=True, return_counts=True)
     starts, holders = starts[chosen], holders[chosen]
-    figures = np.stack([signatures, np.where(is_hot[starts], _HOT_HOLDERS, holders), counts])
+    figures = np.stack([signatures, holders, counts])
+    places = find_sorted(hot.value.shingles, signatures)
+    figures[1, places >= 0] = hot.value.holders[places[places >= 0]]
     held = np.vstack([ids[ranges(starts, holders)], figures.repeat(holders, axis=1)])
     return pa.table(answers.deal(held, scramble(held[0]) % answers.shards))
 

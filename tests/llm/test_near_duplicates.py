@@ -12,6 +12,7 @@ from saltsieve.llm.components import connected_components
 from saltsieve.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from saltsieve.llm.shingle_sets import shingle_sets
 from saltsieve.llm.voronoi_join import VoronoiJoin
+from tests.datasets import computed_ahead
 from tests.llm import corpus
 
 
@@ -69,11 +70,22 @@ def texts():
     return dict(zip(ids, made))
 
 
-@pytest.mark.parametrize(("words", "percent", "leaf_sets"), [(4, 85, 16), (1, 97, 6), (2, 50, 999)])
-def test_components_and_link_counts_equal_brute_force(spark, texts, words, percent, leaf_sets):
+@pytest.fixture(scope="module")
+def joined(request, spark, texts):
     table = corpus.documents(spark, texts.items())
-    found = find_near_duplicates(table, words=words, percent=percent, leaf_sets=leaf_sets)
-    assert sorted(map(tuple, found.collect())) == brute_force(texts, words, percent)
+
+    def compute(case):
+        words, percent, leaf_sets = case
+        found = find_near_duplicates(table, words=words, percent=percent, leaf_sets=leaf_sets)
+        return sorted(found.collect())
+
+    with computed_ahead(request, "case", compute) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("case", [(4, 85, 16), (1, 97, 6), (2, 50, 999), (3, 100, 16)], ids=str)
+def test_components_and_link_counts_equal_brute_force(texts, joined, case):
+    assert joined[case].result() == brute_force(texts, *case[:2])
 
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark, texts):
@@ -106,5 +118,5 @@ def test_no_documents_give_no_rows(spark):
 def test_components_of_a_long_path_a_star_and_a_loop(spark):
     edges = [(n, n + 1) for n in range(60)] + [(900, n) for n in range(500, 600)] + [(-1, -1)]
     found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
-    joined = {node for edge in edges[:-1] for node in edge}
-    assert dict(found.collect()) == least_reachable(joined, edges[:-1])
+    in_edges = {node for edge in edges[:-1] for node in edge}
+    assert dict(found.collect()) == least_reachable(in_edges, edges[:-1])
