@@ -23,7 +23,6 @@ from pyspark.sql.types import DoubleType, StructType
 from saltsieve.llm.support.arrays import borders, find_sorted, run_starts, sum_by_key
 from saltsieve.llm.support.blocks import BLOCKS, BlockShuffle
 from saltsieve.llm.support.tasks import Batches, map_groups, map_texts, parts_for, text_function
-from saltsieve.session import tasks_for
 from saltsieve.storage.scratch import materialize
 
 MAX_TRAINING_ROWS = 30_000
@@ -41,6 +40,7 @@ _LASSO, _RIDGE = 1.0, 2.0
 _DENSITY_CHARS, _EXTRA_CHARS = 1_000, 200
 
 _TEXT_BYTES_PER_SHARD = 1 << 20
+_EXAMPLES_PER_TASK = 4_000
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _SIEVE_BITS = 20
 
@@ -137,7 +137,7 @@ def train_toxicity_model(
         elasticNetParam=_LASSO / (_LASSO + _RIDGE),
         standardization=False,
         tol=1e-4,
-    ).fit(vectors.repartition(tasks_for(documents.sparkSession, count)))
+    ).fit(vectors.repartition(math.ceil(count / _EXAMPLES_PER_TASK)))
     return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
 
 
