@@ -29,6 +29,9 @@ MAX_TRAINING_ROWS = 30_000
 MAX_FEATURES = 8_192
 GRAM_LENGTHS = (4, 6, 8)
 
+# In the fit, missing a toxic text is as bad as suspecting so many clean ones.
+TOXIC_WEIGHT = 3.0
+
 # Chi-squared of an n-gram against the label; chance reaches this about once in a thousand times.
 _LEAST_EVIDENCE = 10.8
 _LEAST_HOLDERS = 3
@@ -80,7 +83,7 @@ class ToxicityModel:
     intercept: float
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Add to every row the ``score`` of its whole ``text``: how likely it is to be toxic.
+        """Add to every row the ``score`` of its whole ``text``: from 0 for clean to 1 for toxic.
 
         Only the text counts, so equal texts get equal scores. A null or empty text gets the score
         of one without any telling n-gram. A column called ``score`` is replaced.
@@ -102,6 +105,7 @@ def train_toxicity_model(
     max_rows: int = MAX_TRAINING_ROWS,
     max_features: int = MAX_FEATURES,
     gram_lengths: Sequence[int] = GRAM_LENGTHS,
+    toxic_weight: float = TOXIC_WEIGHT,
 ) -> ToxicityModel:
     """Fit a model to the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
@@ -132,12 +136,14 @@ def train_toxicity_model(
 
     schema = StructType().add("label", DoubleType()).add("features", VectorUDT())
     vectors = map_texts(examples, partial(_as_vectors, features=features), schema)
+    weighted = vectors.withColumn("weight", 1 + (toxic_weight - 1) * F.col("label"))
     fitted = LogisticRegression(
         regParam=(_LASSO + _RIDGE) / count,
         elasticNetParam=_LASSO / (_LASSO + _RIDGE),
         standardization=False,
+        weightCol="weight",
         tol=1e-4,
-    ).fit(vectors.repartition(math.ceil(count / _EXAMPLES_PER_TASK)))
+    ).fit(weighted.repartition(math.ceil(count / _EXAMPLES_PER_TASK)))
     return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
 
 

@@ -1,5 +1,6 @@
 """The toxicity classifier, judged on labels that it has not seen."""
 
+import numpy as np
 import pytest
 
 from saltsieve.llm import queries
@@ -51,7 +52,8 @@ def test_held_out_accuracy_of_the_query(spark):
     assert all(row.predicted == (row.score >= 0.7) for row in rows)
 
     clean, toxic = ([r for r in rows if r.held_out and labels.get(r.doc_id) == n] for n in (0, 1))
-    ranked_right = sum(bad.score > good.score for bad in toxic for good in clean)
-    assert ranked_right >= 0.95 * len(toxic) * len(clean)
+    orders = np.sign([bad.score - good.score for bad in toxic for good in clean])
+    area_under_curve = (1 + orders.mean()) / 2
+    assert area_under_curve >= 0.95
     assert sum(row.predicted for row in toxic) >= 0.85 * len(toxic)
     assert sum(row.predicted for row in clean) <= 0.005 * len(clean)
