@@ -49,9 +49,6 @@ REPORTED_ONE_IN = 512
 _HOT_REPORTS = 8
 _MOST_HOT_SHINGLES = 1 << 20
 
-# Added to a number of holders that is only an estimate.
-_ESTIMATED = 1 << 48
-
 # So many shingles of a document have the same holders, for whom the signature stands.
 _HELD = ("doc_id", "signature", "holders", "shingles")
 
@@ -83,29 +80,18 @@ def shingle_sets(
     schema = "doc_id bigint, size bigint, sum_1 bigint, sum_2 bigint, reported array<bigint>"
     profiles = materialize(map_texts(documents, profile, schema))
     members = _members(profiles.drop("reported"))
+    is_first = F.col("doc_id") == F.col("set_id")
+    firsts = members.where(is_first)
+    later_copies = as_lookup(members.where(~is_first).select("doc_id"))
 
-    hot = documents.sparkSession.sparkContext.broadcast(_hot_shingles(profiles, reported_one_in))
-    shards = math.ceil((profiles.select(F.sum("size")).first()[0] or 1) / _SHINGLES_PER_SHARD)
-    postings, answers = BlockShuffle(shards, columns=2), BlockShuffle(shards, len(_HELD))
-    post = partial(_post, words=words, hot=hot, postings=postings)
-    by_shingle = postings.delivered(map_texts(documents, post, BLOCKS))
-    answer = partial(_tell_holders, hot=hot, postings=postings, answers=answers)
-    by_document = answers.delivered(map_groups(by_shingle, ["shard"], answer, BLOCKS))
-
-    add_up, schema = partial(_add_up, answers=answers), ", ".join(f"{n} bigint" for n in _HELD)
-    weight = F.least(F.col("shingles") - F.col("first") + 1, F.lit(WEIGHT_MASK))
-    held = (
-        map_groups(by_document, ["shard"], add_up, schema)
-        .withColumn("first", F.explode(F.sequence(F.lit(1), "shingles", F.lit(WEIGHT_MASK))))
-        .withColumn("bundle", F.xxhash64("signature", "first").bitwiseAND(~WEIGHT_MASK) + weight)
-    )
+    hot = _hot_shingles(profiles.join(later_copies, "doc_id", "left_anti"), reported_one_in)
+    shards = math.ceil((firsts.select(F.sum("size")).first()[0] or 1) / _SHINGLES_PER_SHARD)
+    held = _bundles(documents.join(later_copies, "doc_id", "left_anti"), words, hot, shards)
 
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bundle")
     onward = F.sum(weight_of(F.col("bundle"))).over(commonest_first) / F.col("size")
     shared = (
-        held.join(members.where(F.col("doc_id") == F.col("set_id")), "doc_id")
-        .where(F.col("holders") > F.col("copies"))
-        .withColumn("holders", F.col("holders") % _ESTIMATED)
+        held.join(firsts, "doc_id")
         .withColumn("onward", onward)
         .select(F.col("doc_id").alias("set_id"), "size", "copies", "bundle", "holders", "onward")
     )
@@ -139,7 +125,28 @@ def _hot_shingles(profiles: DataFrame, one_in: int) -> _Hot:
     reports = profiles.select(F.explode("reported").alias("shingle")).groupBy("shingle").count()
     hottest = reports.where(F.col("count") >= _HOT_REPORTS).orderBy(F.desc("count"), "shingle")
     found = hottest.limit(_MOST_HOT_SHINGLES).toArrow().sort_by("shingle")
-    return _Hot(found["shingle"].to_numpy(), _ESTIMATED + one_in * found["count"].to_numpy())
+    return _Hot(found["shingle"].to_numpy(), one_in * found["count"].to_numpy())
+
+
+def _bundles(documents: DataFrame, words: int, hottest: _Hot, shards: int) -> DataFrame:
+    """Each ``bundle`` of each ``doc_id``, with its number of ``holders``.
+
+    Every shingle is posted to its shard, which answers the documents that share it.
+    """
+    hot = documents.sparkSession.sparkContext.broadcast(hottest)
+    postings, answers = BlockShuffle(shards, columns=2), BlockShuffle(shards, len(_HELD))
+    post = partial(_post, words=words, hot=hot, postings=postings)
+    by_shingle = postings.delivered(map_texts(documents, post, BLOCKS))
+    answer = partial(_tell_holders, hot=hot, postings=postings, answers=answers)
+    by_document = answers.delivered(map_groups(by_shingle, ["shard"], answer, BLOCKS))
+
+    add_up, schema = partial(_add_up, answers=answers), ", ".join(f"{n} bigint" for n in _HELD)
+    weight = F.least(F.col("shingles") - F.col("first") + 1, F.lit(WEIGHT_MASK))
+    return (
+        map_groups(by_document, ["shard"], add_up, schema)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), "shingles", F.lit(WEIGHT_MASK))))
+        .withColumn("bundle", F.xxhash64("signature", "first").bitwiseAND(~WEIGHT_MASK) + weight)
+    )
 
 
 def _distinct_shingles(rows: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray]:
