@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from saltsieve.llm.support.arrays import borders, positions_by_label
 from saltsieve.llm.support.tasks import Batches, map_groups, map_texts, parts_for
-from saltsieve.llm.support.tokens import ID_TYPE, TextEncoder, as_binary
+from saltsieve.llm.support.tokens import ENCODING_SLICE_BYTES, ID_TYPE, TextEncoder, as_binary
 
 SEQUENCE_LENGTH = 4096
 GROUP_TEXT_BYTES = 8 << 20
@@ -54,7 +54,7 @@ def pack_documents(
         F.xxhash64("doc_id", "text").alias("row_hash"),
     )
     cut = partial(_cut_into_pieces, encoder=encoder, limit=sequence_length)
-    pieces = map_texts(texts, cut, f"{_PIECE}, ids binary, draw bigint")
+    pieces = map_texts(texts, cut, f"{_PIECE}, ids binary, draw bigint", ENCODING_SLICE_BYTES)
     grouped = pieces.withColumn("group", F.pmod(F.xxhash64("draw", "start", F.lit(seed)), groups))
     pack = partial(_pack_group, capacity=sequence_length, pad_id=pad_id)
     return map_groups(grouped.drop("draw"), ["group"], pack, SEQUENCES)

@@ -32,13 +32,15 @@ _supply_lock = threading.Lock()
 Batches = Iterator[pa.RecordBatch]
 
 
-def map_texts(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame, work: Callable[[Batches], Batches], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Give ``work`` the rows of each task in slices, with a null ``text`` made empty.
 
-    A slice holds about ``SLICE_BYTES`` of text. No text is ever cut, so a longer one exceeds that.
+    A slice holds about ``slice_bytes`` of text. No text is ever cut, so a longer one exceeds that.
     """
     filled = rows.withColumn("text", or_empty("text"))
-    return map_batches(filled, lambda batches: work(_in_slices(batches)), schema)
+    return map_batches(filled, lambda batches: work(_in_slices(batches, slice_bytes)), schema)
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -52,7 +54,13 @@ def map_groups(
 ) -> DataFrame:
     """``applyInArrow`` for functions of this package. The caller keeps the groups small."""
     _supply_executors(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(lambda group: work(group), schema)
+
+    def on_group(group: pa.Table) -> pa.Table:
+        if group.nbytes > SLICE_BYTES:
+            _give_back_memory()
+        return work(group)
+
+    return rows.groupBy(*keys).applyInArrow(on_group, schema)
 
 
 def text_function(
@@ -75,12 +83,18 @@ def parts_for(rows: DataFrame, bytes_per_part: int) -> int:
     return max(1, math.ceil((size or 0) / bytes_per_part))
 
 
-def _in_slices(batches: Batches) -> Batches:
+def _in_slices(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Batches:
     for batch in filter(len, batches):
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)
-        cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(ends // slice_bytes)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+            _give_back_memory()
+
+
+def _give_back_memory() -> None:
+    """Arrow would keep what it has freed, where NumPy cannot use it, for the life of the worker."""
+    pa.default_memory_pool().release_unused()
 
 
 def _supply_executors(spark: SparkSession) -> None:

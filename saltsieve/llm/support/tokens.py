@@ -24,7 +24,10 @@ ID_TYPE = np.dtype("<u4")
 
 END_ID = 2
 
-_REMEMBERED_BYTES = 48 << 20
+# Encoding takes about twice as much memory per byte of text as other work.
+ENCODING_SLICE_BYTES = 2 << 20
+
+_REMEMBERED_BYTES = 16 << 20
 
 # Latin letters after an optional space: what a tokenizer hands to its model as one piece.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")

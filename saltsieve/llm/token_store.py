@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from saltsieve.llm.support import array_files
 from saltsieve.llm.support.arrays import borders
 from saltsieve.llm.support.tasks import Batches, map_batches, map_texts, parts_for
-from saltsieve.llm.support.tokens import ID_TYPE, TextEncoder, as_binary
+from saltsieve.llm.support.tokens import ENCODING_SLICE_BYTES, ID_TYPE, TextEncoder, as_binary
 from saltsieve.llm.wavelet import WaveletMatrix
 from saltsieve.session import core_count, shuffle_tasks
 from saltsieve.storage import files
@@ -140,7 +140,8 @@ def write_token_store(
     # One short row per shard of some megabytes, so a single task can add them up.
     earlier = Window.orderBy("task", "part").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))
-    map_texts(in_order, write, _SHARDS).withColumn("start", start).write.parquet(f"{path}/manifest")
+    shards = map_texts(in_order, write, _SHARDS, ENCODING_SLICE_BYTES)
+    shards.withColumn("start", start).write.parquet(f"{path}/manifest")
     return TokenStore(spark, path)
 
 
