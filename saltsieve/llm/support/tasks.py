@@ -1,7 +1,9 @@
 """Running this package's array code inside Spark tasks, on slices of bounded size."""
 
+import ctypes
 import io
 import math
+import sys
 import threading
 import weakref
 import zipfile
@@ -26,6 +28,11 @@ SLICE_BYTES = 4 << 20
 # What a row counts for besides its text, so that empty texts fill a slice too.
 _ROW_BYTES = 64
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# Only the GNU C library has this.
+_trim_heap = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+
 _supplied = weakref.WeakSet()
 _supply_lock = threading.Lock()
 
@@ -93,12 +100,20 @@ def _in_slices(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Batches:
 
 
 def _give_back_memory() -> None:
-    """Arrow would keep what it has freed, where NumPy cannot use it, for the life of the worker."""
+    """Arrow and NumPy would each keep what they have freed, for the life of the worker."""
     pa.default_memory_pool().release_unused()
+    if _trim_heap:
+        _trim_heap(0)
 
 
 def _supply_executors(spark: SparkSession) -> None:
-    """Send the library to the executors once, so that it need not be installed on them."""
+    """Send the library to the executors once, so that it need not be installed on them.
+
+    Unless the session has chosen a size, Arrow batches are also kept to that of a slice. Larger
+    ones only take memory outside the heap, on both sides of the pipe.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, SLICE_BYTES)
     context = spark.sparkContext
     with _supply_lock:
         if context in _supplied:
