@@ -14,11 +14,12 @@ import re
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saltsieve.llm.support.columns import indexes, or_empty, running, using
+from saltsieve.llm.support.columns import chunks_of, indexes, or_empty, running, stretch, using
 
 
 @dataclass(frozen=True)
@@ -216,16 +217,17 @@ def _accepted_matches(
 def _without(text: Column, spans: Column, mark: str) -> Column:
     """The text with ``mark`` for each stretch that the sorted spans cover."""
 
-    def rebuilt(covered_to: Column) -> Column:
+    def rebuilt(chunks: Column, covered_to: Column) -> Column:
         def gap_before(span: Column, at: Column) -> Column:
             since = F.when(at > 0, covered_to[at - 1]).otherwise(0)
-            gap = F.substring(text, since + 1, span["start"] - since)
+            gap = stretch(chunks, since, span["start"])
             return F.when((at == 0) | (span["start"] > since), gap)
 
-        rest = F.substr(text, F.element_at(covered_to, -1) + 1)
+        rest = stretch(chunks, F.element_at(covered_to, -1))
         return F.concat_ws(mark, F.transform(spans, gap_before), rest)
 
-    return using(running(spans["end"], F.greatest), rebuilt)
+    reach = running(spans["end"], F.greatest)
+    return using(chunks_of(text), lambda chunks: using(reach, partial(rebuilt, chunks)))
 
 
 def _state(tally: Column, term_sum: Column, least_sum: Column) -> Column:

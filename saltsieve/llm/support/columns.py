@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 BLANK = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_CHUNK_CHARS = 256
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, or the empty text for null."""
@@ -20,6 +22,23 @@ def count_matches(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern)).cast("bigint")
 
 
+def chunks_of(text: Column) -> Column:
+    """A text as an array of equally long parts, for ``stretch``."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0)
+
+
+def stretch(chunks: Column, start: Column, end: Column | None = None) -> Column:
+    """The code points of a chunked text from ``start`` up to ``end``, or to its last.
+
+    ``substring`` walks a text from its beginning, so cutting a long one in many places would be
+    quadratic. This touches only the chunks that the stretch lies in.
+    """
+    end = F.size(chunks) * _CHUNK_CHARS if end is None else end
+    touched = F.sequence(*(F.floor(place / _CHUNK_CHARS).cast("int") for place in (start, end)))
+    around = F.concat_ws("", F.transform(touched, lambda at: F.get(chunks, at)))
+    return F.substring(around, start % _CHUNK_CHARS + 1, end - start)
+
+
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once per row.
 

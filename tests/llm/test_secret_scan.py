@@ -105,6 +105,16 @@ def test_redaction_blanks_overlapping_spans_once_and_touches_nothing_else(spark)
     assert redact_secrets(corpus.documents(spark, [])).count() == 0
 
 
+def test_a_long_log_full_of_secrets_is_redacted_whole(spark):
+    chance = random.Random(3)
+    lengths = [*range(600), *chance.choices(range(60), k=30_000)]
+    gaps = [" " + "".join(chance.choices("é😀\ufeff\n\r x", k=length)) + " " for length in lengths]
+    texts = [gaps, ["", *gaps[:9], ""], ["é" * (512 - 20), ""]]
+    table = corpus.documents(spark, [("9f" * 10).join(parts) for parts in texts])
+    redacted = redact_secrets(table).select("doc_id", "text").collect()
+    assert [text for _, text in sorted(redacted)] == ["[SECRET]".join(parts) for parts in texts]
+
+
 def test_the_query_keeps_all_known_spans_and_leaves_prose_alone(spark):
     findings = queries.secret_findings(spark, corpus.sample_folder())
     rows = {row.doc_id: row for row in findings.collect()}
