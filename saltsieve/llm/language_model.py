@@ -46,12 +46,15 @@ _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sc
 class LanguageModel:
     """A model of n-grams up to ``order`` in the folder ``uri``.
 
+    :param name: the subfolder of its arrays. No other model has it, since the copies that Spark
+        fetches to an executor all lie side by side.
     :param train_tokens: how many tokens it has learnt from.
     :param spectra: by order from 1, the total of the adjusted counts, and the numbers of n-grams
         whose adjusted count is 1, 2, 3, 4, and more.
     """
 
     uri: str
+    name: str
     order: int
     files: int
     shards_per_file: int
@@ -98,13 +101,13 @@ class LanguageModel:
         equal scores, other columns are ignored, and no documents give no rows. A model of no
         documents knows only the unknown word, and gives every text the score 0.
         """
-        is_mounted = self.uri.startswith("file:")
+        is_mounted = _is_mounted(self.uri)
         if not is_mounted:
             # Only a file on the machine can be mapped, so Spark fetches one copy per executor.
-            documents.sparkSession.sparkContext.addFile(self.uri, recursive=True)
+            documents.sparkSession.sparkContext.addFile(f"{self.uri}/{self.name}", recursive=True)
 
         def score_slices(slices: Batches) -> Batches:
-            uri = self.uri if is_mounted else SparkFiles.get(posixpath.basename(self.uri))
+            uri = self.uri if is_mounted else posixpath.dirname(SparkFiles.get(self.name))
             scorer = _Scorer(replace(self, uri=uri))
             for rows in slices:
                 yield pa.record_batch({"doc_id": rows["doc_id"], **scorer.scores(rows["text"])})
@@ -113,8 +116,9 @@ class LanguageModel:
         perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
         return map_texts(texts, score_slices, _SCORES).withColumn("perplexity", perplexity)
 
-    def _table(self, name: str, **layout: int) -> HashArrays:
-        return HashArrays(f"{self.uri}/{name}", self.files, self.shards_per_file, **layout)
+    def _table(self, table: str, **layout: int) -> HashArrays:
+        folder = f"{self.uri}/{self.name}/{table}"
+        return HashArrays(folder, self.files, self.shards_per_file, **layout)
 
 
 def split_tokens(texts: pa.Array) -> Words:
@@ -139,6 +143,10 @@ def gram_columns(ids: np.ndarray, lengths: np.ndarray, order: int) -> list[np.nd
     return columns
 
 
+def _is_mounted(uri: str) -> bool:
+    return uri.startswith("file:")
+
+
 class _Scorer:
     """The model's files as one task has mapped them."""
 

@@ -10,6 +10,7 @@ A frequent word or phrase therefore costs one row per slice of input, and crowds
 """
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import replace
 from functools import partial
@@ -62,7 +63,8 @@ def train_language_model(
     wanted_files = _LEAST_FILES_PER_CORE * core_count(spark)
     per_file = min(math.ceil(shards / wanted_files), _MOST_SHARDS_PER_FILE)
     file_count = math.ceil(shards / per_file)
-    model = LanguageModel(files.full_uri(spark, path), order, file_count, per_file)
+    name = f"arrays-{uuid.uuid4().hex}"
+    model = LanguageModel(files.full_uri(spark, path), name, order, file_count, per_file)
     every_file = spark.range(model.files).toDF("file")
 
     def by_file(dealt: DataFrame, shuffle: BlockShuffle, store: Callable) -> DataFrame:

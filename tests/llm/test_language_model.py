@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from saltsieve.llm import ngram_counts, queries
+from saltsieve.llm import language_model, ngram_counts, queries
 from saltsieve.llm.hash_arrays import HashArrays
 from saltsieve.llm.language_model import LanguageModel
 from saltsieve.llm.ngram_counts import train_language_model
@@ -87,6 +87,15 @@ def test_scores_equal_the_textbook_over_many_shards(spark, tmp_path, monkeypatch
     TextbookModel(known, order).check(rows, dict(enumerate(asked)))
 
 
+def test_fetched_models_from_folders_of_one_name_stay_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(language_model, "_is_mounted", lambda uri: False)
+    for seed in range(2):
+        texts = [corpus.prose(seed, 400, vocabulary=30)]
+        table = corpus.documents(spark, texts)
+        model = train_language_model(table, str(tmp_path / str(seed) / "model"), order=2)
+        TextbookModel(texts, 2).check(model.score(table).collect(), dict(enumerate(texts)))
+
+
 def test_the_textbook_probabilities_sum_to_one():
     model = TextbookModel([corpus.prose(n, 200, vocabulary=25) for n in range(20)], 3)
     for context in [(START, START), ("lo", "mi"), ("never", "mi"), ("never", "seen")]:
