@@ -7,25 +7,36 @@ members are reranked exactly, and the best of all shards are merged.
 How many leaves are needed depends on how clustered the data are. Each shard therefore tries its
 forest on a sample of its own vectors, against brute force, and notes the number that reaches the
 wanted recall. The work is the queries times the shards times that number.
+
+Shards and blocks of queries are files in a shared folder. A *tile* takes one block through a run of
+shards and keeps only the best so far, so a search shuffles no vector once per shard.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saltsieve.llm.forest import Forest
 from saltsieve.llm.support import array_files
 from saltsieve.llm.support.arrays import borders, ranges
 from saltsieve.llm.support.tasks import Batches, map_batches, map_groups
-from saltsieve.session import shuffle_tasks
-from saltsieve.storage.scratch import as_lookup, materialize
+from saltsieve.session import core_count
+from saltsieve.storage import files
+from saltsieve.storage.scratch import as_lookup, materialize, scratch_path
+
+# A full tile takes a few minutes, which is all that a lost executor costs.
+QUERIES_PER_TILE = 256
+SHARDS_PER_TILE = 256
 
-_SHARD = ["dimension", "shard"]
+# Shards and blocks are both numbered among the vectors of one length.
+_PART = ["dimension", "part"]
+_PARTS = "dimension int, part bigint"
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -49,53 +60,61 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """A stored table with one row per shard, which holds its vectors and its forest."""
+    """The folder ``uri`` with a file of vectors and a forest for each row of ``shards``."""
 
+    uri: str
     shards: DataFrame
 
-    def search(self, queries: DataFrame, count: int) -> DataFrame:
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NeighbourIndex":
+        """The index that was built into a folder."""
+        return cls(files.full_uri(spark, path), spark.read.schema(_PARTS).parquet(f"{path}/shards"))
+
+    def search(
+        self, queries: DataFrame, count: int, *, shards_per_tile: int = SHARDS_PER_TILE
+    ) -> DataFrame:
         """For each ``vec_id`` and ``embedding``, the ``count`` nearest found under other ids.
 
         Gives ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine in double
         precision. Ties go to the smaller id. With fewer candidates than ``count``, all are given.
         Queries are cleaned as the indexed vectors are, and meet only vectors of their own length.
         """
-        # Each task sees a shard and then streams the queries past it, block by block.
-        asked = _usable(queries).join(as_lookup(self.shards.select(_SHARD)), "dimension")
-        shard_first = (
-            self.shards.unionByName(asked, allowMissingColumns=True)
-            .repartition(shuffle_tasks(queries.sparkSession), *_SHARD)
-            .sortWithinPartitions(*_SHARD, F.col("vec_id").asc_nulls_first())
-        )
-        found = map_batches(shard_first, partial(_search_shards, count=count), _FOUND)
+        spark = queries.sparkSession
+        blocks_uri = files.full_uri(spark, scratch_path(spark, "queries"))
+        wanted = F.greatest(F.ceil(F.count("*") / QUERIES_PER_TILE), F.lit(core_count(spark)))
+        store = partial(_store_block, uri=blocks_uri)
+        blocks = materialize(map_groups(_dealt(queries, wanted), _PART, store, _PARTS))
+        run = F.floor(F.col("part") / shards_per_tile).alias("run")
+        runs = self.shards.groupBy("dimension", run).agg(F.collect_list("part").alias("shards"))
+        tiles = blocks.join(as_lookup(runs), "dimension")
+        search = partial(_search_tiles, blocks_uri=blocks_uri, index_uri=self.uri, count=count)
+        found = map_batches(tiles.repartition(max(tiles.count(), 1)), search, _FOUND)
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = found.withColumn("rank", F.row_number().over(nearest_first))
         return ranked.where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
 
-def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> NeighbourIndex:
-    """Index every usable row of a table of ``vec_id`` and ``embedding``.
+def build_index(
+    vectors: DataFrame, settings: IndexSettings = IndexSettings(), path: str | None = None
+) -> NeighbourIndex:
+    """Index every usable row of a table of ``vec_id`` and ``embedding``, in a new shared folder.
 
     A row takes no part if its id is null, or if its vector is null, empty, zero, or holds a null or
     non-finite component. An id counts once, with the least of its vectors. Other columns are
     ignored. An index of no vectors finds nothing.
     """
-    usable = materialize(_usable(vectors))
+    spark = vectors.sparkSession
+    path = path or scratch_path(spark, "neighbours")
     shards = F.ceil(F.count("*") * F.col("dimension") / settings.shard_cells)
-    shard_counts = as_lookup(usable.groupBy("dimension").agg(shards.alias("shards")))
-    dealt = usable.join(shard_counts, "dimension").select(
-        *usable.columns, F.pmod(F.xxhash64("vec_id"), F.col("shards")).alias("shard")
-    )
-    build = partial(_build_shard, settings=settings)
-    built = map_groups(dealt, _SHARD, build, "dimension int, shard bigint, content binary")
-    return NeighbourIndex(materialize(built))
+    build = partial(_build_shard, uri=files.full_uri(spark, path), settings=settings)
+    map_groups(_dealt(vectors, shards), _PART, build, _PARTS).write.parquet(f"{path}/shards")
+    return NeighbourIndex.load(spark, path)
 
 
 class _Shard:
     """The distinct vectors of a shard, the ids that share each, and the forest over them."""
 
-    def __init__(self, content: pa.Buffer, dimension: int):
-        arrays = array_files.from_bytes(content)
+    def __init__(self, arrays: array_files.Arrays, dimension: int):
         self._vectors = arrays["vectors"].reshape(-1, dimension)
         self._norms = _norms(self._vectors)
         self._ids, self._id_borders = arrays["ids"], arrays["id_borders"]
@@ -121,9 +140,20 @@ class _Shard:
         starts = self._id_borders[rows[best]]
         sharers = np.minimum(self._id_borders[rows[best] + 1] - starts, needed)
         ids, scores = self._ids[ranges(starts, sharers)], np.repeat(scores[best], sharers)
-        order = np.lexsort((ids, -scores))
-        order = order[ids[order] != query_id][:count]
-        return ids[order], scores[order]
+        return _best(ids[ids != query_id], scores[ids != query_id], count)
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((ids, -scores))[:count]
+    return ids[order], scores[order]
+
+
+def _dealt(vectors: DataFrame, parts: Column) -> DataFrame:
+    """The usable vectors, each with a ``part``. ``parts`` aggregates those of one length."""
+    usable = materialize(_usable(vectors))
+    counts = as_lookup(usable.groupBy("dimension").agg(parts.alias("parts")))
+    part = F.pmod(F.xxhash64("vec_id"), F.col("parts"))
+    return usable.join(counts, "dimension").select(*usable.columns, part.alias("part"))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -137,11 +167,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _build_shard(rows: pa.Table, settings: IndexSettings) -> pa.Table:
-    given = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    vectors, owner = np.unique(_rescaled(given), axis=0, return_inverse=True)
+def _build_shard(rows: pa.Table, uri: str, settings: IndexSettings) -> pa.Table:
+    vectors, owner = np.unique(_matrix(rows), axis=0, return_inverse=True)
     ids, points = rows["vec_id"].to_numpy(), _directions(vectors)
-    random = np.random.default_rng([settings.seed, rows["shard"][0].as_py()])
+    random = np.random.default_rng([settings.seed, rows["part"][0].as_py()])
     forest = Forest.grow(points, settings.trees, settings.leaf_size, random)
     arrays = {
         **asdict(forest),
@@ -150,8 +179,22 @@ def _build_shard(rows: pa.Table, settings: IndexSettings) -> pa.Table:
         "id_borders": borders(np.bincount(owner)),
         "leaf_budget": np.array([_leaf_budget(forest, points, settings, random)]),
     }
-    content = pa.array([array_files.to_bytes(arrays).to_pybytes()])
-    return rows.select(_SHARD).slice(0, 1).append_column("content", content)
+    return _store_part(rows, uri, arrays)
+
+
+def _store_block(rows: pa.Table, uri: str) -> pa.Table:
+    return _store_part(rows, uri, {"ids": rows["vec_id"].to_numpy(), "vectors": _matrix(rows)})
+
+
+def _store_part(rows: pa.Table, uri: str, arrays: array_files.Arrays) -> pa.Table:
+    """Write the file of a shard or block, and return the row that lists it."""
+    listed = rows.select(_PART).slice(0, 1)
+    array_files.write(_file(uri, **listed.to_pylist()[0]), arrays)
+    return listed
+
+
+def _file(uri: str, dimension: int, part: int) -> str:
+    return f"{uri}/{dimension}/{part}.arrow"
 
 
 def _leaf_budget(
@@ -172,24 +215,35 @@ def _leaf_budget(
     return int(np.quantile(leaves_taken or [1], settings.recall, method="higher"))
 
 
-def _search_shards(batches: Batches, count: int) -> Batches:
-    shard = None
+def _search_tiles(batches: Batches, blocks_uri: str, index_uri: str, count: int) -> Batches:
     for batch in batches:
-        answers = []
-        columns = batch.select(["content", "dimension", "vec_id", "vector"]).columns
-        for content, dimension, query_id, query in zip(*columns):
-            if content.is_valid:
-                shard = _Shard(pa.py_buffer(content.as_py()), dimension.as_py())
-                continue
-            ids, scores = shard.nearest(query_id.as_py(), _rescaled(query.values.to_numpy()), count)
-            answers.append((np.full(len(ids), query_id.as_py()), ids, scores))
-        if answers:
-            found = [np.concatenate(column) for column in zip(*answers)]
-            yield pa.record_batch(found, names=["query_id", "vec_id", "score"])
-
-
-def _rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Scaled by a power of two, which keeps squares from overflowing and changes no cosine."""
+        for tile in batch.to_pylist():
+            dimension = tile["dimension"]
+            block = array_files.read(_file(blocks_uri, dimension, tile["part"]))
+            stored = (array_files.read(_file(index_uri, dimension, n)) for n in tile["shards"])
+            shards = (_Shard(arrays, dimension) for arrays in stored)
+            yield _search_tile(block["ids"], block["vectors"].reshape(-1, dimension), shards, count)
+
+
+def _search_tile(
+    query_ids: np.ndarray, queries: np.ndarray, shards: Iterable[_Shard], count: int
+) -> pa.RecordBatch:
+    """The best of some shards for each query. One shard is in memory at a time."""
+    ids, scores = [np.zeros(0, np.int64)] * len(queries), [np.zeros(0)] * len(queries)
+    for shard in shards:
+        for at, query in enumerate(queries):
+            more_ids, more_scores = shard.nearest(query_ids[at], query, count)
+            both = np.append(ids[at], more_ids), np.append(scores[at], more_scores)
+            ids[at], scores[at] = _best(*both, count)
+    askers = np.repeat(query_ids, [len(own) for own in ids])
+    return pa.record_batch(
+        {"query_id": askers, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)}
+    )
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    """The vectors, scaled by powers of two so that no square overflows. That changes no cosine."""
+    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
     _, exponents = np.frexp(np.abs(vectors).max(axis=-1, keepdims=True))
     return np.ldexp(vectors, -exponents)
 

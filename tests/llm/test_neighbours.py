@@ -5,10 +5,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from saltsieve.llm import queries
 from saltsieve.llm.forest import Forest
-from saltsieve.llm.neighbours import IndexSettings, build_index
+from saltsieve.llm.neighbours import IndexSettings, NeighbourIndex, build_index
 from tests.llm import corpus
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -54,6 +55,18 @@ def test_recall_on_unclustered_vectors_in_several_shards(spark):
     assert recall(vectors, {n: rows for n, rows in by_query.items() if n % 3}) >= 0.9
 
 
+def test_a_stored_index_answers_alike_in_tiles_of_any_size(spark, tmp_path):
+    points = np.random.default_rng(1).integers(1, 4, (900, 6)).astype(float)
+    table, path = corpus.table(spark, enumerate(points.tolist()), VECTORS), str(tmp_path / "a b")
+    asked = table.where("vec_id % 10 = 0")
+    index = build_index(table, IndexSettings(leaf_size=8, shard_cells=800), path)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        build_index(asked, path=path)
+    in_runs = NeighbourIndex.load(spark, path).search(asked, 5, shards_per_tile=3).collect()
+    assert index.shards.count() == 7 and len(in_runs) == 90 * 5
+    assert sorted(in_runs) == sorted(index.search(asked, 5).collect())
+
+
 def test_the_query_reaches_its_recall(spark):
     vectors = {row["vec_id"]: row["embedding"] for row in corpus.sample_rows("embeddings")}
     by_query = answers(queries.nearest_embeddings(spark, corpus.sample_folder()))
