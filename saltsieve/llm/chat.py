@@ -5,18 +5,23 @@ A turn is written as ``<|im_start|>role``, a line break, its text, ``<|im_end|>`
 So that no text can forge such a mark, a backslash is added between ``<`` and ``|`` wherever only
 backslashes separate them. That is reversible, and leaves all other text as it is.
 
-All of this is column expressions, with one shuffle by conversation.
+All of this is column expressions, with one shuffle by conversation. The examples of a conversation
+grow with the square of its length, so those of a very long one are dealt over several tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saltsieve.llm.support.columns import or_empty
+from saltsieve.llm.support.columns import indexes, or_empty, total
+from saltsieve.storage.scratch import materialize
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 ASSISTANT = "assistant"
 
+# About how much text a task makes of a single conversation.
+CHARS_PER_TASK = 256 << 20
+
 # Stands for a line break inside a role, where a real one would end the role.
 _ROLE_BREAK = "<|br|>"
 
@@ -31,81 +36,112 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
-def expand_replies(turns: DataFrame, *, keep_unanswered: bool = False) -> DataFrame:
+def expand_replies(
+    turns: DataFrame, *, keep_unanswered: bool = False, chars_per_task: int = CHARS_PER_TASK
+) -> DataFrame:
     """One example per assistant turn of a table of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     An example has its ``conv_id``, its number of turns ``n_turns``, its formatted ``text``, and
-    the code points from ``loss_start`` up to ``loss_end`` that hold the reply. With
-    ``keep_unanswered``, a conversation that does not end in a reply gets a last example with all
-    its turns and an empty mask, so that no turn is lost.
+    the code points from ``loss_start`` up to ``loss_end`` that hold the reply. ``is_last`` marks
+    the longest example of each conversation. With ``keep_unanswered``, a conversation that does not
+    end in a reply gets a last example with all its turns and an empty mask, so that none is lost.
 
     A null text or role is an empty one. Turns go by ``turn`` with nulls last, and ties by role and
     text; a repeated row is a repeated turn. Rows with a null ``conv_id`` belong to no conversation
     and give no example. Other columns are ignored, and no turns give no examples. By its nature an
     example holds its whole context, so a conversation must fit in a row; it is never shortened.
     """
-    role, text = or_empty("role"), or_empty("text")
-    header = F.concat(F.lit(TURN_START), _swap(escape(role), "\n", _ROLE_BREAK), F.lit("\n"))
-    rendered = turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id", "turn", role.alias("role"), text.alias("text")
+    filled = turns.where(F.col("conv_id").isNotNull()).select(
+        "conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
     )
+    # Every example is a prefix of one transcript, so contexts are copied only after the shuffle.
+    transcripts = _transcripts(filled, keep_unanswered)
+    if extra_tasks := _tasks_for_long_conversations(filled, chars_per_task):
+        transcripts = _spread(transcripts, chars_per_task, extra_tasks)
+    loss_end = F.col("end") - len(TURN_END)
+    return transcripts.select("conv_id", "transcript", "last", F.inline("places")).select(
+        "conv_id",
+        F.col("n_turns").cast("bigint"),
+        F.left("transcript", F.col("end").cast("int")).alias("text"),
+        (loss_end - F.coalesce("reply_length", F.lit(0))).alias("loss_start"),
+        loss_end.alias("loss_end"),
+        (F.col("n_turns") == F.col("last")).alias("is_last"),
+    )
+
+
+def trainable_text() -> Column:
+    """The original text under the loss mask of an example."""
+    start, end = F.col("loss_start").cast("int"), F.col("loss_end").cast("int")
+    return unescape(F.substring("text", start + 1, end - start))
+
+
+def parse_turns(formatted: Column | str) -> Column:
+    """The original (``role``, ``text``) of each turn of a formatted example."""
+
+    def original(turn: Column) -> Column:
+        role, text = (F.split(turn, "\n", 2)[part] for part in range(2))
+        return F.struct(
+            unescape(_swap(role, _ROLE_BREAK, "\n")).alias("role"), unescape(text).alias("text")
+        )
+
+    between_marks = rf"(?s)\Q{TURN_START}\E(.*?)\Q{TURN_END}\E"
+    return F.transform(F.regexp_extract_all(formatted, F.lit(between_marks), 1), original)
+
+
+def _transcripts(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
+    """Each conversation's ``transcript``, the ``places`` where examples end, and the ``last``."""
+    role = F.col("role")
+    header = F.concat(F.lit(TURN_START), _swap(escape(role), "\n", _ROLE_BREAK), F.lit("\n"))
     so_far = (
         Window.partitionBy("conv_id")
         .orderBy(F.col("turn").asc_nulls_last(), "role", "text")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    placed = rendered.withColumns({"header": header, "body": escape(text)}).select(
+    placed = turns.withColumns({"header": header, "body": escape(F.col("text"))}).select(
         "conv_id",
         F.struct(
             F.row_number().over(so_far).alias("n_turns"),
             F.sum(F.length("header") + F.length("body") + len(TURN_END)).over(so_far).alias("end"),
-            F.when(F.col("role") == ASSISTANT, F.length("body")).alias("reply_length"),
+            F.when(role == ASSISTANT, F.length("body")).alias("reply_length"),
         ).alias("place"),
         F.concat("header", "body", F.lit(TURN_END)).alias("written"),
     )
-    # Every example is a prefix of one transcript, so contexts are copied only after the shuffle.
-    in_order = F.sort_array(F.collect_list(F.struct("place", "written")))
-    transcripts = placed.groupBy("conv_id").agg(in_order.alias("turns"))
 
     def ends_example(place: Column) -> Column:
         is_last = place["n_turns"] == F.size("turns")
         return place["reply_length"].isNotNull() | (is_last & F.lit(keep_unanswered))
 
-    loss_end = F.col("end") - len(TURN_END)
     return (
-        transcripts.select(
+        placed.groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "written"))).alias("turns"))
+        .select(
             "conv_id",
             F.concat_ws("", "turns.written").alias("transcript"),
             F.filter("turns.place", ends_example).alias("places"),
         )
-        .select("conv_id", "transcript", F.inline("places"))
-        .select(
-            "conv_id",
-            F.col("n_turns").cast("bigint"),
-            F.left("transcript", F.col("end").cast("int")).alias("text"),
-            (loss_end - F.coalesce("reply_length", F.lit(0))).alias("loss_start"),
-            loss_end.alias("loss_end"),
-        )
+        .withColumn("last", F.array_max("places.n_turns"))
     )
 
 
-def trainable_text() -> Column:
-    """The original text under the loss mask of an example."""
-    start, end = F.col("loss_start").cast("int"), F.col("loss_end").cast("int")
-    return unescape(F.substring("text", start + 1, end - start))
+def _tasks_for_long_conversations(turns: DataFrame, chars_per_task: int) -> int:
+    """At most how many tasks the conversations need that may be too much for one."""
+    size = F.octet_length("role") + F.octet_length("text") + len(f"{TURN_START}\n{TURN_END}")
+    examples = F.count_if(F.col("role") == ASSISTANT) + 1
+    needs = turns.groupBy("conv_id").agg(F.ceil(F.sum(size) / chars_per_task * examples).alias("n"))
+    return needs.where(F.col("n") > 1).select(F.sum("n")).first()[0] or 0
 
 
-def parse_turns(formatted: Column | str) -> Column:
-    """The original (``role``, ``text``) of each turn of a formatted example."""
-
-    def original(turn: Column) -> Column:
-        role, text = (F.split(turn, "\n", 2)[part] for part in range(2))
-        return F.struct(
-            unescape(_swap(role, _ROLE_BREAK, "\n")).alias("role"), unescape(text).alias("text")
-        )
-
-    between_marks = rf"(?s)\Q{TURN_START}\E(.*?)\Q{TURN_END}\E"
-    return F.transform(F.regexp_extract_all(formatted, F.lit(between_marks), 1), original)
+def _spread(transcripts: DataFrame, chars_per_task: int, tasks: int) -> DataFrame:
+    """Deal the places of each long transcript over copies of it. Only these are shuffled again."""
+    needed = F.least(F.ceil(total(F.col("places.end")) / chars_per_task), F.size("places"))
+    stored, parts = materialize(transcripts.withColumn("parts", needed.cast("int"))), F.col("parts")
+    copies = (
+        stored.where(parts > 1)
+        .withColumn("part", F.explode(indexes(parts)))
+        .withColumn("places", F.filter("places", lambda _, at: at % parts == F.col("part")))
+        .repartition(tasks, "conv_id", "part")
+    )
+    return stored.where(parts <= 1).unionByName(copies.drop("part"))
 
 
 def _swap(text: Column, old: str, new: str) -> Column:

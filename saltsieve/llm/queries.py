@@ -70,12 +70,17 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
 
     ``formatted_chars`` adds up all its examples, of which ``n_examples`` tells the number.
     """
-    examples = chat.expand_replies(turns, keep_unanswered=True)
-    replies = F.collect_list(F.struct("n_turns", chat.trainable_text().alias("reply")))
-    gathered = examples.groupBy("conv_id").agg(
-        chat.parse_turns(F.max_by("text", "n_turns")).alias("turns"),
-        F.concat_ws("", F.sort_array(replies)["reply"]).alias("trainable"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    # The examples are far larger than the turns, so each is read before anything is grouped.
+    read_back = chat.expand_replies(turns, keep_unanswered=True).select(
+        "conv_id",
+        F.when(F.col("is_last"), chat.parse_turns("text")).alias("turns"),
+        F.struct("n_turns", chat.trainable_text().alias("text")).alias("reply"),
+        F.length("text").alias("chars"),
+    )
+    gathered = read_back.groupBy("conv_id").agg(
+        F.any_value("turns", True).alias("turns"),
+        F.concat_ws("", F.sort_array(F.collect_list("reply"))["text"]).alias("trainable"),
+        F.sum("chars").alias("formatted_chars"),
         F.count("*").alias("n_examples"),
     )
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))

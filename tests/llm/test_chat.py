@@ -4,6 +4,8 @@ import hashlib
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from saltsieve.llm import chat, queries
 from saltsieve.llm.tables import read_corpus_table
 from tests.llm import corpus
@@ -35,6 +37,19 @@ def test_each_reply_gets_its_context_and_is_alone_under_the_mask(spark):
     assert second.text.startswith(first.text) and (first.n_turns, second.n_turns) == (2, 4)
     masked = [row.text[row.loss_start : row.loss_end] for row in (first, second)]
     assert masked == ["é <\\|x", "Yes"]
+    assert second.is_last and not first.is_last
+
+
+def test_the_examples_of_a_long_conversation_are_made_in_several_tasks(spark):
+    roles = ["user", "assistant"]
+    rows = [(1, turn, roles[turn % 2], f"é <| {turn}") for turn in range(401)]
+    rows += [(n, turn, roles[turn % 2], "short") for n in range(2, 30) for turn in range(n % 4)]
+    table = corpus.table(spark, rows, TURNS)
+    spread = chat.expand_replies(table, keep_unanswered=True, chars_per_task=200_000)
+    together = chat.expand_replies(table, keep_unanswered=True)
+    assert sorted(spread.collect()) == sorted(together.collect())
+    per_task = spread.where("conv_id = 1").groupBy(F.spark_partition_id()).count().collect()
+    assert max(examples for _, examples in per_task) < 201 / 2
 
 
 def test_forged_marks_nulls_ties_and_repeats_survive_the_round_trip(spark):
