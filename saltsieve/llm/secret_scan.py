@@ -51,8 +51,8 @@ class CharacterClass:
         member = f"[{re.escape(self.alphabet)}]"
         return f"(?<!{member}){member}{{{self.window},}}"
 
-    def peak_entropy(self, candidate: Column) -> Column:
-        """The highest entropy of any window of a candidate.
+    def peak_entropy(self, candidate: Column, enough: float = math.inf) -> Column:
+        """The highest entropy of any window of a candidate, or the first that reaches ``enough``.
 
         A window of *w* characters with counts *c* has the entropy log *w* - sum(*c* log *c*) / *w*.
         Each step changes two counts, so it changes only two terms of that sum.
@@ -60,28 +60,31 @@ class CharacterClass:
         counts = range(self.window + 2)
         term = F.array(*(F.lit(count * math.log2(max(count, 1))) for count in counts))
 
+        def peak(state: Column) -> Column:
+            return math.log2(self.window) - state["least"] / self.window
+
         def scan(codes: Column) -> Column:
             def step(state: Column, at: Column) -> Column:
                 tally, enters = state["tally"], codes[at]
                 leaves = F.when(at >= self.window, codes[at - self.window]).otherwise(-1)
                 gain = term[tally[enters] + 1] - term[tally[enters]]
                 loss = F.when(leaves >= 0, term[tally[leaves]] - term[tally[leaves] - 1])
-                change = F.when(enters != leaves, gain - loss.otherwise(0.0)).otherwise(0.0)
-                new_sum = state["sum"] + change
+                new_sum = state["sum"] + (gain - loss.otherwise(0.0))
                 new_tally = F.transform(
                     tally,
                     lambda n, code: n + (code == enters).cast("int") - (code == leaves).cast("int"),
                 )
                 least = F.least(state["least"], F.when(at >= self.window - 1, new_sum))
-                return _state(new_tally, new_sum, least)
+                is_settled = (peak(state) >= enough) | (enters == leaves)
+                return F.when(is_settled, state).otherwise(_state(new_tally, new_sum, least))
 
             no_counts = F.array_repeat(F.lit(0), len(self.alphabet))
             empty = _state(no_counts, F.lit(0.0), F.lit(math.inf))
-            return F.aggregate(indexes(F.size(codes)), empty, step)["least"]
+            return F.aggregate(indexes(F.size(codes)), empty, step, peak)
 
         characters = F.split(candidate, "")
         codes = F.transform(characters, lambda one: F.position(one, F.lit(self.alphabet)) - 1)
-        return math.log2(self.window) - using(codes, scan) / self.window
+        return using(codes, scan)
 
 
 KNOWN_FORMS = (
@@ -153,7 +156,7 @@ class SecretScanner:
             allowed = F.lit(False)
             for pattern in self.allow_list:
                 allowed |= candidate.rlike(pattern)
-            is_random = chars.peak_entropy(candidate) >= chars.threshold
+            is_random = chars.peak_entropy(candidate, enough=chars.threshold) >= chars.threshold
             return F.when(allowed, False).otherwise(is_random)
 
         return test

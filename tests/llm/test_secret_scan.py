@@ -94,6 +94,13 @@ def test_nearly_all_random_keys_are_found(spark):
     assert sum(map(bool, secrets_of(spark, keys))) >= 0.97 * len(keys)
 
 
+def test_a_large_random_blob_is_one_secret_and_a_dull_one_none(spark):
+    blob = "".join(random.Random(4).choices(CHARACTER_CLASSES[-1].alphabet, k=500_000))
+    table = corpus.documents(spark, [f"data:image/png;base64,{blob} end", "Z" * 500_000])
+    redacted = redact_secrets(table).select("doc_id", "text").collect()
+    assert sorted(redacted) == [(0, "data:image/png;base64,[SECRET] end"), (1, "Z" * 500_000)]
+
+
 def test_redaction_blanks_overlapping_spans_once_and_touches_nothing_else(spark):
     leaky = f'é token = "{"ab12" * 10}" and\n{KEY}'
     rows = [*enumerate(corpus.ODD_TEXTS), (None, leaky), (None, leaky), (20, KEY)]
