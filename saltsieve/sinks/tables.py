@@ -11,6 +11,9 @@ from saltsieve.storage import files
 
 _OWN_OUTPUT = "_saltsieve.json"
 
+# All that Spark leaves in a folder when a write fails.
+_FAILED_WRITE = {"_temporary"}
+
 
 def replace_folder(
     rows: DataFrame, path: str, file_format: str, split_by: Sequence[str] = ()
@@ -22,7 +25,7 @@ def replace_folder(
     spark, mark = rows.sparkSession, f"{path}/{_OWN_OUTPUT}"
     note = {"format": file_format, "columns": rows.columns}
     is_own = files.exists(spark, mark) and files.read_note(spark, mark) == note
-    if not is_own and files.list_names(spark, path):
+    if not is_own and set(files.list_names(spark, path, hidden=True)) - _FAILED_WRITE:
         raise FileExistsError(f"{path} holds something other than an earlier output of this job")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*split_by).format(file_format).save(path)

@@ -27,13 +27,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of a folder's entries, without hidden ones. A missing folder has none."""
+def list_names(spark: SparkSession, folder: str, *, hidden: bool = False) -> list[str]:
+    """Sorted names in a folder, ``hidden`` ones only on request. A missing folder has none."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
     names = (entry.getPath().getName() for entry in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

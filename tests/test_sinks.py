@@ -143,3 +143,12 @@ def test_a_temporary_lookup_lies_in_the_shared_folder_until_it_is_left(spark, pa
         part = Path(lookup.inputFiles()[0].removeprefix("file://"))
         assert part.is_relative_to(scratch.scratch_root(spark).removeprefix("file:"))
     assert not part.exists()
+
+
+def test_hidden_files_protect_a_folder_but_a_failed_write_does_not(spark, tmp_path):
+    for entry in ("foreign/.history", "failed/_temporary"):
+        (tmp_path / entry).mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(3), str(tmp_path / "foreign"))
+    assert (tmp_path / "foreign/.history").exists()
+    assert replace_table(spark.range(3), str(tmp_path / "failed")).count() == 3
