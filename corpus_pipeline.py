@@ -4,12 +4,17 @@ Each stage is a function of ``(spark, docs, sf_dir)`` over all that the stage be
 but the last return the columns that they were given. Between stages the documents are written as
 Parquet to the shared folder, so a lost executor costs at most a part of one stage.
 
+As a script, ``spark-submit corpus_pipeline.py DATA OUTPUT`` keeps each stage's table in ``OUTPUT``
+under the stage's name, and continues there after an interruption.
+
 Odd input has a defined way through. Null, empty and short texts fall to the quality rules, and long
 ones are processed whole. Repeated rows and repeated ids become one. Rows with a null id skip the
 search for copies, and the null source is a source. Further columns are carried along under any
 name, and no documents give no sequences.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +26,9 @@ from saltsieve.llm.queries import MIX, PACKING_TOKENIZER
 from saltsieve.llm.secret_scan import redact_secrets
 from saltsieve.llm.support.tokens import TextEncoder
 from saltsieve.llm.tables import read_corpus_table
-from saltsieve.storage.scratch import materialize
+from saltsieve.session import build_session
+from saltsieve.storage import files
+from saltsieve.storage.scratch import scratch_path
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +68,49 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the documents of a data folder through all stages."""
+    return _run_stages(spark, sf_dir, scratch_path(spark, "corpus"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, with one table per stage in the shared folder ``output``.
+
+    A table gets its name only once it is whole, and a stage that has one is not run again. A folder
+    that was begun from another data folder, or from documents of another size, is refused.
+    """
+    _claim(spark, output, f"{sf_dir}/documents.parquet")
+    return _run_stages(spark, sf_dir, output)
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="shared folder for the table of each stage")
+    folders = parser.parse_args()
+    with build_session() as spark:
+        print(f"{run_into(spark, folders.data, folders.output).count()} sequences")
+
+
+def _run_stages(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        table = f"{output}/{name}"
+        if not files.exists(spark, table):
+            draft = files.draft_path(table)
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            files.rename(spark, draft, table)
+        docs = spark.read.parquet(table)
     return docs
+
+
+def _claim(spark: SparkSession, output: str, documents: str) -> None:
+    note = f"{output}/_input.json"
+    given = {"uri": files.full_uri(spark, documents), "size": files.size_in_bytes(spark, documents)}
+    if not files.exists(spark, note) and not files.list_names(spark, output):
+        files.write_note(spark, note, given)
+    elif not files.exists(spark, note) or files.read_note(spark, note) != given:
+        raise FileExistsError(f"{output} holds something other than the stages of {documents}")
+
+
+if __name__ == "__main__":
+    main()
