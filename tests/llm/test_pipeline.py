@@ -52,6 +52,25 @@ def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
+def test_an_interrupted_run_continues_at_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    def keeping(condition):
+        return lambda spark, docs, folder: docs.where(condition)
+
+    def run(first, second, scale="sf0.001"):
+        stages = [("first", keeping(first)), ("second", keeping(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_into(spark, corpus.sample_folder(scale), str(tmp_path))
+
+    fail = "assert_true(doc_id < 0, 'interrupted') is null"
+    with pytest.raises(Exception, match="interrupted"):
+        run("doc_id % 2 = 0", fail)
+    kept = run(fail, "doc_id % 3 = 0").collect()
+    ids = [row["doc_id"] for row in corpus.sample_rows("documents", "sf0.001")]
+    assert sorted(row.doc_id for row in kept) == sorted(n for n in ids if n % 6 == 0)
+    with pytest.raises(FileExistsError):
+        run("true", "true", scale="sf0.01")
+
+
 def formatted_chats(spark, folder):
     return chat.expand_replies(read_corpus_table(spark, folder, "conversations"))
 
