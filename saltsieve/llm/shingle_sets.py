@@ -31,8 +31,8 @@ from saltsieve.llm.support.arrays import (
     stretch_sums,
     sum_by_key,
 )
-from saltsieve.llm.support.blocks import BLOCKS, BlockShuffle
-from saltsieve.llm.support.tasks import Batches, map_groups, map_texts
+from saltsieve.llm.support.blocks import BLOCKS, FAN_OUT, BlockShuffle
+from saltsieve.llm.support.tasks import Batches, map_texts
 from saltsieve.llm.support.words import split_words
 from saltsieve.storage.scratch import as_lookup, materialize
 
@@ -41,6 +41,9 @@ WEIGHT_MASK = 0xFF
 
 _SHINGLES_PER_SHARD = 1 << 20
 
+# Shards travel together where that saves a shuffle. Compressed, each takes about 9 MB of a task.
+_MOST_SHARDS_PER_GROUP = 8
+
 # Every document reports one in so many of its shingles, and one reported often enough is *hot*.
 # The holders of a hot shingle are never brought together: it stays a bundle of its own, and their
 # number is estimated. That affects the cost of the join, but never a link. At most 16 MB of hot
@@ -134,16 +137,17 @@ def _bundles(documents: DataFrame, words: int, hottest: _Hot, shards: int) -> Da
     Every shingle is posted to its shard, which answers the documents that share it.
     """
     hot = documents.sparkSession.sparkContext.broadcast(hottest)
-    postings, answers = BlockShuffle(shards, columns=2), BlockShuffle(shards, len(_HELD))
+    per_group = min(math.ceil(shards / FAN_OUT), _MOST_SHARDS_PER_GROUP)
+    postings = BlockShuffle(shards, columns=2, shards_per_group=per_group)
+    answers = BlockShuffle(shards, columns=len(_HELD), shards_per_group=per_group)
     post = partial(_post, words=words, hot=hot, postings=postings)
-    by_shingle = postings.delivered(map_texts(documents, post, BLOCKS))
-    answer = partial(_tell_holders, hot=hot, postings=postings, answers=answers)
-    by_document = answers.delivered(map_groups(by_shingle, ["shard"], answer, BLOCKS))
+    answer = partial(_tell_holders, hot=hot, answers=answers)
+    answered = postings.map_shards(map_texts(documents, post, BLOCKS), answer, BLOCKS)
 
-    add_up, schema = partial(_add_up, answers=answers), ", ".join(f"{n} bigint" for n in _HELD)
+    schema = ", ".join(f"{n} bigint" for n in _HELD)
     weight = F.least(F.col("shingles") - F.col("first") + 1, F.lit(WEIGHT_MASK))
     return (
-        map_groups(by_document, ["shard"], add_up, schema)
+        answers.map_shards(answered, _add_up, schema)
         .withColumn("first", F.explode(F.sequence(F.lit(1), "shingles", F.lit(WEIGHT_MASK))))
         .withColumn("bundle", F.xxhash64("signature", "first").bitwiseAND(~WEIGHT_MASK) + weight)
     )
@@ -194,11 +198,8 @@ def _post(slices: Batches, words: int, hot: Broadcast, postings: BlockShuffle) -
         yield postings.deal([ids[owners], shingles], address % postings.shards)
 
 
-def _tell_holders(
-    shard: pa.Table, hot: Broadcast, postings: BlockShuffle, answers: BlockShuffle
-) -> pa.Table:
+def _tell_holders(posted: np.ndarray, hot: Broadcast, answers: BlockShuffle) -> pa.RecordBatch:
     """Tell each document how many of this shard's shingles it shares with which others."""
-    posted = postings.gather(shard["block"])
     ids, shingles = posted.take(np.argsort(posted[1]), axis=1)
     is_hot = find_sorted(hot.value.shingles, shingles) >= 0
     runs = np.diff(run_starts(shingles), append=len(ids))
@@ -216,9 +217,8 @@ def _tell_holders(
     places = find_sorted(hot.value.shingles, signatures)
     figures[1, places >= 0] = hot.value.holders[places[places >= 0]]
     held = np.vstack([ids[ranges(starts, holders)], figures.repeat(holders, axis=1)])
-    return pa.table(answers.deal(held, scramble(held[0]) % answers.shards))
+    return answers.deal(held, scramble(held[0]) % answers.shards)
 
 
-def _add_up(shard: pa.Table, answers: BlockShuffle) -> pa.Table:
-    held = sum_by_key(answers.gather(shard["block"]), len(_HELD) - 1)
-    return pa.table(list(held), names=_HELD)
+def _add_up(answered: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(list(sum_by_key(answered, len(_HELD) - 1)), names=_HELD)

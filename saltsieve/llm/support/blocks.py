@@ -4,10 +4,13 @@ A corpus has as many n-grams as words. As Spark rows they would take several tim
 the text; in blocks, one per slice of input and receiver, they take a few bytes each.
 """
 
-from collections.abc import Iterable, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain, count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,99 +19,176 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saltsieve.llm.support.arrays import borders, narrowed, run_starts
-from saltsieve.llm.support.tasks import map_groups
+from saltsieve.llm.support.tasks import Batches, stream_groups
 
+# The ``shard`` of a block is the first of those that it is meant for.
 BLOCKS = "shard int, block binary"
 
+FAN_OUT = 1_024
+
+# About so many rows of a pool are unpacked at a time.
+_PORTION_ROWS = 1 << 18
+
+# A plane this long repays a code table of its own.
+_LONG_PLANE = 1_024
+
+
+class _Unpacked(NamedTuple):
+    numbers: bytes
+    planes: np.ndarray
+
 
 @dataclass(frozen=True)
 class BlockShuffle:
     """Brings the rows of 64-bit matrices with so many ``columns`` to their ``shards``.
 
-    Cut among millions of shards, a slice would leave one row per block. It is therefore never cut
-    into more than ``fan_out`` blocks. Each goes to a whole range of shards, is pooled with the like
+    Consecutive shards travel in groups of ``shards_per_group``, at most 256. The receiver keeps
+    a group compressed, and unpacks one shard at a time.
+
+    Cut among millions of groups, a slice would leave one row per block. It is therefore never cut
+    into more than ``fan_out`` blocks. Each goes to a whole range of groups, is pooled with the like
     from other slices, and is cut again. A thousandfold corpus thus costs one more shuffle.
     """
 
     shards: int
     columns: int
-    fan_out: int = 1_024
+    fan_out: int = FAN_OUT
+    shards_per_group: int = 1
 
     def deal(self, matrix: Sequence[np.ndarray], shard_of_row: np.ndarray) -> pa.RecordBatch:
         """In a task: the rows of a matrix as ``BLOCKS``. Columns that it lacks are zero."""
         return _deal(matrix, shard_of_row.astype(np.int64, copy=False), self._range_widths[0])
 
     def delivered(self, dealt: DataFrame) -> DataFrame:
-        """The same rows in blocks that each belong to a single ``shard``."""
+        """The same rows in blocks that each belong to a single group."""
         blocks = dealt.withColumn("pool", F.spark_partition_id())
         for width, narrower in pairwise(self._range_widths):
-            pooled = blocks.withColumn("pool", F.col("pool") % width)
-            cut = partial(self._cut_again, width=width, narrower=narrower)
-            blocks = map_groups(pooled, ["shard", "pool"], cut, f"{BLOCKS}, pool int")
+            pooled = blocks.withColumn("pool", F.col("pool") % (width // self.shards_per_group))
+            cut = partial(self._cut_again, width=narrower)
+            blocks = stream_groups(pooled, ["shard", "pool"], cut, f"{BLOCKS}, pool int")
         return blocks.drop("pool")
 
-    def gather(self, blocks: Iterable[pa.BinaryScalar]) -> np.ndarray:
-        """In a task: the matrix of all rows that some delivered blocks hold."""
-        return _gather(blocks, self.columns)[1:]
+    def gather(self, blocks: Iterable[pa.BinaryScalar], place: int = 0) -> np.ndarray:
+        """In a task: the matrix of the shard at this ``place`` in a group's delivered blocks."""
+        return _joined((_only(place, _unpacked(block)) for block in blocks), self.columns)[1:]
+
+    def map_shards(
+        self, dealt: DataFrame, work: Callable[[np.ndarray], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        """Deliver the rows, and give ``work`` the matrix of each shard that has any."""
+
+        def on_group(batches: Batches) -> Batches:
+            blocks = pa.Table.from_batches(batches)["block"]
+            for place in range(self.shards_per_group):
+                matrix = self.gather(blocks, place)
+                if matrix.size:
+                    yield work(matrix)
+
+        return stream_groups(self.delivered(dealt), ["shard"], on_group, schema)
 
     @property
     def _range_widths(self) -> list[int]:
-        """For each shuffle, how many shards one block is meant for."""
-        widths = [1]
-        while widths[0] * self.fan_out < self.shards:
-            widths.insert(0, widths[0] * self.fan_out)
-        return widths
-
-    def _cut_again(self, pool: pa.Table, width: int, narrower: int) -> pa.Table:
-        rows = _gather(pool["block"], self.columns)
-        within_range, *matrix = rows.take(np.argsort(rows[1], kind="stable"), axis=1)
-        cut = pa.table(_deal(matrix, pool["shard"][0].as_py() * width + within_range, narrower))
-        return cut.append_column("pool", pa.repeat(pool["pool"][0], len(cut)))
+        """For each shuffle, how many shards one block is meant for. All cut equally fine."""
+        groups = math.ceil(self.shards / self.shards_per_group)
+        shuffles = next(n for n in count(1) if self.fan_out**n >= groups)
+        cuts = next(n for n in count(1) if n**shuffles >= groups)
+        return [self.shards_per_group * cuts**later for later in reversed(range(shuffles))]
+
+    def _cut_again(self, pool: Batches, width: int) -> Batches:
+        """A pool may hold all that some tasks have dealt, so it is never unpacked whole."""
+        first = next(pool)
+        blocks = (block for batch in chain([first], pool) for block in batch["block"])
+        for portion in _in_portions(map(_unpacked, blocks)):
+            rows = _joined(portion, self.columns)
+            within_range, *matrix = rows.take(np.argsort(rows[1], kind="stable"), axis=1)
+            cut = _deal(matrix, first["shard"][0].as_py() + within_range, width)
+            yield cut.append_column("pool", pa.repeat(first["pool"][0], len(cut)))
 
 
 def _deal(matrix: Sequence[np.ndarray], shard_of_row: np.ndarray, width: int) -> pa.RecordBatch:
     """One block per range of shards, with each row's place in that range ahead of its columns.
 
-    A block holds *planes*: one byte of one column, for all its rows. Planes of zeros are left out,
-    and a header lists the others. The matrix's first column is stored as differences, so it costs
-    least if the rows are sorted by it.
+    A block holds *planes*: one byte of one column, for all its rows, shard after shard. Planes of
+    zeros are left out, and a header lists the others. Within a shard, the matrix's first column is
+    stored as differences, so it costs least if the rows are sorted by it.
     """
-    ranges = shard_of_row // width
-    order = np.argsort(narrowed(ranges), kind="stable")
-    starts = run_starts(ranges[order])
+    order = np.argsort(narrowed(shard_of_row), kind="stable")
+    shards = shard_of_row[order]
+    places, shard_starts = shards % width, run_starts(shards)
+    starts = shard_starts[run_starts(shards[shard_starts] // width)]
     numbers, planes = [], []
-    for column, values in enumerate([shard_of_row - ranges * width, *matrix]):
-        cells = values[order]
+    for column, cells in enumerate(chain([places], (values[order] for values in matrix))):
         if column == 1:
             cells[1:] = np.diff(cells)
-            cells[starts] = values[order[starts]]
+            cells[shard_starts] = matrix[0][order[shard_starts]]
         used = max(-(-int(cells.view(np.uint64).max(initial=0)).bit_length() // 8), column == 1)
         numbers.extend(range(8 * column, 8 * column + used))
-        planes.extend(cells.view(np.uint8)[byte::8] for byte in range(used))
+        planes.extend(cells.view(np.uint8)[byte::8].copy() for byte in range(used))
 
     header, planes = bytes([len(numbers), *numbers]), np.stack(planes)
     compressor = zstandard.ZstdCompressor(level=1)
     blocks = [
-        header + compressor.compress(planes[:, start:stop].copy())
+        header + _compressed(planes[:, start:stop], compressor)
         for start, stop in pairwise([*starts, len(order)])
     ]
-    receivers = ranges[order[starts]].astype(np.int32)
+    receivers = (shards[starts] - places[starts]).astype(np.int32)
     return pa.record_batch({"shard": receivers, "block": pa.array(blocks, pa.binary())})
 
 
-def _gather(blocks: Iterable[pa.BinaryScalar], columns: int) -> np.ndarray:
-    decompressor, parts = zstandard.ZstdDecompressor(), []
-    for block in blocks:
-        content = block.as_py()
-        numbers, packed = content[1 : 1 + content[0]], content[1 + content[0] :]
-        planes = np.frombuffer(decompressor.decompress(packed), np.uint8)
-        parts.append((numbers, planes.reshape(len(numbers), -1)))
+def _compressed(planes: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+    if planes.shape[1] < _LONG_PLANE:
+        return compressor.compress(planes.copy())
+    frame, pieces = compressor.compressobj(planes.size), []
+    for plane in planes:
+        pieces += [frame.compress(plane), frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*pieces, frame.flush()])
+
+
+def _unpacked(block: pa.BinaryScalar) -> _Unpacked:
+    content = block.as_py()
+    numbers, packed = content[1 : 1 + content[0]], content[1 + content[0] :]
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    return _Unpacked(numbers, planes.reshape(len(numbers), -1))
+
 
-    edges = borders([planes.shape[1] for _, planes in parts])
+def _only(place: int, block: _Unpacked) -> _Unpacked:
+    """A copy of one shard's rows, which does not keep the rest of the block alive."""
+    numbers, planes = block
+    places = planes[0] if numbers[0] == 0 else np.zeros_like(planes[0])
+    start, stop = (places.searchsorted(np.uint8(place), side) for side in ("left", "right"))
+    return _Unpacked(numbers, planes[:, start:stop].copy())
+
+
+def _in_portions(blocks: Iterable[_Unpacked]) -> Iterator[list[_Unpacked]]:
+    portion, rows = [], 0
+    for block in blocks:
+        portion.append(block)
+        rows += block.planes.shape[1]
+        if rows >= _PORTION_ROWS:
+            yield portion
+            portion, rows = [], 0
+    if portion:
+        yield portion
+
+
+def _joined(blocks: Iterable[_Unpacked], columns: int) -> np.ndarray:
+    """The matrix of the blocks' rows, with their places ahead of their columns."""
+    by_header = defaultdict(list)
+    for numbers, planes in blocks:
+        if planes.size:
+            by_header[numbers].append(planes)
+
+    edges = borders([planes.shape[1] for alike in by_header.values() for planes in alike])
     matrix = np.zeros((1 + columns, edges[-1]), np.int64)
-    cells = matrix.view(np.uint8).reshape(len(matrix), -1, 8)
-    for (numbers, planes), (start, stop) in zip(parts, pairwise(edges.tolist())):
+    cells, start = matrix.view(np.uint8).reshape(len(matrix), -1, 8), 0
+    for numbers, alike in by_header.items():
+        planes = np.concatenate(alike, axis=1)
         for number, plane in zip(numbers, planes):
-            cells[number // 8, start:stop, number % 8] = plane
-        np.cumsum(matrix[1, start:stop], out=matrix[1, start:stop])
+            cells[number // 8, start : start + len(plane), number % 8] = plane
+        start += planes.shape[1]
+
+    # The differences begin afresh with each shard of each block.
+    restarts = np.union1d(edges[:-1], run_starts(matrix[0]))
+    matrix[1, restarts[1:]] -= np.add.reduceat(matrix[1], restarts)[:-1]
+    np.cumsum(matrix[1], out=matrix[1])
     return matrix

@@ -21,3 +21,28 @@ def test_every_row_reaches_its_shard(spark, fan_out):
         rows = shuffle.gather(delivered["block"].filter(delivered["shard"].to_numpy() == shard))
         expected = [[*row, 0] for row in matrix.T.tolist() if row[2] == shard]
         assert sorted(rows.T.tolist()) == sorted(expected)
+
+
+def test_all_that_one_task_deals_is_not_cut_again_at_once(spark):
+    shuffle, numbers = BlockShuffle(4, columns=1, fan_out=2), np.arange(3_000_000)
+    dealt = [shuffle.deal([rows], rows % 2) for rows in np.split(numbers, 60)]
+    blocks = spark.createDataFrame(pa.Table.from_batches(dealt), BLOCKS).coalesce(1)
+    cuts = [shuffle.gather([block])[0] for block in shuffle.delivered(blocks).toArrow()["block"]]
+    assert max(map(len, cuts)) <= 200_000
+    assert np.array_equal(np.sort(np.concatenate(cuts)), numbers)
+
+
+@pytest.mark.parametrize("fan_out", [2, 20, 200])
+def test_shards_that_travel_together_are_worked_on_apart(spark, fan_out):
+    shuffle = BlockShuffle(701, columns=2, fan_out=fan_out, shards_per_group=50)
+    matrix = np.random.default_rng(0).integers([[-(2**63)], [0]], [[2**63 - 1], [701]], (2, 2_000))
+    matrix[1, 0] = 50
+    dealt = [shuffle.deal(rows, rows[1]) for rows in np.split(matrix, [0, 1, 900], axis=1)]
+    blocks = spark.createDataFrame(pa.Table.from_batches(dealt), BLOCKS)
+
+    def listed(rows):
+        return pa.record_batch({"shards": [np.unique(rows[1])], "numbers": [np.sort(rows[0])]})
+
+    found = shuffle.map_shards(blocks, listed, "shards array<bigint>, numbers array<bigint>")
+    expected = [([n], sorted(matrix[0, matrix[1] == n])) for n in np.unique(matrix[1])]
+    assert sorted(map(tuple, found.collect())) == expected

@@ -105,6 +105,16 @@ def test_hot_shingles_change_no_link(spark):
     assert dict(links.collect()) == {row[0]: row[3] for row in brute_force(texts, 4, 85) if row[3]}
 
 
+def test_over_a_thousand_shards_take_no_further_shuffle(spark, monkeypatch):
+    table = corpus.documents(spark, family(6, 40))
+    few = shingle_sets(table, 4).shared
+    monkeypatch.setattr("saltsieve.llm.shingle_sets._SHINGLES_PER_SHARD", 2)
+    many = shingle_sets(table, 4).shared
+    plans = [shared._jdf.queryExecution().optimizedPlan().toString() for shared in (few, many)]
+    assert [plan.count("FlatMapGroupsInArrow") for plan in plans] == [2, 2]
+    assert sorted(many.collect()) == sorted(few.collect())
+
+
 def test_the_query_equals_brute_force(spark):
     texts = {row["doc_id"]: row["text"] for row in corpus.sample_rows("documents")}
     found = queries.near_duplicate_components(spark, corpus.sample_folder())
