@@ -44,28 +44,14 @@ class HashArrays:
 
         They are taken one by one and kept only in their compact form.
         """
-        sizes, keys, codes, books = None, [], [], []
+        writer = self.file_writer(number)
         for hashes, values in shards:
-            if sizes is None:
-                expected = len(hashes) * self.shards_per_file
-                bucket_bits = max((expected // _KEYS_PER_BUCKET).bit_length() - 1, 1)
-                sizes = np.zeros(1 << bucket_bits, np.int64)
-            buckets, own_keys = self._split(hashes, bucket_bits)
-            book, own_codes = _coded(values)
-            sizes += np.bincount(buckets, minlength=len(sizes))
-            keys.append(own_keys)
-            codes.append(own_codes)
-            books.append(book)
-
-        book, common_codes = _coded(np.hstack(books))
-        starts = borders([own.shape[1] for own in books])
-        arrays = {
-            "directory": narrowed(borders(sizes)),
-            "keys": np.concatenate(keys),
-            "codes": np.concatenate([common_codes[at:][own] for at, own in zip(starts, codes)]),
-            "book": narrowed(book),
-        }
-        array_files.write(self._file(number), arrays)
+            writer.add(hashes, values)
+        writer.finish()
+
+    def file_writer(self, number: int) -> "FileWriter":
+        """Like ``write_file``, for a caller that has other work to do between the shards."""
+        return FileWriter(self._file(number), self.shards_per_file, self.key_bits)
 
     def value_counts(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         """The matrix of the distinct rows of values in a file, and how many keys have each."""
@@ -89,7 +75,7 @@ class HashArrays:
         self, directory: np.ndarray, keys: np.ndarray, hashes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Which hashes are present, and where: one binary search in each one's bucket."""
-        buckets, wanted = self._split(hashes, (len(directory) - 1).bit_length() - 1)
+        buckets, wanted = _split(hashes, (len(directory) - 1).bit_length() - 1, self.key_bits)
         places, ends = directory[buckets].astype(np.int64), directory[buckets + 1].astype(np.int64)
         hopeful = np.flatnonzero(places < ends)
         places, lasts, wanted = places[hopeful], ends[hopeful] - 1, wanted[hopeful]
@@ -99,14 +85,47 @@ class HashArrays:
         present = keys[places] == wanted
         return hopeful[present], places[present]
 
-    def _split(self, hashes: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
-        keys = (hashes << bucket_bits) >> (64 - self.key_bits)
-        return (hashes >> (64 - bucket_bits)).view(np.int64), keys.astype(f"uint{self.key_bits}")
-
     def _file(self, number: int) -> str:
         return f"{self.uri}/{number}.arrow"
 
 
+class FileWriter:
+    """One file of a table while its ``shards`` come in, by rising hashes."""
+
+    def __init__(self, uri: str, shards: int, key_bits: int):
+        self._uri, self._shards, self._key_bits = uri, shards, key_bits
+        self._sizes, self._keys, self._codes, self._books = None, [], [], []
+
+    def add(self, hashes: np.ndarray, values: np.ndarray) -> None:
+        """Take the next shard, as distinct ascending hashes and a matrix of their values."""
+        if self._sizes is None:
+            wanted_buckets = len(hashes) * self._shards // _KEYS_PER_BUCKET
+            self._sizes = np.zeros(1 << max(wanted_buckets.bit_length() - 1, 1), np.int64)
+        buckets, keys = _split(hashes, len(self._sizes).bit_length() - 1, self._key_bits)
+        book, codes = _coded(values)
+        self._sizes += np.bincount(buckets, minlength=len(self._sizes))
+        self._keys.append(keys)
+        self._codes.append(codes)
+        self._books.append(book)
+
+    def finish(self) -> None:
+        """Write the file, with one book for all its shards."""
+        book, common = _coded(np.hstack(self._books))
+        starts = borders([own.shape[1] for own in self._books])
+        arrays = {
+            "directory": narrowed(borders(self._sizes)),
+            "keys": np.concatenate(self._keys),
+            "codes": np.concatenate([common[at:][own] for at, own in zip(starts, self._codes)]),
+            "book": narrowed(book),
+        }
+        array_files.write(self._uri, arrays)
+
+
+def _split(hashes: np.ndarray, bucket_bits: int, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    keys = (hashes << bucket_bits) >> (64 - key_bits)
+    return (hashes >> (64 - bucket_bits)).view(np.int64), keys.astype(f"uint{key_bits}")
+
+
 def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of a matrix, and the number of each row among them."""
     _, examples, codes = np.unique(row_hashes(values), return_index=True, return_inverse=True)

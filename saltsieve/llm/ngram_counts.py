@@ -3,7 +3,7 @@
 A first pass makes the vocabulary, in which frequent words get small ids. A second counts the
 longest n-grams. Each shard of those is stored, and tells the next lower order what it implies:
 that the n-gram's suffix has one more distinct word before it, and that its context has one more
-continuation. So there is one shuffle per order.
+continuation. So there is one shuffle per order, in which the shards of a file travel together.
 
 Every figure is a sum, is added up before it is shuffled, and goes to the shard of its whole n-gram.
 A frequent word or phrase therefore costs one row per slice of input, and crowds no task.
@@ -17,7 +17,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +28,9 @@ from saltsieve.llm.language_model import (
     gram_columns,
     split_tokens,
 )
-from saltsieve.llm.support.arrays import row_hashes, sum_by_key
+from saltsieve.llm.support.arrays import row_hashes, run_starts, sum_by_key
 from saltsieve.llm.support.blocks import BLOCKS, BlockShuffle
-from saltsieve.llm.support.tasks import Batches, map_batches, map_groups, map_texts, parts_for
+from saltsieve.llm.support.tasks import Batches, map_batches, map_texts, parts_for, stream_groups
 from saltsieve.session import core_count
 from saltsieve.storage import files
 
@@ -71,7 +70,7 @@ def train_language_model(
         blocks = shuffle.delivered(dealt).withColumn("file", F.floor(F.col("shard") / per_file))
         # A file that gets no rows must still be written.
         complete = blocks.unionByName(every_file, allowMissingColumns=True)
-        return map_groups(complete, ["file"], partial(store, model=model), BLOCKS)
+        return stream_groups(complete, ["file"], partial(store, model=model), BLOCKS)
 
     words = map_texts(texts, partial(_count_words, model=model), BLOCKS)
     by_file(words, _word_shuffle(model), _store_words).count()
@@ -89,19 +88,17 @@ def train_language_model(
 
 def _word_shuffle(model: LanguageModel) -> BlockShuffle:
     """For rows of a word's hash and its count."""
-    return BlockShuffle(model.files * model.shards_per_file, columns=2)
+    return _shuffle(model, columns=2)
 
 
 def _gram_shuffle(model: LanguageModel, length: int) -> BlockShuffle:
     """For rows of an n-gram's ids and its values."""
-    return BlockShuffle(model.files * model.shards_per_file, length + model.grams(length).columns)
+    return _shuffle(model, length + model.grams(length).columns)
 
 
-def _shards(file: pa.Table, model: LanguageModel) -> Iterator[tuple[int, pa.ChunkedArray]]:
-    """The number and the blocks of each shard of a file."""
-    first = file["file"][0].as_py() * model.shards_per_file
-    for shard in range(first, first + model.shards_per_file):
-        yield shard, file["block"].filter(pc.equal(file["shard"], shard))
+def _shuffle(model: LanguageModel, columns: int) -> BlockShuffle:
+    per_file = model.shards_per_file
+    return BlockShuffle(model.files * per_file, columns, shards_per_group=per_file)
 
 
 def _count_words(slices: Batches, model: LanguageModel) -> Batches:
@@ -111,19 +108,24 @@ def _count_words(slices: Batches, model: LanguageModel) -> Batches:
         yield _word_shuffle(model).deal(counted, model.vocabulary().shard_of(counted[0]))
 
 
-def _store_words(file: pa.Table, model: LanguageModel) -> pa.Table:
-    shuffle = _word_shuffle(model)
+def _store_words(batches: Batches, model: LanguageModel) -> Batches:
+    file, shuffle = pa.Table.from_batches(batches), _word_shuffle(model)
+    number = file["file"][0].as_py()
 
-    def numbered() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for shard, blocks in _shards(file, model):
-            counted = sum_by_key(shuffle.gather(blocks), 1)
-            hashes, counts = counted[:, np.argsort(counted[0].view(np.uint64))]
-            ranks = np.argsort(np.argsort(-counts, kind="stable"))
-            ids = FIRST_WORD_ID + ranks * shuffle.shards + shard
-            yield hashes.view(np.uint64), np.stack([ids, counts])
+    def numbered(place: int) -> tuple[np.ndarray, np.ndarray]:
+        counted = sum_by_key(shuffle.gather(_blocks(file), place), 1)
+        hashes, counts = counted[:, np.argsort(counted[0].view(np.uint64))]
+        ranks = np.argsort(np.argsort(-counts, kind="stable"))
+        ids = FIRST_WORD_ID + ranks * shuffle.shards + number * model.shards_per_file + place
+        return hashes.view(np.uint64), np.stack([ids, counts])
 
-    model.vocabulary().write_file(file["file"][0].as_py(), numbered())
-    return file.drop_columns("file").slice(0, 0)
+    model.vocabulary().write_file(number, map(numbered, range(model.shards_per_file)))
+    return iter(())
+
+
+def _blocks(file: pa.Table) -> Iterator[pa.BinaryScalar]:
+    """The blocks of a file, without the copy that filtering its table would make."""
+    return (block for block in file["block"] if block.is_valid)
 
 
 def _count_grams(slices: Batches, model: LanguageModel) -> Batches:
@@ -132,40 +134,54 @@ def _count_grams(slices: Batches, model: LanguageModel) -> Batches:
         hashes, codes, lengths = split_tokens(rows["text"])
         ids = vocabulary.look_up(hashes)[0][codes]
         once_each = np.stack([*gram_columns(ids, lengths, model.order), np.ones_like(ids)])
-        yield _summed_blocks(once_each, model, model.order)
+        yield _as_blocks(sum_by_key(once_each, model.order), model, model.order)
 
 
-def _store_grams(file: pa.Table, model: LanguageModel, length: int) -> pa.Table:
-    """Write one file of n-grams, and return what they imply for the next lower order."""
-    implied = []
+def _store_grams(batches: Batches, model: LanguageModel, length: int) -> Batches:
+    """Write one file of n-grams, and hand on what each shard implies for the next lower order."""
+    file, shuffle = pa.Table.from_batches(batches), _gram_shuffle(model, length)
+    writer = model.grams(length).file_writer(file["file"][0].as_py())
 
-    def counted() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for _, blocks in _shards(file, model):
-            rows = sum_by_key(_gram_shuffle(model, length).gather(blocks), length)
-            yield row_hashes(rows[:length]), rows[length:]
-            if length > 1:
-                # The opening of a text is a context, but never counted itself.
-                rows = rows[: length + 1].compress(rows[length] > 0, axis=1)
-                for lower in (_as_suffixes, _as_contexts):
-                    implied.append(_summed_blocks(lower(rows[:-1], rows[-1]), model, length - 1))
+    def store_shard(place: int) -> Batches:
+        rows = sum_by_key(shuffle.gather(_blocks(file), place), length)
+        writer.add(row_hashes(rows[:length]), rows[length:])
+        if length > 1:
+            # The opening of a text is a context, but never counted itself.
+            rows = rows[: length + 1].compress(rows[length] > 0, axis=1)
+            for lower in (_as_suffixes, _as_contexts):
+                yield _as_blocks(lower(rows[:-1], rows[-1]), model, length - 1)
 
-    model.grams(length).write_file(file["file"][0].as_py(), counted())
-    return pa.Table.from_batches(implied, file.drop_columns("file").schema)
+    for place in range(model.shards_per_file):
+        yield from store_shard(place)
+    # The blocks make room for the file's arrays.
+    file = None
+    writer.finish()
 
 
 def _as_suffixes(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Below the highest order, an n-gram counts once for each distinct word that precedes it."""
-    return np.vstack([ids[1:], np.ones_like(counts)])
+    return sum_by_key(np.vstack([ids[1:], np.ones_like(counts)]), len(ids) - 1)
 
 
 def _as_contexts(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    classes = counts.clip(max=COUNT_CLASSES) == np.arange(1, CONTEXT_COLUMNS)[:, None]
-    return np.vstack([ids[:-1], np.zeros_like(counts), counts, classes])
-
-
-def _summed_blocks(rows: np.ndarray, model: LanguageModel, length: int) -> pa.RecordBatch:
-    rows = sum_by_key(rows, length)
-    rows = rows.take(np.argsort(rows[0]), axis=1)
+    """Each context with no count of its own, its continuations' total, and their classes."""
+    hashes = row_hashes(ids[:-1])
+    order = np.argsort(hashes)
+    starts, counts = run_starts(hashes[order]), counts[order]
+    rows = np.zeros((len(ids) + CONTEXT_COLUMNS, len(starts)), np.int64)
+    rows[: len(ids) - 1] = ids[:-1].take(order[starts], axis=1)
+    rows[len(ids)] = np.add.reduceat(counts, starts)
+    classes = counts.clip(max=COUNT_CLASSES)
+    for n in range(1, CONTEXT_COLUMNS):
+        rows[len(ids) + n] = np.add.reduceat(classes == n, starts, dtype=np.int64)
+    return rows
+
+
+def _as_blocks(rows: np.ndarray, model: LanguageModel, length: int) -> pa.RecordBatch:
+    """Deal summed n-grams to their shards. They are sorted in place, to compress better."""
+    order = np.argsort(rows[0])
+    for column in rows:
+        column[:] = column[order]
     shard_of_row = model.grams(length).shard_of(row_hashes(rows[:length]))
     return _gram_shuffle(model, length).deal(rows, shard_of_row)
 

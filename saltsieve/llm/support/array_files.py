@@ -14,16 +14,8 @@ Arrays = Mapping[str, np.ndarray]
 
 def to_bytes(arrays: Arrays, compression: str | None = None) -> pa.Buffer:
     """The content of a file of arrays. They are flattened; the reader knows their shapes."""
-    row = pa.record_batch(
-        {
-            name: pa.LargeListArray.from_arrays([0, values.size], values.ravel())
-            for name, values in arrays.items()
-        }
-    )
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
-    with pa.ipc.new_file(sink, row.schema, options=options) as writer:
-        writer.write(row)
+    _write_to(sink, arrays, compression)
     return sink.getvalue()
 
 
@@ -39,7 +31,7 @@ def write(uri: str, arrays: Arrays, compression: str | None = None) -> None:
     system.create_dir(posixpath.dirname(path))
     draft = draft_path(path)
     with system.open_output_stream(draft) as stream:
-        stream.write(to_bytes(arrays, compression))
+        _write_to(stream, arrays, compression)
     system.move(draft, path)
 
 
@@ -49,3 +41,15 @@ def read(uri: str) -> Arrays:
     mounted = isinstance(system, fs.LocalFileSystem)
     with pa.memory_map(path) if mounted else system.open_input_file(path) as source:
         return from_bytes(source.read_buffer())
+
+
+def _write_to(sink: pa.NativeFile, arrays: Arrays, compression: str | None) -> None:
+    row = pa.record_batch(
+        {
+            name: pa.LargeListArray.from_arrays([0, values.size], values.ravel())
+            for name, values in arrays.items()
+        }
+    )
+    options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
+    with pa.ipc.new_file(sink, row.schema, options=options) as writer:
+        writer.write(row)

@@ -4,12 +4,14 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from saltsieve.llm import language_model, ngram_counts, queries
 from saltsieve.llm.hash_arrays import HashArrays
 from saltsieve.llm.language_model import LanguageModel
 from saltsieve.llm.ngram_counts import train_language_model
+from saltsieve.llm.support.arrays import row_hashes
 from tests.llm import corpus
 
 START, END = object(), object()
@@ -87,6 +89,21 @@ def test_scores_equal_the_textbook_over_many_shards(spark, tmp_path, monkeypatch
     TextbookModel(known, order).check(rows, dict(enumerate(asked)))
 
 
+def test_the_shards_of_a_file_travel_together_and_are_handed_on_one_by_one(tmp_path):
+    model = LanguageModel(tmp_path.as_uri(), "arrays", order=2, files=80, shards_per_file=16)
+    ids = np.arange(2, 100_002).reshape(2, -1)
+    hashes = row_hashes(ids)
+    shards = model.grams(2).shard_of(hashes)
+    dealt = ngram_counts._gram_shuffle(model, 2).deal([*ids, np.full(len(hashes), 7)], shards)
+    assert dealt["shard"].to_pylist() == list(range(0, 80 * 16, 16))
+
+    file = dealt.slice(0, 1).append_column("file", pa.array([0]))
+    implied = ngram_counts._store_grams(iter([file]), model, 2)
+    assert len(next(implied)) and not list(tmp_path.iterdir())
+    assert len(list(implied)) == 2 * 16 - 1
+    assert (model.grams(2).look_up(hashes[shards < 16]) == 7).all()
+
+
 def test_fetched_models_from_folders_of_one_name_stay_apart(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(language_model, "_is_mounted", lambda uri: False)
     for seed in range(2):
