@@ -31,6 +31,7 @@ DELIVERIES_TABLE = "deliveries"
 
 _ID = ["msg_offset", "partition_id", "source"]
 _BY_HOUR = ["day", "hour"]
+_RAW = ["topic", "msg_key", "payload"]
 
 
 def start_landing(spark: SparkSession, topics: Mapping[str, Topic], run: Run) -> StreamJob:
@@ -46,8 +47,11 @@ def start_landing(spark: SparkSession, topics: Mapping[str, Topic], run: Run) ->
     streams = [_messages(job, source, topic) for source, topic in topics.items()]
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumns({"day": utc_date("arrived_at"), "hour": utc_hour("arrived_at")})
-        with persisted(_tally(batch)) as tally:
+        with persisted(_distinct_messages(batch)) as messages:
+            store(messages, batch_id)
+
+    def store(messages: DataFrame, batch_id: int) -> None:
+        with persisted(_tally(messages)) as tally:
             deliveries.append(tally.drop("overlap_from"), batch_id)
             revisited = tally.dropna(subset="overlap_from").collect()
 
@@ -56,19 +60,17 @@ def start_landing(spark: SparkSession, topics: Mapping[str, Topic], run: Run) ->
                 return rows
             hours = sorted({f"day={hour.day}/hour={hour.hour}" for hour in revisited})
             since = F.timestamp_micros(F.lit(min(hour.overlap_from for hour in revisited)))
-            stored = table.read(batch.sparkSession, LANDED_VIEWS, but_batch=batch_id, parts=hours)
+            stored = table.read(rows.sparkSession, LANDED_VIEWS, but_batch=batch_id, parts=hours)
             return rows.join(stored.where(F.col("arrived_at") >= since), _ID, "left_anti")
 
-        with persisted(try_decode(batch.drop(OVERLAPS).distinct())) as messages:
-            others = unless_stored(quarantine, messages.where("is_invalid"))
-            reason = fault(F.col("payload"))
-            rejected = others.drop(*RECORD, "is_invalid").withColumn("reason", reason)
-            if run.strict:
-                job.set_aside(rejected.dropna(subset="payload"), batch_id)
-            quarantine.append(rejected, batch_id)
-            views = messages.where("NOT is_invalid")
-            kept = views.select(*_ID, *RECORD, "record_ts", "arrived_at", *_BY_HOUR)
-            landed.append(unless_stored(landed, kept), batch_id)
+        others = unless_stored(quarantine, messages.where("is_invalid").drop("copies", OVERLAPS))
+        rejected = others.drop(*RECORD, "is_invalid").withColumn("reason", fault(F.col("payload")))
+        if run.strict:
+            job.set_aside(rejected.dropna(subset="payload"), batch_id)
+        quarantine.append(rejected, batch_id)
+        views = messages.where("NOT is_invalid")
+        kept = views.select(*_ID, *RECORD, "record_ts", "arrived_at", *_BY_HOUR)
+        landed.append(unless_stored(landed, kept), batch_id)
 
     job.add("landing", reduce(DataFrame.unionByName, streams), land)
     return job.start()
@@ -107,10 +109,25 @@ def _messages(job: StreamJob, source: str, topic: Topic) -> DataFrame:
     return rows.withColumn("source", F.lit(source))
 
 
-def _tally(batch: DataFrame) -> DataFrame:
+def _distinct_messages(batch: DataFrame) -> DataFrame:
+    """Each message of a batch once, decoded, with its day, its hour and its number of ``copies``.
+
+    Only the quarantine stores the raw topic, key and payload, so views do not carry them along.
+    """
+    messages = batch.groupBy(*batch.drop(OVERLAPS).columns).agg(
+        F.count("*").alias("copies"), F.bool_or(OVERLAPS).alias(OVERLAPS)
+    )
+    return (
+        try_decode(messages)
+        .withColumns({name: F.when(F.col("is_invalid"), F.col(name)) for name in _RAW})
+        .withColumns({"day": utc_date("arrived_at"), "hour": utc_hour("arrived_at")})
+    )
+
+
+def _tally(messages: DataFrame) -> DataFrame:
     """Per source and hour: its ``deliveries``, the first arrival, and the first that overlaps."""
-    return batch.groupBy("source", *_BY_HOUR).agg(
-        F.count("*").alias("deliveries"),
+    return messages.groupBy("source", *_BY_HOUR).agg(
+        F.sum("copies").alias("deliveries"),
         F.min("arrived_at").alias("arrived_at"),
         F.min(F.when(F.col(OVERLAPS), F.unix_micros("arrived_at"))).alias("overlap_from"),
     )

@@ -266,6 +266,24 @@ def test_a_redelivery_in_a_later_batch_is_not_landed_again(spark, log, run):
     assert tuples(landing.account_for_deliveries(spark, run)) == [("log", MIDNIGHT_MS, 2, 1, 1, 3)]
 
 
+def test_landing_reads_each_batch_once(spark, log, run):
+    rows = [message(0, 1, payload("a", "1")), message(1, 2, None), message(2, 3, b"[]")] * 2
+    job = landing.start_landing(spark, {"log": log.add(rows).topic()}, run)
+    job.wait()
+    assert sum(batch.numInputRows for batch in job.queries["landing"].recentProgress) == len(rows)
+
+
+def test_landing_merges_only_equal_rows_and_quarantines_whole_messages(spark, log, run):
+    same_offset = [message(0, 1, payload("a", None)), message(0, 1, b'{"platform":"a"}')]
+    keyed = (1, 0, "page.view", b"key", b"", None, 0, at(2))
+    bare = (None, None, None, None, None, None, None, at(3))
+    log.add([*same_offset, keyed, bare] * 3)
+    landing.start_landing(spark, {"log": log.topic()}, run).wait()
+    assert tuples(landing.account_for_deliveries(spark, run)) == [("log", MIDNIGHT_MS, 2, 1, 1, 8)]
+    set_aside = spark.read.parquet(run.quarantine_table).drop("day", "hour", "batch")
+    assert set(tuples(set_aside)) == {(*keyed, "log", "not_json"), (*bare, "log", "tombstone")}
+
+
 def test_a_reader_from_the_end_does_not_skip_again_after_a_restart(spark, log, run):
     old, while_down = message(5, 0, b"{}"), [message(6, 1, None), message(0, 1, None, partition=1)]
     for batch in ([old], [old, *while_down]):
