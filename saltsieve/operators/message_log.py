drop_producer_retries: shuffle the log once

Symptom: Every message was shuffled whole twice, once to drop redeliveries and once to group the retries of a send.
Evidence: A log of 0.04 GB wrote and read 231 MB of shuffle (103 MB, then 128 MB), with 80 MB in the largest task and 466 CPU seconds a GB.
Fix: Shuffle and sort by send once and do both steps on that order; only hot sends keep the two shuffles, so that they cannot crowd one task.
Effect: at 1 GB of input CPU 350 -> 288 s, shuffle 2.44 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.03 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 1315 -> 1268 s, shuffle 14.82 -> 6.36 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 8.84 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 772 -> 235 MB; with hot keys, at 1 GB of input CPU 333 -> 332 s, shuffle 2.44 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.03 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -5,13 +5,16 @@ by partition alone: they are counted by finer keys first, or meet a small table
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from saltsieve.functions.keys import is_among, key_hash, sort_lead
 from saltsieve.functions.payloads import TOMBSTONE
 from saltsieve.operators.codec import decode_views, rejected_messages
 from saltsieve.operators.dedup import keep_first
+from saltsieve.operators.heavy_keys import hot_key_hashes
 from saltsieve.schemas import MESSAGE_ID, MESSAGE_ORDER, RECORD
 from saltsieve.storage.scratch import as_lookup
 
@@ -20,10 +23,42 @@ LOG_PARTITION = ("topic", "partition_id")
 # A producer's retry repeats these columns at a new offset.
 _SEND = ("msg_key", "payload", "record_ts")
 
+# From about this many rows on, a send is hot, and is not gathered in one task.
+HOT_ROWS = 4_096
 
-def drop_retries(messages: DataFrame) -> DataFrame:
-    """The first message of each send, whole, with the ``copy_count`` of its distinct messages."""
-    return keep_first(messages.distinct(), _SEND, MESSAGE_ORDER, count_as="copy_count")
+# With more hot sends than this, they are not listed, and every send is treated as hot.
+_MAX_HOT_SENDS = 10_000
+
+
+def drop_retries(messages: DataFrame, *, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """The first message of each send, whole, with the ``copy_count`` of its distinct messages.
+
+    One shuffle by send brings redeliveries and retries together. Only a hot send takes two: its
+    messages are spread over all tasks, and collapse there. A sample tells which sends are hot;
+    the result is the same either way.
+    """
+    first_of_send = partial(keep_first, keys=_SEND, order=MESSAGE_ORDER, count_as="copy_count")
+    hot_sends = hot_key_hashes(messages, _SEND, hot_rows).take(_MAX_HOT_SENDS + 1)
+    if len(hot_sends) > _MAX_HOT_SENDS:
+        return first_of_send(messages.distinct())
+    hashed = messages.withColumn("_send", key_hash(*_SEND))
+    is_hot = is_among("_send", (send for (send,) in hot_sends))
+    hot, usual = hashed.where(is_hot).drop("_send"), hashed.where(~is_hot).drop("_send")
+    return first_of_send(_distinct_by_send(usual)).unionByName(first_of_send(hot.distinct()))
+
+
+def _distinct_by_send(messages: DataFrame) -> DataFrame:
+    """The distinct rows, partitioned and sorted as ``keep_first`` needs them to group by send."""
+    send = [sort_lead(*_SEND), *_SEND]
+    others = [name for name in messages.columns if name not in _SEND]
+    row, in_send = F.struct(*others), Window.partitionBy(*send).orderBy(*others)
+    return (
+        messages.repartition(*_SEND)
+        .sortWithinPartitions(*send, *others)
+        .withColumn("_is_copy", row.eqNullSafe(F.lag(row).over(in_send)))
+        .where("NOT _is_copy")
+        .drop("_is_copy")
+    )
 
 
 def misplaced_users(messages: DataFrame) -> DataFrame:
