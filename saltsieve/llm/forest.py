nearest_embeddings: make fewer small array calls in the forest

Symptom: Growing and searching the forests spent most of their CPU on the overhead of tiny NumPy calls.
Evidence: 1,005 CPU seconds a GB (Python 810, JVM 174, GC 7), with 13 task seconds in the search and 5 in the build; the queue made one dot product call per split.
Fix: Project a query on a tree's splits in one call, mark its leaves together, and trim the calls per split when growing; the trees and the queue's order are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 169 -> 170 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 2953 -> 1444 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 156 -> 62 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 182 -> 149 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -39,16 +39,18 @@ class Forest:
         for normals, offsets, members in zip(forest.normals, forest.offsets, forest.members):
             for level in range(depth):
                 edges = np.arange((1 << level) + 1) * count >> level
-                for place, (start, stop) in enumerate(pairwise(edges)):
-                    own = points[members[start:stop]]
-                    normal = np.subtract(*own[random.choice(len(own), 2, replace=False)])
+                for place, (start, stop) in enumerate(pairwise(edges.tolist())):
+                    own = points.take(members[start:stop], axis=0)
+                    one, other = random.choice(len(own), 2, replace=False).tolist()
+                    normal = own[one] - own[other]
                     normal /= np.linalg.norm(normal) or 1
                     heights = own @ normal
                     middle = ((2 * place + 1) * count >> (level + 1)) - start
-                    order = np.argpartition(heights, [middle - 1, middle])
+                    order = heights.argpartition([middle - 1, middle])
                     members[start:stop] = members[start:stop][order]
+                    below, above = heights[order[middle - 1]], heights[order[middle]]
                     normals[(1 << level) + place] = normal
-                    offsets[(1 << level) + place] = heights[order[middle - 1 : middle + 1]].mean()
+                    offsets[(1 << level) + place] = (below + above) / 2
         return forest
 
     def leaves_near(self, point: np.ndarray) -> Iterator[np.ndarray]:
@@ -59,11 +61,15 @@ class Forest:
         """
         (trees, leaves), count = self.offsets.shape, self.members.shape[1]
         queue = [(0.0, tree, 1) for tree in range(trees)]
+        margins_by_tree = {}
         while queue:
             crossed, tree, node = heapq.heappop(queue)
-            normals, offsets = self.normals[tree], self.offsets[tree]
+            if node == 1:
+                # One call for all splits of a tree costs about as much as one each on a way down.
+                margins_by_tree[tree] = np.vecdot(self.normals[tree], point) - self.offsets[tree]
+            margins = margins_by_tree[tree]
             while node < leaves:
-                margin = float(normals[node].dot(point) - offsets[node])
+                margin = margins.item(node)
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (crossed + margin * margin, tree, node ^ 1))
             place = node - leaves

@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -127,12 +128,7 @@ class _Shard:
         """Ids and cosines of the best candidates, without the query's own id."""
         # One more than asked for, since one may be the query itself.
         needed = count + 1
-        is_candidate = np.zeros(len(self._vectors), bool)
-        for taken, members in enumerate(self._forest.leaves_near(_directions(query)), 1):
-            is_candidate[members] = True
-            if taken >= self._leaf_budget and np.count_nonzero(is_candidate) >= needed:
-                break
-        rows = np.flatnonzero(is_candidate)
+        rows = self._candidates(query, needed)
         products = np.einsum("ij,j->i", self._vectors[rows], query)
         scores = products / (self._norms[rows] * _norms(query))
 
@@ -142,6 +138,15 @@ class _Shard:
         ids, scores = self._ids[ranges(starts, sharers)], np.repeat(scores[best], sharers)
         return _best(ids[ids != query_id], scores[ids != query_id], count)
 
+    def _candidates(self, query: np.ndarray, needed: int) -> np.ndarray:
+        """The rows in the budgeted leaves, and in further ones while fewer than ``needed``."""
+        leaves = self._forest.leaves_near(_directions(query))
+        is_candidate = np.zeros(len(self._vectors), bool)
+        is_candidate[np.concatenate(list(islice(leaves, self._leaf_budget)))] = True
+        while np.count_nonzero(is_candidate) < min(needed, len(self._vectors)):
+            is_candidate[next(leaves)] = True
+        return np.flatnonzero(is_candidate)
+
 
 def _best(ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     order = np.lexsort((ids, -scores))[:count]

@@ -2,6 +2,8 @@
 
 import math
 from collections import defaultdict
+from itertools import islice, product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -96,3 +98,37 @@ def test_the_queue_gives_every_leaf_once_and_the_own_ones_first(count):
     leaves = list(Forest.grow(points, 3, 4, random).leaves_near(points[0]))
     assert sorted(np.concatenate(leaves)) == sorted([*range(count)] * 3)
     assert max(map(len, leaves)) <= 4 and all(0 in leaf for leaf in leaves[:3])
+
+
+def test_the_queue_orders_leaves_by_the_squared_margins_crossed():
+    random = np.random.default_rng(2)
+    points = random.normal(size=(64, 8)).astype(np.float32)
+    forest = Forest.grow(points, 3, 4, random)
+
+    def crossed(tree, node):
+        if node == 1:
+            return 0.0
+        above = node // 2
+        margin = float(forest.normals[tree, above].dot(points[0]) - forest.offsets[tree, above])
+        return crossed(tree, above) + margin**2 * (node % 2 != (margin > 0))
+
+    leaves = sorted(product(range(3), range(16, 32)), key=lambda leaf: crossed(*leaf))
+    expected = [forest.members[tree].reshape(16, 4)[node - 16] for tree, node in leaves]
+    assert np.array_equal(list(forest.leaves_near(points[0])), expected)
+
+
+@pytest.mark.parametrize("leaves, trees_entered", [(2, 2), (40, 3)])
+def test_a_point_is_projected_once_per_tree_that_it_enters(monkeypatch, leaves, trees_entered):
+    random = np.random.default_rng(3)
+    points = random.normal(size=(64, 8)).astype(np.float32)
+    forest = Forest.grow(points, 3, 4, random)
+    monkeypatch.setattr(np, "vecdot", Mock(wraps=np.vecdot))
+    assert len(list(islice(forest.leaves_near(points[0]), leaves))) == leaves
+    assert np.vecdot.call_count == trees_entered
+
+
+def test_leaves_beyond_the_budget_are_taken_until_enough_are_found(spark):
+    points = np.random.default_rng(4).normal(size=(40, 2))
+    table = corpus.table(spark, enumerate(points.tolist()), VECTORS)
+    index = build_index(table, IndexSettings(trees=2, leaf_size=2, trial_neighbours=1))
+    assert [index.search(table.where("vec_id = 0"), n).count() for n in (30, 50)] == [30, 39]
