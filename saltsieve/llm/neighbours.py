nearest_embeddings: rerank only the candidates that can win

Symptom: Reranking copied every candidate vector in double precision, for each query and shard.
Evidence: Python still took 466 of 613 CPU seconds a GB, and the search was the costliest stage at 7 task seconds.
Fix: Rule out candidates in single precision, in small slices and with a margin wider than its rounding error, then score the rest exactly as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 169 -> 170 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 2953 -> 1444 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 156 -> 62 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 182 -> 149 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -15,7 +15,7 @@ shards and keeps only the best so far, so a search shuffles no vector once per s
 import math
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import islice
 
 import numpy as np
@@ -35,6 +35,9 @@ from saltsieve.storage.scratch import as_lookup, materialize, scratch_path
 QUERIES_PER_TILE = 256
 SHARDS_PER_TILE = 256
 
+# Candidates are gathered about this many components at a time, which fit the processor's cache.
+_GATHERED_CELLS = 1 << 16
+
 # Shards and blocks are both numbered among the vectors of one length.
 _PART = ["dimension", "part"]
 _PARTS = "dimension int, part bigint"
@@ -128,9 +131,9 @@ class _Shard:
         """Ids and cosines of the best candidates, without the query's own id."""
         # One more than asked for, since one may be the query itself.
         needed = count + 1
-        rows = self._candidates(query, needed)
-        products = np.einsum("ij,j->i", self._vectors[rows], query)
-        scores = products / (self._norms[rows] * _norms(query))
+        direction = _directions(query)
+        rows = self._shortlist(self._candidates(direction, needed), direction, needed)
+        scores = _products(self._vectors, rows, query) / (self._norms[rows] * _norms(query))
 
         best = np.flatnonzero(scores >= np.sort(scores)[-needed:][0])
         starts = self._id_borders[rows[best]]
@@ -138,15 +141,34 @@ class _Shard:
         ids, scores = self._ids[ranges(starts, sharers)], np.repeat(scores[best], sharers)
         return _best(ids[ids != query_id], scores[ids != query_id], count)
 
-    def _candidates(self, query: np.ndarray, needed: int) -> np.ndarray:
+    def _candidates(self, direction: np.ndarray, needed: int) -> np.ndarray:
         """The rows in the budgeted leaves, and in further ones while fewer than ``needed``."""
-        leaves = self._forest.leaves_near(_directions(query))
+        leaves = self._forest.leaves_near(direction)
         is_candidate = np.zeros(len(self._vectors), bool)
         is_candidate[np.concatenate(list(islice(leaves, self._leaf_budget)))] = True
         while np.count_nonzero(is_candidate) < min(needed, len(self._vectors)):
             is_candidate[next(leaves)] = True
         return np.flatnonzero(is_candidate)
 
+    def _shortlist(self, rows: np.ndarray, direction: np.ndarray, needed: int) -> np.ndarray:
+        """Of many rows, those that single precision cannot rule out of the ``needed`` best."""
+        if len(rows) * len(direction) <= _GATHERED_CELLS:
+            return rows
+        cosines = _products(self._rounded_vectors, rows, direction) / self._norms[rows]
+        # Rounding moves a cosine by less than this, so a row that is left out cannot win or tie.
+        error = (len(direction) + 2) * np.finfo(np.float32).eps
+        return rows[cosines >= np.sort(cosines)[-needed:][0] - 2 * error]
+
+    @cached_property
+    def _rounded_vectors(self) -> np.ndarray:
+        return self._vectors.astype(np.float32)
+
+
+def _products(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    step = math.ceil(_GATHERED_CELLS / len(query))
+    gathered = (vectors.take(rows[at : at + step], axis=0) for at in range(0, len(rows), step))
+    return np.concatenate([np.einsum("ij,j->i", some, query) for some in gathered])
+
 
 def _best(ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     order = np.lexsort((ids, -scores))[:count]
@@ -240,6 +262,7 @@ def _search_tile(
             more_ids, more_scores = shard.nearest(query_ids[at], query, count)
             both = np.append(ids[at], more_ids), np.append(scores[at], more_scores)
             ids[at], scores[at] = _best(*both, count)
+        del shard
     askers = np.repeat(query_ids, [len(own) for own in ids])
     return pa.record_batch(
         {"query_id": askers, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)}

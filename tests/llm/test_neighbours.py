@@ -6,12 +6,14 @@ from itertools import islice, product
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 
-from saltsieve.llm import queries
+from saltsieve.llm import neighbours, queries
 from saltsieve.llm.forest import Forest
 from saltsieve.llm.neighbours import IndexSettings, NeighbourIndex, build_index
+from saltsieve.llm.support import array_files
 from tests.llm import corpus
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -132,3 +134,29 @@ def test_leaves_beyond_the_budget_are_taken_until_enough_are_found(spark):
     table = corpus.table(spark, enumerate(points.tolist()), VECTORS)
     index = build_index(table, IndexSettings(trees=2, leaf_size=2, trial_neighbours=1))
     assert [index.search(table.where("vec_id = 0"), n).count() for n in (30, 50)] == [30, 39]
+
+
+def shard_of_one_leaf(points, folder):
+    count, dimension = points.shape
+    place = {"dimension": [dimension] * count, "part": [0] * count}
+    rows = pa.table({"vec_id": range(count), "vector": points.tolist(), **place})
+    neighbours._build_shard(rows, folder.as_uri(), IndexSettings(trees=1, leaf_size=count))
+    return neighbours._Shard(array_files.read(f"{folder.as_uri()}/{dimension}/0.arrow"), dimension)
+
+
+def test_only_candidates_that_can_win_are_scored_in_double_precision(tmp_path, monkeypatch):
+    points = np.random.default_rng(5).normal(size=(3_000, 64))
+    shard = shard_of_one_leaf(points, tmp_path)
+    monkeypatch.setattr(np, "einsum", Mock(wraps=np.einsum))
+    ids, _ = shard.nearest(0, points[0], 5)
+    scored = [call.args[1] for call in np.einsum.call_args_list]
+    assert 5 <= sum(len(vectors) for vectors in scored if vectors.dtype == np.float64) < 30
+    assert ids.tolist() == brute_force(dict(enumerate(points)), 0)[1]
+
+
+@pytest.mark.parametrize("spread", [1e-2, 1e-3, 1e-5])
+def test_cosines_too_close_for_single_precision_are_ranked_exactly(tmp_path, spread):
+    random = np.random.default_rng(6)
+    points = random.normal(size=64) + spread * random.normal(size=(3_000, 64))
+    ids, _ = shard_of_one_leaf(points, tmp_path).nearest(0, points[0], 5)
+    assert ids.tolist() == brute_force(dict(enumerate(points)), 0)[1]
