@@ -5,16 +5,18 @@ from collections import Counter
 from dataclasses import replace
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from saltsieve import schemas
+from saltsieve.functions.periods import epoch_micros
 from saltsieve.jobs import chained, counting, exact_dedup, filter_dedup, readers
 from saltsieve.plans.runs import as_source
-from saltsieve.sources.tables import data_table, read_output
+from saltsieve.sources.tables import Table, data_table, read_output
 from saltsieve.streaming.job import StreamJob
-from saltsieve.streaming.spans import OrderedIntake
+from saltsieve.streaming.spans import OrderedIntake, clock_reached
 from tests.datasets import bag, tuples
 from tests.traffic import MIDNIGHT, Feed, at, message, payload, size_of, view
 
@@ -83,6 +85,29 @@ def test_an_old_file_that_is_added_later_is_taken(spark, tmp_path, run):
     assert batches_of(spark, feed.table, run) == [[view(2, 1, "app", "a")]]
 
 
+@pytest.mark.parametrize("count", [1, 16])
+def test_the_clock_is_found_without_reading_a_span_back(spark, archive, run, count):
+    with patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+        batches = batches_of(spark, in_batches(archive, count), run)
+    assert {call.args[0].path for call in read.call_args_list} == {archive.path}
+    assert clock_reached(spark, run.progress) == epoch_micros(max(row[-1] for row in batches[-1]))
+
+
+def test_only_rows_that_the_job_gets_move_the_clock_and_never_back(spark, tmp_path, run):
+    def judged(views):
+        return views.withColumn("is_invalid", views.user_id.isNull())
+
+    feed, clocks = Feed(tmp_path / "views", schemas.PAGE_VIEWS), []
+    invalid, undated = view(1, 9, "app", None), (2, "app", "a", None, None)
+    for rows in ([invalid], [invalid, view(3, 5, None, "a")], [], [undated, view(4, 1, "", "a")]):
+        job = StreamJob(spark, run, "test")
+        intake = OrderedIntake(job, feed.add(rows).table, ["view_id"], judged)
+        job.add("rows", intake.stream(), lambda batch, batch_id: None)
+        job.start().wait()
+        clocks.append(clock_reached(spark, run.progress))
+    assert clocks == [None, *[epoch_micros(at(5))] * 3]
+
+
 def test_a_job_that_takes_files_as_they_come_refuses_a_pause(spark, tmp_path, run):
     topic = Feed(tmp_path / "log").topic()
     with pytest.raises(ValueError, match="can pause"):
