@@ -47,7 +47,7 @@ def start_landing(spark: SparkSession, topics: Mapping[str, Topic], run: Run) ->
     streams = [_messages(job, source, topic) for source, topic in topics.items()]
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        with persisted(_distinct_messages(batch)) as messages:
+        with persisted(_distinct_messages(batch, list(topics))) as messages:
             store(messages, batch_id)
 
     def store(messages: DataFrame, batch_id: int) -> None:
@@ -109,16 +109,19 @@ def _messages(job: StreamJob, source: str, topic: Topic) -> DataFrame:
     return rows.withColumn("source", F.lit(source))
 
 
-def _distinct_messages(batch: DataFrame) -> DataFrame:
+def _distinct_messages(batch: DataFrame, sources: list[str]) -> DataFrame:
     """Each message of a batch once, decoded, with its day, its hour and its number of ``copies``.
 
     Only the quarantine stores the raw topic, key and payload, so views do not carry them along.
     """
-    messages = batch.groupBy(*batch.drop(OVERLAPS).columns).agg(
+    # The aggregate holds a row per message, in which a number takes less room than a name.
+    names = F.lit(sources)
+    numbered = batch.withColumn("source", F.array_position(names, F.col("source")) - 1)
+    messages = numbered.groupBy(*batch.drop(OVERLAPS).columns).agg(
         F.count("*").alias("copies"), F.bool_or(OVERLAPS).alias(OVERLAPS)
     )
     return (
-        try_decode(messages)
+        try_decode(messages.withColumn("source", names[F.col("source")]))
         .withColumns({name: F.when(F.col("is_invalid"), F.col(name)) for name in _RAW})
         .withColumns({"day": utc_date("arrived_at"), "hour": utc_hour("arrived_at")})
     )
